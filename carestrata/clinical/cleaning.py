@@ -7,9 +7,6 @@ feed. Columns that the rules do not know pass through.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,9 @@ from carestrata.feeds import RECEIVED_AT, SEQ, SOURCE_FILE, Feed
 from carestrata.functions.codes import standard_icd10, standard_sex
 from carestrata.functions.dates import end_unless_inverted, feed_date
 from carestrata.functions.numbers import nan_as_null, parse_number
-from carestrata.functions.text import column_named, empty_as_null, folded, missing_as_null, trimmed
+from carestrata.functions.quoting import identifier, literals
+from carestrata.functions.text import WHITE_SPACE, empty_as_null, folded, missing_as_null, trimmed
 from carestrata.operators.dedup import keep_first
-from carestrata.operators.reshape import labelled_rows
 
 MIN_READ_DEPTH = 20
 """The usual minimum coverage at which a variant call is trusted."""
@@ -40,20 +37,20 @@ class Cleaner:
         if self.feed.file_format == "parquet":
             return flat
         text_columns = [name for name, kind in flat.dtypes if kind == "string" and name not in _PROVENANCE_COLUMNS]
-        return flat.withColumns({name: self.tidy_text(column_named(name)) for name in text_columns})
+        return flat.withColumns({name: self.tidy_text(name) for name in text_columns})
 
-    def tidy_text(self, text: Column) -> Column:
+    def tidy_text(self, column: str) -> Column:
         """One text column as ``tidy`` leaves it."""
         if self.feed.file_format == "parquet":
-            return text
-        return trimmed(missing_as_null(text) if self.feed.file_format == "csv" else text)
+            return F.col(column)
+        return trimmed(missing_as_null(column) if self.feed.file_format == "csv" else identifier(column))
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """``tidy`` with dates and numbers converted. They may have been sent as text or already typed."""
         rows = self.tidy(raw)
         is_text = {name: kind == "string" for name, kind in rows.dtypes}
         dates = {
-            name: feed_date(F.col(name)) if is_text[name] else F.col(name).cast("date")
+            name: feed_date(name) if is_text[name] else F.col(name).cast("date")
             for name in self.feed.date_columns
         }
         numbers = {
@@ -72,7 +69,7 @@ class Cleaner:
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The cleaned table, with each row's time of arrival if the feed has one."""
-        return self.first_rows(raw).where(self.is_reliable())
+        return self.first_rows(raw).where(self.reliability())
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The cleaned table."""
@@ -84,22 +81,15 @@ class Cleaner:
         Issues count on the first row of each id. Only the id and a few flags are shuffled. The counts come from
         an aggregate, not from accumulators, so retried tasks cannot inflate them.
         """
-        counted = {"rows_out": self.is_reliable(), **self.issues()}
+        counted = {"rows_out": self.reliability(), **self.issues()}
+        of_first_row = [f"min_by(CAST({amount} AS INT), {SEQ}) AS {name}" for name, amount in counted.items()]
         per_id = (
             self.typed(raw)
-            .select(self.feed.key, SEQ, *[amount.cast("int").alias(name) for name, amount in counted.items()])
             .groupBy(self.feed.key)
-            .agg(F.count("*").alias("copies"), *[F.min_by(name, SEQ).alias(name) for name in counted])
-        )
-        totals = {
-            "rows_in": F.sum("copies"),
-            "duplicates_removed": F.sum(F.col("copies") - 1),
-            **{name: F.sum(name) for name in counted},
-        }
-        return per_id.agg(*[F.zeroifnull(total).alias(name) for name, total in totals.items()]).select(
-            F.lit(self.feed.name).alias("dataset"),
-            labelled_rows({name: F.col(name) for name in totals}, "metric", "value"),
+            .agg(*map(F.expr, ["count(*) AS rows_in", "count(*) - 1 AS duplicates_removed", *of_first_row]))
         )
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_id.columns[1:]]
+        return per_id.agg(F.lit(self.feed.name).alias("dataset"), *totals).unpivot("dataset", None, "metric", "value")
 
     def number_columns(self) -> tuple[str, ...]:
         """The columns that hold measurements."""
@@ -109,12 +99,12 @@ class Cleaner:
         """Columns to replace or add in the ``typed`` rows."""
         return {}
 
-    def is_reliable(self) -> Column:
-        """Whether a first row is kept."""
-        return F.lit(True)
+    def reliability(self) -> str:
+        """The SQL condition under which a first row is kept."""
+        return "TRUE"
 
-    def issues(self) -> dict[str, Column]:
-        """For each counter, the flag or number that one ``typed`` row adds to it."""
+    def issues(self) -> dict[str, str]:
+        """For each counter, the flag or number that one ``typed`` row adds to it, in SQL."""
         return {}
 
 
@@ -127,16 +117,13 @@ class PatientCleaner(Cleaner):
 
     def repairs(self) -> dict[str, Column]:
         return {
-            "discharge_dt": end_unless_inverted(F.col("admission_dt"), F.col("discharge_dt")),
-            "sex": standard_sex(F.col("sex")),
+            "discharge_dt": end_unless_inverted("admission_dt", "discharge_dt"),
+            "sex": standard_sex("sex"),
             "site_id": F.lit(self.site_id),
         }
 
-    def issues(self) -> dict[str, Column]:
-        return {
-            "discharge_before_admission_nulled": F.col("discharge_dt") < F.col("admission_dt"),
-            "nulls_handled": F.isnull("sex"),
-        }
+    def issues(self) -> dict[str, str]:
+        return {"discharge_before_admission_nulled": "discharge_dt < admission_dt", "nulls_handled": "sex IS NULL"}
 
 
 class LabCleaner(Cleaner):
@@ -147,22 +134,24 @@ class LabCleaner(Cleaner):
 
     def repairs(self) -> dict[str, Column]:
         return {
-            "test_value": F.when(F.col("test_value") > 0, F.col("test_value")),
+            "test_value": F.expr("IF(test_value > 0, test_value, NULL)"),
             "test_name": empty_as_null(folded("test_name")),
         }
 
-    def issues(self) -> dict[str, Column]:
-        impossible = F.col("test_value") <= 0
-        return {"negative_test_values_nulled": impossible, "nulls_handled": F.isnull("test_value") | impossible}
+    def issues(self) -> dict[str, str]:
+        return {
+            "negative_test_values_nulled": "test_value <= 0",
+            "nulls_handled": "test_value IS NULL OR test_value <= 0",
+        }
 
 
 class DiagnosisCleaner(Cleaner):
     """Diagnoses. Codes are brought to one spelling but not validated."""
 
     def repairs(self) -> dict[str, Column]:
-        return {"icd10_code": standard_icd10(F.col("icd10_code"))}
+        return {"icd10_code": standard_icd10("icd10_code")}
 
-    def issues(self) -> dict[str, Column]:
+    def issues(self) -> dict[str, str]:
         return {"nulls_handled": _null_cells("patient_id", "icd10_code")}
 
 
@@ -170,20 +159,20 @@ class MedicationCleaner(Cleaner):
     """Medication orders."""
 
     def repairs(self) -> dict[str, Column]:
-        return {"end_date": end_unless_inverted(F.col("start_date"), F.col("end_date"))}
+        return {"end_date": end_unless_inverted("start_date", "end_date")}
 
-    def issues(self) -> dict[str, Column]:
+    def issues(self) -> dict[str, str]:
         return {
-            "end_before_start_nulled": F.col("end_date") < F.col("start_date"),
-            "nulls_handled": F.isnull("medication_name") | F.isnull("patient_id"),
+            "end_before_start_nulled": "end_date < start_date",
+            "nulls_handled": "medication_name IS NULL OR patient_id IS NULL",
         }
 
 
 class NoteCleaner(Cleaner):
     """Metadata of clinical notes."""
 
-    def issues(self) -> dict[str, Column]:
-        return {"nulls_handled": F.isnull("patient_id") | F.isnull("note_category")}
+    def issues(self) -> dict[str, str]:
+        return {"nulls_handled": "patient_id IS NULL OR note_category IS NULL"}
 
 
 class VariantCleaner(Cleaner):
@@ -196,43 +185,41 @@ class VariantCleaner(Cleaner):
     def number_columns(self) -> tuple[str, ...]:
         return ("allele_frequency", "read_depth")
 
-    def faults(self) -> dict[str, Column]:
-        """The reasons to distrust a call. Several may hold at once, and none is ever null."""
-        frequency = F.col("allele_frequency")
-        conditions = {
-            "low_depth": F.col("read_depth") < self.min_read_depth,
-            "invalid_frequency": (frequency <= 0) | (frequency > 1),
-            "missing_significance": empty_as_null(trimmed("clinical_significance")).isNull(),
-            "missing_number": F.isnull("read_depth") | frequency.isNull(),
+    def faults(self) -> dict[str, str]:
+        """The reasons to distrust a call, in SQL. Several may hold at once, and none is ever null."""
+        return {
+            "low_depth": f"(read_depth < {self.min_read_depth:d}) IS TRUE",
+            "invalid_frequency": "(allele_frequency <= 0 OR allele_frequency > 1) IS TRUE",
+            "missing_significance": f"(btrim(clinical_significance, {literals(WHITE_SPACE)}) = '') IS NOT FALSE",
+            "missing_number": "read_depth IS NULL OR allele_frequency IS NULL",
         }
-        return {name: F.coalesce(condition, F.lit(False)) for name, condition in conditions.items()}
 
-    def is_reliable(self) -> Column:
-        return ~reduce(or_, self.faults().values())
+    def reliability(self) -> str:
+        return f"NOT ({' OR '.join(self.faults().values())})"
 
-    def issues(self) -> dict[str, Column]:
-        faults, reliable = self.faults(), self.is_reliable()
+    def issues(self) -> dict[str, str]:
+        faults = self.faults()
         return {
             "low_read_depth_filtered": faults["low_depth"],
             "invalid_allele_frequency_filtered": faults["invalid_frequency"],
             "missing_clinical_significance_filtered": faults["missing_significance"],
-            "unreliable_calls_filtered": ~reliable,
-            "reliable_calls_retained": reliable,
+            "unreliable_calls_filtered": f"NOT {self.reliability()}",
+            "reliable_calls_retained": self.reliability(),
             "nulls_handled": _null_cells("read_depth", "allele_frequency"),
         }
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The first rows that ``clean`` drops as unreliable, with a flag for each reason."""
-        flags = [condition.alias(name) for name, condition in self.faults().items()]
+        flags = [f"{condition} AS {name}" for name, condition in self.faults().items()]
         return (
             self.first_rows(raw)
-            .where(~self.is_reliable())
-            .select(SEQ, "variant_id", "patient_id", "read_depth", "allele_frequency", *flags)
+            .where(f"NOT {self.reliability()}")
+            .selectExpr(SEQ, "variant_id", "patient_id", "read_depth", "allele_frequency", *flags)
         )
 
 
-def _null_cells(first: str, second: str) -> Column:
-    return F.isnull(first).cast("int") + F.isnull(second).cast("int")
+def _null_cells(*columns: str) -> str:
+    return " + ".join(f"CAST({column} IS NULL AS INT)" for column in columns)
 
 
 ALPHA_CLEANER = PatientCleaner(feeds.ALPHA_PATIENTS, "ALPHA")

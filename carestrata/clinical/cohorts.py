@@ -77,7 +77,7 @@ def high_risk_lineage(cohort: DataFrame, labs: DataFrame, variants: DataFrame, r
 
 def evidence_overlap(labs: DataFrame, variants: DataFrame, threshold: float = DIABETIC_HBA1C) -> DataFrame:
     """Everyone with either risk signal, showing who has both and who still lacks a test or a sequencing."""
-    pathogenic = is_pathogenic(F.col("clinical_significance"))
+    pathogenic = is_pathogenic()
     signals = union_all(
         [
             labs.where(F.col("test_name") == HBA1C).select("patient_id", "test_value"),
@@ -101,7 +101,7 @@ def evidence_overlap(labs: DataFrame, variants: DataFrame, threshold: float = DI
 
 def undiagnosed_diabetes(labs: DataFrame, diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
     """Patients with a diabetic-range HbA1c but no type 2 diabetes diagnosis on record."""
-    diagnosed = diagnoses.where(is_type_2_diabetes(F.col("icd10_code"))).select("patient_id", "icd10_code")
+    diagnosed = diagnoses.where(is_type_2_diabetes()).select("patient_id", "icd10_code")
     high = labs.where(is_diabetic_reading()).select("patient_id", "test_value", "collection_date")
     undiagnosed = (
         union_all([high, diagnosed])
@@ -122,7 +122,7 @@ def undiagnosed_diabetes(labs: DataFrame, diagnoses: DataFrame, patients: DataFr
 
 def hba1c_at_diagnosis(diagnoses: DataFrame, labs: DataFrame) -> DataFrame:
     """Each type 2 diabetes diagnosis with the latest HbA1c known on its day, however old."""
-    cases = diagnoses.where(is_type_2_diabetes(F.col("icd10_code"))).select(SEQ, "patient_id", "diagnosis_date")
+    cases = diagnoses.where(is_type_2_diabetes()).select(SEQ, "patient_id", "diagnosis_date")
     return with_latest_hba1c(cases, labs, "diagnosis_date").select(
         *cases.columns, "hba1c_value", "hba1c_date", F.datediff("diagnosis_date", "hba1c_date").alias("days_before")
     )

@@ -19,7 +19,7 @@ HALDANE_CORRECTION = 0.5
 
 
 def pathogenic_calls(variants: DataFrame) -> DataFrame:
-    return variants.where(is_pathogenic(F.col("clinical_significance")))
+    return variants.where(is_pathogenic())
 
 
 def hotspots(variants: DataFrame, top: int = TOP_GENES) -> DataFrame:
@@ -66,7 +66,6 @@ def cancer_carriers(variants: DataFrame, genes: DataFrame) -> DataFrame:
 def recurrent_loci(variants: DataFrame, min_patients: int = 2) -> DataFrame:
     """Exact mutations seen in several patients, and whether curators have labelled them in conflicting ways."""
     mutation = ["chromosome", "base_position", "ref_allele", "alt_allele"]
-    significance = F.col("clinical_significance")
     return (
         variants.dropna(subset=mutation)
         .withColumns({name: trimmed(name) for name in ("chromosome", "ref_allele", "alt_allele")})
@@ -75,8 +74,8 @@ def recurrent_loci(variants: DataFrame, min_patients: int = 2) -> DataFrame:
             F.count("*").alias("call_count"),
             F.count_distinct("patient_id").alias("patient_count"),
             F.avg("allele_frequency").alias("mean_allele_frequency"),
-            F.count_if(is_pathogenic(significance)).alias("pathogenic_calls"),
-            F.count_if(is_benign(significance)).alias("benign_calls"),
+            F.count_if(is_pathogenic()).alias("pathogenic_calls"),
+            F.count_if(is_benign()).alias("benign_calls"),
         )
         .where(F.col("patient_count") >= min_patients)
         .withColumn("conflicting", (F.col("pathogenic_calls") > 0) & (F.col("benign_calls") > 0))
@@ -90,7 +89,7 @@ def gene_condition_odds(variants: DataFrame, diagnoses: DataFrame) -> DataFrame:
     cells, both margins and the population, and only pairs that some carrier has are ever formed.
     """
     anything = F.array(F.lit(None).cast("string"))
-    carried = F.when(is_pathogenic(F.col("clinical_significance")), empty_as_null(trimmed("gene")))
+    carried = F.when(is_pathogenic(), empty_as_null(trimmed("gene")))
     patient_genes = (
         variants.dropna(subset=["patient_id"])
         .select("patient_id", F.explode(F.array_union(anything, F.array(carried))).alias("gene"))

@@ -57,7 +57,7 @@ class CleanRecords:
     def patient_ids(self) -> DataFrame:
         """The ids of ``patients``, with repeats. Cleaning keeps a row of every id, so this can skip it."""
         return union_all(
-            self.source.feed(cleaner.feed).select(cleaner.tidy_text(F.col(cleaner.feed.key)).alias("patient_id"))
+            self.source.feed(cleaner.feed).select(cleaner.tidy_text(cleaner.feed.key).alias("patient_id"))
             for cleaner in cleaning.PATIENT_CLEANERS
         )
 

@@ -1 +1,5 @@
-"""Column expressions. All are made of Spark's built-in functions and give null, not an error, on bad input."""
+"""Column expressions. All are made of Spark's built-in functions and give null, not an error, on bad input.
+
+The larger ones take a column name and are written as one SQL expression. Assembling them node by node would take
+hundreds of calls into the JVM for every column of every feed, which costs a short job more than running it.
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import empty_as_null, folded
+from carestrata.functions.quoting import identifier, literals
+from carestrata.functions.text import empty_as_null
 
 # The stored sex codes, and the spellings that the sites use for them.
 SEX_SPELLINGS = {"M": ("m", "male"), "F": ("f", "female")}
@@ -21,14 +22,16 @@ SIGNIFICANCE_CLASSES = PATHOGENIC + UNCERTAIN + BENIGN
 TYPE_2_DIABETES = "E11"
 
 
-def standard_sex(text: Column) -> Column:
-    """``M``, ``F`` or ``Unknown``; never null."""
-    spelling = folded(text)
-    codes = [F.when(spelling.isin(*spellings), code) for code, spellings in SEX_SPELLINGS.items()]
-    return F.coalesce(*codes, F.lit(UNKNOWN_SEX))
+def standard_sex(column: str) -> Column:
+    """``M``, ``F`` or ``Unknown`` for trimmed text in any case; never null."""
+    branches = [
+        f"WHEN lower({identifier(column)}) IN ({literals(*spellings)}) THEN {literals(code)}"
+        for code, spellings in SEX_SPELLINGS.items()
+    ]
+    return F.expr(f"CASE {' '.join(branches)} ELSE {literals(UNKNOWN_SEX)} END")
 
 
-def standard_icd10(code: Column) -> Column:
+def standard_icd10(code: Column | str) -> Column:
     """Upper case without spaces, and a dot after the category if there is none: ``e 119`` is ``E11.9``."""
     compact = F.replace(F.upper(code), F.lit(" "))
     return F.regexp_replace(compact, r"\A([^.]{3})([^.]++)\z", "$1.$2")
@@ -39,14 +42,14 @@ def icd10_category(code: Column | str) -> Column:
     return empty_as_null(F.regexp_extract(code, r"\A[A-Z][0-9][0-9A-Z]", 0))
 
 
-def is_type_2_diabetes(code: Column) -> Column:
-    return code.startswith(TYPE_2_DIABETES)
+def is_type_2_diabetes(column: str = "icd10_code") -> Column:
+    return F.startswith(column, F.lit(TYPE_2_DIABETES))
 
 
-def is_pathogenic(significance: Column) -> Column:
+def is_pathogenic(column: str = "clinical_significance") -> Column:
     """Labels count only as the curators spell them, so a padded or lower-case one does not."""
-    return significance.isin(*PATHOGENIC)
+    return F.col(column).isin(*PATHOGENIC)
 
 
-def is_benign(significance: Column) -> Column:
-    return significance.isin(*BENIGN)
+def is_benign(column: str = "clinical_significance") -> Column:
+    return F.col(column).isin(*BENIGN)

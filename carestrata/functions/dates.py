@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carestrata.functions.quoting import identifier, literals
+
 # The accepted layouts by priority, so 01/02/2023 is the 2nd of January.
 DATE_LAYOUTS = ("Y-M-D", "M/D/Y", "D-M-Y", "D/M/Y")
 
 DAYS_PER_YEAR = 365.25
 
 _ISO_LAYOUT = "Y-M-D"
-_PART_PATTERNS = {"Y": "(?<Y>(?!0000)[0-9]{4})", "M": "(?<M>0?[1-9]|1[0-2])", "D": "(?<D>[0-9]{1,2})"}
+_PART_PATTERNS = {"Y": "((?!0000)[0-9]{4})", "M": "(0?[1-9]|1[0-2])", "D": "([0-9]{1,2})"}
 
 
-def date_in_layout(text: Column, layout: str) -> Column:
-    """The real date that the whole of ``text`` spells in ``layout``, else null.
+def feed_date(column: str, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """The real date that the whole text spells in the first of ``layouts`` that fits, else null."""
+    return F.expr(f"coalesce({', '.join(_date_sql(column, layout) for layout in layouts)})")
 
-    The parts are matched and then cast. ``try_to_date`` would raise and catch a JVM exception for every value
-    in another layout, and what it accepts depends on the session's time parser policy.
-    """
-    pattern = r"\A" + "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in layout) + r"\z"
-    iso_text = text if layout == _ISO_LAYOUT else F.regexp_replace(text, pattern, "${Y}-${M}-${D}")
-    return F.when(text.rlike(pattern), iso_text.try_cast("date"))
 
+def feed_date_layout(column: str) -> Column:
+    """The layout in which ``feed_date`` reads the text, else null."""
+    branches = [f"WHEN {_date_sql(column, layout)} IS NOT NULL THEN {literals(layout)}" for layout in DATE_LAYOUTS]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
-def feed_date(text: Column) -> Column:
-    """The date in the first of ``DATE_LAYOUTS`` that fits, else null."""
-    return F.coalesce(*[date_in_layout(text, layout) for layout in DATE_LAYOUTS])
 
+def _date_sql(column: str, layout: str) -> str:
+    """Match the parts of one layout, and cast them.
 
-def feed_date_layout(text: Column) -> Column:
-    """The layout in which ``feed_date`` reads the text, else null."""
-    return F.coalesce(*[F.when(date_in_layout(text, layout).isNotNull(), layout) for layout in DATE_LAYOUTS])
+    ``try_to_date`` would raise and catch a JVM exception for every value in another layout, and what it accepts
+    depends on the session's time parser policy.
+    """
+    text = identifier(column)
+    pattern = literals(r"\A" + "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in layout) + r"\z")
+    parts = [symbol for symbol in layout if symbol in _PART_PATTERNS]
+    reordered = "-".join(f"${parts.index(part) + 1}" for part in "YMD")
+    iso_text = text if layout == _ISO_LAYOUT else f"regexp_replace({text}, {pattern}, '{reordered}')"
+    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({iso_text} AS DATE) END"
 
 
-def end_unless_inverted(start: Column, end: Column) -> Column:
+def end_unless_inverted(start: str, end: str) -> Column:
     """The end of a period, or null where it lies before the start."""
-    return F.when(end < start, None).otherwise(end)
+    return F.expr(f"IF({identifier(end)} < {identifier(start)}, NULL, {identifier(end)})")
 
 
 def years_until(day: Column | str, as_of: date) -> Column:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carestrata.functions.quoting import identifier, literals
+
 # The code points with the Unicode White_Space property, as inclusive ranges.
 _WHITE_SPACE_RANGES = (
     (0x0009, 0x000D),
@@ -48,11 +48,6 @@ MISSING_MARKERS = (
 )
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks, as a delivered header may."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def trimmed(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` strips only the plain space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -67,20 +62,21 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def missing_as_null(cell: Column) -> Column:
+def missing_as_null(column: str) -> Column:
     """Null for a CSV cell that is exactly one of ``MISSING_MARKERS``."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    cell = identifier(column)
+    return F.expr(f"CASE WHEN {cell} NOT IN ({literals(*MISSING_MARKERS)}) THEN {cell} END")
 
 
 def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def first_matching_label(text: Column, keywords: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The first label of ``keywords`` that has a keyword anywhere in ``text``, else ``default``."""
-    matches = [
-        F.when(reduce(or_, [text.contains(word) for word in words]), label)
+def first_matching_label(column: str, keywords: Mapping[str, Sequence[str]], default: str) -> Column:
+    """The first label of ``keywords`` that has a keyword anywhere in the text, else ``default``."""
+    branches = [
+        f"WHEN contains({identifier(column)}, {literals(word)}) THEN {literals(label)}"
         for label, words in keywords.items()
-        if words
+        for word in words
     ]
-    return F.coalesce(*matches, F.lit(default))
+    return F.expr(f"CASE {' '.join(branches)} ELSE {literals(default)} END") if branches else F.lit(default)

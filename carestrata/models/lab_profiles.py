@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.clinical.charts import most_recorded_tests
@@ -17,6 +17,7 @@ PROFILES = 5
 SEEDS = (1, 2, 3)
 """K-means can settle in a poor local optimum, so it starts once from each seed and the best fit is kept."""
 
+_NO_SPREAD = 1e-12
 _RESULT_SCHEMA = "patient_id string, reading_count long, cluster_no int, distance double"
 
 
@@ -47,19 +48,29 @@ def cluster_patients(labs: DataFrame, tests: int = PROFILE_TESTS, clusters: int
     if size == 0:
         return empty_table(labs.sparkSession, _RESULT_SCHEMA)
 
-    point = [(F.col(axis) - mean) / std if std else F.lit(0.0) for axis, (mean, std) in zip(axes, scales, strict=True)]
+    point = [
+        (F.col(axis) - mean) / std if (std or 0) > _NO_SPREAD else F.lit(0.0)
+        for axis, (mean, std) in zip(axes, scales, strict=True)
+    ]
     points = patients.select("patient_id", "reading_count", F.array(*point).alias("point"))
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    fits = [partial(KMeans(k=clusters, seed=seed, tol=0.01).fit, vectors) for seed in SEEDS]
-    best = min(run_concurrently(labs.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-
+    # MLlib cannot fit points that are all the same; standardised, they lie at the origin.
+    has_spread = any((std or 0) > _NO_SPREAD for _, std in scales)
+    centres = _learn_centres(points, clusters) if has_spread else [[0.0] * len(axes)]
     choices = [
-        F.struct(
-            F.sqrt(sum((F.col("point")[axis] - float(value)) ** 2 for axis, value in enumerate(centre))).alias("distance"),
-            F.lit(number).alias("cluster_no"),
-        )
-        for number, centre in enumerate(sorted(map(tuple, best.clusterCenters())))
+        F.struct(_distance_to(centre).alias("distance"), F.lit(number).alias("cluster_no"))
+        for number, centre in enumerate(centres)
     ]
     return points.withColumn("nearest", F.array_min(F.array(*choices))).select(
         "patient_id", "reading_count", "nearest.cluster_no", "nearest.distance"
     )
+
+
+def _learn_centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    fits = [partial(KMeans(k=clusters, seed=seed, tol=0.01).fit, vectors) for seed in SEEDS]
+    best = min(run_concurrently(points.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _distance_to(centre: list[float]) -> Column:
+    return F.sqrt(sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)))

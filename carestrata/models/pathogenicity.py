@@ -22,8 +22,7 @@ def pathogenic_scores(variants: DataFrame, test_from: date) -> DataFrame:
     The features are the gene, the kind of change, whether it shifts the reading frame, the allele frequency, and
     the exact mutation, which decides once it has been labelled often enough.
     """
-    significance = F.col("clinical_significance")
-    label = F.when(is_pathogenic(significance), True).when(is_benign(significance), False)
+    label = F.when(is_pathogenic(), True).when(is_benign(), False)
     ref, alt = folded("ref_allele"), folded("alt_allele")
     traits = F.array(
         token("gene", folded("gene")),

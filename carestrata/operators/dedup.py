@@ -16,4 +16,4 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     which ids that all begin with the same characters do not.
     """
     by_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(by_key)).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", F.row_number().over(by_key)).where("_rank = 1").drop("_rank")

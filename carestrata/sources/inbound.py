@@ -6,6 +6,8 @@ next. A bad file or record is set aside with its reason and never stops the othe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 from carestrata import feeds
 from carestrata.feeds import RECEIVED_AT, SOURCE_FILE, Feed
 from carestrata.functions.documents import csv_cells, csv_lines, json_objects, without_byte_order_mark
+from carestrata.functions.quoting import literals
 from carestrata.functions.text import missing_as_null
 from carestrata.operators.reshape import with_field_names
 
@@ -35,7 +38,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     Adds ``header`` and ``rows`` for a CSV file, ``objects`` for a JSON file, the ``problem`` of a file that
     cannot be read at all, and the columns in ``REPORT_COLUMNS``.
     """
-    file_format = _per_feed({feed: F.lit(feed.file_format) for feed in INBOUND_FEEDS})
+    file_format = _per_feed(lambda feed: literals(feed.file_format))
     is_csv, is_json = file_format == "csv", file_format == "json"
     text, lines, objects = F.col("text"), F.col("lines"), F.col("objects")
     problem = (
@@ -61,7 +64,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def _with_report(parsed: DataFrame) -> DataFrame:
-    expected = _per_feed({feed: F.lit(feed.file_fields.names) for feed in INBOUND_FEEDS})
+    expected = _per_feed(lambda feed: f"array({literals(*feed.file_fields.names)})")
     keys = F.when(F.size("objects") == 0, expected).otherwise(F.flatten(F.transform("objects", F.map_keys)))
     fields = F.col("fields")
     missing, extra = F.array_except(expected, fields), F.array_except(fields, expected)
@@ -83,8 +86,9 @@ def _with_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _per_feed(values: dict[Feed, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("dataset") == feed.name, value) for feed, value in values.items()])
+def _per_feed(value_sql: Callable[[Feed], str]) -> Column:
+    branches = [f"WHEN {literals(feed.name)} THEN {value_sql(feed)}" for feed in INBOUND_FEEDS]
+    return F.expr(f"CASE dataset {' '.join(branches)} END")
 
 
 def records(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -92,34 +96,38 @@ def records(parsed: DataFrame, feed: Feed) -> DataFrame:
 
     ``record_no`` counts from 1 and skips no rejected record, so it always points into the file.
     """
-    files = parsed.where(F.col("dataset") == feed.name)
-    record = F.col("record")
-    if feed.file_format == "csv":
-        places = F.struct(*[(F.array_position("header", name) - 1).alias(name) for name in feed.file_fields.names])
-        rows = (
-            files.withColumns({"places": places, "width": F.size("header")})
-            .select("*", F.posexplode_outer("rows").alias("place", "record"))
-            .where(F.array_size(record) <= F.col("width"))
-        )
-        values = [missing_as_null(F.get(record, F.col("places")[field.name])) for field in feed.file_fields]
-    else:
-        rows = files.select("*", F.posexplode_outer("objects").alias("place", "record")).where(record.isNotNull())
-        values = [
-            F.from_json(record[field.name], field.dataType) if _is_nested(field) else record[field.name]
-            for field in feed.file_fields
-        ]
-    as_sent = rows.select(
+    read = _csv_records if feed.file_format == "csv" else _json_records
+    as_sent = read(parsed.where(F.col("dataset") == feed.name), feed.file_fields).select(
         "file_path",
         F.substring_index("file_path", "/", -1).alias(SOURCE_FILE),
         RECEIVED_AT,
         (F.col("place") + 1).cast("long").alias("record_no"),
-        *[value.alias(name) for name, value in zip(feed.file_fields.names, values, strict=True)],
+        *feed.file_fields.names,
     )
     return with_field_names(as_sent, feed.file_fields, feed.fields)
 
 
-def _is_nested(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.StructType)
+def _csv_records(files: DataFrame, fields: T.StructType) -> DataFrame:
+    columns = [F.expr(f"array_position(header, {literals(name)}) - 1 AS {name}") for name in fields.names]
+    return (
+        files.withColumns({"column_of": F.struct(*columns), "width": F.size("header")})
+        .select("*", F.posexplode_outer("rows").alias("place", "cells"))
+        .where("array_size(cells) <= width")
+        .withColumns({name: F.get("cells", f"column_of.{name}") for name in fields.names})
+        .withColumns({name: missing_as_null(name) for name in fields.names})
+    )
+
+
+def _json_records(files: DataFrame, fields: T.StructType) -> DataFrame:
+    def value(field: T.StructField) -> Column:
+        text = F.try_element_at("object", F.lit(field.name))
+        return F.from_json(text, field.dataType) if isinstance(field.dataType, T.StructType) else text
+
+    return (
+        files.select("*", F.posexplode_outer("objects").alias("place", "object"))
+        .dropna(subset=["object"])
+        .withColumns({field.name: value(field) for field in fields})
+    )
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

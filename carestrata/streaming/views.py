@@ -147,7 +147,7 @@ class HighRiskCohort(PatientViewJob):
                 *[F.when(is_evidence, F.col(name)).alias(name) for name in ("patient_id", *values)],
             )
 
-        is_carrier_call = cleaning.VARIANT_CLEANER.is_reliable() & is_pathogenic(F.col("clinical_significance"))
+        is_carrier_call = F.expr(cleaning.VARIANT_CLEANER.reliability()) & is_pathogenic()
         return union_all(
             [
                 signals(cleaning.LAB_CLEANER, results, is_diabetic_reading(), "test_name", "test_value"),
