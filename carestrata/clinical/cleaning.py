@@ -15,9 +15,9 @@ from carestrata.feeds import RECEIVED_AT, SEQ, SOURCE_FILE, Feed
 from carestrata.functions.codes import standard_icd10, standard_sex
 from carestrata.functions.dates import end_unless_inverted, feed_date
 from carestrata.functions.numbers import nan_as_null, parse_number
-from carestrata.functions.quoting import identifier, literals
-from carestrata.functions.text import WHITE_SPACE, empty_as_null, folded, missing_as_null, trimmed
-from carestrata.operators.dedup import keep_first
+from carestrata.functions.quoting import identifier
+from carestrata.functions.text import empty_as_null, folded, missing_as_null, trimmed
+from carestrata.operators.dedup import drop_repeats, keep_first
 
 MIN_READ_DEPTH = 20
 """The usual minimum coverage at which a variant call is trusted."""
@@ -75,6 +75,11 @@ class Cleaner:
         """The cleaned table."""
         return self.accepted(raw).drop(RECEIVED_AT)
 
+    def clean_where(self, raw: DataFrame, condition: Column) -> DataFrame:
+        """The rows of ``clean`` that meet ``condition``, at much less cost than filtering it if they are few."""
+        rows = self.standardise(raw).drop(RECEIVED_AT)
+        return drop_repeats(rows.where(condition).where(self.reliability()), rows, self.feed.key, SEQ)
+
     def counters(self, raw: DataFrame) -> DataFrame:
         """What ``clean`` did, as rows of ``dataset``, ``metric`` and ``value``.
 
@@ -190,7 +195,7 @@ class VariantCleaner(Cleaner):
         return {
             "low_depth": f"(read_depth < {self.min_read_depth:d}) IS TRUE",
             "invalid_frequency": "(allele_frequency <= 0 OR allele_frequency > 1) IS TRUE",
-            "missing_significance": f"(btrim(clinical_significance, {literals(WHITE_SPACE)}) = '') IS NOT FALSE",
+            "missing_significance": r"(clinical_significance RLIKE r'(?U)\S') IS NOT TRUE",
             "missing_number": "read_depth IS NULL OR allele_frequency IS NULL",
         }
 

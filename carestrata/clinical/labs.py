@@ -122,21 +122,20 @@ def trend_counts(labs: DataFrame) -> DataFrame:
     )
 
 
-def statistics(labs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``value_statistics`` and ``trend_counts`` side by side, one row per test."""
-    return value_statistics(labs, ranges).join(trend_counts(labs), "test_name", "left").fillna(0, _TREND_COUNTS)
+def side_by_side(values: DataFrame, trends: DataFrame) -> DataFrame:
+    """``value_statistics`` with ``trend_counts`` as two more columns, one row per test."""
+    return values.join(trends, "test_name", "left").fillna(0, _TREND_COUNTS)
 
 
-def stacked_statistics(labs: DataFrame, ranges: DataFrame) -> DataFrame:
+def stacked(values: DataFrame, trends: DataFrame) -> DataFrame:
     """``value_statistics`` with ``trend_counts`` as extra rows, for consumers that expect this layout.
 
     If there is no trend at all, the statistics rows show the two counts as 0 instead of null.
     """
-    trends = trend_counts(labs).select(F.lit("trend").alias("row_kind"), "*")
-    values = value_statistics(labs, ranges).select(F.lit("statistics").alias("row_kind"), "*")
+    kinds = {"statistics": values, "trend": trends}
     no_trends = trends.agg(F.sum(F.col("patients_worsening") + F.col("patients_improving"))).scalar().isNull()
     return (
-        union_all([values, trends])
+        union_all(rows.select(F.lit(kind).alias("row_kind"), "*") for kind, rows in kinds.items())
         .withColumn("_default", F.when(no_trends, 0))
         .withColumns({name: F.coalesce(name, "_default") for name in _TREND_COUNTS})
         .drop("_default")

@@ -13,6 +13,7 @@ from carestrata import feeds
 from carestrata.clinical import cleaning
 from carestrata.clinical.patients import unify_sites
 from carestrata.feeds import RECEIVED_AT, SEQ, FeedSource
+from carestrata.functions.codes import is_type_2_diabetes
 from carestrata.operators.reshape import union_all
 
 
@@ -65,6 +66,14 @@ class CleanRecords:
     def lab_results(self) -> DataFrame:
         return self.cleaned(cleaning.LAB_CLEANER)
 
+    def results_of(self, *tests: str) -> DataFrame:
+        """The ``lab_results`` of a few tests."""
+        return cleaning.LAB_CLEANER.clean_where(self.source.feed(feeds.LAB_RESULTS), F.col("test_name").isin(*tests))
+
+    @cached_property
+    def type_2_diabetes_diagnoses(self) -> DataFrame:
+        return cleaning.DIAGNOSIS_CLEANER.clean_where(self.source.feed(feeds.DIAGNOSES), is_type_2_diabetes())
+
     @cached_property
     def diagnoses(self) -> DataFrame:
         return self.cleaned(cleaning.DIAGNOSIS_CLEANER)

@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.quoting import identifier, literals
 
-# The code points with the Unicode White_Space property, as inclusive ranges.
-_WHITE_SPACE_RANGES = (
-    (0x0009, 0x000D),
-    (0x0020, 0x0020),
-    (0x0085, 0x0085),
-    (0x00A0, 0x00A0),
-    (0x1680, 0x1680),
-    (0x2000, 0x200A),
-    (0x2028, 0x2029),
-    (0x202F, 0x202F),
-    (0x205F, 0x205F),
-    (0x3000, 0x3000),
-)
-WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1))
-
 # What spreadsheets and statistics packages write into a CSV cell that has no value.
 MISSING_MARKERS = (
     "",
@@ -50,7 +35,7 @@ MISSING_MARKERS = (
 
 def trimmed(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` strips only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\A\s*+(.*\S)?", 1)
 
 
 def folded(text: Column | str) -> Column:

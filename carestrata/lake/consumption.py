@@ -57,11 +57,10 @@ def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFra
         zone.write("high_risk_histograms", charts.cohort_histograms(cohort))
 
     independent = {
-        "lab_statistics": partial(labs.statistics, results, ranges),
-        "lab_kernel_density": partial(charts.lab_density_curves, results),
-        "lab_density_histogram": partial(charts.lab_histograms, results, ranges),
-        "anomaly_flags": partial(
-            anomalies.all_flags,
+        "lab_statistics": lambda: labs.side_by_side(labs.value_statistics(results, ranges), labs.trend_counts(results)),
+        "lab_kernel_density": lambda: charts.lab_density_curves(results),
+        "lab_density_histogram": lambda: charts.lab_histograms(results, ranges),
+        "anomaly_flags": lambda: anomalies.all_flags(
             patients=people,
             labs=results,
             diagnoses=diagnoses,
@@ -71,13 +70,13 @@ def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFra
             genes=genes,
             as_of=as_of,
         ),
-        "variant_hotspots": partial(genomics.hotspots, variants),
-        "diagnosis_frequency": partial(chapters.chapter_frequency, diagnoses, people, code_ranges),
-        "age_histogram": partial(charts.age_histogram, people),
-        "patient_summary": partial(patients.population_summary, people),
-        "classified_notes": partial(notes.classify, refined.read(records.NOTE_FACTS.name)),
-        "variant_scatter_grid": partial(charts.variant_grid, variants),
-        "quality_overview": partial(charts.quality_overview, counters),
+        "variant_hotspots": lambda: genomics.hotspots(variants),
+        "diagnosis_frequency": lambda: chapters.chapter_frequency(diagnoses, people, code_ranges),
+        "age_histogram": lambda: charts.age_histogram(people),
+        "patient_summary": lambda: patients.population_summary(people),
+        "classified_notes": lambda: notes.classify(refined.read(records.NOTE_FACTS.name)),
+        "variant_scatter_grid": lambda: charts.variant_grid(variants),
+        "quality_overview": lambda: charts.quality_overview(counters),
     }
     jobs = [partial(write, table, build) for table, build in independent.items()]
     run_concurrently(zone.spark, [write_cohort_and_its_chart, *jobs])

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+import string
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC
 from functools import partial
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -92,5 +95,5 @@ def _checksum(file_system: fs.FileSystem, path: str, sink: pa.NativeFile | None
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    """Hadoop leaves non-ASCII characters in a URI as they are, and has a scheme of its own for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))

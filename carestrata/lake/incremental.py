@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestrata.clinical.cleaning import LAB_CLEANER, PATIENT_CLEANERS
 from carestrata.clinical.patients import PATIENT_KEY, PATIENT_SCHEMA, flag_orphans, with_age
 from carestrata.clinical.records import LAB_FACTS
-from carestrata.feeds import LAB_RESULTS, RECEIVED_AT, SEQ
+from carestrata.feeds import LAB_RESULTS, RECEIVED_AT
 from carestrata.lake.merge import MergeTable
 from carestrata.lake.zone import write_parquet
 from carestrata.operators.dedup import keep_first
@@ -37,7 +37,7 @@ def merge_lab_results(table: MergeTable, delivery: DataFrame, quarantine_path: s
     run_concurrently(
         table.spark,
         [
-            lambda: table.upsert(results, [LAB_RESULTS.key], [F.desc(SEQ)]),
+            lambda: table.upsert(results, [LAB_RESULTS.key], keep="last"),
             lambda: write_parquet(delivery.where(~has_id), quarantine_path),
         ],
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import join_skewed
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``. Null counts as a key like any other.
@@ -17,3 +19,22 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """
     by_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return rows.withColumn("_rank", F.row_number().over(by_key)).where("_rank = 1").drop("_rank")
+
+
+def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: str) -> DataFrame:
+    """Of a selection of rows, keep those that have their key's lowest ``serial`` in the whole ``population``.
+
+    A filter cannot be moved below ``keep_first``, because a row that it rejects may still be its key's first. Here
+    the population contributes only its keys, and only the selected rows are shuffled with their other columns.
+    """
+    null_safe_key = F.struct(key).alias("_key")
+    repeated = (
+        population.groupBy(null_safe_key)
+        .agg(F.min(serial).alias("_first"), F.count("*").alias("_copies"))
+        .where("_copies > 1")
+    )
+    return (
+        join_skewed(selected.select("*", null_safe_key), repeated, ["_key"], "left")
+        .where(f"_first IS NULL OR _first = {serial}")
+        .drop(*repeated.columns)
+    )

@@ -18,7 +18,7 @@ def anomaly_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     flags = anomalies.all_flags(
         patients=records.patients,
         labs=records.lab_results,
-        diagnoses=records.diagnoses,
+        diagnoses=records.type_2_diabetes_diagnoses,
         medications=records.medications,
         variants=records.variants,
         ranges=records.lab_ranges,
@@ -39,7 +39,7 @@ def anomaly_impossible_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_age_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag patients under ten who carry a type 2 diabetes diagnosis."""
     records = open_records(spark, data_dir)
-    return anomalies.childhood_type_2_diabetes(records.patients, records.diagnoses, records.as_of)
+    return anomalies.childhood_type_2_diabetes(records.patients, records.type_2_diabetes_diagnoses, records.as_of)
 
 
 def anomaly_critical_lab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.clinical import cohorts
+from carestrata.clinical.labs import HBA1C
 from carestrata.plans.context import open_records, output_zone
 
 
 def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find patients with both a diabetic-range HbA1c and a pathogenic variant, highest HbA1c first."""
     records = open_records(spark, data_dir)
-    return cohorts.high_risk_cohort(records.lab_results, records.variants, records.patients)
+    return cohorts.high_risk_cohort(records.results_of(HBA1C), records.variants, records.patients)
 
 
 def high_risk_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the high-risk cohort and, beside it, the source rows that put each patient there."""
     records, zone = open_records(spark, data_dir), output_zone(spark, output_dir, "consumption")
-    labs, variants = records.lab_results, records.variants
+    labs, variants = records.results_of(HBA1C), records.variants
     cohort = zone.write("high_risk_patients", cohorts.high_risk_cohort(labs, variants, records.patients))
     return zone.write("high_risk_lineage", cohorts.high_risk_lineage(cohort, labs, variants, records.registrations))
 
@@ -25,16 +26,17 @@ def high_risk_lineage(spark: SparkSession, data_dir: str, output_dir: str | None
 def risk_evidence_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everyone with either risk signal, to see who has both and who lacks a test or a sequencing."""
     records = open_records(spark, data_dir)
-    return cohorts.evidence_overlap(records.lab_results, records.variants)
+    return cohorts.evidence_overlap(records.results_of(HBA1C), records.variants)
 
 
 def undiagnosed_diabetes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find patients with a diabetic-range HbA1c but no type 2 diabetes diagnosis."""
     records = open_records(spark, data_dir)
-    return cohorts.undiagnosed_diabetes(records.lab_results, records.diagnoses, records.patient_ids)
+    diagnoses = records.type_2_diabetes_diagnoses
+    return cohorts.undiagnosed_diabetes(records.results_of(HBA1C), diagnoses, records.patient_ids)
 
 
 def hba1c_at_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each type 2 diabetes diagnosis the latest HbA1c known on that day."""
     records = open_records(spark, data_dir)
-    return cohorts.hba1c_at_diagnosis(records.diagnoses, records.lab_results)
+    return cohorts.hba1c_at_diagnosis(records.type_2_diabetes_diagnoses, records.results_of(HBA1C))

@@ -11,19 +11,23 @@ from carestrata.plans.context import open_records
 
 def lab_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test its value statistics, its counts outside the ranges, and its patients' trends."""
-    records = open_records(spark, data_dir)
-    return labs.statistics(records.lab_results, records.lab_ranges)
+    return labs.side_by_side(*_values_and_trends(spark, data_dir))
 
 
 def lab_statistics_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lab statistics with the trend counts as extra rows."""
+    return labs.stacked(*_values_and_trends(spark, data_dir))
+
+
+def _values_and_trends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records = open_records(spark, data_dir)
-    return labs.stacked_statistics(records.lab_results, records.lab_ranges)
+    values = labs.value_statistics(records.lab_results, records.lab_ranges)
+    return values, labs.trend_counts(records.results_of(*labs.TREND_TESTS))
 
 
 def lab_patient_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each patient whether HbA1c and creatinine are getting worse or better over their visits."""
-    return labs.patient_trends(open_records(spark, data_dir).lab_results)
+    return labs.patient_trends(open_records(spark, data_dir).results_of(*labs.TREND_TESTS))
 
 
 def lab_range_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def inpatient_stay_labs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creatinine_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sudden creatinine rises against the patient's own past week."""
-    return labs.sudden_rises(open_records(spark, data_dir).lab_results)
+    return labs.sudden_rises(open_records(spark, data_dir).results_of(labs.CREATININE))
 
 
 def approx_lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

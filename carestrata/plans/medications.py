@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.clinical import medications
+from carestrata.clinical.labs import HBA1C
 from carestrata.plans.context import open_records
 
 
@@ -26,7 +27,7 @@ def polypharmacy_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def medication_hba1c_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare patients' HbA1c before and after they first start each drug."""
     records = open_records(spark, data_dir)
-    return medications.hba1c_response(records.medications, records.lab_results)
+    return medications.hba1c_response(records.medications, records.results_of(HBA1C))
 
 
 def critical_labs_on_medication(spark: SparkSession, data_dir: str) -> DataFrame:

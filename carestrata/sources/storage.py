@@ -29,7 +29,7 @@ class Storage:
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form of a path."""
         file_system, location = self._locate(path)
-        return file_system.makeQualified(location).toUri().toASCIIString()
+        return file_system.makeQualified(location).toUri().toString()
 
     def names_in(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names directly in a folder that match a glob pattern; none if the folder does not exist."""

@@ -75,9 +75,8 @@ class DailyLabCounts(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed_days: DataFrame, batch_id: int) -> None:
+        # The table skips a replayed batch, but the batch still has to be computed for its state to be saved.
         with cached(changed_days):
-            # A replayed batch is skipped by the table, but its state is only saved if it is computed in full.
-            changed_days.count()
             self.table.replace(changed_days.select(*self._DAY), changed_days, batch_id)
 
     def result(self) -> DataFrame:

@@ -48,14 +48,10 @@ class FirstRowsJob(StreamJob):
         return MergeTable(self.spark, f"{self.folder}/rows", self.enrich(nothing).schema)
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.prepare(*streams).writeStream.foreachBatch(self._handle)
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.apply(batch, batch_id)
+        return self.prepare(*streams).writeStream.foreachBatch(self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.upsert(self.enrich(batch), self.key, [SEQ], batch_id)
+        self.rows.upsert(self.enrich(batch), self.key, keep="first", version=batch_id)
 
     def result(self) -> DataFrame:
         return self.rows.read()
@@ -78,10 +74,9 @@ class PatientViewJob(FirstRowsJob):
         return MergeTable(self.spark, f"{self.folder}/view", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Reading by version finds the same displaced rows even when a restart falls between the two merges.
-        displaced = matching_rows(self.rows.read(batch_id - 1), batch, self.key)
-        affected = displaced.unionByName(batch).where(self.matters()).select("patient_id").dropna().distinct()
         super().apply(batch, batch_id)
+        # The changes are read from the table, so they are still known if a restart falls between the two merges.
+        affected = self.rows.changed_rows(batch_id).where(self.matters()).select("patient_id").dropna().distinct()
         with cached(affected):
             their_rows = matching_rows(self.rows.read(batch_id), affected, ["patient_id"])
             self.view.replace(affected, self.derive(their_rows), batch_id)

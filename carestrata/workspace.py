@@ -52,9 +52,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block. The lineage stays, so lost partitions are recomputed."""
+    """Compute ``rows`` and cache them for the length of a block.
+
+    The lineage stays, so lost partitions are recomputed. Joins inside the block are planned on the true size.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("overwrite").save()
         yield rows
     finally:
         rows.unpersist()

@@ -62,7 +62,7 @@ def test_a_value_on_a_bound_is_inside_and_half_a_range_is_none(spark, ranges):
     assert_same_rows(labs.range_flags(results, ranges).select("test_name", "test_value", "range_flag"), expected)
     counts = ["test_name", "n_results", "out_of_range_count", "critical_flag_count", "pct_out_of_range"]
     assert_same_rows(
-        labs.statistics(results, ranges).select(*counts),
+        labs.value_statistics(results, ranges).select(*counts),
         [("hba1c", 5, 4, 2, 80.0), ("half", 2, 0, 0, 0.0), ("unlisted", 1, 0, 0, 0.0)],
     )
     assert_same_rows(
@@ -79,7 +79,8 @@ def test_a_flat_series_is_improving_and_one_reading_is_no_trend(spark):
 
 
 def test_stacked_statistics_show_zero_counts_only_without_any_trend(spark, ranges):
-    stacked = labs.stacked_statistics(lab_table(spark, [("p", "hba1c", 5.0, 1)]), ranges)
+    results = lab_table(spark, [("p", "hba1c", 5.0, 1)])
+    stacked = labs.stacked(labs.value_statistics(results, ranges), labs.trend_counts(results))
     assert_same_rows(stacked.select("row_kind", "std", "patients_worsening", "patients_improving"), [("statistics", None, 0, 0)])
 
 

@@ -15,7 +15,7 @@ from carestrata.plans.lake import patient_file_upsert
 from tests.backlog import parse_backlog
 from tests.support import AS_OF, assert_same_rows, feed_rows, sql_records, table
 
-SCHEMA = "id string, part string, revision int"
+SCHEMA = "id string, part string, ingest_seq int"
 
 
 @pytest.fixture
@@ -24,17 +24,17 @@ def stored(spark, tmp_path):
 
 
 def upsert(stored, rows, version=None):
-    stored.upsert(table(stored.spark, SCHEMA, rows), ["id"], [F.desc("revision")], version)
+    stored.upsert(table(stored.spark, SCHEMA, rows), ["id"], "last", version)
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(stored):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(stored):
     assert stored.read().count() == 0
     upsert(stored, [("a", "x/y 5%}", 1), (None, None, 1), ("c", "007", 1)])
-    first_files = set(stored.live_files())
+    first_files = stored.live_files()
     upsert(stored, [("a", "moved", 2), (None, "late", 0)])
     assert_same_rows(stored.read(), [("a", "moved", 2), (None, None, 1), ("c", "007", 1)])
-    [untouched] = first_files & set(stored.live_files())
-    assert "part=007" in untouched
+    assert len(first_files & stored.live_files()) == 2
+    assert_same_rows(stored.changed_rows(1), [("a", "x/y 5%}", 1), ("a", "moved", 2)])
     assert ("a", "x/y 5%}", 1) in stored.read(version=0).collect()
 
 
@@ -53,7 +53,7 @@ def test_a_published_version_is_not_applied_again(stored):
 
 def test_replacing_a_group_by_nothing_removes_it(spark, stored):
     upsert(stored, [("a", "x", 1), ("b", "x", 2)])
-    stored.replace(table(spark, "revision int", [(1,)]), table(spark, SCHEMA, []))
+    stored.replace(table(spark, "ingest_seq int", [(1,)]), table(spark, SCHEMA, []))
     assert_same_rows(stored.read(), [("b", "x", 2)])
 
 
