@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for subparser in (batch, job):
         subparser.add_argument(
-            "--as-of", type=date.fromisoformat, default=date.today(), help="day on which ages are taken (default: today)"
+            "--as-of", type=date.fromisoformat, default=date.today(), help="day on which ages are taken; else today"
         )
     return parser
 

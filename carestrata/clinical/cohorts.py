@@ -61,7 +61,11 @@ def high_risk_lineage(cohort: DataFrame, labs: DataFrame, variants: DataFrame, r
 
     def evidence(rows: DataFrame, kind: str, dataset: Column, record_id: str) -> DataFrame:
         return rows.select(
-            "patient_id", F.lit(kind).alias("evidence"), dataset.alias("dataset"), SEQ, F.col(record_id).alias("record_id")
+            "patient_id",
+            F.lit(kind).alias("evidence"),
+            dataset.alias("dataset"),
+            SEQ,
+            F.col(record_id).alias("record_id"),
         )
 
     site_feed = F.coalesce(*[F.when(F.col("site_id") == site.site_id, site.feed.name) for site in PATIENT_CLEANERS])

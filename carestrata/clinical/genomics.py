@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.clinical.conditions import patient_conditions
@@ -118,7 +118,7 @@ def gene_condition_odds(variants: DataFrame, diagnoses: DataFrame) -> DataFrame:
         (F.col("population") - F.col("carriers") - F.col("affected") + both).alias("others_without"),
     )
 
-    def corrected(cell: str):
+    def corrected(cell: str) -> Column:
         return F.col(cell) + HALDANE_CORRECTION
 
     agreeing = corrected("carriers_with") * corrected("others_without")

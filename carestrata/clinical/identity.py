@@ -28,7 +28,8 @@ def identity_clusters(patients: DataFrame, max_ids_per_identifier: int = MAX_IDS
     """
     first, last = (empty_as_null(F.lower(name)) for name in ("first_name", "last_name"))
     # The length keeps "ann marie" + "lee" apart from "ann" + "marie lee". Any null part makes the whole null.
-    name_and_birth = F.concat(F.col("date_of_birth").cast("string"), F.length(first).cast("string"), F.lit(":"), first, last)
+    full_name = F.concat(F.length(first).cast("string"), F.lit(":"), first, last)
+    name_and_birth = F.concat(F.col("date_of_birth").cast("string"), full_name)
     identifiers = {**contact_values(), "name_and_birth": name_and_birth}
     holders = materialize(
         patients.dropna(subset=["patient_id"])

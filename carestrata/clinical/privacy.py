@@ -13,7 +13,7 @@ from carestrata.operators.reshape import labelled_rows
 
 # The block size of SHA-256 and the two padding bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
-_INNER_PAD, _OUTER_PAD = 0x36, 0x5C
+_PAD_BYTES = {"inner": 0x36, "outer": 0x5C}
 
 
 class ContactTokens:
@@ -30,7 +30,7 @@ class ContactTokens:
         if len(key) > _BLOCK_BYTES:
             key = hashlib.sha256(key).digest()
         block = key.ljust(_BLOCK_BYTES, b"\0")
-        pads = {"inner": [bytes(byte ^ _INNER_PAD for byte in block)], "outer": [bytes(byte ^ _OUTER_PAD for byte in block)]}
+        pads = {name: [bytes(byte ^ pad for byte in block)] for name, pad in _PAD_BYTES.items()}
         # The key travels as data. As a literal it would be printed in query plans and event logs.
         self._pads = spark.createDataFrame(pa.table(pads))
 

@@ -79,7 +79,11 @@ def verify_zone(zone: Zone, path: str | None = None) -> DataFrame:
     """
 
     def side(files: DataFrame, name: str) -> DataFrame:
-        return files.select("file", F.struct("rows", "sha256", F.to_json("schema").alias("schema"), "error").alias(name))
+        description = F.struct("rows", "sha256", F.to_json("schema").alias("schema"), "error")
+        return files.select("file", description.alias(name))
+
+    def schemas(name: str) -> Column:
+        return F.sort_array(F.collect_set(f"{name}.schema"))
 
     listed = side(read_manifest(zone.spark, path or zone.path_of(MANIFEST_NAME)), "listed")
     found = side(describe_zone(zone), "found")
@@ -88,7 +92,7 @@ def verify_zone(zone: Zone, path: str | None = None) -> DataFrame:
         F.when(F.count("found") == 0, "missing")
         .when(F.count("listed") == 0, "unlisted")
         .when(is_unreadable, "unreadable")
-        .when(F.sort_array(F.collect_set("listed.schema")) != F.sort_array(F.collect_set("found.schema")), "schema_changed")
+        .when(schemas("listed") != schemas("found"), "schema_changed")
         .when(~F.bool_and(F.col("listed.sha256").eqNullSafe(F.col("found.sha256"))), "content_changed")
         .otherwise("ok")
     )

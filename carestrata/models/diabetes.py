@@ -55,9 +55,10 @@ def risk_scores(labs: DataFrame, diagnoses: DataFrame, patients: DataFrame) -> D
         F.array(token("sex", F.col("sex"))),
     )
     is_held_out = F.right("patient_id", F.lit(1)).isin(*HELD_OUT_ID_ENDINGS)
+    split = split_of(F.isnotnull("label"), is_held_out)
     examples = (
         tested.join(patient_conditions(diagnoses), "patient_id", "left")
         .join(demographics, "patient_id", "left")
-        .select("patient_id", "label", split_of(F.isnotnull("label"), is_held_out).alias("split"), tokens.alias("tokens"))
+        .select("patient_id", "label", split.alias("split"), tokens.alias("tokens"))
     )
     return with_score(examples, "risk_score")

@@ -56,7 +56,8 @@ def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SU
     if not predictors:
         return empty_table(labs.sparkSession, _RESULT_SCHEMA)
 
-    standardised = join_lookup(results, scales, ["test_name"]).withColumn("z", (log_value - F.col("mean")) / F.col("std"))
+    z = (log_value - F.col("mean")) / F.col("std")
+    standardised = join_lookup(results, scales, ["test_name"]).withColumn("z", z)
     fitted = _with_prediction(standardised, predictors).withColumns(
         {"error": F.abs(F.col("z") - F.col("prediction")), "has_history": F.col("other_readings") > 0}
     )
@@ -80,7 +81,8 @@ def _with_prediction(standardised: DataFrame, predictors: list[str]) -> DataFram
 
     def level_in(other: str) -> Column:
         level = F.max(F.when(test == other, total / (readings + HISTORY_PRIOR))).over(Window.partitionBy("patient_id"))
-        return F.when(test != other, F.zeroifnull(level)).otherwise(0.0) * HISTORY_PRIOR / (readings - 1 + HISTORY_PRIOR)
+        left_open_by_history = HISTORY_PRIOR / (readings - 1 + HISTORY_PRIOR)
+        return F.when(test != other, F.zeroifnull(level) * left_open_by_history).otherwise(0.0)
 
     levels = {f"level_{number}": level_in(name) for number, name in enumerate(predictors)}
     series = (

@@ -100,7 +100,8 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
             for name, (shared, trait) in passes.items()
         ]
     )
-    members = profiles.select(F.struct(*PATIENT_KEY, *FIELDS).alias("profile"), serial.alias("serial"), F.inline(memberships))
+    profile = F.struct(*PATIENT_KEY, *FIELDS)
+    members = profiles.select(profile.alias("profile"), serial.alias("serial"), F.inline(memberships))
     ordering = Ordering(keys=("pass", "shared"), by=("trait",), serial="serial", run_bits=54)
     return (
         with_sequence(members.dropna(subset=["shared"]), ordering, carry=["profile"])

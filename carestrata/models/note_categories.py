@@ -65,6 +65,7 @@ def held_out_accuracy(predicted: DataFrame) -> dict[str, float | None]:
     """The accuracy of the ``model`` and of the ``keywords`` on the test split."""
     guesses = {"model": "predicted_category", "keywords": "keyword_category"}
     shares = [
-        F.avg((F.col(guess) == F.col("expected_category")).cast("double")).alias(name) for name, guess in guesses.items()
+        F.avg((F.col(guess) == F.col("expected_category")).cast("double")).alias(name)
+        for name, guess in guesses.items()
     ]
     return predicted.where(F.col("split") == TEST).agg(*shares).first().asDict()

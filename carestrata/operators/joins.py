@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -84,7 +84,7 @@ def join_periods(
     costs nothing.
     """
 
-    def bucket(name: str):
+    def bucket(name: str) -> Column:
         return F.floor(F.unix_date(name) / PERIOD_BUCKET_DAYS)
 
     bucketed = events.withColumn("_bucket", bucket(day))

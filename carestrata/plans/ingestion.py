@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata import feeds
@@ -43,9 +43,10 @@ def read_lookup_files(spark: SparkSession, data_dir: str, output_dir: str | None
     files = DeliveryFolder(spark, f"{output_folder(spark, output_dir)}/input")
     export_tables(TableFolder(spark, data_dir), files, feeds=())
 
-    def entries(rows: DataFrame, lookup: feeds.Lookup, label: str, *details) -> DataFrame:
+    def entries(rows: DataFrame, lookup: feeds.Lookup, label: str, *details: Column | str) -> DataFrame:
         key = F.col(lookup.schema.names[0]).cast("string")
-        return rows.select(F.lit(lookup.name).alias("lookup"), key.alias("entry_key"), F.col(label).alias("label"), *details)
+        common = [F.lit(lookup.name).alias("lookup"), key.alias("entry_key"), F.col(label).alias("label")]
+        return rows.select(*common, *details)
 
     bounds = ("normal_low", "normal_high", "critical_low", "critical_high")
     cancers = F.array_join("associated_cancers", "|").alias("cancers")

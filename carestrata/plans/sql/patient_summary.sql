@@ -7,7 +7,8 @@ WITH bands(band, low, high) AS (
                    quantile_cont(age_years, 0.25), quantile_cont(age_years, 0.75)]) AS figure
     FROM unify_patients
     UNION ALL SELECT 'patient_count', 'sex_' || sex, count(*) FROM unify_patients GROUP BY sex
-    UNION ALL SELECT 'patient_pct', 'sex_' || sex, 100 * count(*) / sum(count(*)) OVER () FROM unify_patients GROUP BY sex
+    UNION ALL
+    SELECT 'patient_pct', 'sex_' || sex, 100 * count(*) / sum(count(*)) OVER () FROM unify_patients GROUP BY sex
     UNION ALL SELECT 'patient_count', 'site_' || site_id, count(*) FROM unify_patients GROUP BY site_id
     UNION ALL
     SELECT 'age_bin_count', 'age_' || band, count(age_years)

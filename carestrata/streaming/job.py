@@ -50,7 +50,7 @@ class StreamJob(ABC):
             for path, schema in zip(self._inbox_paths(), self.inputs.values(), strict=True)
         ]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Handle all that has arrived, and stop."""

@@ -43,7 +43,8 @@ def test_results_follow_from_the_delivery(spark, lake):
         Zone(spark, lake / "refined").read("lab_results").select("test_name", "test_value", "orphan_record"),
         [("hba1c", 6.5, False), ("hba1c", 15.0, False), ("a/b 100%", None, True)],
     )
-    assert stored(lake / "refined/genomics_reliable", "position", "_source_file") == [(100, "genomics_variants.parquet")]
+    variants = stored(lake / "refined/genomics_reliable", "position", "_source_file")
+    assert variants == [(100, "genomics_variants.parquet")]
     assert stored(lake / "consumption/high_risk_patients") == [("A1", 15.0, 1, False, "F", 80.8, "ALPHA")]
     summary = json.loads((lake / "consumption/summary.json").read_text())
     assert [kind[:2] for kind in summary["flags_per_anomaly_type"]] == ["A2", "A3", "A4", "A5"]

@@ -139,7 +139,8 @@ def test_sites_are_conformed_but_not_merged(spark):
     unified = unify_sites([north, south], AS_OF)
     assert unified.columns == [*PATIENT_SCHEMA.names, "age_years", "dob_missing"]
     assert_same_rows(
-        unified.select("patient_id", "sex", "age_years", "dob_missing"), [("p", None, 10.0, False), ("p", "F", None, True)]
+        unified.select("patient_id", "sex", "age_years", "dob_missing"),
+        [("p", None, 10.0, False), ("p", "F", None, True)],
     )
 
 

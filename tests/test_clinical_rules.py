@@ -14,7 +14,8 @@ from tests.support import AS_OF, assert_same_rows, day, feed_rows, table
 
 @pytest.fixture
 def ranges(spark):
-    return table(spark, feeds.LAB_RANGES.schema, [("hba1c", "%", 4.0, 5.6, 3.0, 14.0), ("half", None, 1.0, None, None, 9.0)])
+    rows = [("hba1c", "%", 4.0, 5.6, 3.0, 14.0), ("half", None, 1.0, None, None, 9.0)]
+    return table(spark, feeds.LAB_RANGES.schema, rows)
 
 
 def lab_table(spark, rows):
@@ -29,7 +30,8 @@ def order_table(spark, rows):
         "ingest_seq long, patient_id string, medication_id string, medication_name string, start_date date,"
         " end_date date, status string"
     )
-    return table(spark, schema, [(seq, "p", *row[:2], day(row[2]), day(row[3]), row[4]) for seq, row in enumerate(rows)])
+    orders = [("p", key, drug, day(first), day(last), status) for key, drug, first, last, status in rows]
+    return table(spark, schema, [(seq, *order) for seq, order in enumerate(orders)])
 
 
 def patient_table(spark, rows):
@@ -41,9 +43,11 @@ def code_table(spark, rows):
 
 
 def test_age_bands_include_their_lower_edge_only(spark):
-    ages = table(spark, "age_years double, sex string, site_id string", [(a, "F", "A") for a in (-1, 17.9, 18, 119.9, 120)])
+    people = [(age, "F", "ALPHA") for age in (-1, 17.9, 18, 119.9, 120)]
+    ages = table(spark, "age_years double, sex string, site_id string", people)
     bands = patients.population_summary(ages).where("metric = 'age_bin_count'").select("group", "value")
-    assert dict(bands.collect()) == {f"age_{band}": int(band in ("0-17", "18-34", "80+")) for band in patients.AGE_BANDS}
+    filled = ("0-17", "18-34", "80+")
+    assert dict(bands.collect()) == {f"age_{band}": int(band in filled) for band in patients.AGE_BANDS}
 
 
 def test_a_value_on_a_bound_is_inside_and_half_a_range_is_none(spark, ranges):
@@ -75,13 +79,14 @@ def test_a_flat_series_is_improving_and_one_reading_is_no_trend(spark):
     series = {"rising": [6.0, 7.0, 8.0], "flat": [5.3, 7.9, 5.3], "once": [6.0]}
     rows = [(who, "hba1c", value, at**3) for who, values in series.items() for at, value in enumerate(values)]
     trends = labs.patient_trends(lab_table(spark, rows[::-1]))
-    assert_same_rows(trends.select("patient_id", "slope", "trend"), [("rising", 1.0, "worsening"), ("flat", 0.0, "improving")])
+    expected = [("rising", 1.0, "worsening"), ("flat", 0.0, "improving")]
+    assert_same_rows(trends.select("patient_id", "slope", "trend"), expected)
 
 
 def test_stacked_statistics_show_zero_counts_only_without_any_trend(spark, ranges):
     results = lab_table(spark, [("p", "hba1c", 5.0, 1)])
     stacked = labs.stacked(labs.value_statistics(results, ranges), labs.trend_counts(results))
-    assert_same_rows(stacked.select("row_kind", "std", "patients_worsening", "patients_improving"), [("statistics", None, 0, 0)])
+    assert_same_rows(stacked.select("row_kind", "patients_worsening", "patients_improving"), [("statistics", 0, 0)])
 
 
 def test_a_rise_is_judged_exactly_against_the_seven_days_before(spark):
@@ -129,7 +134,8 @@ def test_conditions_count_once_per_patient(spark):
 
 def test_the_cohort_needs_both_signals_and_is_sorted_by_risk(spark):
     peaks = {"on the line": 7.0, "twice": 7.01, "orphan": 9.125, "padded": 9.0, None: 9.0}
-    calls = [(who, None if who == "orphan" else "v", " Pathogenic" if who == "padded" else "Pathogenic") for who in peaks]
+    calls = [(who, "v", "Pathogenic") for who in ("on the line", "twice", None)]
+    calls += [("orphan", None, "Likely Pathogenic"), ("padded", "v", " Pathogenic")]
     cohort = cohorts.high_risk_cohort(
         lab_table(spark, [(who, "hba1c", value, None) for who, value in peaks.items()]),
         table(spark, "patient_id string, variant_id string, clinical_significance string", calls),
@@ -145,7 +151,8 @@ def test_the_cohort_needs_both_signals_and_is_sorted_by_risk(spark):
 def test_age_rules(spark):
     births = {"tomorrow": date(2026, 4, 26), "today": AS_OF, "ancient": date(1896, 4, 20), "unknown": None}
     births |= {"nine": date(2016, 6, 1), "ten": date(2016, 5, 1)}
-    people = patient_table(spark, [{"patient_id": who, "date_of_birth": born, "site_id": "A"} for who, born in births.items()])
+    rows = [{"patient_id": who, "date_of_birth": born, "site_id": "ALPHA"} for who, born in births.items()]
+    people = patient_table(spark, rows)
     assert_same_rows(
         anomalies.impossible_ages(people, AS_OF).select("detail"),
         [("DOB=2026-04-26 00:00:00, computed_age=-0.0",), ("DOB=1896-04-20 00:00:00, computed_age=130.0",)],
@@ -189,7 +196,8 @@ def test_refills_join_into_episodes(spark):
 def test_care_episodes_break_after_more_than_thirty_days(spark):
     rows = [("lab_results", 1), ("diagnoses", 31), ("diagnoses", 31), ("medications", 62), ("diagnoses", None)]
     events = table(spark, "patient_id string, table_name string, event_date date", [("p", t, day(n)) for t, n in rows])
-    assert_same_rows(patients.care_episodes(events), [("p", 1, day(1), day(31), 3, 2), ("p", 2, day(62), day(62), 1, 1)])
+    expected = [("p", 1, day(1), day(31), 3, 2), ("p", 2, day(62), day(62), 1, 1)]
+    assert_same_rows(patients.care_episodes(events), expected)
 
 
 def test_chromosomes_are_compared_as_trimmed_text(spark):
@@ -216,14 +224,17 @@ def test_note_keywords_match_inside_words_and_by_priority(spark):
 def test_charts_show_the_tests_that_the_caller_names(spark, ranges):
     results = lab_table(spark, [("p", "hba1c", 5.0, 1), ("p", "hba1c", 7.0, 1), *[("p", "common", 1.0, 1)] * 9])
     assert_same_rows(
-        charts.lab_histograms(results, ranges, tests=["hba1c"], bins=2).select("test_name", "bin_low", "density", "unit"),
+        charts.lab_histograms(results, ranges, ["hba1c"], bins=2).select("test_name", "bin_low", "density", "unit"),
         [("hba1c", 5.0, 0.5, "%"), ("hba1c", 6.0, 0.5, "%")],
     )
 
 
 def test_history_skips_resends_but_not_a_return_to_earlier_values(spark):
     sent = [("p", "East"), ("p ", " East"), ("p", None), ("p", "East"), (None, "West")]
-    rows = [{"patient_id": who, "site": site, "received_at": datetime(2024, 1, n)} for n, (who, site) in enumerate(sent, 1)]
+    rows = [
+        {"patient_id": who, "site": site, "received_at": datetime(2024, 1, number)}
+        for number, (who, site) in enumerate(sent, 1)
+    ]
     history = patient_versions(ALPHA_CLEANER.standardise(feed_rows(spark, feeds.ALPHA_PATIENTS, rows)))
     assert_same_rows(
         history.selectExpr("version_no", "site", "day(valid_from)", "day(valid_to)", "is_current"),

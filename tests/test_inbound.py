@@ -55,7 +55,8 @@ def test_odd_files_are_reported_read_or_set_aside(spark):
 
 
 def test_schema_check_of_the_sample_backlog(spark, medium_tables):
-    assert_same_rows(ingestion.inbound_schema_check(spark, medium_tables), expected_report(parse_backlog(medium_tables)))
+    expected = expected_report(parse_backlog(medium_tables))
+    assert_same_rows(ingestion.inbound_schema_check(spark, medium_tables), expected)
 
 
 @pytest.mark.parametrize(
@@ -80,4 +81,5 @@ def test_every_record_of_the_sample_backlog_is_read_or_quarantined(spark, medium
             numbers = [None] if count is None else set(range(1, count + 1)) - file.records.keys()
             quarantined += [(path, number) for number in numbers]
     assert_same_rows(job(spark, medium_tables, tmp_path), read)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/{feed.name}").select("file_path", "record_no"), quarantined)
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{feed.name}")
+    assert_same_rows(quarantine.select("file_path", "record_no"), quarantined)

@@ -82,7 +82,8 @@ def test_the_last_delivered_patient_record_replaces_the_whole_row(spark, tmp_pat
         ("x.json", feeds.BETA_PATIENTS.name, datetime(2024, 1, 1), '[{"patientID": "b"}]'),
     ]
     for new_row_action in ("inserted", "updated"):
-        merged = incremental.merge_patient_files(stored, table(spark, feeds.INBOUND_SCHEMA, files), AS_OF, f"{tmp_path}/bad")
+        backlog = table(spark, feeds.INBOUND_SCHEMA, files)
+        merged = incremental.merge_patient_files(stored, backlog, AS_OF, f"{tmp_path}/bad")
         assert_same_rows(
             merged.select("site_id", "patient_id", "first_name", "date_of_birth", "age_years", "merge_action"),
             [
@@ -102,7 +103,8 @@ def test_the_patient_upsert_of_the_sample_backlog(spark, small_tables):
     }
     files = sorted(parse_backlog(small_tables), key=lambda file: (file.row["received_at"], file.row["file_path"]))
     for site in PATIENT_CLEANERS:
-        records = [record for file in files if file.row["dataset"] == site.feed.name for record in file.records.values()]
+        own_files = [file for file in files if file.row["dataset"] == site.feed.name]
+        records = [record for file in own_files for record in file.records.values()]
         latest = {(record["patient_id"] or "").strip(): record for record in records}
         latest.pop("", None)
         for row in unify_sites([site.standardise(feed_rows(spark, site.feed, latest.values()))], AS_OF).collect():

@@ -55,7 +55,8 @@ def test_scores_rank_held_out_labels(spark, medium_tables, job, score, least_auc
     scored = job(spark, medium_tables)
     rows = scored.collect()
     assert all(0 <= row[score] <= 1 and (row.label is None) == (row.split == "unlabelled") for row in rows)
-    true, false = ([row[score] for row in rows if row.split == "test" and row.label is label] for label in (True, False))
+    held_out = [row for row in rows if row.split == "test"]
+    true, false = ([row[score] for row in held_out if row.label is label] for label in (True, False))
     auc = (np.sign(np.subtract.outer(true, false)).mean() + 1) / 2
     assert auc >= least_auc
     assert held_out_auc(scored, score) == pytest.approx(auc, abs=0.005)

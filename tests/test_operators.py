@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carestrata.operators import distributions, joins, periods
 from carestrata.operators.components import component_roots
-from carestrata.operators.dedup import keep_first
+from carestrata.operators.dedup import drop_repeats, keep_first
 from carestrata.operators.frequent import frequent_values
 from carestrata.operators.sequences import Ordering, linear_trend, with_sequence
 from tests.support import assert_same_rows, day, table
@@ -47,6 +47,13 @@ def test_keep_first_treats_null_as_one_key(spark):
     assert_same_rows(keep_first(rows.repartition(3), ["key"], ["seq"]), [("a", 2), (None, 4), ("A", 9)])
 
 
+def test_a_selected_row_loses_to_an_earlier_one_outside_the_selection(spark):
+    rows = [("a", 1, False), ("a", 2, True), ("b", 3, True), ("b", 4, True), (None, 5, False), (None, 6, True)]
+    population = table(spark, "key string, seq long, wanted boolean", [*rows, ("c", 7, True)])
+    kept = drop_repeats(population.where("wanted"), population, "key", "seq")
+    assert_same_rows(kept, [("b", 3, True), ("c", 7, True)])
+
+
 @pytest.mark.parametrize("run_bits", [0, 7, 24])
 def test_sequence_does_not_depend_on_how_groups_are_cut(spark, readings, run_bits):
     expected = []
@@ -156,7 +163,8 @@ def test_quantiles_and_spread_match_numpy(spark, chance):
         for key, values in samples.items()
     ]
     ranked = distributions.rank_values(counts_of(spark, samples), ["key"])
-    assert_same_rows(ranked.groupBy("key").agg(*map(distributions.quantile, fractions), distributions.sample_std()), expected)
+    described = ranked.groupBy("key").agg(*map(distributions.quantile, fractions), distributions.sample_std())
+    assert_same_rows(described, expected)
 
 
 def test_histogram_puts_values_on_an_edge_in_the_upper_bin(spark):
@@ -203,4 +211,5 @@ def test_frequent_values_are_counted_exactly(spark, chance):
     cells = [f"rare{n}" for n in range(4000)] + ["hot"] * 801 + ["on the line"] * 100 + ["just under"] * 99
     chance.shuffle(cells)
     rows = table(spark, "a string, b string", [(cell, None) for cell in cells + [None] * 9000]).repartition(4)
-    assert_same_rows(frequent_values(rows, ["a", "b"], 0.02), [("a", "hot", 5000, 801), ("a", "on the line", 5000, 100)])
+    expected = [("a", "hot", 5000, 801), ("a", "on the line", 5000, 100)]
+    assert_same_rows(frequent_values(rows, ["a", "b"], 0.02), expected)
