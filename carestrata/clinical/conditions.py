@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.codes import icd10_category
-from carestrata.workspace import empty_table, materialize
+from carestrata.workspace import materialize, small_table
 
 MIN_SHARED_PATIENTS = 5
 MIN_SUPPORT = Fraction(5, 1000)
@@ -61,7 +61,7 @@ def frequent_sets(
     population = conditions.count()
     needed = max(min_patients, math.ceil(min_support * population))
     if population < needed:
-        return empty_table(diagnoses.sparkSession, _FREQUENT_SET_SCHEMA)
+        return small_table(diagnoses.sparkSession, _FREQUENT_SET_SCHEMA)
 
     # FP-growth rounds its threshold up; half a patient of slack keeps floating point from adding a whole one.
     model = FPGrowth(itemsCol="categories", minSupport=(needed - 0.5) / population).fit(conditions)

@@ -67,6 +67,16 @@ def range_flags(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     return with_ranges(labs, ranges).withColumn("range_flag", flag)
 
 
+def most_recorded_tests(counts: DataFrame, top: int) -> DataFrame:
+    """The ``top`` tests by ``value_count``, given rows that each count ``weight`` values of a test."""
+    return (
+        counts.groupBy("test_name")
+        .agg(F.sum("weight").alias("value_count"))
+        .orderBy(F.desc("value_count"), "test_name")
+        .limit(top)
+    )
+
+
 def value_statistics(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per test: mean, spread and exact quartiles of its values, and how many lie outside its ranges."""
     ranked = rank_values(value_counts(labs, ["test_name"], "test_value"), ["test_name"])

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.clinical.identity import contact_values
 from carestrata.operators.reshape import labelled_rows
+from carestrata.workspace import small_table
 
 # The block size of SHA-256 and the two padding bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
-_PAD_BYTES = {"inner": 0x36, "outer": 0x5C}
+_INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
 
 class ContactTokens:
@@ -30,9 +30,9 @@ class ContactTokens:
         if len(key) > _BLOCK_BYTES:
             key = hashlib.sha256(key).digest()
         block = key.ljust(_BLOCK_BYTES, b"\0")
-        pads = {name: [bytes(byte ^ pad for byte in block)] for name, pad in _PAD_BYTES.items()}
+        pads = [bytes(byte ^ pad for byte in block) for pad in (_INNER_PAD, _OUTER_PAD)]
         # The key travels as data. As a literal it would be printed in query plans and event logs.
-        self._pads = spark.createDataFrame(pa.table(pads))
+        self._pads = small_table(spark, "inner binary, outer binary", [pads])
 
     def token(self, text: Column) -> Column:
         """The token in hexadecimal; null for null."""

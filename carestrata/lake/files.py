@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carestrata.workspace import small_table
+
 CHUNK_BYTES = 8 << 20
 
 FILE_COLUMNS = (
@@ -55,9 +57,9 @@ def _map_files(spark: SparkSession, files: Mapping[str, str], handle: Callable[[
             results = [{"file": row["name"], **handle(row["name"], row["uri"])} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    listing = pa.table({"name": pa.array(files.keys(), pa.string()), "uri": pa.array(files.values(), pa.string())})
+    listing = small_table(spark, "name string, uri string", files.items())
     tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    return spark.createDataFrame(listing).repartition(tasks, "name").mapInArrow(handle_batches, schema)
+    return listing.repartition(tasks, "name").mapInArrow(handle_batches, schema)
 
 
 def _describe_parquet(name: str, uri: str) -> dict[str, Any]:

@@ -17,12 +17,12 @@ from carestrata.operators.dedup import keep_first
 from carestrata.operators.joins import join_skewed
 from carestrata.operators.reshape import union_all
 from carestrata.sources import inbound
-from carestrata.workspace import empty_table, materialize, run_concurrently
+from carestrata.workspace import materialize, run_concurrently, small_table
 
 
 def lab_result_table(spark: SparkSession, path: str) -> MergeTable:
     """The table that ``merge_lab_results`` maintains."""
-    schema = LAB_CLEANER.standardise(empty_table(spark, LAB_RESULTS.schema)).drop(RECEIVED_AT).schema
+    schema = LAB_CLEANER.standardise(small_table(spark, LAB_RESULTS.schema)).drop(RECEIVED_AT).schema
     return MergeTable(spark, path, schema, LAB_FACTS.partition_by)
 
 

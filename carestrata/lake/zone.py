@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 from carestrata.sources.storage import Storage
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> None:
     """Write a table in place of any earlier one, so that writing twice never adds rows.
 
-    A partitioned table is rebalanced first: adaptive execution merges small partitions into few files and
-    spreads a dominant one over as many tasks as it needs.
+    To ``rebalance`` lets adaptive execution merge small partitions into few files and spread a dominant one over
+    as many tasks as it needs. A partitioned table is always rebalanced.
     """
-    if partition_by:
+    if rebalance or partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
@@ -38,10 +38,10 @@ class Zone:
         return f"{self.path}/{entry}"
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, partitioned by text columns if any are given, and return it as stored."""
+        """Replace a table, partitioned by a text column if one is given, and return it as stored."""
         path = self.path_of(table)
         write_parquet(rows, path, partition_by)
-        if partition_by and not self._partition_columns(table):
+        if partition_by and not self._partition_column(table):
             # Without rows there are no partitions, and so no file that would carry the schema.
             write_parquet(rows.limit(0), path)
         self._schemas[table] = rows.schema
@@ -50,11 +50,12 @@ class Zone:
     def read(self, table: str) -> DataFrame:
         if table not in self._schemas:
             # Spark would guess the type of a partition column from the folder names.
-            as_text = self._partition_columns(table)
+            as_text = self._partition_column(table)
             found = self.spark.read.parquet(self.path_of(table)).schema
-            fields = [T.StructField(field.name, T.StringType()) if field.name in as_text else field for field in found]
+            fields = [T.StructField(field.name, T.StringType()) if field.name == as_text else field for field in found]
             self._schemas[table] = T.StructType(fields)
         return self.spark.read.schema(self._schemas[table]).parquet(self.path_of(table))
 
-    def _partition_columns(self, table: str) -> set[str]:
-        return {name.partition("=")[0] for name in self.storage.names_in(self.path_of(table), "*=*")}
+    def _partition_column(self, table: str) -> str | None:
+        folders = self.storage.names_descending(self.path_of(table), "*=*")
+        return next((folder.partition("=")[0] for folder in folders), None)

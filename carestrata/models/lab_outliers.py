@@ -1,29 +1,34 @@
-"""Scores for lab results that no fixed range flags, but that do not fit the patient."""
+"""Scores for lab results that no fixed range flags, but that do not fit the patient.
+
+A *series* is one patient's readings of one test. The model is learned from one held-out reading per series, so a
+catch-all id with millions of results weighs no more than any other patient.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.clinical.charts import most_recorded_tests
-from carestrata.clinical.labs import is_outside, with_ranges
+from carestrata.clinical.labs import is_outside, most_recorded_tests, with_ranges
 from carestrata.feeds import SEQ
 from carestrata.operators.joins import join_lookup, join_skewed
-from carestrata.workspace import empty_table, materialize
+from carestrata.workspace import materialize, small_table
 
 PREDICTOR_TESTS = 16
 """The most recorded tests have a regression of their own and serve as predictors. The others share one."""
 HISTORY_PRIOR = 0.3
-"""The weight, in readings, with which the population's mean enters each patient's history."""
+"""The weight, in readings, with which the population's mean enters each series."""
 MAX_INFLUENCE = 3.0
 """Standard deviations at which a reading is capped as evidence, so that one error does not taint the others."""
 SUSPECT_SCORE = 4.0
 
 _MAD_TO_STD = 1.4826
 _MIN_SPREAD = 0.01
+_SERIES = ["patient_id", "test_name"]
 _RESULT_SCHEMA = (
     f"{SEQ} long, patient_id string, test_name string, test_value double, expected_value double,"
     " other_readings long, anomaly_score double, suspect boolean"
@@ -33,14 +38,14 @@ _RESULT_SCHEMA = (
 def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score every result of a known patient that is not already critical.
 
-    A ridge regression per test predicts each standardised log value from the patient's other readings of that
-    test and, as far as those are few, from their levels in the other tests. ``anomaly_score`` is the error in
-    robust standard deviations, learned apart for results with and without a history.
+    A ridge regression per test predicts each standardised log value ``z`` from the other readings of its series
+    and, as far as those are few, from the patient's levels in the other tests. ``anomaly_score`` is the error in
+    robust standard deviations, which are learned apart for results with and without a history.
     """
     results = materialize(
-        with_ranges(labs.dropna(subset=["patient_id", "test_name", "test_value"]), ranges)
+        with_ranges(labs.dropna(subset=[*_SERIES, "test_value"]), ranges)
         .where(~is_outside("critical") & (F.col("test_value") < float("inf")))
-        .select(SEQ, "patient_id", "test_name", "test_value"),
+        .select(SEQ, *_SERIES, "test_value"),
         "plausible-results",
     )
     log_value = F.log("test_value")
@@ -54,58 +59,79 @@ def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SU
     )
     predictors = [row.test_name for row in most_recorded_tests(scales, PREDICTOR_TESTS).collect()]
     if not predictors:
-        return empty_table(labs.sparkSession, _RESULT_SCHEMA)
+        return small_table(labs.sparkSession, _RESULT_SCHEMA)
 
     z = (log_value - F.col("mean")) / F.col("std")
     standardised = join_lookup(results, scales, ["test_name"]).withColumn("z", z)
-    fitted = _with_prediction(standardised, predictors).withColumns(
-        {"error": F.abs(F.col("z") - F.col("prediction")), "has_history": F.col("other_readings") > 0}
-    )
-    spreads = fitted.groupBy("test_name", "has_history").agg(
-        F.greatest(F.percentile_approx("error", 0.5, 1000) * _MAD_TO_STD, F.lit(_MIN_SPREAD)).alias("spread")
-    )
-    score = F.col("error") / F.col("spread")
-    return join_lookup(fitted, materialize(spreads, "error-spreads"), ["test_name", "has_history"]).select(
+    series = _with_spread(_with_regression(_summarise_series(standardised, predictors)))
+    score = F.abs(F.col("z") - _prediction("z")) / F.col("spread")
+    return join_skewed(standardised, series, _SERIES).select(
         *results.columns,
-        F.exp(F.col("mean") + F.col("std") * F.col("prediction")).alias("expected_value"),
+        F.exp(F.col("mean") + F.col("std") * _prediction("z")).alias("expected_value"),
         "other_readings",
         score.alias("anomaly_score"),
         (score >= suspect_score).alias("suspect"),
     )
 
 
-def _with_prediction(standardised: DataFrame, predictors: list[str]) -> DataFrame:
-    """Add ``other_readings`` and the ``prediction`` of ``z``, which never rests on the reading itself."""
-    evidence = F.greatest(F.least("z", F.lit(MAX_INFLUENCE)), F.lit(-MAX_INFLUENCE))
-    test, readings, total = F.col("test_name"), F.col("readings"), F.col("total")
+def _evidence(z: str) -> Column:
+    return F.greatest(F.least(z, F.lit(MAX_INFLUENCE)), F.lit(-MAX_INFLUENCE))
+
+
+def _history(z: str) -> Column:
+    """The level of a series without the reading ``z``."""
+    return (F.col("evidence") - _evidence(z)) / (F.col("other_readings") + HISTORY_PRIOR)
+
+
+def _prediction(z: str) -> Column:
+    return F.col("history_slope") * _history(z) + F.col("from_other_tests")
+
+
+def _summarise_series(standardised: DataFrame, predictors: list[str]) -> DataFrame:
+    """One row per series, with its ``latest`` reading and the patient's ``level_<n>`` in each predictor."""
+    test, weight = F.col("test_name"), F.col("other_readings") + HISTORY_PRIOR
+    own_level, left_open_by_history = F.col("evidence") / (weight + 1), HISTORY_PRIOR / weight
+    of_patient = Window.partitionBy("patient_id")
 
     def level_in(other: str) -> Column:
-        level = F.max(F.when(test == other, total / (readings + HISTORY_PRIOR))).over(Window.partitionBy("patient_id"))
-        left_open_by_history = HISTORY_PRIOR / (readings - 1 + HISTORY_PRIOR)
-        return F.when(test != other, F.zeroifnull(level) * left_open_by_history).otherwise(0.0)
-
-    levels = {f"level_{number}": level_in(name) for number, name in enumerate(predictors)}
-    series = (
-        standardised.groupBy("patient_id", "test_name")
-        .agg(F.count("*").alias("readings"), F.sum(evidence).alias("total"))
-        .withColumns(levels)
+        level = F.zeroifnull(F.max(F.when(test == other, own_level)).over(of_patient))
+        return F.when(test == other, 0.0).otherwise(level * left_open_by_history)
+
+    return materialize(
+        standardised.groupBy(*_SERIES)
+        .agg(
+            (F.count("*") - 1).alias("other_readings"),
+            F.sum(_evidence("z")).alias("evidence"),
+            F.max_by("z", SEQ).alias("latest"),
+        )
+        .withColumns({f"level_{number}": level_in(name) for number, name in enumerate(predictors)})
+        .withColumn("test_no", F.array_position(F.lit(predictors), test).cast("int")),
+        "lab-series",
     )
-    examples = materialize(
-        join_skewed(standardised, series, ["patient_id", "test_name"]).withColumns(
-            {
-                "other_readings": readings - 1,
-                "history": (total - evidence) / (readings - 1 + HISTORY_PRIOR),
-                "test_no": F.array_position(F.lit(predictors), test),
-            }
-        ),
-        "lab-examples",
+
+
+def _with_regression(series: DataFrame) -> DataFrame:
+    """Fit the regressions, and fold them into the two numbers per series that ``_prediction`` needs."""
+    levels = [name for name in series.columns if name.startswith("level_")]
+    stages = [
+        VectorAssembler(inputCols=["history", *levels], outputCol="signals"),
+        OneHotEncoder(inputCol="test_no", outputCol="test_flags", dropLast=False),
+        Interaction(inputCols=["test_flags", "signals"], outputCol="features"),
+        LinearRegression(labelCol="latest", solver="normal", regParam=0.01),
+    ]
+    regression = Pipeline(stages=stages).fit(series.withColumn("history", _history("latest"))).stages[-1]
+    by_test = np.reshape(regression.coefficients.toArray(), (-1, len(levels) + 1))
+    slopes = small_table(series.sparkSession, "test_no int, slopes array<double>", enumerate(by_test.tolist()))
+    terms = [F.get("slopes", place) * F.col(level) for place, level in enumerate(levels, 1)]
+    return join_lookup(series, slopes, ["test_no"]).withColumns(
+        {"history_slope": F.get("slopes", 0), "from_other_tests": sum(terms, F.lit(regression.intercept))}
     )
-    per_test_regression = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=["history", *levels], outputCol="signals"),
-            OneHotEncoder(inputCol="test_no", outputCol="test_flags", dropLast=False),
-            Interaction(inputCols=["test_flags", "signals"], outputCol="features"),
-            LinearRegression(labelCol="z", solver="normal", regParam=0.01),
-        ]
+
+
+def _with_spread(series: DataFrame) -> DataFrame:
+    series = series.withColumn("has_history", F.col("other_readings") > 0)
+    median_error = F.percentile_approx(F.abs(F.col("latest") - _prediction("latest")), 0.5, 1000)
+    spreads = series.groupBy("test_name", "has_history").agg(
+        F.greatest(median_error * _MAD_TO_STD, F.lit(_MIN_SPREAD)).alias("spread")
     )
-    return per_test_regression.fit(examples).transform(examples)
+    return join_lookup(series, materialize(spreads, "error-spreads"), ["test_name", "has_history"])

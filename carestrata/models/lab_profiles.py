@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.clinical.charts import most_recorded_tests
-from carestrata.workspace import empty_table, materialize, run_concurrently
+from carestrata.clinical.labs import most_recorded_tests
+from carestrata.workspace import materialize, run_concurrently, small_table
 
 PROFILE_TESTS = 4
 PROFILES = 5
@@ -46,7 +46,7 @@ def cluster_patients(labs: DataFrame, tests: int = PROFILE_TESTS, clusters: int
     )
     size, *scales = patients.agg(F.count("*"), *[F.array(F.avg(axis), F.stddev_samp(axis)) for axis in axes]).first()
     if size == 0:
-        return empty_table(labs.sparkSession, _RESULT_SCHEMA)
+        return small_table(labs.sparkSession, _RESULT_SCHEMA)
 
     point = [
         (F.col(axis) - mean) / std if (std or 0) > _NO_SPREAD else F.lit(0.0)

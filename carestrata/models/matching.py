@@ -60,12 +60,17 @@ def _profiles(patients: DataFrame) -> DataFrame:
     def letters(name: str) -> Column:
         return empty_as_null(F.regexp_replace(F.lower(name), r"\P{L}+", "")).alias(name)
 
+    day, month = F.day("date_of_birth"), F.month("date_of_birth")
+    # The same number whichever way day and month were entered.
+    birth_key = F.year("date_of_birth") * 10000 + F.least(day, month) * 100 + F.greatest(day, month)
     contacts = contact_values()
     profiles = patients.dropna(subset=["patient_id"]).select(
         *PATIENT_KEY,
+        F.xxhash64(*PATIENT_KEY).alias("serial"),
         letters("first_name"),
         letters("last_name"),
         F.col("date_of_birth").alias("birth_date"),
+        birth_key.cast("string").alias("birth_key"),
         F.nullif("sex", F.lit(UNKNOWN_SEX)).alias("sex"),
         empty_as_null(F.upper("blood_group")).alias("blood_group"),
         *[value.alias(kind) for kind, value in contacts.items()],
@@ -80,11 +85,7 @@ def _profiles(patients: DataFrame) -> DataFrame:
 
 def _neighbours(profiles: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` from all passes, and from one more in hash order, which yields pairs of strangers."""
-    day, month = F.day("birth_date"), F.month("birth_date")
-    # The same number whichever way round day and month were entered.
-    birth = (F.year("birth_date") * 10000 + F.least(day, month) * 100 + F.greatest(day, month)).cast("string")
-    first, last = F.col("first_name"), F.col("last_name")
-    serial = F.xxhash64(*PATIENT_KEY)
+    birth, first, last = F.col("birth_key"), F.col("first_name"), F.col("last_name")
     # For each pass: what its groups share, and the coarse trait by which a group is sorted.
     passes = {
         "phone": (F.col("phone"), birth),
@@ -92,7 +93,7 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
         "name": (F.concat(first, F.lit(" "), last), birth),
         "birth_and_last_name": (F.concat(birth, F.soundex(last)), first.substr(1, 2)),
         "birth_and_first_name": (F.concat(birth, F.soundex(first)), last.substr(1, 2)),
-        _STRANGERS: (serial.bitwiseAND(0xFF).cast("string"), F.lit("")),
+        _STRANGERS: (F.col("serial").bitwiseAND(0xFF).cast("string"), F.lit("")),
     }
     memberships = F.array(
         *[
@@ -100,16 +101,22 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
             for name, (shared, trait) in passes.items()
         ]
     )
-    profile = F.struct(*PATIENT_KEY, *FIELDS)
-    members = profiles.select(profile.alias("profile"), serial.alias("serial"), F.inline(memberships))
+    members = profiles.select("serial", F.inline(memberships)).dropna(subset=["shared"])
     ordering = Ordering(keys=("pass", "shared"), by=("trait",), serial="serial", run_bits=54)
-    return (
-        with_sequence(members.dropna(subset=["shared"]), ordering, carry=["profile"])
+    pairs = (
+        with_sequence(members, ordering, carry=["serial"])
         .dropna(subset=["next"])
+        .select((F.col("pass") != _STRANGERS).alias("is_candidate"), "serial", F.col("next.serial").alias("other"))
+    )
+    # Only serials went through the sorts. The fields are fetched for the pairs that came out.
+    details = profiles.select("serial", F.struct(*PATIENT_KEY, *FIELDS).alias("profile"))
+    return (
+        pairs.join(details, "serial")
+        .join(details.toDF("other", "other_profile"), "other")
         .select(
-            (F.col("pass") != _STRANGERS).alias("is_candidate"),
-            F.least("profile", "next.profile").alias("a"),
-            F.greatest("profile", "next.profile").alias("b"),
+            "is_candidate",
+            F.least("profile", "other_profile").alias("a"),
+            F.greatest("profile", "other_profile").alias("b"),
         )
     )
 

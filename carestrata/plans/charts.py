@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.clinical import charts
 from carestrata.clinical.cohorts import high_risk_members
+from carestrata.clinical.labs import HBA1C, most_recorded_tests
+from carestrata.operators.distributions import value_counts
 from carestrata.plans.context import open_records
 
 
@@ -16,6 +18,12 @@ def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.age_histogram(open_records(spark, data_dir).patients)
 
 
+def top_lab_tests(spark: SparkSession, data_dir: str, top: int = charts.CHARTED_TESTS) -> DataFrame:
+    """Rank the lab tests with the most values, which are the ones that the charts show by default."""
+    results = open_records(spark, data_dir).lab_results
+    return most_recorded_tests(value_counts(results, ["test_name"], "test_value"), top)
+
+
 def lab_density_histogram(spark: SparkSession, data_dir: str, tests: Sequence[str] | None = None) -> DataFrame:
     """Give density histograms with normal ranges, of the named tests or else the four most recorded."""
     records = open_records(spark, data_dir)
@@ -35,7 +43,7 @@ def variant_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distributions of peak HbA1c and of pathogenic variant burden in the high-risk cohort."""
     records = open_records(spark, data_dir)
-    return charts.cohort_histograms(high_risk_members(records.lab_results, records.variants, records.patients))
+    return charts.cohort_histograms(high_risk_members(records.results_of(HBA1C), records.variants, records.patients))
 
 
 def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,12 @@ def flag_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_orphans(records.events.drop(RECEIVED_AT), records.patient_ids)
 
 
+def orphan_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the orphans that tidying an id would recover from those whose registration was never sent."""
+    records = open_records(spark, data_dir)
+    return audits.orphan_causes(records.events, records.patient_ids)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows read, kept, repaired and rejected in each feed, and publish the quality report."""
     counters = open_records(spark, data_dir).quality_counters

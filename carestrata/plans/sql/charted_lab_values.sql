@@ -1,5 +1,2 @@
 -- The values of the four most recorded tests.
-WITH measured AS (FROM clean_lab_results WHERE test_name IS NOT NULL AND test_value IS NOT NULL)
-SELECT test_name, test_value
-FROM measured
-WHERE test_name IN (SELECT test_name FROM measured GROUP BY test_name ORDER BY count(*) DESC, test_name LIMIT 4)
+SELECT test_name, test_value FROM clean_lab_results JOIN top_lab_tests USING (test_name) WHERE test_value IS NOT NULL

@@ -107,6 +107,15 @@ def records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return with_field_names(as_sent, feed.file_fields, feed.fields)
 
 
+def good_record_count() -> Column:
+    """How many rows ``records`` gives for a parsed file."""
+    return F.col("record_count") - F.zeroifnull(F.array_size(F.filter("rows", _is_too_long)))
+
+
+def _is_too_long(row: Column) -> Column:
+    return F.size(row) > F.size("header")
+
+
 def _csv_records(files: DataFrame, fields: T.StructType) -> DataFrame:
     columns = [F.expr(f"array_position(header, {literals(name)}) - 1 AS {name}") for name in fields.names]
     return (
@@ -140,7 +149,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
         return F.struct(record_no.cast("long").alias("record_no"), reason.alias("reason"), content.alias("content"))
 
     def if_too_long(row: Column, place: Column) -> Column:
-        return F.when(F.size(row) > F.size("header"), reject(place + 1, F.lit("too many cells"), F.to_json(row)))
+        return F.when(_is_too_long(row), reject(place + 1, F.lit("too many cells"), F.to_json(row)))
 
     whole_file = F.array(reject(F.lit(None), F.col("problem"), F.col("file_text")))
     found = F.when(F.isnotnull("problem"), whole_file).otherwise(F.array_compact(F.transform("rows", if_too_long)))

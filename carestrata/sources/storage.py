@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
@@ -16,10 +17,10 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     def _locate(self, path: str):
-        location = self._hadoop.Path(path)
+        location = self._hadoop_path(path)
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
@@ -31,13 +32,15 @@ class Storage:
         file_system, location = self._locate(path)
         return file_system.makeQualified(location).toUri().toString()
 
-    def names_in(self, folder: str, pattern: str = "*") -> list[str]:
-        """The sorted names directly in a folder that match a glob pattern; none if the folder does not exist."""
-        file_system, location = self._locate(folder)
-        if not file_system.exists(location):
-            return []
-        matches = file_system.listStatus(location, self._hadoop.GlobFilter(pattern))
-        return sorted(status.getPath().getName() for status in matches)
+    def make_folder(self, path: str) -> None:
+        file_system, location = self._locate(path)
+        file_system.mkdirs(location)
+
+    def names_descending(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names directly in a folder, if it exists, that match a glob pattern. They are fetched as needed."""
+        file_system, glob = self._locate(f"{escape_glob(folder)}/{pattern}")
+        in_order = file_system.globStatus(glob) or []
+        return (status.getPath().getName() for status in reversed(in_order))
 
     def data_files(self, root: str, within: Sequence[str] | None = None, pattern: str = "*") -> dict[str, str]:
         """The URI of each file under ``root``, or under its entries named ``within``, by relative path.
@@ -66,9 +69,14 @@ class Storage:
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         self.write_text(draft, [text])
         file_system, location = self._locate(path)
-        if file_system.exists(location) or not file_system.rename(self._hadoop.Path(draft), location):
+        if file_system.exists(location) or not file_system.rename(self._hadoop_path(draft), location):
             raise FileExistsError(f"{path} has been written by another job.")
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path, for the many calls that take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _plain_path(uri: str) -> str:
     return unquote(urlsplit(uri).path)

@@ -32,7 +32,6 @@ class FileIntake(StreamJob):
 
         is_loadable = F.col("status").isin(*inbound.LOADABLE_STATUSES)
         lacks_key = F.when(~is_loadable, "no key field")
-        too_long = F.zeroifnull(F.array_size(F.filter("rows", lambda row: F.size(row) > F.size("header"))))
         with cached(parsed):
             outputs = {
                 f"staging/{feed.name}": feed.flatten(inbound.records(parsed.where(is_loadable), feed))
@@ -44,7 +43,7 @@ class FileIntake(StreamJob):
                 *inbound.REPORT_COLUMNS,
                 RECEIVED_AT,
                 F.octet_length("file_text").cast("long").alias("size_bytes"),
-                F.when(is_loadable, F.col("record_count") - too_long).otherwise(0).alias("records_loaded"),
+                F.when(is_loadable, inbound.good_record_count()).otherwise(0).alias("records_loaded"),
             )
             write("ledger", entries)
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from carestrata.feeds import RECEIVED_AT
+from carestrata.sources.storage import Storage
 from carestrata.workspace import run_concurrently
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -45,10 +46,7 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as ``"1 minute"``, or else until all that has arrived is handled."""
-        streams = [
-            self.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
-            for path, schema in zip(self._inbox_paths(), self.inputs.values(), strict=True)
-        ]
+        streams = map(self._follow, self._inbox_paths(), self.inputs.values())
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -77,5 +75,9 @@ class StreamJob(ABC):
             self.catch_up()
         return self.result()
 
+    def _follow(self, path: str, schema: StructType) -> DataFrame:
+        Storage(self.spark).make_folder(path)
+        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
     def _inbox_paths(self) -> list[str]:
         return [f"{self.inbox}/{name}" for name in self.inputs]

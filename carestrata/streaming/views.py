@@ -26,7 +26,7 @@ from carestrata.lake.merge import MergeTable
 from carestrata.operators.joins import matching_rows
 from carestrata.operators.reshape import union_all
 from carestrata.streaming.job import StreamJob
-from carestrata.workspace import cached, empty_table, materialize
+from carestrata.workspace import cached, materialize, small_table
 
 
 class FirstRowsJob(StreamJob):
@@ -44,7 +44,7 @@ class FirstRowsJob(StreamJob):
 
     @cached_property
     def rows(self) -> MergeTable:
-        nothing = self.prepare(*[empty_table(self.spark, schema) for schema in self.inputs.values()])
+        nothing = self.prepare(*[small_table(self.spark, schema) for schema in self.inputs.values()])
         return MergeTable(self.spark, f"{self.folder}/rows", self.enrich(nothing).schema)
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -70,7 +70,7 @@ class PatientViewJob(FirstRowsJob):
 
     @cached_property
     def view(self) -> MergeTable:
-        schema = self.derive(empty_table(self.spark, self.rows.schema)).schema
+        schema = self.derive(small_table(self.spark, self.rows.schema)).schema
         return MergeTable(self.spark, f"{self.folder}/view", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
