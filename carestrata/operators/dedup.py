@@ -1,24 +1,21 @@
-"""Deterministic deduplication."""
+"""Deterministic deduplication. Null counts as a key like any other.
+
+Spark plans the rank filter that is used here as a group limit on both sides of the shuffle. Every map task therefore
+sends at most one row per key, however many copies there are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import join_skewed
-
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's first row in ``order``. Null counts as a key like any other.
-
-    Spark plans the rank filter as a group limit on both sides of the shuffle. Every map task therefore sends
-    at most one row per key, however many copies there are. The leading hash gives the sorts a useful prefix,
-    which ids that all begin with the same characters do not.
-    """
-    by_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(by_key)).where("_rank = 1").drop("_rank")
+    """Keep each key's first row in ``order``."""
+    # The hash gives the sorts a useful prefix, which ids that all begin with the same characters do not.
+    return _first_in(rows, Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
 
 
 def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: str) -> DataFrame:
@@ -26,6 +23,7 @@ def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: s
 
     A filter cannot be moved below ``keep_first``, because a row that it rejects may still be its key's first. Here
     the population contributes only its keys, and only the selected rows are shuffled with their other columns.
+    Both sides are reduced by key, so the join needs no shuffle of its own.
     """
     null_safe_key = F.struct(key).alias("_key")
     repeated = (
@@ -34,7 +32,12 @@ def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: s
         .where("_copies > 1")
     )
     return (
-        join_skewed(selected.select("*", null_safe_key), repeated, ["_key"], "left")
+        _first_in(selected.select("*", null_safe_key), Window.partitionBy("_key").orderBy(serial))
+        .join(repeated, "_key", "left")
         .where(f"_first IS NULL OR _first = {serial}")
         .drop(*repeated.columns)
     )
+
+
+def _first_in(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
