@@ -16,6 +16,7 @@ from carestrata.clinical.labs import HBA1C, readings
 from carestrata.clinical.patients import flag_orphans
 from carestrata.feeds import SEQ
 from carestrata.functions.codes import is_pathogenic, is_type_2_diabetes
+from carestrata.functions.nulls import not_null
 from carestrata.operators.joins import join_as_of, join_skewed
 from carestrata.operators.reshape import union_all
 
@@ -91,7 +92,7 @@ def evidence_overlap(labs: DataFrame, variants: DataFrame, threshold: float = DI
     diabetic, carrier = F.max("test_value") > threshold, F.bool_or("pathogenic")
     evidence = F.when(diabetic & carrier, "both").when(diabetic, "hba1c_only").when(carrier, "variant_only")
     return (
-        signals.dropna(subset=["patient_id"])
+        signals.where(not_null("patient_id"))
         .groupBy("patient_id")
         .agg(
             evidence.alias("evidence"),
@@ -99,7 +100,7 @@ def evidence_overlap(labs: DataFrame, variants: DataFrame, threshold: float = DI
             F.count_if(F.col("pathogenic") & F.col("named")).alias("pathogenic_variant_count"),
             (F.count("named") > 0).alias("sequenced"),
         )
-        .dropna(subset=["evidence"])
+        .where(not_null("evidence"))
     )
 
 
@@ -109,7 +110,7 @@ def undiagnosed_diabetes(labs: DataFrame, diagnoses: DataFrame, patients: DataFr
     high = labs.where(is_diabetic_reading()).select("patient_id", "test_value", "collection_date")
     undiagnosed = (
         union_all([high, diagnosed])
-        .dropna(subset=["patient_id"])
+        .where(not_null("patient_id"))
         .groupBy("patient_id")
         .agg(
             F.count("icd10_code").alias("diagnoses"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.codes import icd10_category
+from carestrata.functions.nulls import not_null
 from carestrata.workspace import materialize, small_table
 
 MIN_SHARED_PATIENTS = 5
@@ -22,7 +23,7 @@ def patient_conditions(diagnoses: DataFrame) -> DataFrame:
     """Each patient's sorted, distinct ``categories``. The code system, not the data, bounds the list."""
     return (
         diagnoses.select("patient_id", icd10_category("icd10_code").alias("category"))
-        .dropna()
+        .where(not_null("patient_id", "category"))
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("category")).alias("categories"))
     )

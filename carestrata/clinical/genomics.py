@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.clinical.conditions import patient_conditions
 from carestrata.functions.codes import is_benign, is_pathogenic
+from carestrata.functions.nulls import not_null
 from carestrata.functions.numbers import round_statistic
 from carestrata.functions.text import empty_as_null, trimmed
 from carestrata.operators.distributions import quantile, rank_values, value_counts
@@ -24,7 +25,7 @@ def pathogenic_calls(variants: DataFrame) -> DataFrame:
 
 def hotspots(variants: DataFrame, top: int = TOP_GENES) -> DataFrame:
     """The ``top`` genes by pathogenic variants, with their allele frequencies and number of carriers."""
-    calls = pathogenic_calls(variants).dropna(subset=["gene"])
+    calls = pathogenic_calls(variants).where(not_null("gene"))
     quartiles = (
         rank_values(value_counts(calls, ["gene"], "allele_frequency"), ["gene"])
         .groupBy("gene")
@@ -46,7 +47,7 @@ def hotspots(variants: DataFrame, top: int = TOP_GENES) -> DataFrame:
 
 def cancer_carriers(variants: DataFrame, genes: DataFrame) -> DataFrame:
     """For each cancer in the gene lookup: the pathogenic calls in its genes, and the patients who carry them."""
-    links = genes.select("gene", F.explode(F.array_distinct("associated_cancers")).alias("cancer")).dropna()
+    links = genes.select("gene", F.explode(F.array_distinct(F.array_compact("associated_cancers"))).alias("cancer"))
     calls = pathogenic_calls(variants).select(trimmed("gene").alias("gene"), "patient_id")
     is_carrier = F.isnotnull("patient_id")
     counts = (
@@ -67,7 +68,7 @@ def recurrent_loci(variants: DataFrame, min_patients: int = 2) -> DataFrame:
     """Exact mutations seen in several patients, and whether curators have labelled them in conflicting ways."""
     mutation = ["chromosome", "base_position", "ref_allele", "alt_allele"]
     return (
-        variants.dropna(subset=mutation)
+        variants.where(not_null(*mutation))
         .withColumns({name: trimmed(name) for name in ("chromosome", "ref_allele", "alt_allele")})
         .groupBy(*mutation)
         .agg(
@@ -91,7 +92,7 @@ def gene_condition_odds(variants: DataFrame, diagnoses: DataFrame) -> DataFrame:
     anything = F.array(F.lit(None).cast("string"))
     carried = F.when(is_pathogenic(), empty_as_null(trimmed("gene")))
     patient_genes = (
-        variants.dropna(subset=["patient_id"])
+        variants.where(not_null("patient_id"))
         .select("patient_id", F.explode(F.array_union(anything, F.array(carried))).alias("gene"))
         .distinct()
     )
@@ -106,7 +107,7 @@ def gene_condition_odds(variants: DataFrame, diagnoses: DataFrame) -> DataFrame:
         .withColumns(
             {"affected": F.max("carriers_with").over(of_category), "population": F.max("carriers").over(of_category)}
         )
-        .dropna(subset=["gene", "category"])
+        .where(not_null("gene", "category"))
     )
     both = F.col("carriers_with")
     table = cells.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.clinical.patients import PATIENT_KEY, PATIENT_SCHEMA
 from carestrata.feeds import RECEIVED_AT, SEQ
+from carestrata.functions.nulls import not_null
 from carestrata.operators.sequences import Ordering, with_sequence
 
 
@@ -19,7 +20,7 @@ def patient_versions(registrations: DataFrame) -> DataFrame:
     attributes = [name for name in PATIENT_SCHEMA.names if name not in PATIENT_KEY]
     as_sent = Ordering(PATIENT_KEY)
     changes = (
-        with_sequence(registrations.dropna(subset=["patient_id"]), as_sent, carry=attributes)
+        with_sequence(registrations.where(not_null("patient_id")), as_sent, carry=attributes)
         .where(~F.struct(*attributes).eqNullSafe(F.col("previous")))
         .select(*PATIENT_SCHEMA.names, SEQ, RECEIVED_AT)
     )

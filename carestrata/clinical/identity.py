@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import not_null
 from carestrata.functions.text import digits_only, empty_as_null
 from carestrata.operators.components import component_roots
 from carestrata.operators.joins import join_skewed
@@ -32,12 +33,12 @@ def identity_clusters(patients: DataFrame, max_ids_per_identifier: int = MAX_IDS
     name_and_birth = F.concat(F.col("date_of_birth").cast("string"), full_name)
     identifiers = {**contact_values(), "name_and_birth": name_and_birth}
     holders = materialize(
-        patients.dropna(subset=["patient_id"])
+        patients.where(not_null("patient_id"))
         .select("patient_id", labelled_rows(identifiers, "kind", "identifier"))
         .distinct(),
         "patient-identifiers",
     )
-    held = holders.dropna()
+    held = holders.where(not_null("kind", "identifier"))
     shared = (
         held.groupBy("kind", "identifier")
         .agg(F.min("patient_id").alias("least_holder"), F.count("*").alias("ids"))

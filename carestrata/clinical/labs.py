@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.feeds import SEQ
+from carestrata.functions.nulls import not_null
 from carestrata.functions.numbers import as_written, percent, round_statistic
 from carestrata.functions.text import folded
 from carestrata.operators.distributions import quantile, rank_values, sample_std, value_counts, weight_where
@@ -30,7 +31,7 @@ _TREND_COUNTS = ["patients_worsening", "patients_improving"]
 
 def readings(labs: DataFrame, *tests: str) -> DataFrame:
     """The results that have a place on a patient's timeline, of the given tests or else of all."""
-    placed = labs.dropna(subset=["patient_id", "test_name", "test_value", "collection_date"])
+    placed = labs.where(not_null("patient_id", "test_name", "test_value", "collection_date"))
     return placed.where(F.col("test_name").isin(*tests)) if tests else placed
 
 
@@ -203,7 +204,7 @@ def abnormal_rollup(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     dimensions = ["test_name", "site_name", "collection_month"]
     level = len(dimensions) - F.bit_count(F.grouping_id())
     return (
-        with_ranges(labs.dropna(subset=["test_name", "test_value"]), ranges)
+        with_ranges(labs.where(not_null("test_name", "test_value")), ranges)
         .select(
             "test_name",
             "site_name",
@@ -230,7 +231,7 @@ def unit_mismatches(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """How often each laboratory reports a test in another unit than its ranges assume."""
     of_site_and_test = Window.partitionBy("site_name", "test_name")
     return (
-        with_ranges(labs, ranges.dropna(subset=["unit"]), "inner")
+        with_ranges(labs, ranges.where(not_null("unit")), "inner")
         .groupBy(
             "site_name",
             "test_name",
@@ -246,13 +247,13 @@ def unit_mismatches(labs: DataFrame, ranges: DataFrame) -> DataFrame:
 def stay_results(patients: DataFrame, labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each hospital stay with its length and the results, and critical results, taken during it."""
     days = (
-        with_ranges(labs.dropna(subset=["patient_id", "collection_date"]), ranges)
+        with_ranges(labs.where(not_null("patient_id", "collection_date")), ranges)
         .groupBy(F.col("patient_id").alias("tested_id"), "collection_date")
         .agg(F.count("*").alias("results"), F.count_if(is_outside("critical")).alias("critical"))
     )
     day, admitted, discharged = map(F.col, ("collection_date", "admission_dt", "discharge_dt"))
     return (
-        patients.dropna(subset=["patient_id", "admission_dt", "discharge_dt"])
+        patients.where(not_null("patient_id", "admission_dt", "discharge_dt"))
         .join(days, (F.col("patient_id") == F.col("tested_id")) & day.between(admitted, discharged), "left")
         .groupBy("site_id", "patient_id", "site", F.datediff(discharged, admitted).alias("stay_days"))
         .agg(
@@ -271,7 +272,7 @@ def estimated_quantiles(labs: DataFrame, rank_error: float = 0.0005) -> DataFram
     periods = F.array_compact(F.array(F.lpad(F.year("collection_date").cast("string"), 4, "0"), F.lit("all")))
     estimates = F.percentile_approx("test_value", list(ESTIMATED_QUANTILES.values()), round(1 / rank_error))
     return (
-        labs.dropna(subset=["test_name", "test_value"])
+        labs.where(not_null("test_name", "test_value"))
         .withColumn("period", F.explode(periods))
         .groupBy("test_name", "period")
         .agg(

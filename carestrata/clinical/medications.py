@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.clinical.cohorts import with_latest_hba1c
 from carestrata.clinical.labs import has_range, is_outside, readings, with_ranges
 from carestrata.feeds import SEQ
+from carestrata.functions.nulls import not_null
 from carestrata.operators.joins import join_periods
 from carestrata.operators.periods import concurrency_steps, count_overlaps, number_episodes
 
@@ -27,7 +28,7 @@ def is_active() -> Column:
 def drug_orders(medications: DataFrame) -> DataFrame:
     """The orders that name a patient, a start and a drug, with the name in lower case as ``drug``."""
     return (
-        medications.dropna(subset=["patient_id", "start_date"])
+        medications.where(not_null("patient_id", "start_date"))
         .where(F.col("medication_name") != "")
         .withColumn("drug", F.lower("medication_name"))
     )
@@ -105,7 +106,7 @@ def hba1c_response(medications: DataFrame, labs: DataFrame) -> DataFrame:
         .where(F.col("hba1c_date") >= F.col("opens"))
         .groupBy(*_COURSE)
         .agg(*[F.max(value).alias(phase) for phase, value in in_phase.items()])
-        .dropna(subset=list(RESPONSE_WINDOWS))
+        .where(not_null(*RESPONSE_WINDOWS))
         .groupBy("drug")
         .agg(
             F.count("*").alias("patient_count"),

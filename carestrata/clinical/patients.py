@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from carestrata.feeds import ALPHA_PATIENTS
 from carestrata.functions.dates import years_until
+from carestrata.functions.nulls import not_null
 from carestrata.functions.numbers import round_statistic
 from carestrata.operators.joins import join_skewed
 from carestrata.operators.periods import number_episodes
@@ -69,7 +70,7 @@ def flag_orphans(facts: DataFrame, patients: DataFrame, flag: str = "orphan_reco
     Some sites send results but no registrations, so such facts are valid and stay. None is repeated, even if
     several sites hold its patient's id.
     """
-    known = patients.select("patient_id").dropna().distinct().withColumn("_known", F.lit(True))
+    known = patients.select("patient_id").where(not_null("patient_id")).distinct().withColumn("_known", F.lit(True))
     joined = join_skewed(facts, known, ["patient_id"], "left")
     return joined.select(facts["*"], F.isnull("_known").alias(flag))
 
@@ -125,7 +126,7 @@ def record_summary(events: DataFrame, patients: DataFrame) -> DataFrame:
     table = F.col("table_name")
     return (
         union_all([events, registered])
-        .dropna(subset=["patient_id"])
+        .where(not_null("patient_id"))
         .groupBy("patient_id")
         .agg(
             F.bool_or(table == "patients").alias("has_demographics"),
@@ -142,7 +143,7 @@ def care_episodes(events: DataFrame, gap_days: int = CARE_EPISODE_GAP_DAYS) -> D
         *[F.when(F.col("table_name") == name, 1 << bit) for bit, name in enumerate(RECORD_COUNT_COLUMNS)]
     )
     days = (
-        events.dropna(subset=["patient_id", "event_date"])
+        events.where(not_null("patient_id", "event_date"))
         .groupBy("patient_id", "event_date")
         .agg(F.count("*").alias("events"), F.bit_or(domain_bit).alias("domains"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.clinical.identity import contact_values
+from carestrata.functions.nulls import not_null
 from carestrata.operators.reshape import labelled_rows
 from carestrata.workspace import small_table
 
@@ -56,7 +57,7 @@ class ContactTokens:
         """Each token with the contact behind it. This table reverses the tokens, so its access is restricted."""
         return (
             patients.select(labelled_rows(contact_values(), "kind", "contact"))
-            .dropna()
+            .where(not_null("contact"))
             .distinct()
             .withColumn("token", self.token(F.col("contact")))
         )

@@ -13,7 +13,7 @@ from carestrata import feeds
 from carestrata.clinical import cleaning
 from carestrata.clinical.patients import unify_sites
 from carestrata.feeds import RECEIVED_AT, SEQ, FeedSource
-from carestrata.functions.codes import is_type_2_diabetes
+from carestrata.functions.codes import is_pathogenic, is_type_2_diabetes
 from carestrata.operators.reshape import union_all
 
 
@@ -90,6 +90,10 @@ class CleanRecords:
     def variants(self) -> DataFrame:
         return self.cleaned(cleaning.VARIANT_CLEANER)
 
+    @cached_property
+    def pathogenic_variants(self) -> DataFrame:
+        return cleaning.VARIANT_CLEANER.clean_where(self.source.feed(feeds.VARIANTS), is_pathogenic())
+
     @cached_property
     def events(self) -> DataFrame:
         """The five fact tables in one narrow shape."""

@@ -11,6 +11,7 @@ from carestrata.clinical.cleaning import LAB_CLEANER, PATIENT_CLEANERS
 from carestrata.clinical.patients import PATIENT_KEY, PATIENT_SCHEMA, flag_orphans, with_age
 from carestrata.clinical.records import LAB_FACTS
 from carestrata.feeds import LAB_RESULTS, RECEIVED_AT
+from carestrata.functions.nulls import not_null
 from carestrata.lake.merge import MergeTable
 from carestrata.lake.zone import write_parquet
 from carestrata.operators.dedup import keep_first
@@ -99,7 +100,7 @@ def store_flagged_facts(facts: DataFrame, patients: DataFrame, path: str) -> Mer
 def reconcile_orphans(table: MergeTable, new_registrations: DataFrame) -> None:
     """Clear the flag of stored orphans whose patient has now been registered, and note the day in ``resolved_on``."""
     arrivals = (
-        new_registrations.dropna(subset=["patient_id"])
+        new_registrations.where(not_null("patient_id"))
         .groupBy("patient_id")
         .agg(F.min(RECEIVED_AT).cast("date").alias("arrived_on"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.clinical.cohorts import DIABETIC_HBA1C
 from carestrata.clinical.conditions import patient_conditions
 from carestrata.clinical.labs import HBA1C
+from carestrata.functions.nulls import not_null
 from carestrata.models.classifier import all_tokens, level_tokens, split_of, token, with_score
 from carestrata.operators.joins import join_skewed
 from carestrata.workspace import materialize
@@ -27,7 +28,7 @@ def risk_scores(labs: DataFrame, diagnoses: DataFrame, patients: DataFrame) -> D
     the label and nothing else.
     """
     per_test = materialize(
-        labs.dropna(subset=["patient_id"])
+        labs.where(not_null("patient_id"))
         .groupBy("patient_id", "test_name")
         .agg(F.max("test_value").alias("peak"), F.avg(F.log("test_value")).alias("typical")),
         "patient-tests",

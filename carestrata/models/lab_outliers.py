@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carestrata.clinical.labs import is_outside, most_recorded_tests, with_ranges
 from carestrata.feeds import SEQ
+from carestrata.functions.nulls import not_null
 from carestrata.operators.joins import join_lookup, join_skewed
 from carestrata.workspace import materialize, small_table
 
@@ -43,7 +44,7 @@ def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SU
     robust standard deviations, which are learned apart for results with and without a history.
     """
     results = materialize(
-        with_ranges(labs.dropna(subset=[*_SERIES, "test_value"]), ranges)
+        with_ranges(labs.where(not_null(*_SERIES, "test_value")), ranges)
         .where(~is_outside("critical") & (F.col("test_value") < float("inf")))
         .select(SEQ, *_SERIES, "test_value"),
         "plausible-results",

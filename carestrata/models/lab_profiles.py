@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.clinical.labs import most_recorded_tests
+from carestrata.functions.nulls import not_null
 from carestrata.workspace import materialize, run_concurrently, small_table
 
 PROFILE_TESTS = 4
@@ -27,7 +28,7 @@ def cluster_patients(labs: DataFrame, tests: int = PROFILE_TESTS, clusters: int
     A patient's point is their mean log value per test, standardised over these patients.
     """
     per_test = materialize(
-        labs.dropna(subset=["test_name", "test_value"])
+        labs.where(not_null("test_name", "test_value"))
         .groupBy("patient_id", "test_name")
         .agg(F.count("*").alias("weight"), F.avg(F.log("test_value")).alias("typical")),
         "patient-tests",
@@ -41,7 +42,7 @@ def cluster_patients(labs: DataFrame, tests: int = PROFILE_TESTS, clusters: int
             F.sum("weight").alias("reading_count"),
             *[F.max(F.when(F.col("test_name") == name, F.col("typical"))).alias(axis) for axis, name in axes.items()],
         )
-        .dropna(),
+        .where(not_null("patient_id", *axes)),
         "patient-points",
     )
     size, *scales = patients.agg(F.count("*"), *[F.array(F.avg(axis), F.stddev_samp(axis)) for axis in axes]).first()

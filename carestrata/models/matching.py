@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carestrata.clinical.identity import MAX_IDS_PER_IDENTIFIER, contact_values
 from carestrata.clinical.patients import PATIENT_KEY
 from carestrata.functions.codes import UNKNOWN_SEX
+from carestrata.functions.nulls import not_null
 from carestrata.functions.text import empty_as_null
 from carestrata.operators.joins import join_skewed
 from carestrata.operators.sequences import Ordering, with_sequence
@@ -64,7 +65,7 @@ def _profiles(patients: DataFrame) -> DataFrame:
     # The same number whichever way day and month were entered.
     birth_key = F.year("date_of_birth") * 10000 + F.least(day, month) * 100 + F.greatest(day, month)
     contacts = contact_values()
-    profiles = patients.dropna(subset=["patient_id"]).select(
+    profiles = patients.where(not_null("patient_id")).select(
         *PATIENT_KEY,
         F.xxhash64(*PATIENT_KEY).alias("serial"),
         letters("first_name"),
@@ -101,11 +102,11 @@ def _neighbours(profiles: DataFrame) -> DataFrame:
             for name, (shared, trait) in passes.items()
         ]
     )
-    members = profiles.select("serial", F.inline(memberships)).dropna(subset=["shared"])
+    members = profiles.select("serial", F.inline(memberships)).where(not_null("shared"))
     ordering = Ordering(keys=("pass", "shared"), by=("trait",), serial="serial", run_bits=54)
     pairs = (
         with_sequence(members, ordering, carry=["serial"])
-        .dropna(subset=["next"])
+        .where(not_null("next"))
         .select((F.col("pass") != _STRANGERS).alias("is_candidate"), "serial", F.col("next.serial").alias("other"))
     )
     # Only serials went through the sorts. The fields are fetched for the pairs that came out.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``."""
     # The hash gives the sorts a useful prefix, which ids that all begin with the same characters do not.
-    return _first_in(rows, Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    return _first_in(rows, Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
 
 
 def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: str) -> DataFrame:

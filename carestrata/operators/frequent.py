@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import not_null
 from carestrata.operators.reshape import labelled_rows, union_all
 
 
@@ -19,14 +20,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     """
     candidates = union_all(
         rows.select(F.col(name).alias("value"))
-        .dropna()
+        .where(not_null("value"))
         .freqItems(["value"], min_share / 2)
         .select(F.lit(name).alias("column_name"), F.explode("value_freqItems").alias("value"))
         for name in columns
     ).withColumn("is_candidate", F.lit(True))
     return (
         rows.select(labelled_rows({name: F.col(name) for name in columns}, "column_name", "value"))
-        .dropna()
+        .where(not_null("value"))
         .join(F.broadcast(candidates), ["column_name", "value"], "left")
         .groupBy("column_name", F.when(F.col("is_candidate"), F.col("value")).alias("value"))
         .agg(F.count("*").alias("value_count"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.functions.nulls import not_null
+
 MAX_BROADCAST_ROWS = 100_000
 PERIOD_BUCKET_DAYS = 32
 
@@ -60,7 +62,7 @@ def join_as_of(
     asked = events.select(*keys, event_day, F.lit(True).alias("_asked"))
     days = (
         known.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, event_day])
+        .where(not_null(*keys, event_day))
         .groupBy(*keys, event_day)
         .agg(F.bool_or("_asked").alias("_asked"), *[F.max_by(name, tie_break).alias(name) for name in carried])
     )

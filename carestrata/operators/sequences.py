@@ -39,10 +39,12 @@ class Ordering:
         return [*self.by, "_stretch"]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_stretch", F.shiftright(self.serial, self.run_bits))
+        """Add the columns that name each row's run. The hash leads the sorts, as a number compares fastest."""
+        stretched = rows.withColumn("_stretch", F.shiftright(self.serial, self.run_bits))
+        return stretched.withColumn("_run_hash", F.hash(*self.keys, *self.run))
 
     def within_run(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *self.run).orderBy(self.serial)
+        return Window.partitionBy("_run_hash", *self.keys, *self.run).orderBy(self.serial)
 
 
 def with_sequence(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataFrame:
@@ -64,8 +66,8 @@ def with_sequence(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) ->
 
     # The ends of a group's runs gather in one window partition. Inner rows stay in a partition of their run.
     opens_run, closes_run = F.col("previous").isNull(), F.col("next").isNull()
-    inner_run = F.when(~opens_run & ~closes_run, F.hash(*ordering.run))
-    across_runs = Window.partitionBy(*ordering.keys, inner_run).orderBy(*ordering.by, ordering.serial)
+    gathering = [*ordering.keys, F.when(~opens_run & ~closes_run, F.col("_run_hash"))]
+    across_runs = Window.partitionBy(F.hash(*gathering), *gathering).orderBy(*ordering.by, ordering.serial)
     earlier = across_runs.rowsBetween(Window.unboundedPreceding, -1)
     stitched = local.withColumns(
         {
@@ -81,7 +83,7 @@ def with_sequence(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) ->
             "position": F.first("_offset").over(within_run) + F.col("_rank") - 1,
             "first": F.first("first").over(within_run),
         }
-    ).drop("_stretch", "_rank", "_offset")
+    ).drop("_stretch", "_run_hash", "_rank", "_offset")
 
 
 def linear_trend(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
@@ -96,7 +98,7 @@ def linear_trend(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     runs = (
         ordering.cut(rows)
         .withColumn("_twice_x", (F.row_number().over(ordering.within_run()) - 1) * 2)
-        .groupBy(*keys, *ordering.run)
+        .groupBy("_run_hash", *keys, *ordering.run)
         .agg(
             F.count("*").alias("_rows"),
             F.min_by(y, ordering.serial).alias("_first"),

@@ -18,7 +18,7 @@ def high_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the high-risk cohort and, beside it, the source rows that put each patient there."""
     records, zone = open_records(spark, data_dir), output_zone(spark, output_dir, "consumption")
-    labs, variants = records.results_of(HBA1C), records.variants
+    labs, variants = records.results_of(HBA1C), records.pathogenic_variants
     cohort = zone.write("high_risk_patients", cohorts.high_risk_cohort(labs, variants, records.patients))
     return zone.write("high_risk_lineage", cohorts.high_risk_lineage(cohort, labs, variants, records.registrations))
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from carestrata.clinical.records import CleanRecords
+from carestrata.feeds import FEEDS, Feed
 from carestrata.lake.zone import Zone
+from carestrata.sources.deliveries import DeliveryFolder
+from carestrata.sources.export import export_tables
 from carestrata.sources.tables import TableFolder
 from carestrata.workspace import new_workspace
 
@@ -24,6 +28,13 @@ def open_records(spark: SparkSession, data_dir: str) -> CleanRecords:
     return CleanRecords(TableFolder(spark, data_dir), reporting_date(spark))
 
 
+def as_site_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DeliveryFolder:
+    """The stored feeds and lookups, exported unchanged to a scratch folder in the sites' file formats."""
+    files = DeliveryFolder(spark, new_workspace(spark, "site-files"))
+    export_tables(TableFolder(spark, data_dir), files, feeds)
+    return files
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else new_workspace(spark, "lake")
 

@@ -10,7 +10,7 @@ from carestrata.plans.context import open_records
 
 def variant_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five genes with the most pathogenic variants and describe their allele frequencies."""
-    return genomics.hotspots(open_records(spark, data_dir).variants)
+    return genomics.hotspots(open_records(spark, data_dir).pathogenic_variants)
 
 
 def cancer_risk_carriers(spark: SparkSession, data_dir: str) -> DataFrame:

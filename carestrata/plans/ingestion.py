@@ -13,10 +13,8 @@ from carestrata.clinical.chapters import with_range_ends
 from carestrata.feeds import RECEIVED_AT, Feed
 from carestrata.lake.raw import land_inbound_files
 from carestrata.operators.reshape import union_all
-from carestrata.plans.context import output_folder, output_zone
+from carestrata.plans.context import as_site_files, output_zone
 from carestrata.sources import inbound
-from carestrata.sources.deliveries import DeliveryFolder
-from carestrata.sources.export import export_tables
 from carestrata.sources.tables import TableFolder
 from carestrata.workspace import run_concurrently
 
@@ -26,10 +24,9 @@ def raw_zone_landing(spark: SparkSession, data_dir: str, output_dir: str | None
     return land_inbound_files(TableFolder(spark, data_dir).inbound_files(), output_zone(spark, output_dir, "raw"))
 
 
-def ingest_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds as the sites' files, read them back, and give control totals for every column."""
-    files = DeliveryFolder(spark, f"{output_folder(spark, output_dir)}/input")
-    export_tables(TableFolder(spark, data_dir), files)
+    files = as_site_files(spark, data_dir)
     files.check()
 
     def profile(feed: Feed) -> DataFrame:
@@ -38,10 +35,9 @@ def ingest_source_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return union_all(run_concurrently(spark, [partial(profile, feed) for feed in feeds.FEEDS]))
 
 
-def read_lookup_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lookups as keyed JSON and CSV, and list the typed entries that are read back."""
-    files = DeliveryFolder(spark, f"{output_folder(spark, output_dir)}/input")
-    export_tables(TableFolder(spark, data_dir), files, feeds=())
+    files = as_site_files(spark, data_dir, feeds=())
 
     def entries(rows: DataFrame, lookup: feeds.Lookup, label: str, *details: Column | str) -> DataFrame:
         key = F.col(lookup.schema.names[0]).cast("string")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from carestrata import feeds
 from carestrata.feeds import RECEIVED_AT, SOURCE_FILE, Feed
 from carestrata.functions.documents import csv_cells, csv_lines, json_objects, without_byte_order_mark
+from carestrata.functions.nulls import not_null
 from carestrata.functions.quoting import literals
 from carestrata.functions.text import missing_as_null
 from carestrata.operators.reshape import with_field_names
@@ -134,7 +135,7 @@ def _json_records(files: DataFrame, fields: T.StructType) -> DataFrame:
 
     return (
         files.select("*", F.posexplode_outer("objects").alias("place", "object"))
-        .dropna(subset=["object"])
+        .where(not_null("object"))
         .withColumns({field.name: value(field) for field in fields})
     )
 

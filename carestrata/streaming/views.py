@@ -22,6 +22,7 @@ from carestrata.clinical.medications import is_active
 from carestrata.clinical.patients import flag_orphans
 from carestrata.feeds import DIAGNOSES, LAB_RESULTS, MEDICATIONS, RECEIVED_AT, SEQ, VARIANTS
 from carestrata.functions.codes import is_pathogenic
+from carestrata.functions.nulls import not_null
 from carestrata.lake.merge import MergeTable
 from carestrata.operators.joins import matching_rows
 from carestrata.operators.reshape import union_all
@@ -60,9 +61,9 @@ class FirstRowsJob(StreamJob):
 class PatientViewJob(FirstRowsJob):
     """Also keeps ``view``, a result per patient, by recomputing the patients that a batch affects."""
 
-    @abstractmethod
     def matters(self) -> Column:
-        """Whether a row can have any bearing on the view."""
+        """Whether a patient's row can have any bearing on the view."""
+        return F.lit(True)
 
     @abstractmethod
     def derive(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ class PatientViewJob(FirstRowsJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         # The changes are read from the table, so they are still known if a restart falls between the two merges.
-        affected = self.rows.changed_rows(batch_id).where(self.matters()).select("patient_id").dropna().distinct()
+        changed = self.rows.changed_rows(batch_id).where(self.matters() & not_null("patient_id"))
+        affected = changed.select("patient_id").distinct()
         with cached(affected):
             their_rows = matching_rows(self.rows.read(batch_id), affected, ["patient_id"])
             self.view.replace(affected, self.derive(their_rows), batch_id)
@@ -150,8 +152,5 @@ class HighRiskCohort(PatientViewJob):
             ]
         )
 
-    def matters(self) -> Column:
-        return F.isnotnull("patient_id")
-
     def derive(self, rows: DataFrame) -> DataFrame:
         return high_risk_members(labs=rows, variants=rows, patients=self.patients)
