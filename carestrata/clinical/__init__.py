@@ -1,4 +1,4 @@
-"""Clinical cleaning rules and analyses, as lazy functions from DataFrames to a DataFrame.
+"""Clinical cleaning rules and analyses, as functions from DataFrames to a DataFrame.
 
-Nothing here reads or writes files, so the same code serves raw feeds, the stored lake and streams.
+Nothing here knows where its input is stored, so the same code serves raw feeds, the stored lake and streams.
 """

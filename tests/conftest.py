@@ -9,12 +9,7 @@ from carestrata.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "3g",
-        # Thousands of tiny queries gain nothing from the optimising compiler or from a large young generation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn500m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "3g", "spark.buffer.pageSize": "1m"}
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
