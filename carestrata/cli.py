@@ -18,6 +18,7 @@ from carestrata.lake.manifest import verify_zone
 from carestrata.lake.zone import Zone
 from carestrata.plans.context import AS_OF_SETTING
 from carestrata.session import build_session
+from carestrata.sources.deliveries import LOOKUP_FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     batch = add("batch", _batch)
     batch.add_argument("input_dir", help="folder of the sites' CSV, JSON and Parquet files")
     batch.add_argument("lake_dir", help="folder of the lake; its tables are replaced")
+    batch.add_argument("--lookup-folder", default=LOOKUP_FOLDER, help="subfolder of the input that holds the lookups")
+    batch.add_argument("--split-csv", action="store_true", help="read each CSV file in parallel; no cell spans lines")
 
     add("verify", _verify).add_argument("zone_dir", help="a refined or consumption zone")
     add("list", _list)
@@ -77,7 +80,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _batch(arguments: argparse.Namespace) -> int:
     """Build or rebuild the whole lake from the sites' files."""
-    LakeBatch(build_session(), arguments.input_dir, arguments.lake_dir, arguments.as_of).run()
+    options = {"lookup_folder": arguments.lookup_folder, "split_csv": arguments.split_csv}
+    LakeBatch(build_session(), arguments.input_dir, arguments.lake_dir, arguments.as_of, **options).run()
     return 0
 
 

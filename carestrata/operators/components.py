@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps grows with
-the logarithm of a component's size, the number of edges never grows, and no neighbour list is ever built.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of steps grows at worst with
+the squared logarithm of a component's size, the number of edges never grows, and no neighbour list is ever built.
 """
 
 from __future__ import annotations

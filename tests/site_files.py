@@ -62,16 +62,16 @@ CHAPTERS_CSV = 'code_range,chapter_name\nE00-E89,"Glands, and such"\nI00-I99,Hea
 
 
 def write_delivery(folder):
-    (folder / "reference").mkdir(parents=True)
+    (folder / "lookups").mkdir(parents=True)
     texts = {
         "site_alpha_patients.csv": ALPHA_CSV,
         "diagnoses_icd10.csv": DIAGNOSES_CSV,
         "clinical_notes_metadata.csv": NOTES_CSV,
         "site_beta_patients.json": json.dumps(BETA_PATIENTS, indent=2),
         "medications_log.json": json.dumps(MEDICATIONS),
-        "reference/lab_test_ranges.json": json.dumps(LAB_RANGES, indent=2),
-        "reference/gene_reference.json": json.dumps(GENES),
-        "reference/icd10_chapters.csv": CHAPTERS_CSV,
+        "lookups/lab_test_ranges.json": json.dumps(LAB_RANGES, indent=2),
+        "lookups/gene_reference.json": json.dumps(GENES),
+        "lookups/icd10_chapters.csv": CHAPTERS_CSV,
     }
     for name, text in texts.items():
         (folder / name).write_text(text)

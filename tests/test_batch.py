@@ -125,6 +125,6 @@ def test_a_delivery_that_changed_during_a_stop_is_read_again(spark, tmp_path, mo
 
 def test_a_bad_delivery_fails_the_run_before_the_lake_is_touched(spark, tmp_path):
     folder = write_delivery(tmp_path / "input")
-    (folder / "reference/gene_reference.json").write_text('{"G1": {"full_na')
+    (folder / "lookups/gene_reference.json").write_text('{"G1": {"full_na')
     assert cli.main(["batch", str(folder), str(tmp_path / "lake")]) == 1
     assert not (tmp_path / "lake").exists()

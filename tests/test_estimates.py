@@ -3,9 +3,12 @@
 import math
 from collections import defaultdict
 
+from carestrata import feeds
+from carestrata.clinical.chapters import monthly_sketches, patients_per_period
+from carestrata.clinical.labs import estimated_quantiles
 from carestrata.plans.diagnoses import approx_chapter_patients
 from carestrata.plans.labs import approx_lab_quantiles
-from tests.support import sql_records
+from tests.support import assert_same_rows, day, sql_records, table
 
 
 def test_estimated_quantiles_are_within_a_fifth_of_a_percent_of_their_rank(spark, medium_tables):
@@ -39,3 +42,18 @@ def test_estimated_patients_are_within_five_percent(spark, medium_tables):
         distinct = len(set(patients[chapter, period]))
         assert count == len(patients[chapter, period])
         assert abs(estimate - distinct) <= max(2, 0.05 * distinct)
+
+
+def test_undated_values_count_only_for_all_time(spark):
+    rows = [("a", 1.0, day(1)), ("a", 9.0, None), ("a", None, day(400)), (None, 5.0, day(1))]
+    estimated = estimated_quantiles(table(spark, "test_name string, test_value double, collection_date date", rows))
+    expected = [("2024", 1, 1.0, 1.0), ("all", 2, 1.0, 9.0)]
+    assert_same_rows(estimated.select("period", "n_results", "p01", "p99"), expected)
+
+
+def test_a_patient_seen_in_several_months_counts_once_for_the_year(spark):
+    rows = [("p", day(1)), ("p", day(2)), ("p", day(40)), ("", day(40)), (None, day(1)), ("undated", None)]
+    diagnoses = table(spark, "patient_id string, diagnosis_date date, icd10_code string", rows)
+    sketches = monthly_sketches(diagnoses, table(spark, feeds.CHAPTERS.schema, []))
+    expected = [("2024-01", 2, 1), ("2024-02", 2, 2), ("2024", 4, 2), ("all", 4, 2)]
+    assert_same_rows(patients_per_period(sketches).drop("chapter"), expected)

@@ -23,3 +23,8 @@ def test_job_matches_its_statement(spark, small_tables, name):
     plan = final_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert not WINDOW_OVER_EVERYTHING.search(plan)
+
+
+def test_the_plan_check_notices_a_window_over_everything(spark):
+    numbered = spark.range(9, numPartitions=3).selectExpr("row_number() OVER (ORDER BY id)")
+    assert WINDOW_OVER_EVERYTHING.search(final_plan(numbered))

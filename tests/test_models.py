@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carestrata import feeds
 from carestrata.clinical.notes import CATEGORIES
 from carestrata.clinical.patients import PATIENT_SCHEMA
-from carestrata.models import diabetes, lab_outliers, lab_profiles, matching, note_categories
+from carestrata.models import diabetes, lab_outliers, lab_profiles, matching, note_categories, pathogenicity
 from carestrata.models.classifier import held_out_auc, with_score
 from carestrata.plans import models
 from tests.support import assert_same_rows, day, sql_records, table
@@ -73,6 +73,19 @@ def test_the_diabetes_score_never_sees_hba1c(spark):
     assert {row.patient_id for row in scored if row.split == "test"} == {"p0", "p5", "p10", "p15"}
 
 
+def test_calls_with_unseen_or_missing_traits_still_get_a_score(spark):
+    schema = (
+        "variant_id string, gene string, clinical_significance string, sample_date date, ingest_seq long,"
+        " base_position long, ref_allele string, alt_allele string, variant_type string, allele_frequency double"
+    )
+    calls = [("risky", "A", "Pathogenic"), ("harmless", "B", "Likely Benign")] * 5
+    calls += [("held out", "A", "Benign", day(9))] * 50 + [("unseen", "C", "pathogenic"), ("blank", None, "?")]
+    scored = pathogenicity.pathogenic_scores(table(spark, schema, calls), test_from=day(9)).collect()
+    scores = {row.variant_id: row.pathogenic_score for row in scored}
+    assert scores["harmless"] < scores["unseen"] == scores["blank"] < scores["risky"] == scores["held out"]
+    assert {row.variant_id for row in scored if row.split == "unlabelled"} == {"unseen", "blank"}
+
+
 def test_a_single_label_gives_a_constant_score(spark):
     rows = [(["a"], True, "train"), ([], True, "train"), (["b"], False, "test")]
     scored = with_score(table(spark, "tokens array<string>, label boolean, split string", rows), "score")
@@ -154,3 +167,9 @@ def test_outlier_scores_find_results_swapped_between_patients(spark):
     ranked = scored.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == len(rows)
     assert {row.ingest_seq for row in ranked[:10] if row.suspect} == set(planted)
+
+
+@pytest.mark.parametrize("rows", [[], [("p", "a", 1.0)], [("p", "a", 0.1)] * 3 + [("q", "a", 0.1), ("q", "b", 7.0)]])
+def test_results_without_any_spread_are_not_suspect(spark, rows):
+    scored = lab_outliers.anomaly_scores(lab_table(spark, rows), table(spark, feeds.LAB_RANGES.schema, []))
+    assert [row.suspect for row in scored.collect()] == [False] * len(rows)
