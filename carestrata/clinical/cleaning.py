@@ -49,10 +49,7 @@ class Cleaner:
         """``tidy`` with dates and numbers converted. They may have been sent as text or already typed."""
         rows = self.tidy(raw)
         is_text = {name: kind == "string" for name, kind in rows.dtypes}
-        dates = {
-            name: feed_date(name) if is_text[name] else F.col(name).cast("date")
-            for name in self.feed.date_columns
-        }
+        dates = {name: feed_date(name) if is_text[name] else F.to_date(name) for name in self.feed.date_columns}
         numbers = {
             name: parse_number(trimmed(name)) if is_text[name] else nan_as_null(F.col(name).cast("double"))
             for name in self.number_columns()
@@ -76,7 +73,7 @@ class Cleaner:
         return self.accepted(raw).drop(RECEIVED_AT)
 
     def clean_where(self, raw: DataFrame, condition: Column) -> DataFrame:
-        """The rows of ``clean`` that meet ``condition``, at much less cost than filtering it if they are few."""
+        """The rows of ``clean`` that meet ``condition``, with a smaller shuffle than filtering it if they are few."""
         rows = self.standardise(raw).drop(RECEIVED_AT)
         return drop_repeats(rows.where(condition).where(self.reliability()), rows, self.feed.key, SEQ)
 
