@@ -63,7 +63,7 @@ def _map_files(spark: SparkSession, files: Mapping[str, str], handle: Callable[[
 
 
 def _describe_parquet(name: str, uri: str) -> dict[str, Any]:
-    file_system, path = _locate(uri)
+    file_system, path = locate(uri)
     try:
         footer = parquet.read_metadata(path, filesystem=file_system)
         schema = [(field.name, str(field.type)) for field in footer.schema.to_arrow_schema()]
@@ -74,12 +74,12 @@ def _describe_parquet(name: str, uri: str) -> dict[str, Any]:
 
 def _copy(target_uri: str, name: str, uri: str) -> dict[str, Any]:
     """Copy under a hidden name and then rename, so that a lost or repeated task leaves no partial file in view."""
-    target_system, target_root = _locate(target_uri)
+    target_system, target_root = locate(target_uri)
     target = posixpath.join(target_root, name)
     draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
     target_system.create_dir(posixpath.dirname(target))
     with target_system.open_output_stream(draft, compression=None) as sink:
-        description = _checksum(*_locate(uri), sink)
+        description = _checksum(*locate(uri), sink)
     target_system.move(draft, target)
     return description
 
@@ -96,6 +96,9 @@ def _checksum(file_system: fs.FileSystem, path: str, sink: pa.NativeFile | None
     return {"size_bytes": info.size, "sha256": digest.hexdigest(), "written_at": written_at}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves non-ASCII characters in a URI as they are, and has a scheme of its own for S3."""
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a URI as Hadoop writes it, for use inside tasks.
+
+    Hadoop leaves non-ASCII characters as they are, and has a scheme of its own for S3.
+    """
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
