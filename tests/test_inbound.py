@@ -21,6 +21,8 @@ ODD_FILES = [
     ("empty record", feeds.MEDICATIONS.name, "[{}]"),
     ("null record", feeds.MEDICATIONS.name, '[{"medication_id": "M1"}, null]'),
     ("cut off", feeds.BETA_PATIENTS.name, '[{"patientID": "B1"}, {"patientID": "B'),
+    ("two arrays", feeds.MEDICATIONS.name, '[{"medication_id":"a"}],"more":[{"medication_id":"b"}]'),
+    ("trailing junk", feeds.MEDICATIONS.name, '[{"medication_id":"a"}]} junk ]'),
     ("unknown", "invoices", "a,b\n1,2\n"),
 ]
 
@@ -49,6 +51,8 @@ def test_odd_files_are_reported_read_or_set_aside(spark):
             ("blank", None, "no header"),
             ("null record", None, "not one JSON array of objects"),
             ("cut off", None, "not one JSON array of objects"),
+            ("two arrays", None, "not one JSON array of objects"),
+            ("trailing junk", None, "not one JSON array of objects"),
             ("unknown", None, "unknown dataset"),
         ],
     )
