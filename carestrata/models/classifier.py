@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from carestrata.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-VOCABULARY_SIZE = 1 << 16
-"""The most frequent tokens that a model weighs. It bounds the model, whatever the size of the data."""
+HASH_BUCKETS = 1 << 18
+"""Every token is hashed to one of so many weights. That bounds the model without a vocabulary to gather or to cut."""
 SCORE_DECIMALS = 4
 
 
@@ -42,8 +42,8 @@ def all_tokens(*arrays: Column) -> Column:
     return F.array_compact(F.flatten(F.array_compact(F.array(*arrays))))
 
 
-def token_counter() -> CountVectorizer:
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+def token_counter() -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
 
 
 def with_score(examples: DataFrame, output: str, max_iterations: int = 20) -> DataFrame:

@@ -6,21 +6,15 @@ catch-all id with millions of results weighs no more than any other patient.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.clinical.labs import is_outside, most_recorded_tests, with_ranges
+from carestrata.clinical.labs import is_outside, with_ranges
 from carestrata.feeds import SEQ
 from carestrata.functions.nulls import not_null
 from carestrata.operators.joins import join_lookup, join_skewed
-from carestrata.workspace import materialize, small_table
+from carestrata.workspace import materialize
 
-PREDICTOR_TESTS = 16
-"""The most recorded tests have a regression of their own and serve as predictors. The others share one."""
 HISTORY_PRIOR = 0.3
 """The weight, in readings, with which the population's mean enters each series."""
 MAX_INFLUENCE = 3.0
@@ -30,17 +24,15 @@ SUSPECT_SCORE = 4.0
 _MAD_TO_STD = 1.4826
 _MIN_SPREAD = 0.01
 _SERIES = ["patient_id", "test_name"]
-_RESULT_SCHEMA = (
-    f"{SEQ} long, patient_id string, test_name string, test_value double, expected_value double,"
-    " other_readings long, anomaly_score double, suspect boolean"
-)
+_RIDGE = 1.0
+"""Added to every sum of squares, so that a regression on a few patients stays near zero."""
 
 
 def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Score every result of a known patient that is not already critical.
 
     A ridge regression per test predicts each standardised log value ``z`` from the other readings of its series
-    and, as far as those are few, from the patient's levels in the other tests. ``anomaly_score`` is the error in
+    and, as far as those are few, from the patient's levels in all other tests. ``anomaly_score`` is the error in
     robust standard deviations, which are learned apart for results with and without a history.
     """
     results = materialize(
@@ -52,19 +44,14 @@ def anomaly_scores(labs: DataFrame, ranges: DataFrame, suspect_score: float = SU
     log_value = F.log("test_value")
     scales = materialize(
         results.groupBy("test_name").agg(
-            F.count("*").alias("weight"),
             F.avg(log_value).alias("mean"),
             F.greatest(F.stddev_samp(log_value), F.lit(_MIN_SPREAD)).alias("std"),
         ),
         "test-scales",
     )
-    predictors = [row.test_name for row in most_recorded_tests(scales, PREDICTOR_TESTS).collect()]
-    if not predictors:
-        return small_table(labs.sparkSession, _RESULT_SCHEMA)
-
     z = (log_value - F.col("mean")) / F.col("std")
     standardised = join_lookup(results, scales, ["test_name"]).withColumn("z", z)
-    series = _with_spread(_with_regression(_summarise_series(standardised, predictors)))
+    series = _with_spread(_with_regression(_with_hints(_summarise_series(standardised))))
     score = F.abs(F.col("z") - _prediction("z")) / F.col("spread")
     return join_skewed(standardised, series, _SERIES).select(
         *results.columns,
@@ -88,45 +75,50 @@ def _prediction(z: str) -> Column:
     return F.col("history_slope") * _history(z) + F.col("from_other_tests")
 
 
-def _summarise_series(standardised: DataFrame, predictors: list[str]) -> DataFrame:
-    """One row per series, with its ``latest`` reading and the patient's ``level_<n>`` in each predictor."""
-    test, weight = F.col("test_name"), F.col("other_readings") + HISTORY_PRIOR
-    own_level, left_open_by_history = F.col("evidence") / (weight + 1), HISTORY_PRIOR / weight
-    of_patient = Window.partitionBy("patient_id")
-
-    def level_in(other: str) -> Column:
-        level = F.zeroifnull(F.max(F.when(test == other, own_level)).over(of_patient))
-        return F.when(test == other, 0.0).otherwise(level * left_open_by_history)
-
-    return materialize(
-        standardised.groupBy(*_SERIES)
-        .agg(
-            (F.count("*") - 1).alias("other_readings"),
-            F.sum(_evidence("z")).alias("evidence"),
-            F.max_by("z", SEQ).alias("latest"),
-        )
-        .withColumns({f"level_{number}": level_in(name) for number, name in enumerate(predictors)})
-        .withColumn("test_no", F.array_position(F.lit(predictors), test).cast("int")),
-        "lab-series",
+def _summarise_series(standardised: DataFrame) -> DataFrame:
+    """One row per series, with its ``latest`` reading and its ``level`` over all readings."""
+    series = standardised.groupBy(*_SERIES).agg(
+        (F.count("*") - 1).alias("other_readings"),
+        F.sum(_evidence("z")).alias("evidence"),
+        (F.sum(_evidence("z")) / (F.count("*") + HISTORY_PRIOR)).alias("level"),
+        F.max_by("z", SEQ).alias("latest"),
+    )
+    return materialize(series, "lab-series")
+
+
+def _with_hints(series: DataFrame) -> DataFrame:
+    """Add ``hint``: the level that the patient's other tests suggest, as far as the series' history leaves it open.
+
+    Any two tests that share a patient get a regression line. Their suggestions are pooled by precision, so a test
+    that says nothing about this one has no weight. A patient has one row per test, which bounds their pairs.
+    """
+    others = series.selectExpr("patient_id", "test_name AS other_test", "level AS other_level")
+    pairs = series.select(*_SERIES, "level").join(others, "patient_id").where("test_name <> other_test")
+    x, y = F.col("other_level"), F.col("level")
+    xx, xy, yy = F.sum(x * x) + _RIDGE, F.sum(x * y), F.sum(y * y) + _RIDGE
+    unexplained = 1 - xy * xy / (xx * yy)
+    lines = pairs.groupBy("test_name", "other_test").agg(
+        (xy / xx / unexplained).alias("pull"), (1 / unexplained - 1).alias("precision")
+    )
+    pooled = (
+        join_lookup(pairs, materialize(lines, "test-pairs"), ["test_name", "other_test"])
+        .groupBy(*_SERIES)
+        .agg((F.sum(F.col("pull") * x) / (1 + F.sum("precision"))).alias("hint"))
     )
+    hint = F.zeroifnull("hint") * HISTORY_PRIOR / (F.col("other_readings") + HISTORY_PRIOR)
+    return materialize(series.join(pooled, _SERIES, "left").withColumn("hint", hint), "hinted-series")
 
 
 def _with_regression(series: DataFrame) -> DataFrame:
-    """Fit the regressions, and fold them into the two numbers per series that ``_prediction`` needs."""
-    levels = [name for name in series.columns if name.startswith("level_")]
-    stages = [
-        VectorAssembler(inputCols=["history", *levels], outputCol="signals"),
-        OneHotEncoder(inputCol="test_no", outputCol="test_flags", dropLast=False),
-        Interaction(inputCols=["test_flags", "signals"], outputCol="features"),
-        LinearRegression(labelCol="latest", solver="normal", regParam=0.01),
-    ]
-    regression = Pipeline(stages=stages).fit(series.withColumn("history", _history("latest"))).stages[-1]
-    by_test = np.reshape(regression.coefficients.toArray(), (-1, len(levels) + 1))
-    slopes = small_table(series.sparkSession, "test_no int, slopes array<double>", enumerate(by_test.tolist()))
-    terms = [F.get("slopes", place) * F.col(level) for place, level in enumerate(levels, 1)]
-    return join_lookup(series, slopes, ["test_no"]).withColumns(
-        {"history_slope": F.get("slopes", 0), "from_other_tests": sum(terms, F.lit(regression.intercept))}
+    """Fit each test's ``latest`` readings on history and hint, and add the two numbers that ``_prediction`` needs."""
+    a, b, y = _history("latest"), F.col("hint"), F.col("latest")
+    aa, ab, bb, ay, by = F.sum(a * a) + _RIDGE, F.sum(a * b), F.sum(b * b) + _RIDGE, F.sum(a * y), F.sum(b * y)
+    slopes = series.groupBy("test_name").agg(
+        ((ay * bb - by * ab) / (aa * bb - ab * ab)).alias("history_slope"),
+        ((by * aa - ay * ab) / (aa * bb - ab * ab)).alias("hint_slope"),
     )
+    fitted = join_lookup(series, materialize(slopes, "test-slopes"), ["test_name"])
+    return fitted.withColumn("from_other_tests", F.col("hint_slope") * b)
 
 
 def _with_spread(series: DataFrame) -> DataFrame:

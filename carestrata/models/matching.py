@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.clinical.identity import MAX_IDS_PER_IDENTIFIER, contact_values
@@ -18,10 +18,10 @@ from carestrata.functions.codes import UNKNOWN_SEX
 from carestrata.functions.nulls import not_null
 from carestrata.functions.text import empty_as_null
 from carestrata.operators.joins import join_skewed
-from carestrata.operators.sequences import Ordering, with_sequence
 from carestrata.workspace import materialize
 
-FIELDS = ("first_name", "last_name", "birth_date", "sex", "blood_group", "phone", "email")
+CONTACTS = ("phone", "email")
+FIELDS = ("first_name", "last_name", "birth_date", "sex", "blood_group", *CONTACTS)
 LEVELS = ("different", "close", "same", "missing")
 DIFFERENT, CLOSE, SAME, MISSING = range(len(LEVELS))
 
@@ -30,23 +30,27 @@ FITTING_STEPS = 50
 
 # Where fitting starts: the shares of different, close and same among true matches, in every field.
 _INITIAL_MATCH_SHARES = np.array([0.15, 0.1, 0.75])
-_STRANGERS = "strangers"
+_STRANGERS_PER_GROUP = 1000
+_RARITIES = [f"{kind}_rarity" for kind in CONTACTS]
 
 
 def match_scores(patients: DataFrame) -> DataFrame:
     """Candidate pairs of registrations with their agreement per field, ``match_weight`` and ``match_probability``.
 
-    Candidates come from a sorted-neighbourhood search in several passes. Each pass groups registrations by
-    something that an error in the other fields leaves intact, and pairs each with the next in its group. Every
-    registration takes part in every pass, and the pairs grow linearly however large a group is.
+    Every pair that shares one of the ``_blocking_keys`` is scored. A shared contact counts for as much as it is rare,
+    so a placeholder that many registrations hold proves next to nothing.
     """
     profiles = materialize(_profiles(patients), "match-profiles")
-    compared = materialize(_compare(_neighbours(profiles)), "match-pairs")
-    # At most 2 * 4 ** 7 patterns, however many pairs there are.
-    patterns = compared.groupBy("is_candidate", *FIELDS).count().collect()
-    model = _MatchModel.fit(np.array(patterns, dtype=np.int64).reshape(-1, len(FIELDS) + 2), profiles.count())
+    registrations = profiles.count()
+    pairs = _candidates(profiles).unionByName(_strangers(profiles, registrations))
+    compared = materialize(_compare(pairs, profiles, registrations), "match-pairs")
+    # Levels and whole bits of rarity give a bounded number of patterns, however many pairs there are.
+    traits = ["is_candidate", *FIELDS, *_RARITIES]
+    patterns = np.array(compared.groupBy(*traits).count().collect(), dtype=np.int64).reshape(-1, len(traits) + 1)
+    model = _MatchModel.fit(patterns, registrations)
 
     weight = sum(F.lit(weights.tolist())[F.col(field)] for field, weights in zip(FIELDS, model.weights, strict=True))
+    weight += sum(map(F.col, _RARITIES))
     return compared.where("is_candidate").select(
         *[f"{name}_{side}" for side in "ab" for name in PATIENT_KEY],
         *[F.lit(list(LEVELS))[F.col(field)].alias(f"{field}_agreement") for field in FIELDS],
@@ -56,7 +60,7 @@ def match_scores(patients: DataFrame) -> DataFrame:
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
-    """The compared form of each registration. A contact that many share is a placeholder and counts as missing."""
+    """The compared form of each registration, with the number of registrations that hold each of its contacts."""
 
     def letters(name: str) -> Column:
         return empty_as_null(F.regexp_replace(F.lower(name), r"\P{L}+", "")).alias(name)
@@ -76,53 +80,51 @@ def _profiles(patients: DataFrame) -> DataFrame:
         empty_as_null(F.upper("blood_group")).alias("blood_group"),
         *[value.alias(kind) for kind, value in contacts.items()],
     )
-    cleared = profiles
-    for kind in contacts:
-        placeholders = profiles.groupBy(kind).count().where(F.col("count") > MAX_IDS_PER_IDENTIFIER)
-        marked = join_skewed(cleared, placeholders, [kind], "left")
-        cleared = marked.withColumn(kind, F.when(F.isnull("count"), F.col(kind))).drop("count")
-    return cleared
+    counted = profiles
+    for kind in CONTACTS:
+        holders = profiles.groupBy(kind).agg(F.count("*").alias(f"{kind}_holders"))
+        counted = join_skewed(counted, holders, [kind], "left")
+    return counted
 
 
-def _neighbours(profiles: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` from all passes, and from one more in hash order, which yields pairs of strangers."""
+def _blocking_keys() -> list[list[Column]]:
+    """Sets of traits that strangers hardly ever share, and of which a true match keeps one despite its errors."""
     birth, first, last = F.col("birth_key"), F.col("first_name"), F.col("last_name")
-    # For each pass: what its groups share, and the coarse trait by which a group is sorted.
-    passes = {
-        "phone": (F.col("phone"), birth),
-        "email": (F.col("email"), birth),
-        "name": (F.concat(first, F.lit(" "), last), birth),
-        "birth_and_last_name": (F.concat(birth, F.soundex(last)), first.substr(1, 2)),
-        "birth_and_first_name": (F.concat(birth, F.soundex(first)), last.substr(1, 2)),
-        _STRANGERS: (F.col("serial").bitwiseAND(0xFF).cast("string"), F.lit("")),
-    }
-    memberships = F.array(
-        *[
-            F.struct(F.lit(name).alias("pass"), shared.alias("shared"), trait.alias("trait"))
-            for name, (shared, trait) in passes.items()
-        ]
-    )
-    members = profiles.select("serial", F.inline(memberships)).where(not_null("shared"))
-    ordering = Ordering(keys=("pass", "shared"), by=("trait",), serial="serial", run_bits=54)
-    pairs = (
-        with_sequence(members, ordering, carry=["serial"])
-        .where(not_null("next"))
-        .select((F.col("pass") != _STRANGERS).alias("is_candidate"), "serial", F.col("next.serial").alias("other"))
-    )
-    # Only serials went through the sorts. The fields are fetched for the pairs that came out.
-    details = profiles.select("serial", F.struct(*PATIENT_KEY, *FIELDS).alias("profile"))
+    keys = [[birth, F.soundex(first), F.soundex(last)]]
+    for name, other in [(first, last), (last, first)]:
+        keys += [[birth, name, end(other, F.lit(2))] for end in (F.left, F.right)]
+    keys += [[first, last, part] for part in (F.left(birth, F.lit(4)), F.right(birth, F.lit(4)))]
+    for kind in CONTACTS:
+        contact, is_personal = F.col(kind), F.col(f"{kind}_holders") <= MAX_IDS_PER_IDENTIFIER
+        keys += [[contact, birth], [contact, first, last], [F.when(is_personal, contact)]]
+    return keys
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Each ``serial`` with every greater ``other`` that shares a blocking key with it."""
+    keys = [
+        F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit(number), *traits))
+        for number, traits in enumerate(_blocking_keys())
+    ]
+    members = profiles.select("serial", F.explode(F.array_compact(F.array(*keys))).alias("block"))
     return (
-        pairs.join(details, "serial")
-        .join(details.toDF("other", "other_profile"), "other")
-        .select(
-            "is_candidate",
-            F.least("profile", "other_profile").alias("a"),
-            F.greatest("profile", "other_profile").alias("b"),
-        )
+        join_skewed(members, members.withColumnRenamed("serial", "other"), ["block"])
+        .where("serial < other")
+        .select(F.lit(True).alias("is_candidate"), "serial", "other")
+        .distinct()
     )
 
 
-def _compare(pairs: DataFrame) -> DataFrame:
+def _strangers(profiles: DataFrame, registrations: int) -> DataFrame:
+    """Each ``serial`` with the next ``other`` of a random group, to measure how often strangers agree."""
+    group = F.pmod("serial", registrations // _STRANGERS_PER_GROUP + 1)
+    other = F.lead("serial").over(Window.partitionBy(group).orderBy("serial"))
+    return profiles.select(F.lit(False).alias("is_candidate"), "serial", other.alias("other"))
+
+
+def _compare(pairs: DataFrame, profiles: DataFrame, registrations: int) -> DataFrame:
+    """Each pair's level of agreement by field, and the rarity in whole bits of each contact that it shares."""
+
     def is_misspelt(a: Column, b: Column) -> Column:
         return F.levenshtein(a, b, MAX_NAME_EDITS) >= 0
 
@@ -137,38 +139,53 @@ def _compare(pairs: DataFrame) -> DataFrame:
         is_close = closeness[field](a, b) if field in closeness else F.lit(False)
         return F.when(a == b, SAME).when(is_close, CLOSE).when(a != b, DIFFERENT).otherwise(MISSING).alias(field)
 
+    def rarity(kind: str) -> Column:
+        bits = F.round(F.log2(registrations / F.col("a")[f"{kind}_holders"])).cast("int")
+        return F.when(F.col("a")[kind] == F.col("b")[kind], bits).otherwise(0).alias(f"{kind}_rarity")
+
+    holders = [f"{kind}_holders" for kind in CONTACTS]
+    details = profiles.select("serial", F.struct(*PATIENT_KEY, *FIELDS, *holders).alias("profile"))
     ids = [F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in PATIENT_KEY]
-    return pairs.select("is_candidate", *ids, *map(level, FIELDS)).distinct()
+    return (
+        pairs.join(details, "serial")
+        .join(details.toDF("other", "other_profile"), "other")
+        .withColumns({"a": F.least("profile", "other_profile"), "b": F.greatest("profile", "other_profile")})
+        .select("is_candidate", *ids, *map(level, FIELDS), *map(rarity, CONTACTS))
+    )
 
 
 @dataclass(frozen=True)
 class _MatchModel:
-    """Evidence in bits: ``weights`` by field and level, and the ``prior_weight`` of any two registrations."""
+    """Evidence in bits: ``weights`` by field and level, and the ``prior_weight`` of any two registrations.
+
+    The weight of an equal contact leaves out the chance among strangers, which is that contact's own rarity.
+    """
 
     weights: np.ndarray
     prior_weight: float
 
     @classmethod
     def fit(cls, patterns: np.ndarray, registrations: int) -> _MatchModel:
-        """Fit to rows of (is a candidate, level of each field, number of pairs).
+        """Fit to rows of (is a candidate, level of each field, rarity of each contact, number of pairs).
 
-        Pairs that no pass proposes are taken to be strangers, so the prior is relative to all possible pairs.
+        Pairs that share no blocking key are taken to be strangers, so the prior is relative to all possible pairs.
         """
-        is_candidate = patterns[:, 0] == 1
-        observed = np.eye(len(LEVELS))[patterns[:, 1:-1]]
-        counts = patterns[:, -1]
+        is_candidate, counts = patterns[:, 0] == 1, patterns[:, -1]
+        observed = np.eye(len(LEVELS))[patterns[:, 1 : 1 + len(FIELDS)]]
+        rarities = patterns[is_candidate, 1 + len(FIELDS) : -1].sum(axis=1)
 
         def level_shares(rows: np.ndarray, pairs: np.ndarray, smoothing: np.ndarray | float) -> np.ndarray:
             tallies = np.einsum("p,pfl->fl", pairs, observed[rows])[:, :MISSING] + smoothing
             return tallies / tallies.sum(axis=1, keepdims=True)
 
         among_strangers = level_shares(~is_candidate, counts[~is_candidate], 0.5)
+        among_strangers[-len(CONTACTS) :, SAME] = 1
         possible_pairs = max(registrations * (registrations - 1) / 2, 1.0)
         matches = np.zeros(is_candidate.sum())
         for _ in range(FITTING_STEPS):
             among_matches = level_shares(is_candidate, matches, _INITIAL_MATCH_SHARES)
             weights = np.pad(np.log2(among_matches / among_strangers), ((0, 0), (0, 1)))
             prior_weight = float(np.log2((matches.sum() + 1) / (possible_pairs - matches.sum() + 1)))
-            odds = np.exp2(prior_weight + np.einsum("pfl,fl->p", observed[is_candidate], weights))
+            odds = np.exp2(prior_weight + rarities + np.einsum("pfl,fl->p", observed[is_candidate], weights))
             matches = counts[is_candidate] * odds / (1 + odds)
         return cls(weights, prior_weight)

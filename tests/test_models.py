@@ -150,6 +150,42 @@ def test_matching_finds_planted_duplicates_and_few_others(spark):
     assert sum(matched) >= 0.95 * len(twins) and np.mean(matched) >= 0.95
 
 
+def test_all_pairs_of_equal_registrations_are_scored_and_a_rare_contact_weighs_more(spark):
+    def registrations(name, count, phone):
+        person = {"site_id": "ALPHA", "first_name": name, "last_name": name, "date_of_birth": day(1)}
+        return [person | {"patient_id": f"{name}{number}", "contact_phone": phone} for number in range(count)]
+
+    crowd = [{"site_id": "BETA", "patient_id": str(number), "contact_phone": "0"} for number in range(60)]
+    people = table(spark, PATIENT_SCHEMA, registrations("ann", 4, "1") + registrations("zed", 2, "0") + crowd)
+    weights = defaultdict(list)
+    for pair in matching.match_scores(people).collect():
+        assert pair.phone_agreement == "same"
+        weights[pair.patient_id_a[:3]].append(pair.match_weight)
+    assert {name: len(pairs) for name, pairs in weights.items()} == {"ann": 6, "zed": 1}
+    assert weights["ann"][0] - weights["zed"][0] == pytest.approx(4)
+
+
+def test_a_token_counts_however_many_are_more_frequent(spark):
+    common = F.transform(F.sequence(F.lit(1), F.lit(70_000)), lambda number: number.cast("string"))
+    rows = [([], label, "train") for label in (True, False)] + [(["rare"], True, "train"), (["scarce"], False, "train")]
+    examples = table(spark, "own array<string>, label boolean, split string", rows)
+    scored = with_score(examples.withColumn("tokens", F.when(F.size("own") == 0, common).otherwise(F.col("own"))), "p")
+    scores = {tuple(row.own): row.p for row in scored.collect()}
+    assert scores["scarce",] < 0.45 < 0.55 < scores["rare",]
+
+
+def test_the_rarest_of_many_tests_can_reveal_an_error(spark):
+    chance = random.Random(5)
+    rows = [(f"p{n}", f"noise{test}", math.exp(chance.gauss(0, 0.5))) for n in range(200) for test in range(17)]
+    levels = [-0.8] + [chance.gauss(0, 0.5) for _ in range(149)]
+    rows += [(f"p{n}", "rarest", math.exp(level)) for n, level in enumerate(levels)]
+    levels[0] = 0.8
+    rows += [(f"p{n}", "paired", math.exp(level + chance.gauss(0, 0.03))) for n, level in enumerate(levels)]
+    scored = lab_outliers.anomaly_scores(lab_table(spark, rows), table(spark, feeds.LAB_RANGES.schema, []))
+    worst = scored.where("test_name = 'paired'").orderBy(F.desc("anomaly_score")).first()
+    assert (worst.patient_id, worst.suspect) == ("p0", True)
+
+
 def test_outlier_scores_find_results_swapped_between_patients(spark):
     chance = random.Random(4)
     levels = sorted(chance.gauss(0, 0.5) for _ in range(300))
