@@ -18,7 +18,6 @@ from carestrata.lake.manifest import verify_zone
 from carestrata.lake.zone import Zone
 from carestrata.plans.context import AS_OF_SETTING
 from carestrata.session import build_session
-from carestrata.sources.deliveries import LOOKUP_FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     batch = add("batch", _batch)
     batch.add_argument("input_dir", help="folder of the sites' CSV, JSON and Parquet files")
     batch.add_argument("lake_dir", help="folder of the lake; its tables are replaced")
-    batch.add_argument("--lookup-folder", default=LOOKUP_FOLDER, help="subfolder of the input that holds the lookups")
+    batch.add_argument("--lookup-folder", help="subfolder that holds the lookups, if not `lookups` or `reference`")
     batch.add_argument("--split-csv", action="store_true", help="read each CSV file in parallel; no cell spans lines")
 
     add("verify", _verify).add_argument("zone_dir", help="a refined or consumption zone")
@@ -87,7 +86,8 @@ def _batch(arguments: argparse.Namespace) -> int:
 
 def _verify(arguments: argparse.Namespace) -> int:
     """Check a zone against its manifest, and fail unless every table is intact."""
-    tables = sorted(verify_zone(Zone(build_session(), arguments.zone_dir)).collect())
+    zone = Zone(build_session(), arguments.zone_dir)
+    tables = sorted(verify_zone(zone).collect())
     for table in tables:
         print(f"{table.status:16}{table.table_name}")
     return 0 if all(table.status == "ok" for table in tables) else 1

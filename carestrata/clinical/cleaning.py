@@ -7,6 +7,9 @@ feed. Columns that the rules do not know pass through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from carestrata.functions.numbers import nan_as_null, parse_number
 from carestrata.functions.quoting import identifier
 from carestrata.functions.text import empty_as_null, folded, missing_as_null, trimmed
 from carestrata.operators.dedup import drop_repeats, keep_first
+from carestrata.workspace import materialize
 
 MIN_READ_DEPTH = 20
 """The usual minimum coverage at which a variant call is trusted."""
@@ -25,6 +29,13 @@ MIN_READ_DEPTH = 20
 _PROVENANCE_COLUMNS = (SOURCE_FILE, "file_path")
 
 
+class CountedRows(NamedTuple):
+    """A cleaned table, and the counters of its cleaning."""
+
+    rows: DataFrame
+    counters: DataFrame
+
+
 class Cleaner:
     """The steps that all feeds share."""
 
@@ -74,8 +85,13 @@ class Cleaner:
 
     def clean_where(self, raw: DataFrame, condition: Column) -> DataFrame:
         """The rows of ``clean`` that meet ``condition``, with a smaller shuffle than filtering it if they are few."""
+        return self.clean_selection(raw, lambda rows: rows.where(condition))
+
+    def clean_selection(self, raw: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``clean_where``, for any ``select`` that judges each row by itself, such as a join with a lookup."""
         rows = self.standardise(raw).drop(RECEIVED_AT)
-        return drop_repeats(rows.where(condition).where(self.reliability()), rows, self.feed.key, SEQ)
+        chosen = select(rows.where(self.reliability())).select(*map(identifier, rows.columns))
+        return drop_repeats(chosen, rows, self.feed.key, SEQ)
 
     def counters(self, raw: DataFrame) -> DataFrame:
         """What ``clean`` did, as rows of ``dataset``, ``metric`` and ``value``.
@@ -83,14 +99,28 @@ class Cleaner:
         Issues count on the first row of each id. Only the id and a few flags are shuffled. The counts come from
         an aggregate, not from accumulators, so retried tasks cannot inflate them.
         """
-        counted = {"rows_out": self.reliability(), **self.issues()}
-        of_first_row = [f"min_by(CAST({amount} AS INT), {SEQ}) AS {name}" for name, amount in counted.items()]
+        return self._totals(self.typed(raw).groupBy(self.feed.key).agg(*self._counts_of_an_id()))
+
+    def clean_and_count(self, raw: DataFrame) -> CountedRows:
+        """``clean`` and ``counters`` from one scan and one shuffle. The feed is read whole before this returns."""
+        typed = self.typed(raw)
+        columns = {name: F.col(identifier(name)) for name in typed.columns if name != RECEIVED_AT} | self.repairs()
+        row = F.struct(*[value.alias(name) for name, value in columns.items()])
         per_id = (
-            self.typed(raw)
-            .groupBy(self.feed.key)
-            .agg(*map(F.expr, ["count(*) AS rows_in", "count(*) - 1 AS duplicates_removed", *of_first_row]))
+            typed.groupBy(F.hash(self.feed.key).alias("sort_prefix"), F.col(self.feed.key).alias("id"))
+            .agg(F.min_by(row, SEQ).alias("row"), *self._counts_of_an_id())
+            .drop("sort_prefix", "id")
         )
-        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_id.columns[1:]]
+        per_id = materialize(per_id, f"first-{self.feed.name}")
+        return CountedRows(per_id.where("rows_out = 1").select("row.*"), self._totals(per_id.drop("row")))
+
+    def _counts_of_an_id(self) -> list[Column]:
+        counted = {"rows_out": self.reliability(), **self.issues()}
+        of_first_row = [f"min_by(CAST({amount} AS INT), {SEQ}) AS {name}" for name, amount in counted.items()]
+        return [F.expr(sql) for sql in ("count(*) AS rows_in", "count(*) - 1 AS duplicates_removed", *of_first_row)]
+
+    def _totals(self, per_id: DataFrame) -> DataFrame:
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_id.columns if name != self.feed.key]
         return per_id.agg(F.lit(self.feed.name).alias("dataset"), *totals).unpivot("dataset", None, "metric", "value")
 
     def number_columns(self) -> tuple[str, ...]:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestrata.feeds import ALPHA_PATIENTS
+from carestrata.feeds import ALPHA_PATIENTS, ORPHAN_FLAG
 from carestrata.functions.dates import years_until
 from carestrata.functions.nulls import not_null
 from carestrata.functions.numbers import round_statistic
+from carestrata.functions.quoting import identifier, unused_name
 from carestrata.operators.joins import join_skewed
 from carestrata.operators.periods import number_episodes
 from carestrata.operators.reshape import add_missing_columns, union_all
@@ -64,15 +65,16 @@ def with_age(patients: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def flag_orphans(facts: DataFrame, patients: DataFrame, flag: str = "orphan_record") -> DataFrame:
+def flag_orphans(facts: DataFrame, patients: DataFrame, flag: str = ORPHAN_FLAG) -> DataFrame:
     """Mark the facts whose patient has no demographics.
 
     Some sites send results but no registrations, so such facts are valid and stay. None is repeated, even if
     several sites hold its patient's id.
     """
-    known = patients.select("patient_id").where(not_null("patient_id")).distinct().withColumn("_known", F.lit(True))
+    mark = unused_name("_known", facts.columns)
+    known = patients.select("patient_id").where(not_null("patient_id")).distinct().withColumn(mark, F.lit(True))
     joined = join_skewed(facts, known, ["patient_id"], "left")
-    return joined.select(facts["*"], F.isnull("_known").alias(flag))
+    return joined.select(*map(identifier, facts.columns), F.isnull(mark).alias(flag))
 
 
 def population_summary(patients: DataFrame) -> DataFrame:

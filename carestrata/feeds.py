@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carestrata.functions.quoting import identifier
+
 SEQ = "ingest_seq"
 """A row's place in its feed. It is unique and never null; the "first" row is the one with the lowest."""
 
 RECEIVED_AT = "received_at"
 SOURCE_FILE = "_source_file"
+ORPHAN_FLAG = "orphan_record"
 
 
 def _record(*fields: str | tuple[str, T.DataType]) -> T.StructType:
@@ -35,6 +38,7 @@ class Feed:
         date_columns: the flat columns that hold dates as text.
         fields_in_files: the same record under the names in the site's files, where those differ.
         flat_paths: for a nested record, each flat column and the stored path that it comes from.
+        aliases: other names under which some sites send a field, and the field that each one fills.
     """
 
     name: str
@@ -44,6 +48,7 @@ class Feed:
     date_columns: tuple[str, ...]
     fields_in_files: T.StructType | None = None
     flat_paths: Mapping[str, str] = field(default_factory=dict)
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -67,7 +72,7 @@ class Feed:
         """Replace a nested record by its flat columns. Columns outside the record stay, in front."""
         if not self.flat_paths:
             return rows
-        outside = [name for name in rows.columns if name not in self.fields.names]
+        outside = [identifier(name) for name in rows.columns if name not in self.fields.names]
         return rows.select(*outside, *[F.col(path).alias(name) for name, path in self.flat_paths.items()])
 
 
@@ -235,6 +240,7 @@ VARIANTS = Feed(
         "sample_date",
     ),
     date_columns=("sample_date",),
+    aliases={"position": "base_position"},
 )
 
 FEEDS = (ALPHA_PATIENTS, BETA_PATIENTS, LAB_RESULTS, DIAGNOSES, MEDICATIONS, CLINICAL_NOTES, VARIANTS)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain, count
+
 
 def identifier(name: str) -> str:
     """The column of exactly this name, even if it holds dots or backticks, as a delivered header may."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with a number after it if it is taken. Like Spark, this ignores case."""
+    folded = {other.lower() for other in taken}
+    return next(one for one in chain([name], (f"{name}_{number}" for number in count(2))) if one.lower() not in folded)
+
+
 def literals(*texts: str) -> str:
     """One string literal, or several joined by commas."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

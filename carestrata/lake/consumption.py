@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -35,6 +35,7 @@ CHART_TABLES = (
     "high_risk_histograms",
     "quality_overview",
 )
+RECURRENT_LOCI = "recurrent_variant_loci"
 SUMMARY_NAME = "summary.json"
 
 log = logging.getLogger(__name__)
@@ -42,11 +43,23 @@ log = logging.getLogger(__name__)
 
 def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFrame, as_of: date, zone: Zone) -> None:
     """Replace all analytic and chart tables, report the headline figures, and write the zone's manifest."""
+    zone.write("quality_overview", charts.quality_overview(counters))
+    publish_tables((*ANALYTIC_TABLES, *CHART_TABLES, RECURRENT_LOCI), refined, lookups, as_of, zone)
+
+
+def publish_tables(tables: Collection[str], refined: Zone, lookups: FeedSource, as_of: date, zone: Zone) -> None:
+    """Like ``build_consumption_zone``, for the analytic tables and whichever others follow from the refined zone."""
+
+    def expected_columns(table: records.FactTable) -> DataFrame:
+        """Unexpected fields stay behind, since an analysis may have its own use for their names."""
+        rows, feed = refined.read(table.name), table.cleaner.feed
+        return rows.select(*[name for name in rows.columns if name in (*feed.schema.names, "patient_id")])
+
     people = refined.read(PATIENTS)
-    results = refined.read(records.LAB_FACTS.name)
-    diagnoses = refined.read(records.DIAGNOSIS_FACTS.name)
-    medications = refined.read(records.MEDICATION_FACTS.name)
-    variants = refined.read(records.VARIANT_FACTS.name)
+    results = expected_columns(records.LAB_FACTS)
+    diagnoses = expected_columns(records.DIAGNOSIS_FACTS)
+    medications = expected_columns(records.MEDICATION_FACTS)
+    variants = expected_columns(records.VARIANT_FACTS)
     ranges, genes, code_ranges = map(lookups.lookup, (feeds.LAB_RANGES, feeds.GENES, feeds.CHAPTERS))
 
     def write(table: str, build: Callable[[], DataFrame]) -> None:
@@ -54,7 +67,8 @@ def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFra
 
     def write_cohort_and_its_chart() -> None:
         cohort = zone.write("high_risk_patients", cohorts.high_risk_cohort(results, variants, people))
-        zone.write("high_risk_histograms", charts.cohort_histograms(cohort))
+        if "high_risk_histograms" in tables:
+            zone.write("high_risk_histograms", charts.cohort_histograms(cohort))
 
     independent = {
         "lab_statistics": lambda: labs.side_by_side(labs.value_statistics(results, ranges), labs.trend_counts(results)),
@@ -76,9 +90,9 @@ def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFra
         "patient_summary": lambda: patients.population_summary(people),
         "classified_notes": lambda: notes.classify(refined.read(records.NOTE_FACTS.name)),
         "variant_scatter_grid": lambda: charts.variant_grid(variants),
-        "quality_overview": lambda: charts.quality_overview(counters),
+        RECURRENT_LOCI: lambda: genomics.recurrent_loci(variants),
     }
-    jobs = [partial(write, table, build) for table, build in independent.items()]
+    jobs = [partial(write, table, build) for table, build in independent.items() if table in tables]
     run_concurrently(zone.spark, [write_cohort_and_its_chart, *jobs])
     run_concurrently(zone.spark, [partial(_report_summary, zone), partial(record_manifest, zone)])
 

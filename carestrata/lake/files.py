@@ -7,13 +7,14 @@ Azure.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import posixpath
 import re
 import string
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import UTC
 from functools import partial
 from typing import Any
@@ -33,6 +34,7 @@ CHUNK_BYTES = 8 << 20
 FILE_COLUMNS = (
     "file string, rows long, schema map<string,string>, size_bytes long, sha256 string, written_at string, error string"
 )
+TRAIT_COLUMNS = "file string, trait string, error string"
 
 # Ships this module's functions with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,8 +50,42 @@ def copy_files(spark: SparkSession, files: Mapping[str, str], target_uri: str) -
     return _map_files(spark, files, partial(_copy, target_uri))
 
 
-def _map_files(spark: SparkSession, files: Mapping[str, str], handle: Callable[[str, str], dict]) -> DataFrame:
-    schema = StructType.fromDDL(FILE_COLUMNS)
+def parquet_schemas(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``TRAIT_COLUMNS`` of each file, where the trait spells out the names and types in its footer."""
+
+    def schema_of(file_system: fs.FileSystem, path: str) -> str:
+        return repr([(field.name, str(field.type)) for field in parquet.read_schema(path, filesystem=file_system)])
+
+    return _traits(spark, uris, schema_of)
+
+
+def first_characters(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``TRAIT_COLUMNS`` of each text file, where the trait is its first byte that is not white space, if any."""
+
+    def first_of(file_system: fs.FileSystem, path: str) -> str:
+        with file_system.open_input_stream(path) as source:
+            while chunk := source.read(4096):
+                if content := chunk.removeprefix(codecs.BOM_UTF8).lstrip():
+                    return chr(content[0])
+        return ""
+
+    return _traits(spark, uris, first_of)
+
+
+def _traits(spark: SparkSession, uris: Sequence[str], find: Callable[[fs.FileSystem, str], str]) -> DataFrame:
+    def handle(_: str, uri: str) -> dict[str, str]:
+        try:
+            return {"trait": find(*locate(uri))}
+        except (OSError, pa.ArrowException) as error:
+            return {"error": str(error)}
+
+    return _map_files(spark, {uri: uri for uri in uris}, handle, TRAIT_COLUMNS)
+
+
+def _map_files(
+    spark: SparkSession, files: Mapping[str, str], handle: Callable[[str, str], dict], columns: str = FILE_COLUMNS
+) -> DataFrame:
+    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carestrata.functions.quoting import unused_name
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's first row in ``order``."""
@@ -40,4 +42,5 @@ def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: s
 
 
 def _first_in(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    rank = unused_name("_rank", rows.columns)
+    return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} = 1").drop(rank)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.nulls import not_null
+from carestrata.functions.quoting import unused_name
 
 MAX_BROADCAST_ROWS = 100_000
 PERIOD_BUCKET_DAYS = 32
@@ -30,9 +31,9 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
     after the join, silently rules the split out. Joining on a hash of the key as well gives the join shuffles
     of its own, so it can always be split. Spark still broadcasts ``other`` when it measures it as small.
     """
-    key_hash = F.hash(*on)
-    left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    key_hash = unused_name("_key_hash", [*rows.columns, *other.columns])
+    left, right = (side.withColumn(key_hash, F.hash(*on)) for side in (rows, other))
+    return left.join(right, [*on, key_hash], how).drop(key_hash)
 
 
 def matching_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:

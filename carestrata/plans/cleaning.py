@@ -49,9 +49,9 @@ def clean_genomics_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_and_report(spark: SparkSession, data_dir: str, cleaner: cleaning.Cleaner) -> DataFrame:
-    raw = TableFolder(spark, data_dir).feed(cleaner.feed)
-    log_counters(cleaner.counters(raw))
-    return cleaner.clean(raw)
+    cleaned = cleaner.clean_and_count(TableFolder(spark, data_dir).feed(cleaner.feed))
+    log_counters(cleaned.counters)
+    return cleaned.rows
 
 
 def rejected_variant_calls(spark: SparkSession, data_dir: str) -> DataFrame:

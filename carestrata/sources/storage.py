@@ -52,10 +52,22 @@ class Storage:
         prefix = _plain_path(self.uri(root)).rstrip("/") + "/"
         return {_plain_path(uri).removeprefix(prefix): uri for uri in sorted(reader.load(paths).inputFiles())}
 
-    def read_bytes(self, path: str, limit: int | None = None) -> bytes:
+    def all_files(self, root: str) -> dict[str, str]:
+        """The URI of each file under ``root`` by relative path, also of those that Spark takes for bookkeeping."""
+        file_system, location = self._locate(root)
+        prefix, folders, uris = _plain_path(self.uri(root)).rstrip("/") + "/", [location], []
+        while folders:
+            for status in file_system.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    uris.append(status.getPath().toUri().toString())
+        return {_plain_path(uri).removeprefix(prefix): uri for uri in sorted(uris)}
+
+    def read_bytes(self, path: str) -> bytes:
         file_system, location = self._locate(path)
         with closing(file_system.open(location)) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
 
     def write_text(self, path: str, chunks: Iterable[str]) -> None:
         """Write a file, replacing any earlier one."""

@@ -30,9 +30,13 @@ BETA_PATIENTS = [
     {"patientID": "B2", "name": None, "encounter": {"facility": "East"}},
 ]
 
+# Fields that no rule expects, under names that Spark or the library have their own use for.
+ODD_FIELDS = ["_rank", "_known", "_key_hash", "_metadata", "file", "record", "row", "id", "unit", "next", "a.b `c`"]
+
 MEDICATIONS = [
     {"medication_id": key, "patient_id": "A1", "medication_name": "Examplol", "dosage": 40, "status": "active"}
-    | {"start_date": start, "end_date": "2024-02-01"}
+    | {"start_date": start, "end_date": "2024-02-01", "orphan_record": "odd"}
+    | dict.fromkeys(ODD_FIELDS, "odd")
     for key, start in [("M1", "2024-01-02"), ("M2", "2024-01-20")]
 ]
 
@@ -42,18 +46,20 @@ LAB_RESULTS = {
     "test_name": ["HbA1c", "hba1c", "hba1c", "a/b 100%"],
     "test_value": [6.5, 15.0, 1.0, -1.0],
     "collection_date": ["2024-01-03", "2024-01-04", "2024-01-04", None],
-}
+} | dict.fromkeys(ODD_FIELDS, ["odd"] * 4)
 
 VARIANTS = {
-    "variant_id": ["V1", "V2"],
-    "patient_ref": ["A1", "A1"],
-    "gene": ["G1", "G1"],
-    "chromosome": ["chr2", "chr1"],
-    "position": [100, 200],
-    "allele_frequency": [0.5, 0.5],
-    "read_depth": [30, 5],
-    "clinical_significance": ["Pathogenic", "Pathogenic"],
-    "sample_date": ["2024-01-05", "2024-01-05"],
+    "variant_id": ["V1", "V2", "V3"],
+    "patient_ref": ["A1", "A1", "G1"],
+    "gene": ["G1", "G1", "G2"],
+    "chromosome": ["chr2", "chr1", "chr2"],
+    "position": [100, 200, 100],
+    "ref_allele": ["G"] * 3,
+    "alt_allele": ["T"] * 3,
+    "allele_frequency": [0.5] * 3,
+    "read_depth": [30, 5, 30],
+    "clinical_significance": ["Pathogenic"] * 3,
+    "sample_date": ["2024-01-05"] * 3,
 }
 
 LAB_RANGES = {"hba1c": {"unit": "%", "normal_low": 4, "normal_high": 5.6, "critical_low": 3, "critical_high": 14.0}}
@@ -62,16 +68,17 @@ CHAPTERS_CSV = 'code_range,chapter_name\nE00-E89,"Glands, and such"\nI00-I99,Hea
 
 
 def write_delivery(folder):
-    (folder / "lookups").mkdir(parents=True)
+    (folder / "reference").mkdir(parents=True)
     texts = {
+        "_control.txt": "seven feeds",
         "site_alpha_patients.csv": ALPHA_CSV,
         "diagnoses_icd10.csv": DIAGNOSES_CSV,
         "clinical_notes_metadata.csv": NOTES_CSV,
         "site_beta_patients.json": json.dumps(BETA_PATIENTS, indent=2),
         "medications_log.json": json.dumps(MEDICATIONS),
-        "lookups/lab_test_ranges.json": json.dumps(LAB_RANGES, indent=2),
-        "lookups/gene_reference.json": json.dumps(GENES),
-        "lookups/icd10_chapters.csv": CHAPTERS_CSV,
+        "reference/lab_test_ranges.json": json.dumps(LAB_RANGES, indent=2),
+        "reference/gene_reference.json": json.dumps(GENES),
+        "reference/icd10_chapters.csv": CHAPTERS_CSV,
     }
     for name, text in texts.items():
         (folder / name).write_text(text)

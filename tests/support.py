@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,7 @@ from carestrata import feeds
 from carestrata.plans import sql
 
 AS_OF = date(2026, 4, 25)
+ARRIVAL = datetime(2024, 6, 1)
 
 
 def day(number):
@@ -30,10 +32,26 @@ def table(spark, schema, rows):
 
 def feed_rows(spark, feed, rows):
     """Raw rows of a feed, numbered in the order given unless they say otherwise."""
-    numbered = [{"ingest_seq": seq, "received_at": datetime(2024, 6, 1), **row} for seq, row in enumerate(rows, 1)]
+    numbered = [{"ingest_seq": seq, "received_at": ARRIVAL, **row} for seq, row in enumerate(rows, 1)]
     return table(spark, feed.schema, numbered)
 
 
+def write_tables(folder, rows, lookups=None):
+    """A folder of all feeds and lookups, from pairs of feed and row. Ids and places are filled in."""
+    os.makedirs(folder, exist_ok=True)
+
+    def write(source, records):
+        path = f"{folder}/{source.name}.parquet"
+        parquet.write_table(pa.Table.from_pylist(records, to_arrow_schema(source.schema)), path)
+
+    for feed in feeds.FEEDS:
+        own = enumerate((row for source, row in rows if source is feed), 1)
+        write(feed, [{"ingest_seq": seq, feed.key: str(seq), "received_at": ARRIVAL} | row for seq, row in own])
+    for lookup in feeds.LOOKUPS:
+        write(lookup, [dict(zip(lookup.schema.names, row)) for row in (lookups or {}).get(lookup, [])])
+    return str(folder)
+
+
 def evaluate(spark, expression, inputs, kind="string"):
     """The value of an expression over the column ``x`` for each input."""
     rows = table(spark, f"place int, x {kind}", list(enumerate(inputs)))
@@ -91,10 +109,14 @@ def final_plan(frame):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,13 +10,13 @@ from pyarrow import parquet
 from carestrata import cli
 from carestrata.lake import batch, inventory
 from carestrata.lake.batch import LakeBatch
-from carestrata.lake.consumption import ANALYTIC_TABLES, CHART_TABLES
+from carestrata.lake.consumption import ANALYTIC_TABLES, CHART_TABLES, RECURRENT_LOCI
 from carestrata.lake.refined import REFINED_TABLES
 from carestrata.lake.zone import Zone
-from tests.site_files import write_delivery
+from tests.site_files import ODD_FIELDS, write_delivery
 from tests.support import AS_OF, assert_same_rows
 
-TABLES = {"refined": REFINED_TABLES, "consumption": ANALYTIC_TABLES + CHART_TABLES}
+TABLES = {"refined": REFINED_TABLES, "consumption": (*ANALYTIC_TABLES, *CHART_TABLES, RECURRENT_LOCI)}
 
 
 @pytest.fixture(scope="module")
@@ -44,13 +44,20 @@ def test_results_follow_from_the_delivery(spark, lake):
         [("hba1c", 6.5, False), ("hba1c", 15.0, False), ("a/b 100%", None, True)],
     )
     variants = stored(lake / "refined/genomics_reliable", "position", "_source_file")
-    assert variants == [(100, "genomics_variants.parquet")]
+    assert variants == [(100, "genomics_variants.parquet")] * 2
+    assert stored(lake / "consumption" / RECURRENT_LOCI, "base_position", "patient_count") == [(100, 2)]
     assert stored(lake / "consumption/high_risk_patients") == [("A1", 15.0, 1, False, "F", 80.8, "ALPHA")]
     summary = json.loads((lake / "consumption/summary.json").read_text())
     assert [kind[:2] for kind in summary["flags_per_anomaly_type"]] == ["A2", "A3", "A4", "A5"]
     assert summary["note_classifier_accuracy"] == 0.5
 
 
+def test_unexpected_fields_pass_through_whatever_their_names(lake):
+    for table in ("medications", "lab_results"):
+        assert set(stored(lake / "refined" / table, *ODD_FIELDS)) == {("odd",) * len(ODD_FIELDS)}
+    assert set(stored(lake / "refined/medications", "orphan_record", "orphan_record_2")) == {(False, "odd")}
+
+
 def test_the_raw_zone_has_every_byte(delivery, lake):
     sent = {str(file.relative_to(delivery)): file.read_bytes() for file in delivery.rglob("*.*")}
     assert {name: (lake / "raw/files" / name).read_bytes() for name in sent} == sent
@@ -114,6 +121,7 @@ def test_stopped_runs_end_in_the_same_lake(spark, delivery, lake, tmp_path, monk
 def test_a_delivery_that_changed_during_a_stop_is_read_again(spark, tmp_path, monkeypatch):
     refined = []
     monkeypatch.setattr(batch, "write_refined_tables", lambda *arguments: refined.append(arguments))
+    monkeypatch.setattr(batch, "publish_quality_report", lambda *arguments: None)
     monkeypatch.setattr(LakeBatch, "publish", lambda self: None)
     folder = write_delivery(tmp_path / "input")
     LakeBatch(spark, folder, tmp_path / "lake", AS_OF).refine()
@@ -125,6 +133,14 @@ def test_a_delivery_that_changed_during_a_stop_is_read_again(spark, tmp_path, mo
 
 def test_a_bad_delivery_fails_the_run_before_the_lake_is_touched(spark, tmp_path):
     folder = write_delivery(tmp_path / "input")
-    (folder / "lookups/gene_reference.json").write_text('{"G1": {"full_na')
+    (folder / "reference/gene_reference.json").write_text('{"G1": {"full_na')
     assert cli.main(["batch", str(folder), str(tmp_path / "lake")]) == 1
     assert not (tmp_path / "lake").exists()
+
+
+def test_a_record_that_cannot_be_read_leaves_the_last_good_lake(spark, lake, tmp_path):
+    folder = write_delivery(tmp_path / "input")
+    with (folder / "diagnoses_icd10.csv").open("a") as diagnoses:
+        diagnoses.write("D4,A1,I10,2024-01-01,unquoted, comma,9\n")
+    assert cli.main(["batch", str(folder), str(lake)]) == 1
+    assert [cli.main(["verify", str(lake / zone)]) for zone in TABLES] == [0, 0]
