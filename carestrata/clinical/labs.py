@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.feeds import SEQ
+from carestrata.functions.exact import written_sum
 from carestrata.functions.nulls import not_null
-from carestrata.functions.numbers import as_written, percent, round_statistic
+from carestrata.functions.numbers import percent, round_statistic
 from carestrata.functions.text import folded
 from carestrata.operators.distributions import quantile, rank_values, sample_std, value_counts, weight_where
 from carestrata.operators.joins import join_lookup, join_skewed
 from carestrata.operators.reshape import union_all
 from carestrata.operators.sequences import Ordering, linear_trend, with_sequence
+from carestrata.workspace import materialize
 
 HBA1C = "hba1c"
 CREATININE = "creatinine"
@@ -144,23 +146,16 @@ def stacked(values: DataFrame, trends: DataFrame) -> DataFrame:
     If there is no trend at all, the statistics rows show the two counts as 0 instead of null.
     """
     kinds = {"statistics": values, "trend": trends}
-    no_trends = trends.agg(F.sum(F.col("patients_worsening") + F.col("patients_improving"))).scalar().isNull()
-    return (
-        union_all(rows.select(F.lit(kind).alias("row_kind"), "*") for kind, rows in kinds.items())
-        .withColumn("_default", F.when(no_trends, 0))
-        .withColumns({name: F.coalesce(name, "_default") for name in _TREND_COUNTS})
-        .drop("_default")
-    )
+    both = union_all(rows.select(F.lit(kind).alias("row_kind"), "*") for kind, rows in kinds.items())
+    both = materialize(both, "stacked-statistics")
+    return both.fillna(0, _TREND_COUNTS) if both.where(F.col("row_kind") == "trend").isEmpty() else both
 
 
 def visit_sequence(labs: DataFrame) -> DataFrame:
     """Number each patient's readings of a test, and set each beside the first and the previous one."""
-    return with_sequence(readings(labs), VISIT_ORDER, carry=["test_value", "collection_date"]).select(
-        SEQ,
-        "patient_id",
-        "test_name",
-        "collection_date",
-        "test_value",
+    visits = readings(labs).select(SEQ, "patient_id", "test_name", "collection_date", "test_value")
+    return with_sequence(visits, VISIT_ORDER, carry=["test_value", "collection_date"]).select(
+        *visits.columns,
         F.col("position").alias("visit_no"),
         F.col("first.test_value").alias("baseline_value"),
         F.col("previous.test_value").alias("previous_value"),
@@ -193,7 +188,11 @@ def sudden_rises(
 
 
 def _reaches(value: Column, baseline: Column, factor: Decimal) -> Column:
-    return F.coalesce(as_written(value) >= as_written(baseline) * factor, value >= baseline * float(factor))
+    """Whether the value is ``factor`` times the baseline or more. Close calls are decided on the written values."""
+    times, parts = factor.as_integer_ratio()
+    is_close = F.abs(F.try_divide(value, baseline) / float(factor) - 1) < 1e-12
+    exactly = written_sum((parts, value), (-times, baseline)) >= 0
+    return F.when(is_close, exactly).otherwise(value >= baseline * float(factor))
 
 
 def abnormal_rollup(labs: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -14,6 +15,8 @@ from carestrata.clinical import cleaning
 from carestrata.clinical.patients import unify_sites
 from carestrata.feeds import RECEIVED_AT, SEQ, FeedSource
 from carestrata.functions.codes import is_pathogenic, is_type_2_diabetes
+from carestrata.functions.nulls import not_null
+from carestrata.operators.dedup import keep_first
 from carestrata.operators.reshape import union_all
 
 
@@ -70,6 +73,19 @@ class CleanRecords:
         """The ``lab_results`` of a few tests."""
         return cleaning.LAB_CLEANER.clean_where(self.source.feed(feeds.LAB_RESULTS), F.col("test_name").isin(*tests))
 
+    def measurements(self, dated_tests: Sequence[str]) -> DataFrame:
+        """The test and value of those ``lab_results`` that have both. Only ``dated_tests`` carry patient and date."""
+        is_dated = F.col("test_name").isin(*dated_tests)
+        placement = [F.when(is_dated, F.col(name)).alias(name) for name in ("patient_id", "collection_date")]
+        results = cleaning.LAB_CLEANER.standardise(self.source.feed(feeds.LAB_RESULTS))
+        narrow = results.select(feeds.LAB_RESULTS.key, SEQ, "test_name", "test_value", *placement)
+        first = keep_first(narrow, [feeds.LAB_RESULTS.key], [SEQ])
+        return first.where(not_null("test_name", "test_value")).drop(feeds.LAB_RESULTS.key)
+
+    def selected(self, cleaner: cleaning.Cleaner, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The few cleaned rows that ``select`` picks, without shuffling the values of all the others."""
+        return cleaner.clean_selection(self.source.feed(cleaner.feed), select)
+
     @cached_property
     def type_2_diabetes_diagnoses(self) -> DataFrame:
         return cleaning.DIAGNOSIS_CLEANER.clean_where(self.source.feed(feeds.DIAGNOSES), is_type_2_diabetes())

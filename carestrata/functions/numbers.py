@@ -1,13 +1,10 @@
-"""Expressions for reading, rounding, comparing and printing measurements."""
+"""Expressions for reading, rounding and printing measurements."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WRITTEN_DECIMAL = "decimal(25,17)"
-"""Holds 17 decimals, and leaves enough of Spark's 38 digits to multiply by a 12-digit count without loss."""
-
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _GUARD_DIGITS = 6
 _ALL_DECIMALS = "0.0" + "#" * 339
@@ -23,14 +20,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
-def as_written(number: Column) -> Column:
-    """A double as the decimal that it was written as, so that 0.8 * 1.5 equals 1.2.
-
-    It is null from a magnitude of 1e8 upwards, where callers fall back on floating point.
-    """
-    return number.try_cast(WRITTEN_DECIMAL)
-
-
 def round_statistic(number: Column, decimals: int) -> Column:
     """Round a computed figure half to even.
 

@@ -1,7 +1,8 @@
 """Ordered work within groups of any size: neighbours, positions and linear trends.
 
-A plain window sends each group to one task. Here a group is cut into *runs*, consecutive stretches of its order
-with a bounded number of rows. Windows work inside the runs, and only the ends or totals of the runs meet.
+A plain window sends each group to one task. Here all rows are first dealt into even ranges of their order, as for a
+global sort, and a group's rows within one range are a *run*. A run is thus never larger than a shuffle partition,
+whatever the days and serial numbers are. Windows work inside the runs, and only one summary per run meets the others.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.feeds import SEQ
-from carestrata.functions.numbers import WRITTEN_DECIMAL, as_written
+from carestrata.functions.exact import as_term, sum_of_terms, term
+from carestrata.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -23,111 +25,105 @@ class Ordering:
     Attributes:
         keys: the columns that make a group.
         by: the leading sort columns, typically a day.
-        serial: a unique integer column that breaks the remaining ties.
-        run_bits: a run shares ``by`` and all but this many low bits of ``serial``. It therefore has at most
-            ``2 ** run_bits`` rows, even if a whole group falls on one day.
+        serial: a unique column that breaks the remaining ties.
     """
 
     keys: Sequence[str]
     by: Sequence[str] = ()
     serial: str = SEQ
-    run_bits: int = 24
-
-    @property
-    def run(self) -> list[str]:
-        """The columns that name and order the runs of a group, once ``cut`` has been applied."""
-        return [*self.by, "_stretch"]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that name each row's run. The hash leads the sorts, as a number compares fastest."""
-        stretched = rows.withColumn("_stretch", F.shiftright(self.serial, self.run_bits))
-        return stretched.withColumn("_run_hash", F.hash(*self.keys, *self.run))
+        """Add ``_run``, which rises through each group. A hash leads the sorts, as a number compares fastest."""
+        hashed = rows.withColumn("_group", F.hash(*self.keys))
+        in_ranges = hashed.repartitionByRange("_group", *self.keys, *self.by, self.serial)
+        return in_ranges.withColumn("_run", F.spark_partition_id())
 
     def within_run(self) -> WindowSpec:
-        return Window.partitionBy("_run_hash", *self.keys, *self.run).orderBy(self.serial)
+        return Window.partitionBy("_group", *self.keys, "_run").orderBy(*self.by, self.serial)
 
 
 def with_sequence(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataFrame:
     """Place each row in its group's order.
 
     Adds ``position``, counted from 0, and the structs ``previous``, ``next`` and ``first``, which hold the
-    ``carry`` columns of those rows; ``previous`` and ``next`` are null at the ends of the group. Neighbours
-    take two shuffles. ``position`` and ``first`` take a third, which Spark prunes if they are not selected.
+    ``carry`` columns of those rows; ``previous`` and ``next`` are null at the ends of the group. The rows are stored
+    once on the way, so pass only the columns that are needed.
     """
-    row = F.struct(*carry)
-    within_run = ordering.within_run()
-    local = ordering.cut(rows).withColumns(
-        {
-            "_rank": F.row_number().over(within_run),
-            "previous": F.lag(row).over(within_run),
-            "next": F.lead(row).over(within_run),
-        }
+    row, within_run, rank = F.struct(*carry), ordering.within_run(), F.col("_rank")
+    placed = {"_rank": F.row_number(), "previous": F.lag(row), "next": F.lead(row), "first": F.nth_value(row, 1)}
+    local = ordering.cut(rows).withColumns({name: value.over(within_run) for name, value in placed.items()})
+    local = materialize(local, "runs").withColumn("_group", F.struct("_group", *ordering.keys))
+
+    # Only the first and the last group of a range can go on in another, so there are two seams per partition at most.
+    summary = F.struct("_group", rank, "first", row.alias("last"))
+    across_runs = Window.partitionBy("_group").orderBy("_run")
+    surroundings = F.struct(
+        (F.sum(rank).over(across_runs) - rank).alias("before"),
+        F.lag("last").over(across_runs).alias("previous"),
+        F.lead("first").over(across_runs).alias("next"),
+        F.first("first").over(across_runs).alias("first"),
     )
-
-    # The ends of a group's runs gather in one window partition. Inner rows stay in a partition of their run.
-    opens_run, closes_run = F.col("previous").isNull(), F.col("next").isNull()
-    gathering = [*ordering.keys, F.when(~opens_run & ~closes_run, F.col("_run_hash"))]
-    across_runs = Window.partitionBy(F.hash(*gathering), *gathering).orderBy(*ordering.by, ordering.serial)
-    earlier = across_runs.rowsBetween(Window.unboundedPreceding, -1)
-    stitched = local.withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(across_runs)),
-            "next": F.coalesce("next", F.lead(row).over(across_runs)),
-            "first": F.coalesce(F.first(row).over(earlier), row),
-            "_offset": F.coalesce(F.sum(F.when(closes_run, F.col("_rank"))).over(earlier), F.lit(0)),
-        }
+    seams = (
+        local.where(F.isnull("next"))
+        .groupBy("_run")
+        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("outermost"))
+        .select("_run", F.inline("outermost"))
+        .select("_group", "_run", surroundings.alias("_seam"))
+    )
+    return local.join(F.broadcast(seams), ["_group", "_run"], "left").select(
+        *rows.columns,
+        (F.zeroifnull("_seam.before") + rank - 1).alias("position"),
+        F.coalesce("previous", "_seam.previous").alias("previous"),
+        F.coalesce("next", "_seam.next").alias("next"),
+        F.coalesce("_seam.first", "first").alias("first"),
     )
-
-    return stitched.withColumns(
-        {
-            "position": F.first("_offset").over(within_run) + F.col("_rank") - 1,
-            "first": F.first("first").over(within_run),
-        }
-    ).drop("_stretch", "_run_hash", "_rank", "_offset")
 
 
 def linear_trend(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     """Fit each group's values against their positions 0 to n - 1 by least squares.
 
-    Returns the keys, ``n``, ``first_value``, ``last_value`` and ``slope``, which is null for a single row.
-    The slope is ``6 * sum((2x - n + 1) * y) / (n^3 - n)``. That sum is taken in decimals, so a series such as
-    5.3, 7.9, 5.3 has a slope of exactly 0; values too large for the decimals use floating point.
+    Returns the keys, ``n``, ``first_value``, ``last_value`` and ``slope``, which is null for a single row or if a
+    value is infinite. The slope is ``6 * sum((2x - n + 1) * y) / (n^3 - n)``. That sum is taken on the values as they
+    were written, so a series such as 5.3, 7.9, 5.3 has a slope of exactly 0, at any magnitude.
     """
-    keys = list(ordering.keys)
-    y, twice_x = F.col(value), F.col("_twice_x")
-    runs = (
-        ordering.cut(rows)
-        .withColumn("_twice_x", (F.row_number().over(ordering.within_run()) - 1) * 2)
-        .groupBy("_run_hash", *keys, *ordering.run)
+    keys, rank, digits = list(ordering.keys), F.col("_rank"), F.col("_term.digits")
+    parts = (
+        ordering.cut(rows.select(*keys, *ordering.by, ordering.serial, value))
+        .withColumn("_rank", F.row_number().over(ordering.within_run()))
+        .withColumn("_term", as_term(F.col(value)))
+        .groupBy("_group", *keys, "_run", F.col("_term.exponent").alias("_exponent"))
         .agg(
             F.count("*").alias("_rows"),
-            F.min_by(y, ordering.serial).alias("_first"),
-            F.max_by(y, ordering.serial).alias("_last"),
-            F.sum(y).alias("_sum"),
-            F.sum(twice_x * y).alias("_moment"),
-            _complete_sum(as_written(y)).try_cast(WRITTEN_DECIMAL).alias("_exact_sum"),
-            _complete_sum(twice_x * as_written(y)).alias("_exact_moment"),
+            F.min(rank).alias("_from"),
+            F.max(rank).alias("_to"),
+            F.min_by(value, rank).alias("_first"),
+            F.max_by(value, rank).alias("_last"),
+            F.sum(digits).alias("_sum"),
+            F.sum(rank * digits).alias("_moment"),
         )
     )
 
-    in_group = Window.partitionBy(*keys).orderBy(*ordering.run)
-    offset = F.sum("_rows").over(in_group) - F.col("_rows")
+    in_group = Window.partitionBy(*keys).orderBy("_run")
+    before = F.zeroifnull(F.sum("_rows").over(in_group.rangeBetween(Window.unboundedPreceding, -1)))
     total = F.sum("_rows").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    shifted = runs.withColumn("_shift", 2 * offset - total + 1)
-
-    shift, n = F.col("_shift"), F.sum("_rows")
-    # One digit less than the maximum, so that adding the two parts cannot make Spark drop decimals.
-    within = _complete_sum(F.col("_exact_moment")).try_cast("decimal(37,17)")
-    between = _complete_sum(shift.try_cast("decimal(12,0)") * F.col("_exact_sum")).try_cast("decimal(37,17)")
-    moment = F.coalesce((within + between).cast("double"), F.sum(F.col("_moment") + shift * F.col("_sum")))
-    return shifted.groupBy(*keys).agg(
+    moment = 2 * F.col("_moment") + (2 * before - total - 1) * F.col("_sum")
+    by_exponent = (
+        parts.withColumns({"_moment": moment, "_from": before + F.col("_from"), "_to": before + F.col("_to")})
+        .groupBy(*keys, "_exponent", F.isnull("_sum"))
+        .agg(
+            F.sum("_rows").alias("_rows"),
+            F.min("_from").alias("_from"),
+            F.max("_to").alias("_to"),
+            F.min_by("_first", "_from").alias("_first"),
+            F.max_by("_last", "_to").alias("_last"),
+            F.sum("_moment").alias("_moment"),
+        )
+    )
+    # Doubles have only some hundred different exponents, which bounds this list.
+    n, terms = F.sum("_rows"), F.collect_list(term(F.col("_exponent"), F.col("_moment")))
+    return by_exponent.groupBy(*keys).agg(
         n.alias("n"),
-        F.min_by("_first", shift).alias("first_value"),
-        F.max_by("_last", shift).alias("last_value"),
-        F.try_divide(6 * moment, F.pow(n, 3) - n).alias("slope"),
+        F.min_by("_first", "_from").alias("first_value"),
+        F.max_by("_last", "_to").alias("last_value"),
+        F.try_divide(sum_of_terms(terms), (F.pow(n, 3) - n) / 6).alias("slope"),
     )
-
-
-def _complete_sum(number: Column) -> Column:
-    """The sum, or null if it overflows or any term is null."""
-    return F.when(F.count(number) == F.count("*"), F.try_sum(number))

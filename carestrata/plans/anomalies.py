@@ -7,6 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.clinical import anomalies
+from carestrata.clinical.cleaning import LAB_CLEANER, VARIANT_CLEANER
+from carestrata.clinical.labs import critical_results
+from carestrata.clinical.records import CleanRecords
 from carestrata.plans.context import open_records, output_zone
 
 log = logging.getLogger(__name__)
@@ -17,10 +20,10 @@ def anomaly_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     records = open_records(spark, data_dir)
     flags = anomalies.all_flags(
         patients=records.patients,
-        labs=records.lab_results,
+        labs=_critical_results(records),
         diagnoses=records.type_2_diabetes_diagnoses,
         medications=records.medications,
-        variants=records.variants,
+        variants=_misplaced_calls(records),
         ranges=records.lab_ranges,
         genes=records.genes,
         as_of=records.as_of,
@@ -45,7 +48,7 @@ def anomaly_age_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_critical_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every lab result outside its test's critical range."""
     records = open_records(spark, data_dir)
-    return anomalies.critical_labs(records.lab_results, records.lab_ranges)
+    return anomalies.critical_labs(_critical_results(records), records.lab_ranges)
 
 
 def anomaly_medication_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +59,12 @@ def anomaly_medication_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_chromosome_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag reliable variant calls reported on another chromosome than their gene's."""
     records = open_records(spark, data_dir)
-    return anomalies.chromosome_mismatches(records.variants, records.genes)
+    return anomalies.chromosome_mismatches(_misplaced_calls(records), records.genes)
+
+
+def _critical_results(records: CleanRecords) -> DataFrame:
+    return records.selected(LAB_CLEANER, lambda results: critical_results(results, records.lab_ranges))
+
+
+def _misplaced_calls(records: CleanRecords) -> DataFrame:
+    return records.selected(VARIANT_CLEANER, lambda calls: anomalies.misplaced_calls(calls, records.genes))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.clinical import charts
 from carestrata.clinical.cohorts import high_risk_members
 from carestrata.clinical.labs import HBA1C, most_recorded_tests
-from carestrata.operators.distributions import value_counts
+from carestrata.functions.nulls import not_null
 from carestrata.plans.context import open_records
 
 
@@ -20,8 +21,8 @@ def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_lab_tests(spark: SparkSession, data_dir: str, top: int = charts.CHARTED_TESTS) -> DataFrame:
     """Rank the lab tests with the most values, which are the ones that the charts show by default."""
-    results = open_records(spark, data_dir).lab_results
-    return most_recorded_tests(value_counts(results, ["test_name"], "test_value"), top)
+    measured = open_records(spark, data_dir).lab_results.where(not_null("test_name", "test_value"))
+    return most_recorded_tests(measured.withColumn("weight", F.lit(1)), top)
 
 
 def lab_density_histogram(spark: SparkSession, data_dir: str, tests: Sequence[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carestrata.clinical import labs
 from carestrata.feeds import SEQ
 from carestrata.plans.context import open_records
+from carestrata.workspace import materialize
 
 
 def lab_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +22,8 @@ def lab_statistics_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _values_and_trends(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     records = open_records(spark, data_dir)
-    values = labs.value_statistics(records.lab_results, records.lab_ranges)
-    return values, labs.trend_counts(records.results_of(*labs.TREND_TESTS))
+    measured = materialize(records.measurements(dated_tests=labs.TREND_TESTS), "lab-measurements")
+    return labs.value_statistics(measured, records.lab_ranges), labs.trend_counts(measured)
 
 
 def lab_patient_trends(spark: SparkSession, data_dir: str) -> DataFrame:

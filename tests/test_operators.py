@@ -13,7 +13,7 @@ from carestrata.operators.components import component_roots
 from carestrata.operators.dedup import drop_repeats, keep_first
 from carestrata.operators.frequent import frequent_values
 from carestrata.operators.sequences import Ordering, linear_trend, with_sequence
-from tests.support import assert_same_rows, day, table
+from tests.support import assert_same_rows, day, settings, table
 
 
 @pytest.fixture
@@ -54,36 +54,50 @@ def test_a_selected_row_loses_to_an_earlier_one_outside_the_selection(spark):
     assert_same_rows(kept, [("b", 3, True), ("c", 7, True)])
 
 
-@pytest.mark.parametrize("run_bits", [0, 7, 24])
-def test_sequence_does_not_depend_on_how_groups_are_cut(spark, readings, run_bits):
+@pytest.fixture(params=[1, 12])
+def partitions(spark, request):
+    exactly = {"spark.sql.shuffle.partitions": request.param, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, exactly):
+        yield request.param
+
+
+def test_a_hot_key_is_spread_over_the_runs_however_sparse_its_serials_are(spark, partitions):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS day", "id << 24 AS serial")
+    runs = Ordering(["key"], ["day"], "serial").cut(rows).groupBy("_run").agg(F.count_if(F.col("key") == 0))
+    assert max(hot_rows for _, hot_rows in runs.collect()) <= 1.5 * 6000 / partitions
+
+
+def test_sequence_does_not_depend_on_how_groups_are_cut(spark, readings, partitions):
     expected = []
     for members in grouped(readings).values():
         serials = [serial for _, serial, _ in sorted(members)]
         padded = [None, *serials, None]
         expected += [(serial, at, padded[at], padded[at + 2], serials[0]) for at, serial in enumerate(serials)]
-    placed = with_sequence(reading_table(spark, readings), Ordering(["key"], ["day"], "serial", run_bits), ["serial"])
+    placed = with_sequence(reading_table(spark, readings), Ordering(["key"], ["day"], "serial"), ["serial"])
     assert_same_rows(placed.select("serial", "position", "previous.serial", "next.serial", "first.serial"), expected)
 
 
-@pytest.mark.parametrize("run_bits", [0, 7, 24])
-def test_trend_matches_a_polynomial_fit(spark, readings, run_bits):
+def test_trend_matches_a_polynomial_fit(spark, readings, partitions):
     expected = []
     for key, members in grouped(readings).items():
         values = [value for *_, value in sorted(members)]
         slope = float(np.polyfit(range(len(values)), values, 1)[0]) if len(values) > 1 else None
         expected.append((key, len(values), values[0], values[-1], slope))
-    ordering = Ordering(["key"], ["day"], "serial", run_bits)
+    ordering = Ordering(["key"], ["day"], "serial")
     assert_same_rows(linear_trend(reading_table(spark, readings), ordering, "value"), expected)
 
 
 def test_trend_is_exact_for_flat_series_and_survives_huge_values(spark):
     series = {"flat": [5.3, 7.9, 5.3], "balanced": [0.4, 0.1, 0.2, 0.7, 0.1], "huge": [1e30, 3e30]}
-    series["barely"] = [1.0, 1.0000000000000002]
+    series |= {"barely": [1.0, 1.0000000000000002], "large": [100000000.1] * 7, "infinite": [1.0, float("inf")]}
+    series |= {"tiny among huge": [1e300, 1e-300, 2e-300, 1e300], "mixed": [40000000.3, 0.05, 120000000.05, 0.3]}
     rows = [(key, day(at), at, value) for key, values in series.items() for at, value in enumerate(values)]
     fits = linear_trend(reading_table(spark, rows), Ordering(["key"], ["day"], "serial"), "value")
     slopes = {row.key: row.slope for row in fits.collect()}
     assert slopes["flat"] == slopes["balanced"] == 0 < slopes["barely"]
     assert slopes["huge"] == pytest.approx(2e30)
+    assert slopes["large"] == slopes["mixed"] == 0 < slopes["tiny among huge"]
+    assert slopes["infinite"] is None
 
 
 def test_as_of_join_takes_the_last_reading_of_the_latest_day(spark, chance, readings):
@@ -169,6 +183,9 @@ def test_quantiles_and_spread_match_numpy(spark, chance):
 
 def test_histogram_puts_values_on_an_edge_in_the_upper_bin(spark):
     samples = {"tenths": [n / 10 for n in range(1, 32)], "ends": [0.0, 9.0], "huge": [0.0, 5.1e20, 1e21]}
+    samples["large"] = [float(Fraction("0.1") + Fraction("10000000.1") * n) for n in range(31)]
+    samples["far apart"] = [1e-300, 1e299, 2e299, 3e300]
+    samples["narrow"] = [1 + n * 2.0**-52 for n in range(8)]
     expected = []
     for key, values in samples.items():
         exact = [Fraction(repr(value)) for value in values]
