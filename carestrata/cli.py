@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from carestrata import plans
 from carestrata.lake.batch import LakeBatch
 from carestrata.lake.manifest import verify_zone
+from carestrata.lake.merge import MergedZone
 from carestrata.lake.zone import Zone
 from carestrata.plans.context import AS_OF_SETTING
 from carestrata.session import build_session
@@ -87,7 +88,7 @@ def _batch(arguments: argparse.Namespace) -> int:
 def _verify(arguments: argparse.Namespace) -> int:
     """Check a zone against its manifest, and fail unless every table is intact."""
     zone = Zone(build_session(), arguments.zone_dir)
-    tables = sorted(verify_zone(zone).collect())
+    tables = sorted(verify_zone(MergedZone(zone.spark, zone.path) if MergedZone.holds(zone) else zone).collect())
     for table in tables:
         print(f"{table.status:16}{table.table_name}")
     return 0 if all(table.status == "ok" for table in tables) else 1

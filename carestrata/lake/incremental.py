@@ -24,7 +24,7 @@ from carestrata.workspace import materialize, run_concurrently, small_table
 def lab_result_table(spark: SparkSession, path: str) -> MergeTable:
     """The table that ``merge_lab_results`` maintains."""
     schema = LAB_CLEANER.standardise(small_table(spark, LAB_RESULTS.schema)).drop(RECEIVED_AT).schema
-    return MergeTable(spark, path, schema, LAB_FACTS.partition_by)
+    return MergeTable(spark, path, schema, LAB_RESULTS.key, LAB_FACTS.partition_by)
 
 
 def merge_lab_results(table: MergeTable, delivery: DataFrame, quarantine_path: str) -> None:
@@ -92,7 +92,7 @@ def merge_patient_files(table: MergeTable, files: DataFrame, as_of: date, quaran
 def store_flagged_facts(facts: DataFrame, patients: DataFrame, path: str) -> MergeTable:
     """Start a table of facts with their orphan flags, partitioned so that the orphans can be read alone."""
     flagged = flag_orphans(facts, patients).withColumn("resolved_on", F.lit(None).cast("date"))
-    table = MergeTable(facts.sparkSession, path, flagged.schema, partition_by=["orphan_record"])
+    table = MergeTable(facts.sparkSession, path, flagged.schema, "patient_id", partition_by=["orphan_record"])
     table.append(flagged, version=0)
     return table
 

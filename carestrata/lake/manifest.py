@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carestrata.lake.files import FILE_COLUMNS, describe_parquet_files
 from carestrata.lake.zone import Zone
-from carestrata.workspace import materialize
+from carestrata.workspace import materialize, small_table
 
 MANIFEST_NAME = "manifest.json"
 
@@ -26,7 +26,7 @@ def utc_now() -> str:
 
 def describe_zone(zone: Zone, within: Sequence[str] | None = None) -> DataFrame:
     """One row for each Parquet file in a zone, or in its entries named ``within``."""
-    return describe_parquet_files(zone.spark, zone.storage.data_files(zone.path, within, "*.parquet"))
+    return describe_parquet_files(zone.spark, zone.parquet_files(within))
 
 
 def record_manifest(zone: Zone, path: str | None = None, within: Sequence[str] | None = None) -> DataFrame:
@@ -39,6 +39,16 @@ def record_manifest(zone: Zone, path: str | None = None, within: Sequence[str] |
     return described.where(F.isnull("error")).drop("error")
 
 
+def extend_manifest(zone: Zone) -> None:
+    """Bring up to date the manifest of a zone whose files never change once written. Only new files are read."""
+    spark, path, files = zone.spark, zone.path_of(MANIFEST_NAME), zone.parquet_files()
+    listed = read_manifest(spark, path) if zone.storage.exists(path) else small_table(spark, FILE_COLUMNS)
+    kept = listed.join(small_table(spark, "file string", [(name,) for name in files]), "file", "semi")
+    known = {name for (name,) in kept.select("file").collect()}
+    added = describe_parquet_files(spark, {name: uri for name, uri in files.items() if name not in known})
+    write_manifest(zone, materialize(kept.unionByName(added), "manifest"), path)
+
+
 def write_manifest(zone: Zone, files: DataFrame, path: str) -> None:
     """Write ``files`` as one JSON document, sorted by name.
 

@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 from carestrata.sources.storage import Storage
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = False) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table in place of any earlier one, so that writing twice never adds rows.
 
-    To ``rebalance`` lets adaptive execution merge small partitions into few files and spread a dominant one over
-    as many tasks as it needs. A partitioned table is always rebalanced.
+    A partitioned table is rebalanced, which lets adaptive execution merge small partitions into few files and spread
+    a dominant one over as many tasks as it needs.
     """
-    if rebalance or partition_by:
+    if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
@@ -56,6 +56,10 @@ class Zone:
             self._schemas[table] = T.StructType(fields)
         return self.spark.read.schema(self._schemas[table]).parquet(self.path_of(table))
 
+    def parquet_files(self, within: Sequence[str] | None = None) -> dict[str, str]:
+        """The URI of each data file of the zone, or of its entries named ``within``, by relative path."""
+        return self.storage.data_files(self.path, within, "*.parquet")
+
     def _partition_column(self, table: str) -> str | None:
         folders = self.storage.names_descending(self.path_of(table), "*=*")
         return next((folder.partition("=")[0] for folder in folders), None)

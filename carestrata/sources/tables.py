@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.feeds import INBOUND_FILES, INBOUND_SCHEMA, Feed, Lookup
+from carestrata.feeds import INBOUND_FILES, INBOUND_SCHEMA, RECEIVED_AT, Feed, Lookup
+
+
+def received_between(first: date | None, end: date | None) -> Column:
+    """Whether a row arrived from ``first`` on and before ``end``, in a form that reaches the scan. None is open."""
+    bounds = [f"{RECEIVED_AT} {sign} TIMESTAMP_NTZ '{day}'" for sign, day in [(">=", first), ("<", end)] if day]
+    return F.expr(" AND ".join(bounds) or "TRUE")
 
 
 class TableFolder:
-    """A folder with one ``<name>.parquet``, a file or a folder of files, for each table in ``carestrata.feeds``."""
+    """A folder with one ``<name>.parquet``, a file or a folder of files, for each table in ``carestrata.feeds``.
+
+    With ``received``, which are the arguments of ``received_between``, its feeds are the delivery of that period.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, received: tuple[date | None, date | None] | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.received = received
 
     def feed(self, feed: Feed) -> DataFrame:
-        return self._read(feed.name, feed.schema)
+        rows = self._read(feed.name, feed.schema)
+        return rows.where(received_between(*self.received)) if self.received else rows
 
     def lookup(self, lookup: Lookup) -> DataFrame:
         return self._read(lookup.name, lookup.schema)

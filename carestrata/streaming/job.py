@@ -10,12 +10,11 @@ from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from carestrata.feeds import RECEIVED_AT
 from carestrata.sources.storage import Storage
+from carestrata.sources.tables import received_between
 from carestrata.workspace import run_concurrently
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -67,11 +66,8 @@ class StreamJob(ABC):
 
         At each day in ``stops`` the job stops, and then restarts from its saved progress for what came next.
         """
-        arrived = F.col(RECEIVED_AT).cast("date")
-        for first, end in pairwise([None, *sorted(stops), None]):
-            from_first = F.lit(True) if first is None else arrived >= first
-            before_end = F.lit(True) if end is None else arrived < end
-            self.deliver(*[rows.where(from_first & before_end) for rows in tables])
+        for period in pairwise([None, *sorted(stops), None]):
+            self.deliver(*[rows.where(received_between(*period)) for rows in tables])
             self.catch_up()
         return self.result()
 

@@ -58,7 +58,7 @@ class DailyLabCounts(StreamJob):
             "site_name string, collection_date date, row_count long, unusable_count long, late_count long,"
             " max_delay_days int"
         )
-        return MergeTable(self.spark, f"{self.folder}/daily_counts", schema)
+        return MergeTable(self.spark, f"{self.folder}/daily_counts", schema, "collection_date")
 
     def writer(self, results: DataFrame) -> DataStreamWriter:
         delay = F.datediff(F.col(RECEIVED_AT).cast("date"), "collection_date")

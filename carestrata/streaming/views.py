@@ -24,7 +24,6 @@ from carestrata.feeds import DIAGNOSES, LAB_RESULTS, MEDICATIONS, RECEIVED_AT, S
 from carestrata.functions.codes import is_pathogenic
 from carestrata.functions.nulls import not_null
 from carestrata.lake.merge import MergeTable
-from carestrata.operators.joins import matching_rows
 from carestrata.operators.reshape import union_all
 from carestrata.streaming.job import StreamJob
 from carestrata.workspace import cached, materialize, small_table
@@ -46,7 +45,7 @@ class FirstRowsJob(StreamJob):
     @cached_property
     def rows(self) -> MergeTable:
         nothing = self.prepare(*[small_table(self.spark, schema) for schema in self.inputs.values()])
-        return MergeTable(self.spark, f"{self.folder}/rows", self.enrich(nothing).schema)
+        return MergeTable(self.spark, f"{self.folder}/rows", self.enrich(nothing).schema, self.key[0])
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self.prepare(*streams).writeStream.foreachBatch(self.apply)
@@ -59,7 +58,10 @@ class FirstRowsJob(StreamJob):
 
 
 class PatientViewJob(FirstRowsJob):
-    """Also keeps ``view``, a result per patient, by recomputing the patients that a batch affects."""
+    """Also keeps ``view``, a result per patient, by recomputing only the patients who gained or lost a row.
+
+    The rows that matter are stored a second time, by patient, in ``evidence``, so that a patient can be read alone.
+    """
 
     def matters(self) -> Column:
         """Whether a patient's row can have any bearing on the view."""
@@ -70,21 +72,22 @@ class PatientViewJob(FirstRowsJob):
         """The view of the patients whose rows are given."""
 
     @cached_property
-    def view(self) -> MergeTable:
-        schema = self.derive(small_table(self.spark, self.rows.schema)).schema
-        return MergeTable(self.spark, f"{self.folder}/view", schema)
+    def evidence(self) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/evidence", self.rows.schema, "patient_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        # The changes are read from the table, so they are still known if a restart falls between the two merges.
-        changed = self.rows.changed_rows(batch_id).where(self.matters() & not_null("patient_id"))
-        affected = changed.select("patient_id").distinct()
-        with cached(affected):
-            their_rows = matching_rows(self.rows.read(batch_id), affected, ["patient_id"])
-            self.view.replace(affected, self.derive(their_rows), batch_id)
+        # Changes are read from the tables, so they are still known if a restart falls between two merges.
+        relevant = self.matters() & not_null("patient_id")
+        self.evidence.follow(self.rows, ["patient_id", *self.key], lambda rows: rows.where(relevant))
+        with cached(self.evidence.changed_rows(batch_id - 1, batch_id).select("patient_id").distinct()) as affected:
+            current = self.derive(self.evidence.read_groups(affected))
+            view = MergeTable(self.spark, f"{self.folder}/view", current.schema, "patient_id")
+            view.replace(affected, current, batch_id)
 
     def result(self) -> DataFrame:
-        return self.view.read()
+        view = MergeTable.open(self.spark, f"{self.folder}/view")
+        return view.read() if view.version() >= 0 else self.derive(self.evidence.read())
 
 
 class RefinedDiagnoses(FirstRowsJob):
@@ -129,7 +132,7 @@ class HighRiskCohort(PatientViewJob):
     """
 
     inputs = {LAB_RESULTS.name: LAB_RESULTS.schema, VARIANTS.name: VARIANTS.schema}
-    key = (LAB_RESULTS.key, VARIANTS.key, "dataset")
+    key = ("record_id", "dataset")
 
     def __init__(self, spark: SparkSession, folder: str, patients: DataFrame, *, inbox: str | None = None):
         super().__init__(spark, folder, inbox=inbox)
@@ -139,7 +142,7 @@ class HighRiskCohort(PatientViewJob):
         def signals(cleaner: cleaning.Cleaner, raw: DataFrame, is_evidence: Column, *values: str) -> DataFrame:
             return cleaner.standardise(raw).select(
                 F.lit(cleaner.feed.name).alias("dataset"),
-                cleaner.feed.key,
+                F.col(cleaner.feed.key).alias("record_id"),
                 SEQ,
                 *[F.when(is_evidence, F.col(name)).alias(name) for name in ("patient_id", *values)],
             )
@@ -153,4 +156,4 @@ class HighRiskCohort(PatientViewJob):
         )
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        return high_risk_members(labs=rows, variants=rows, patients=self.patients)
+        return high_risk_members(rows, rows.withColumnRenamed("record_id", VARIANTS.key), self.patients)

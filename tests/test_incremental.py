@@ -20,7 +20,7 @@ SCHEMA = "id string, part string, ingest_seq int"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return MergeTable(spark, tmp_path / "a table", StructType.fromDDL(SCHEMA), ["part"])
+    return MergeTable(spark, tmp_path / "a table", StructType.fromDDL(SCHEMA), "id", ["part"])
 
 
 def upsert(stored, rows, version=None):
@@ -34,10 +34,24 @@ def test_an_upsert_rewrites_only_the_files_that_lose_a_row(stored):
     upsert(stored, [("a", "moved", 2), (None, "late", 0)])
     assert_same_rows(stored.read(), [("a", "moved", 2), (None, None, 1), ("c", "007", 1)])
     assert len(first_files & stored.live_files()) == 2
-    assert_same_rows(stored.changed_rows(1), [("a", "x/y 5%}", 1), ("a", "moved", 2)])
+    assert_same_rows(stored.changed_rows(0, 1), [("a", "x/y 5%}", 1, False), ("a", "moved", 2, True)])
     assert ("a", "x/y 5%}", 1) in stored.read(version=0).collect()
 
 
+def test_an_upsert_reads_only_the_files_that_can_hold_its_ids(stored, monkeypatch):
+    for first in (0, 1000):
+        upsert(stored, [(f"R{number:05d}", "x", 1) for number in range(first, first + 1000)] + [(f" {first}", "x", 1)])
+    newer = stored.live_files() - stored.live_files(version=0)
+    history, scan, scanned = stored.live_files(), stored._scan, set()
+    monkeypatch.setattr(stored, "_scan", lambda files: scanned.update(files) or scan(files))
+
+    upsert(stored, [("R02000", "x", 2), ("R02001", "x", 2), (None, "x", 2), (" 2000", "x", 2)])
+    assert not scanned & history
+    upsert(stored, [("R01500", "x", 3), ("R03000", "x", 3)])
+    assert scanned & history == newer
+    assert stored.read().count() == 2007
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(stored):
     upsert(stored, [("a", "x", 1)])
     with pytest.raises(Exception, match="made-up failure"):
@@ -74,7 +88,7 @@ def test_a_corrected_result_appears_under_its_new_test_only(spark, tmp_path, ord
 def test_the_last_delivered_patient_record_replaces_the_whole_row(spark, tmp_path):
     known = [{"patient_id": who, "first_name": "Stored", "site_id": "ALPHA"} for who in ("a", "b", None)]
     patients = unify_sites([table(spark, PATIENT_SCHEMA, known)], AS_OF)
-    stored = MergeTable(spark, tmp_path / "patients", patients.schema)
+    stored = MergeTable(spark, tmp_path / "patients", patients.schema, "patient_id")
     stored.append(patients)
     files = [
         ("z.csv", feeds.ALPHA_PATIENTS.name, datetime(2024, 1, 1), "patient_id,first_name\na,Early\n"),

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from carestrata import workspace
 from carestrata.clinical.patients import flag_orphans
+from carestrata.feeds import LAB_RESULTS
 from carestrata.operators.dedup import keep_first
 from carestrata.operators.joins import join_lookup
+from carestrata.plans.cleaning import clean_lab_results
 from carestrata.plans.cohorts import high_risk_patients
-from tests.support import final_plan, settings
+from carestrata.plans.labs import lab_statistics, lab_statistics_stacked
+from carestrata.sources.tables import TableFolder
+from tests.support import day, final_plan, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -63,3 +67,18 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("job", [lab_statistics, lab_statistics_stacked, clean_lab_results])
+def test_a_job_with_two_uses_of_the_lab_feed_reads_it_once(spark, small_tables, job, monkeypatch):
+    read, feeds_read = TableFolder.feed, []
+    monkeypatch.setattr(TableFolder, "feed", lambda folder, feed: feeds_read.append(feed.name) or read(folder, feed))
+    result = job(spark, small_tables)
+    assert feeds_read == [LAB_RESULTS.name]
+    assert not [file for file in result.inputFiles() if f"/{LAB_RESULTS.name}.parquet" in file]
+
+
+def test_a_period_of_arrival_reaches_the_scan(spark, small_tables):
+    delivery = TableFolder(spark, small_tables, (day(1), day(9))).feed(LAB_RESULTS)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: .*LessThan\(received_at", final_plan(delivery))
