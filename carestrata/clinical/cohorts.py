@@ -6,7 +6,7 @@ reduced to one row per patient before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata import feeds
@@ -139,3 +139,36 @@ def with_latest_hba1c(events: DataFrame, labs: DataFrame, day: str) -> DataFrame
         "patient_id", SEQ, F.col("test_value").alias("hba1c_value"), F.col("collection_date").alias("hba1c_date")
     )
     return join_as_of(events, series, ["patient_id"], day, "hba1c_date", tie_break=SEQ)
+
+
+def onset_curve(labs: DataFrame, variants: DataFrame, threshold: float = DIABETIC_HBA1C) -> DataFrame:
+    """The Kaplan-Meier estimate of how long patients stay below the diabetic range, by what sequencing found.
+
+    A patient enters with their first HbA1c, unless that day is already in the range or no later one follows. Their
+    follow-up ends with the first reading in the range, or is censored at their last. The windows run over one row
+    per group and day, so the calendar bounds them.
+    """
+    day, onset, entered = F.col("collection_date"), F.col("onset"), F.col("entered")
+    follow_ups = (
+        readings(labs, HBA1C)
+        .groupBy("patient_id")
+        .agg(
+            F.min(day).alias("entered"),
+            F.max(day).alias("last_seen"),
+            F.min(F.when(is_diabetic_reading(threshold), day)).alias("onset"),
+        )
+        .withColumn("follow_up_day", F.datediff(F.coalesce(onset, "last_seen"), entered))
+        .where("follow_up_day > 0")
+    )
+    sequenced = variants.groupBy("patient_id").agg((F.count_if(is_pathogenic()) > 0).alias("carries"))
+    group = F.when(F.col("carries"), "carrier").when(~F.col("carries"), "non_carrier").otherwise("unsequenced")
+    of_group = Window.partitionBy("variant_group")
+    at_risk = F.sum(F.col("event_count") + F.col("censored_count")).over(of_group.orderBy(F.desc("follow_up_day")))
+    share = F.product(1 - F.col("event_count") / F.col("at_risk")).over(of_group.orderBy("follow_up_day"))
+    return (
+        follow_ups.join(sequenced, "patient_id", "left")
+        .groupBy(group.alias("variant_group"), "follow_up_day")
+        .agg(F.count(onset).alias("event_count"), F.count_if(onset.isNull()).alias("censored_count"))
+        .select("variant_group", "follow_up_day", at_risk.alias("at_risk"), "event_count", "censored_count")
+        .withColumn("event_free_share", share)
+    )

@@ -1,4 +1,4 @@
-"""Tokens that stand in for phone numbers and e-mail addresses in the analytics zone."""
+"""Tables for analysts in which tokens stand in for contacts and patient ids."""
 
 from __future__ import annotations
 
@@ -8,25 +8,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.clinical.identity import contact_values
+from carestrata.clinical.notes import classify
+from carestrata.clinical.records import FACT_TABLES, NOTE_FACTS, CleanRecords, FactTable
 from carestrata.functions.nulls import not_null
-from carestrata.operators.reshape import labelled_rows
-from carestrata.workspace import small_table
+from carestrata.operators.joins import join_skewed
+from carestrata.operators.reshape import labelled_rows, union_all
+from carestrata.workspace import materialize, small_table
+
+MIN_LOOKALIKES = 5
+"""Sex and age are published only if so many patients share them."""
+OLDEST_PUBLISHED_AGE = 90
+
+# For each fact table, the columns of the research extract and the cleaned columns that fill them.
+_EXTRACTED = {
+    "lab_results": {"concept": "test_name", "value": "test_value"},
+    "diagnoses": {"concept": "icd10_code"},
+    "medications": {"concept": "medication_name"},
+    "clinical_notes": {"concept": "predicted_category"},
+    "genomics_reliable": {"concept": "gene", "value": "allele_frequency", "significance": "clinical_significance"},
+}
 
 # The block size of SHA-256 and the two padding bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
 _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
 
 
-class ContactTokens:
-    """Replaces contacts by their HMAC-SHA256 under a secret.
+class Tokens:
+    """Replaces texts by their HMAC-SHA256 under a secret.
 
-    Equal contacts get equal tokens, so they can still be counted and linked. A plain hash would not do, since
-    all phone numbers can be tried in minutes.
+    Equal texts get equal tokens, so they can still be counted and linked. A plain hash would not do, since
+    all phone numbers or patient ids can be tried in minutes.
     """
 
     def __init__(self, spark: SparkSession, secret: str):
         if not secret:
-            raise ValueError("Contact tokens need a secret that is not empty.")
+            raise ValueError("Tokens need a secret that is not empty.")
         key = secret.encode()
         if len(key) > _BLOCK_BYTES:
             key = hashlib.sha256(key).digest()
@@ -41,6 +57,10 @@ class ContactTokens:
         inner_digest = F.unhex(F.sha2(F.concat(inner_pad, text.cast("binary")), 256))
         return F.sha2(F.concat(outer_pad, inner_digest), 256)
 
+
+class ContactTokens(Tokens):
+    """Keeps phone numbers and e-mail addresses out of the analytics zone."""
+
     def analytics_table(self, patients: DataFrame) -> DataFrame:
         """The patients with tokens, and without names, birth dates or contacts."""
         contacts = contact_values()
@@ -61,3 +81,50 @@ class ContactTokens:
             .distinct()
             .withColumn("token", self.token(F.col("contact")))
         )
+
+
+def research_extract(records: CleanRecords, tokens: Tokens, min_lookalikes: int = MIN_LOOKALIKES) -> DataFrame:
+    """Every fact that has a patient, without ids, names, contacts, calendar dates or free text.
+
+    ``study_day`` counts from the patient's earliest fact. Sex and age come from the first site by name that holds
+    the patient, and are both withheld if fewer than ``min_lookalikes`` exported patients share the pair.
+    """
+
+    def facts_of(table: FactTable) -> DataFrame:
+        rows = records.cleaned(table.cleaner).where(not_null("patient_id"))
+        return (classify(rows) if table is NOTE_FACTS else rows).select(
+            "patient_id",
+            F.lit(table.name).alias("table_name"),
+            F.col(table.event_date).alias("day"),
+            *[F.col(source).alias(name) for name, source in _EXTRACTED[table.name].items()],
+        )
+
+    facts = materialize(union_all(map(facts_of, FACT_TABLES)), "identified-facts")
+    years = F.min_by("age_years", "site_id")
+    demographics = records.patients.groupBy("patient_id").agg(
+        F.min_by("sex", "site_id").alias("sex"),
+        F.when(years >= 0, F.least(F.floor(years), F.lit(OLDEST_PUBLISHED_AGE))).cast("int").alias("age"),
+    )
+    subjects = materialize(
+        facts.groupBy("patient_id")
+        .agg(F.min("day").alias("first_day"))
+        .join(demographics, "patient_id", "left")
+        .select("patient_id", "first_day", F.struct("sex", "age").alias("traits")),
+        "subjects",
+    )
+    published = join_skewed(subjects, subjects.groupBy("traits").count(), ["traits"]).select(
+        "patient_id",
+        # The prefix keeps a patient's token apart from that of a contact with the same text.
+        tokens.token(F.concat(F.lit("Patient "), "patient_id")).alias("subject_token"),
+        "first_day",
+        F.when(F.col("count") >= min_lookalikes, F.col("traits")).alias("traits"),
+    )
+    return join_skewed(facts, published, ["patient_id"]).select(
+        "subject_token",
+        "table_name",
+        F.datediff("day", "first_day").alias("study_day"),
+        "concept",
+        "value",
+        F.col("significance").alias("clinical_significance"),
+        "traits.*",
+    )

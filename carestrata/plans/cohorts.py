@@ -40,3 +40,9 @@ def hba1c_at_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each type 2 diabetes diagnosis the latest HbA1c known on that day."""
     records = open_records(spark, data_dir)
     return cohorts.hba1c_at_diagnosis(records.type_2_diabetes_diagnoses, records.results_of(HBA1C))
+
+
+def diabetic_range_onset_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long carriers of pathogenic variants and other patients stay below the diabetic HbA1c range."""
+    records = open_records(spark, data_dir)
+    return cohorts.onset_curve(records.results_of(HBA1C), records.variants)

@@ -10,7 +10,7 @@ from carestrata.clinical import patients
 from carestrata.clinical.cleaning import PATIENT_CLEANERS
 from carestrata.clinical.history import patient_versions
 from carestrata.clinical.identity import identity_clusters
-from carestrata.clinical.privacy import ContactTokens
+from carestrata.clinical.privacy import ContactTokens, Tokens, research_extract
 from carestrata.operators.reshape import union_all
 from carestrata.plans.context import open_records, output_folder, output_zone
 from carestrata.sources.tables import TableFolder
@@ -64,3 +64,15 @@ def patient_contact_tokens(
         ],
     )
     return published
+
+
+def deidentified_research_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Publish all five domains with tokens for patients, relative days for dates, and rare demographics withheld.
+
+    The secret is taken as for ``patient_contact_tokens``.
+    """
+    tokens = Tokens(spark, secret or os.environ.get(SECRET_VARIABLE, ""))
+    extract = research_extract(open_records(spark, data_dir), tokens)
+    return output_zone(spark, output_dir, "research").write("extract", extract)
