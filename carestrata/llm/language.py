@@ -6,7 +6,7 @@ from every centroid than long ones, so a text is rejected by comparison with the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -123,9 +123,10 @@ def fit_languages(
     examples = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     most_languages = MAX_MODEL_BYTES // (4 * centroids_per_language << space.bits)
-    if len(labelled.select("lang").dropna().distinct().take(most_languages + 1)) > most_languages:
+    sizes = labelled.select(F.col("lang").cast("string")).dropna().groupBy("lang").count().take(most_languages + 1)
+    if len(sizes) > most_languages:
         raise ValueError(f"The centroids of more than {most_languages} languages do not fit; use fewer bits.")
-    idf = _inverse_document_frequencies(examples, space)
+    idf = _inverse_document_frequencies(examples, space, dict(sizes))
 
     def cluster(group: pa.Table) -> pa.Table:
         vectors = SparseRows.from_arrow(group.sort_by("draw"))
@@ -178,18 +179,23 @@ def _verdict(model: CentroidModel) -> Column:
     return classify(F.col("text").cast("string"))
 
 
-def _inverse_document_frequencies(examples: DataFrame, space: GramSpace) -> np.ndarray:
-    """Each task sends one count per bucket. A further bucket, after the last, counts the texts."""
+def _inverse_document_frequencies(examples: DataFrame, space: GramSpace, sizes: Mapping[str, int]) -> np.ndarray:
+    """Texts are weighted so that all languages count about alike. Else the commonest would lose in every mixed text.
+
+    Each task sends one count per bucket. A further bucket, after the last, counts the texts.
+    """
     buckets = (1 << space.bits) + 1
+    weight_of = {language: round(max(sizes.values()) / size) for language, size in sizes.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(buckets, np.int64)
         for chunk in chunks(batches, "text"):
-            texts += np.bincount(space.counts(chunk["text"]).columns, minlength=buckets)
-            texts[-1] += len(chunk)
+            grams, weights = space.counts(chunk["text"]), [weight_of[name] for name in chunk["lang"].to_pylist()]
+            texts += np.bincount(grams.columns, np.repeat(weights, np.diff(grams.bounds)), buckets).astype(np.int64)
+            texts[-1] += sum(weights)
         yield pa.record_batch({"bucket": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
-    partial = examples.select("text").mapInArrow(count, "bucket long, texts long")
+    partial = examples.mapInArrow(count, "bucket long, texts long")
     totals = np.bincount(*(column.to_numpy() for column in partial.groupBy("bucket").sum("texts").toArrow()), buckets)
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 

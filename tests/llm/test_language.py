@@ -56,6 +56,13 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert identify_languages(docs, model).first().lang_pred == "plain"
 
 
+def test_a_dominant_language_still_wins_the_texts_that_are_mostly_its_own(spark):
+    kinds = ["north"] * 200 + ["south"] * 5
+    model = fit_languages(documents(spark, [(seed, prose(seed, 300, kind), kind) for seed, kind in enumerate(kinds)]))
+    mixed = documents(spark, [(1, f"{prose(-1, 700)} {prose(-2, 300, 'south')}")])
+    assert identify_languages(mixed, model).first().lang_pred == "north"
+
+
 def test_partitioning_does_not_change_the_model(examples, model):
     again = fit_languages(examples.repartition(3), sample_per_language=30)
     assert np.array_equal(again.centroids, model.centroids) and np.allclose(again.cutoffs, model.cutoffs)
