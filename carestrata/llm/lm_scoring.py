@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from carestrata.llm.arrays import chunks, from_binary, to_binary
 from carestrata.llm.attention import AttentionModel, Shape
 from carestrata.llm.columns import chunkwise, texts_of
-from carestrata.llm.subwords import ENCODING_CHUNK_BYTES, Subwords
+from carestrata.llm.subwords import Subwords
 from carestrata.llm.word_counts import LOOKED_UP, SMOOTHING, WordCounts
 from carestrata.llm.words import LOWER_CASE, Lexicon
 from carestrata.workspace import materialize
 
 _ENCODED = f"doc_id long, held_out boolean, draw int, ids binary, {LOOKED_UP}"
 _CHANGE = "table string, row long, tokens double, vector array<float>"
+_SHUFFLED_BYTES = 4 << 20
+"""A task learns from the windows of so many bytes of ids in random order."""
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def score_documents(
     head, end_id = counts.head, subwords.size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             lexicon = Lexicon(chunk["text"], LOWER_CASE)
             ids, bounds = subwords.encode(chunk["text"], end_id, lexicon)
             columns = {name: chunk[name] for name in ("doc_id", "held_out", "draw")}
@@ -140,7 +142,7 @@ def _train_phase(share: DataFrame, model: AttentionModel, schedule: Schedule, se
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random, tokens = copy.copy(model), np.random.default_rng(int(seen)), 0
         own.tables, own.squares = copy.deepcopy((model.tables, model.squares))
-        for chunk in chunks(batches, "ids", ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches, "ids", _SHUFFLED_BYTES):
             inputs, targets, _ = own.windows(*from_binary(chunk["ids"], _id_type(own.end_id)))
             waiting = random.permutation(len(inputs))
             while len(waiting):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import chunks, to_binary
 from carestrata.llm.columns import texts_of
-from carestrata.llm.subwords import ENCODING_CHUNK_BYTES, Subwords
+from carestrata.llm.subwords import Subwords
 from carestrata.workspace import materialize, small_table
 
 ID = np.dtype("<u4")
@@ -40,7 +40,7 @@ def pack_documents(docs: DataFrame, subwords: Subwords, *, end_id: int, sequence
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, total = TaskContext.get().partitionId(), 0
-        for chunk in chunks(batches, "text", ENCODING_CHUNK_BYTES):
+        for chunk in chunks(batches, "text"):
             ids, bounds = subwords.encode(chunk["text"], end_id)
             place = {"doc_id": chunk["doc_id"], "task": np.full(len(chunk), task), "before": total + bounds[:-1]}
             yield pa.record_batch(place | {"doc_tokens": np.diff(bounds), "ids": to_binary(ids.astype(ID), bounds)})

@@ -1,13 +1,14 @@
 """Subword ids from published vocabulary files, computed inside tasks.
 
 Most running words of a corpus repeat an earlier one. Where a text's ids are those of its words in turn, each Python
-worker therefore calls the tokenizer only for words that it has not met, and gathers the rest with NumPy.
+worker therefore calls the tokenizer only for words that it does not remember, and gathers the rest with NumPy.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -18,12 +19,13 @@ import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
-from carestrata.llm.arrays import bounds_of, find, spans
+from carestrata.llm.arrays import bounds_of, run_bounds, spans
 from carestrata.llm.words import AS_WRITTEN, LOWER_CASE, Lexicon
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-ENCODING_CHUNK_BYTES = 4 << 20
-MAX_REMEMBERED_IDS = 1 << 23
+MAX_REMEMBERED_IDS = 5 << 20
+
+_SLOT_BITS = 21
 
 # Runs of letters, digits or other signs. Their length is bounded, since merging within a run takes quadratic time.
 _PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
@@ -97,31 +99,33 @@ class Subwords:
 
 
 class WordMemory:
-    """The ids of the words met so far, by their 64-bit hashes. When it is full it starts afresh."""
+    """The ids of the words met lately, in a table of fixed size.
+
+    A word's 64-bit hash names its slot, which a newcomer takes over. With ``capacity`` ids stored it starts afresh.
+    """
 
     def __init__(self, alphabet: bytes, encode_words: Callable[[str], Encoded], capacity: int = MAX_REMEMBERED_IDS):
         self._alphabet, self._encode_words, self._capacity = alphabet, encode_words, capacity
-        self._forget()
+        self._ids, self._hashes = array("I"), np.zeros(1 << _SLOT_BITS, np.uint64)
+        self._ranges = np.full(1 << _SLOT_BITS, -1)  # Where a slot's ids start, above 32 bits for their number.
 
     def encode(self, texts: pa.Array, lexicon: Lexicon | None = None) -> Encoded:
         if len(self._ids) > self._capacity:
-            self._forget()
+            self._ids, self._ranges[:] = array("I"), -1
         if lexicon is None or lexicon.alphabet != self._alphabet:
             lexicon = Lexicon(texts, self._alphabet)
-        places, known = find(self._hashes, lexicon.hashes)
-        new = ~known
+        slots = (lexicon.hashes >> 64 - _SLOT_BITS).view(np.int64)
+        ranges = self._ranges[slots]
+        new = np.flatnonzero((ranges < 0) | (self._hashes[slots] != lexicon.hashes))
         ids, bounds = self._encode_words(lexicon.words.spell(lexicon.occurrences()[new]))
-        self._hashes = np.insert(self._hashes, places[new], lexicon.hashes[new])
-        self._ranges = np.insert(self._ranges, places[new], (len(self._ids) + bounds[:-1]) << 32 | np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
+        ranges[new] = (len(self._ids) + bounds[:-1]) << 32 | np.diff(bounds)
+        self._ids.frombytes(ids.tobytes())
+        kept = new[run_bounds(slots[new])[:-1]]
+        self._hashes[slots[kept]], self._ranges[slots[kept]] = lexicon.hashes[kept], ranges[kept]
 
-        ranges = self._ranges[places + bounds_of(new)[:-1]][lexicon.codes]
+        ranges = ranges[lexicon.codes]
         sizes = ranges & 0xFFFFFFFF
-        return self._ids[spans(ranges >> 32, sizes)], bounds_of(sizes)[lexicon.words.bounds]
-
-    def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self._ranges = np.empty(0, np.int64)  # For each hash, where its ids start, above 32 bits for their number.
+        return np.frombuffer(self._ids, np.uint32)[spans(ranges >> 32, sizes)], bounds_of(sizes)[lexicon.words.bounds]
 
 
 def _encode_each(tokenizer: tokenizers.Tokenizer, texts: list[str], batch: int = 50) -> Encoded:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import bounds_of, chunks, find, list_sums
+from carestrata.llm.arrays import bounds_of, chunks, find, list_sums, run_bounds
 from carestrata.llm.words import LOWER_CASE, Lexicon, Words
 from carestrata.operators.joins import join_skewed
 from carestrata.workspace import materialize
@@ -84,13 +84,17 @@ class WordCounts:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts over a few million words at a time, so that Spark gets a row per distinct word rather than per word."""
 
-    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(pa.chunked_array(hashes, pa.int64()).value_counts().flatten(), ["word", "count"])
+    def count_and_clear(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(hashes)
+        hashes.clear()
+        words.sort()
+        bounds = run_bounds(words)
+        return pa.record_batch({"word": words[bounds[:-1]], "count": np.diff(bounds)})
 
     pending = []
     for chunk in chunks(batches, "text"):
         pending.append(Words(chunk["text"], LOWER_CASE).hashes().view(np.int64))
         if sum(map(len, pending)) >= _PENDING_WORDS:
-            yield counted(pending)
-            pending = []
-    yield counted(pending)
+            yield count_and_clear(pending)
+    if pending:
+        yield count_and_clear(pending)
