@@ -1,17 +1,20 @@
-"""Column helpers that the corpus operators share."""
+"""Helpers for columns and their way into Python tasks, which the corpus operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from carestrata.llm.arrays import chunk_ranges
+from carestrata.llm.arrays import CHUNK_BYTES, chunk_ranges
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -41,3 +44,24 @@ def chunkwise(compute: Callable[..., Mapping[str, np.ndarray | pa.Array]], field
         return pa.chunked_array(structs, kind).combine_chunks()
 
     return F.arrow_udf(apply, schema)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks get Arrow batches of a few chunks, unless the session has a size of its own.
+
+    Under Spark's default, the JVM and each Python worker keep buffers of tens of megabytes outside any heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None):
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+def spread(requests: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out rows that each stand for much work. Adaptive execution would judge them by size, and merge the tasks."""
+    return requests.repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

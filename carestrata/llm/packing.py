@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import chunks, to_binary
-from carestrata.llm.columns import texts_of
+from carestrata.llm.columns import small_batches, texts_of
 from carestrata.llm.subwords import Subwords
 from carestrata.workspace import materialize, small_table
 
@@ -47,7 +47,8 @@ def pack_documents(docs: DataFrame, subwords: Subwords, *, end_id: int, sequence
             total += len(ids)
 
     encoded = texts_of(docs).mapInArrow(encode, "doc_id long, task long, before long, doc_tokens long, ids binary")
-    encoded = materialize(encoded, "token-ids")
+    with small_batches(docs.sparkSession):
+        encoded = materialize(encoded, "token-ids")
 
     # One row for each task, which the scheduler has already had to hold.
     totals = sorted(encoded.groupBy("task").sum("doc_tokens").collect())
