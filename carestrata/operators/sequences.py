@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.feeds import SEQ
-from carestrata.functions.exact import as_term, sum_of_terms, term
+from carestrata.functions.exact import as_term, shortest_text, sum_of_terms, term
 from carestrata.workspace import materialize
 
 
@@ -90,7 +90,8 @@ def linear_trend(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     parts = (
         ordering.cut(rows.select(*keys, *ordering.by, ordering.serial, value))
         .withColumn("_rank", F.row_number().over(ordering.within_run()))
-        .withColumn("_term", as_term(F.col(value)))
+        .withColumn("_text", shortest_text(F.col(value)))
+        .withColumn("_term", as_term(F.col("_text"), F.lit(1)))
         .groupBy("_group", *keys, "_run", F.col("_term.exponent").alias("_exponent"))
         .agg(
             F.count("*").alias("_rows"),

@@ -260,5 +260,6 @@ def test_identities_chain_through_identifiers_but_not_through_placeholders(spark
 
 def test_a_rise_is_judged_exactly_at_any_magnitude(spark):
     pairs = {"large": (80000000.4, 120000000.6), "tiny": (8e-31, 1.2e-30), "short": (0.8, 1.1999999999999997)}
+    pairs["huge"] = (4.367e21, 6.5505e21)
     rows = [(who, "creatinine", value, at) for who, values in pairs.items() for at, value in enumerate(values)]
-    assert_same_rows(labs.sudden_rises(lab_table(spark, rows)).select("patient_id"), [("large",), ("tiny",)])
+    assert_same_rows(labs.sudden_rises(lab_table(spark, rows)).select("patient_id"), [("large",), ("tiny",), ("huge",)])

@@ -1,11 +1,15 @@
 """Column expressions, on hand-worked cases."""
 
+import random
 from datetime import date
+from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.functions import codes, dates, numbers, text
+from carestrata.functions.exact import written_sum
 from carestrata.functions.quoting import identifier, literals
 from tests.support import evaluate, table
 
@@ -86,3 +90,13 @@ def test_sex_is_never_null(spark):
 )
 def test_diagnosis_codes(spark, function, cases):
     check(spark, function("x"), cases)
+
+
+def test_written_sums_equal_those_of_fractions(spark):
+    chance = random.Random(0)
+    numbers = [float(f"{chance.randrange(10 ** chance.randint(1, 15))}e{chance.randint(-30, 30)}") for _ in range(600)]
+    numbers += sorted(numbers)
+    rows = [(a, b, float(3 * Fraction(repr(a)) + 7 * Fraction(repr(b)))) for a, b in pairwise(numbers)]
+    total = written_sum((3, F.col("x")[0]), (7, F.col("x")[1]), (-1, F.col("x")[2]))
+    expected = [float(3 * Fraction(repr(a)) + 7 * Fraction(repr(b)) - Fraction(repr(c))) for a, b, c in rows]
+    assert evaluate(spark, total, rows, "array<double>") == pytest.approx(expected, rel=1e-12, abs=0)
