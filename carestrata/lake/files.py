@@ -8,7 +8,10 @@ Azure.
 from __future__ import annotations
 
 import codecs
+import csv
 import hashlib
+import io
+import json
 import posixpath
 import re
 import string
@@ -59,6 +62,16 @@ def parquet_schemas(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     return _traits(spark, uris, schema_of)
 
 
+def csv_headers(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``TRAIT_COLUMNS`` of each file, where the trait is its first record as a JSON array."""
+
+    def header_of(file_system: fs.FileSystem, path: str) -> str:
+        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
+            return json.dumps(next(filter(None, csv.reader(lines)), []))
+
+    return _traits(spark, uris, header_of)
+
+
 def first_characters(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """``TRAIT_COLUMNS`` of each text file, where the trait is its first byte that is not white space, if any."""
 
@@ -76,7 +89,7 @@ def _traits(spark: SparkSession, uris: Sequence[str], find: Callable[[fs.FileSys
     def handle(_: str, uri: str) -> dict[str, str]:
         try:
             return {"trait": find(*locate(uri))}
-        except (OSError, pa.ArrowException) as error:
+        except (OSError, pa.ArrowException, csv.Error) as error:
             return {"error": str(error)}
 
     return _map_files(spark, {uri: uri for uri in uris}, handle, TRAIT_COLUMNS)
