@@ -4,11 +4,14 @@
 2. Documents that agree on a band of registers share a *bucket*. Only those have their shingles stored.
 3. Each is checked against one *leader*, the best connected document of its buckets. That settles a group of near copies
    of any size in linear work.
-4. What is left in a bucket is compared exhaustively, in *tiles* of bounded size that spread over the cluster. A tile is
+4. A common passage can crowd a bucket with documents that are no copies. Counting the shingles that each one shares
+   with no other group proves, in linear work, which of them cannot have a partner there.
+5. What is left in a bucket is compared exhaustively, in *tiles* of bounded size that spread over the cluster. A tile is
    first screened on sketches, and only documents with a likely partner get their shingles sent to it. It returns just
    the links that join two groups, never all of its pairs.
 
-Every link is confirmed on the full sets. Work is quadratic only in documents that share a bucket without being copies.
+Every link is confirmed on the full sets. Work is quadratic only in documents that share a bucket and consist almost
+wholly of common passages, without being copies of its leader.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ _BAND_SHIFT = 55
 """A bucket is the number of its band above this many bits of hash."""
 _SEAT_WEIGHT = 2048
 """What a document weighs in a block besides its shingles, so that a block of short texts has few rows too."""
+_CROWDED_BLOCKS = 8
+"""With more open blocks than this, counting a bucket's shingles costs less than its tiles. It changes no result."""
 _TILE = ("bucket", "left_block", "right_block")
 _SEAT = "bucket long, left_block long, right_block long, block long, doc_id long, label long"
 
@@ -124,7 +129,8 @@ def near_duplicate_groups(
     profiles = materialize(_profiles(candidates, similarity, "shingles"), "shingle-sets")
     labels = materialize(_follow_leaders(leaders, profiles, similarity), "leader-labels")
 
-    seats = _seats(members.join(labels, "doc_id"), block_shingles)
+    hopeful = _without_loners(members.join(labels, "doc_id"), profiles, similarity, block_shingles)
+    seats = _seats(hopeful, block_shingles)
     likely = _map_tiles(seats, lambda rows: _Tile(rows, similarity).with_partners(), _SEAT)
     links = _map_tiles(
         join_skewed(likely, profiles, ["doc_id"]),
@@ -196,16 +202,46 @@ def _follow_leaders(leaders: DataFrame, profiles: DataFrame, similarity: Similar
     return pairs.select("doc_id", label.alias("label"), "n_shingles", "registers")
 
 
-def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the members of each bucket with several labels into blocks, and send them to their blocks' tiles.
+def _without_loners(members: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Take out of crowded buckets the members that cannot be linked with another label there.
 
-    The heaviest label of a bucket is *settled*, and the others are *open*. Two settled blocks need no tile.
+    A shingle that only one label has in those buckets lies outside every such intersection. A link allows only so many
+    of these *private* shingles, and the partner brings at least as many as the member of the bucket with the fewest.
     """
 
+    def unpack(shingles: pa.Array) -> dict[str, pa.Array]:
+        values, bounds = from_binary(shingles, np.int64)
+        return {"values": pa.ListArray.from_arrays(bounds.astype(np.int32), values)}
+
+    crowded = _block_plans(members, block_shingles).where(F.col("open") > _CROWDED_BLOCKS).select("bucket")
+    crowded = materialize(crowded, "crowded-buckets")
+    if crowded.isEmpty():
+        return members
+    set_key = F.xxhash64("doc_id", "n_shingles", "registers").alias("set_key")
+    crowd = join_skewed(members, crowded, ["bucket"], "semi").select("*", set_key)
+    entries = (
+        profiles.select(set_key, "shingles")
+        .join(crowd.select("set_key", "label").distinct(), "set_key")
+        .select("set_key", "label", F.explode(chunkwise(unpack, "values array<long>")("shingles")["values"]))
+        .toDF("set_key", "label", "shingle")
+    )
+    common = entries.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common")).where("is_common")
+    shared = join_skewed(entries, common, ["shingle"], "semi").groupBy("set_key").agg(F.count("*").alias("shared"))
+    counted = crowd.join(materialize(shared, "shared-shingles"), "set_key")
+    counted = counted.withColumn("private", F.col("n_shingles") - F.col("shared"))
+    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    may_link = similarity.percent * (F.col("private") + F.col("fewest")) <= (100 - similarity.percent) * F.col("shared")
+    kept = join_skewed(counted, fewest, ["bucket"]).where(may_link).select(*members.columns)
+    return materialize(kept.unionByName(join_skewed(members, crowded, ["bucket"], "anti")), "hopeful-members")
+
+
+def _block_plans(members: DataFrame, block_shingles: int) -> DataFrame:
+    """For each bucket with several labels, the blocks that its heaviest, *settled* label and the *open* others fill."""
+
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / block_shingles)
 
-    plans = (
+    return (
         members.groupBy("bucket", "label")
         .agg(F.sum(F.least(F.col("n_shingles") + _SEAT_WEIGHT, F.lit(block_shingles))).alias("weight"))
         .groupBy("bucket")
@@ -216,11 +252,15 @@ def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
         )
         .where("open > 0")
     )
+
+
+def _seats(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal the members into blocks, and send them to their blocks' tiles. Two settled blocks need no tile."""
     is_settled, draw = F.col("label") == F.col("settled_label"), F.xxhash64("doc_id")
     block = F.when(is_settled, F.col("open") + F.pmod(draw, "settled")).otherwise(F.pmod(draw, "open"))
     partner_blocks = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
     return (
-        join_skewed(members, plans, ["bucket"])
+        join_skewed(members, _block_plans(members, block_shingles), ["bucket"])
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})

@@ -54,7 +54,7 @@ def test_the_joint_estimate_is_close_and_errs_on_the_safe_side(only_left, only_r
     assert set(estimate.allows(0.8)) == {shared / union >= 0.8}
 
 
-@pytest.mark.parametrize("block_shingles", [1 << 20, 15_000])
+@pytest.mark.parametrize("block_shingles", [1 << 20, 15_000, 4_000])
 def test_borderline_groups_chains_and_shared_passages(spark, block_shingles):
     base, passage, chain = prose(0, 150), prose(1, 100), prose(2, 400).split()
     texts = [edited(base, seed, 1 + seed % 5) for seed in range(80)]
@@ -68,9 +68,24 @@ def test_borderline_groups_chains_and_shared_passages(spark, block_shingles):
     assert_same_rows(groups, expected)
 
 
-def test_a_large_group_of_near_copies_needs_no_tile(spark, monkeypatch):
-    seated, seats = [], near_duplicates._seats
-    monkeypatch.setattr(near_duplicates, "_seats", lambda *given: seated.append(seats(*given)) or seated[0])
+@pytest.fixture
+def seated(monkeypatch):
+    """Gets the table of the documents that are sent to tiles."""
+    tables, seats = [], near_duplicates._seats
+    monkeypatch.setattr(near_duplicates, "_seats", lambda *given: tables.append(seats(*given)) or tables[0])
+    return tables
+
+
+def test_of_a_crowd_that_shares_a_passage_only_the_linked_need_a_tile(spark, seated):
+    # Each text has 400 shingles of the passage. Links allow 100 others, which only the three shortest can meet.
+    passage, own_words = " ".join(f"w{place}" for place in range(404)), [49, 50, 51, *[52] * 300]
+    rows = [(key, passage + "".join(f" own{key}x{at}" for at in range(count))) for key, count in enumerate(own_words)]
+    groups = near_duplicate_groups(documents(spark, rows), block_shingles=4_000)
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(1, 0), (2, 0)])
+    assert seated[0].count() < 3 * len(rows)
+
+
+def test_a_large_group_of_near_copies_needs_no_tile(spark, seated):
     base = prose(0, 200)
     groups = near_duplicate_groups(documents(spark, [(key, edited(base, key, key % 2)) for key in range(1500)]))
     assert groups.select("component_id").distinct().collect() == [(0,)]
