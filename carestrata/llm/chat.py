@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.columns import bind
+from carestrata.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -164,34 +165,42 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = INSTRUCT
 
     Returns ``conv_id``; ``n_turns``; ``turns_sha256``, over role, line break, text and line break of each turn;
     ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss spans; and ``formatted_chars``. SHA-256
-    cannot be computed in parts, so here the text of one conversation has to fit in one task.
+    cannot be computed in parts, so here the text of one conversation has to fit in one task. Only conversations of
+    several parts have their text shuffled for that; the others are digested where they are.
     """
-    text, turns = F.col("formatted"), F.col("turns")
+    text, turns, reading = F.col("formatted"), F.col("turns"), F.col("reading")
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.transform("loss_spans", lambda span: template.unescape(text.substr(span["start"] + 1, span["length"])))
-    reading = F.struct(
+    read = F.struct(
         F.isnull("part").alias("last"),
         "part",
         F.array_join(lines, "").alias("transcript"),
         F.array_join(trained, "").alias("trained"),
     )
-    transcript, loss = (F.array_join(F.col("readings")[name], "") for name in ("transcript", "trained"))
+
+    def digests(readings: Column) -> Column:
+        transcript, loss = (F.array_join(readings[name], "") for name in ("transcript", "trained"))
+        return F.struct(
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
+    key, is_whole = F.struct("conv_id").alias("key"), F.isnull("continued")
+    continued = formatted.where("part IS DISTINCT FROM 0").select(key, F.lit(True).alias("continued")).distinct()
     return (
-        formatted.withColumn("turns", template.parse(text))
+        join_lookup(formatted.select(key, "conv_id", "part", text, "loss_spans"), continued, ["key"])
+        .withColumn("turns", template.parse(text))
+        .withColumn("reading", read)
         .groupBy("conv_id")
         .agg(
             F.sum(F.size(turns)).alias("n_turns"),
             F.sum(F.length(text)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(reading)).alias("readings"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(transcript, 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
+            F.first(F.when(is_whole, digests(F.array(reading)))).alias("digests"),
+            F.sort_array(F.collect_list(F.when(~is_whole, reading))).alias("readings"),
         )
+        .withColumn("digests", F.coalesce("digests", digests(F.col("readings"))))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars")
     )
 
 
