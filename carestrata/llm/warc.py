@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.llm.arrays import chunks
 from carestrata.llm.capture_index import CaptureIndex
+from carestrata.llm.columns import spread
 from carestrata.llm.member_files import MemberReader, MemberWriter
 from carestrata.operators.joins import join_lookup, join_skewed
 from carestrata.sources.storage import Storage
@@ -106,14 +107,9 @@ class WebArchive:
         For a revisit, ``refers_to`` and ``payload`` are the id and the full payload of the response.
         """
         read_records = partial(_read_records, self._records_uri, to_arrow_schema(StructType.fromDDL(_RECORD)))
-        return (
-            captures.select("file", "offset", "length", "response")
-            .withColumn("stretch", F.shiftright("offset", _STRETCH_BITS))
-            .hint("rebalance", "file", "stretch")
-            .sortWithinPartitions("file", "offset")
-            .drop("stretch")
-            .mapInArrow(read_records, _RECORD)
-        )
+        places = captures.select("file", "offset", "length", "response")
+        stretches = spread(places, "file", F.shiftright("offset", _STRETCH_BITS))
+        return stretches.sortWithinPartitions("file", "offset").mapInArrow(read_records, _RECORD)
 
 
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
