@@ -15,6 +15,8 @@ from carestrata.llm.arrays import SparseRows, list_sums, owners_of, sums_by_key
 _BATCH_ROWS = 64
 _LEARNING_RATE = 0.1
 _PENALTY = 1e-4
+_DROPOUT = 0.3
+"""The share of features hidden at each step. Without it, a score can hinge on a chance pairing, as with a length."""
 
 
 class FactorizationMachine:
@@ -42,7 +44,9 @@ class FactorizationMachine:
         squares, bias_squares = np.ones_like(self.table), 1.0
         for _ in range(steps):
             chosen = random.integers(len(labels), size=_BATCH_ROWS)
-            features, gradients, bias_gradient = self.gradients(rows.take(chosen), labels[chosen])
+            batch = rows.take(chosen)
+            shown = batch.values * (random.random(len(batch.values)) >= _DROPOUT) / (1 - _DROPOUT)
+            features, gradients, bias_gradient = self.gradients(batch._replace(values=shown), labels[chosen])
             gradients += _PENALTY * _BATCH_ROWS * self.table[features]
             squares[features] += gradients * gradients
             self.table[features] -= _LEARNING_RATE * gradients / np.sqrt(squares[features])
