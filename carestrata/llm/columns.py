@@ -46,20 +46,26 @@ def chunkwise(compute: Callable[..., Mapping[str, np.ndarray | pa.Array]], field
     return F.arrow_udf(apply, schema)
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Within the block, tasks get Arrow batches of a few chunks, unless the session has a size of its own.
+def use_small_batches(spark: SparkSession) -> bool:
+    """From now on, hand tasks Arrow batches of a few chunks. Returns False if the session has a size of its own.
 
     Under Spark's default, the JVM and each Python worker keep buffers of tens of megabytes outside any heap.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None):
-        yield
-        return
+        return False
     spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    return True
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """``use_small_batches`` for the length of a block."""
+    is_changed = use_small_batches(spark)
     try:
         yield
     finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
+        if is_changed:
+            spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def spread(requests: DataFrame, *keys: Column | str) -> DataFrame:

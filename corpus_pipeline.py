@@ -4,12 +4,16 @@ A stage takes the session, the documents that the stage before it kept, and the
 written to the shared checkpoint folder and read back, so a lost executor never repeats an earlier stage. All stages but
 the last only drop rows: whatever columns come in, clashing names included, go out unchanged. An empty input gives an
 empty result, and texts of any length are read whole.
+
+Buffers that one stage leaves in an executor add to those of the next, so the stages bound the size of Arrow batches for
+the rest of the session, unless it names a size itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.llm.columns import use_small_batches
 from carestrata.llm.decontamination import drop_contaminated
 from carestrata.llm.jobs import QUALITY_METADATA, packed_pieces, read_table
 from carestrata.llm.language import fit_languages, keep_known_languages
@@ -23,6 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as an empty one, and repeated rows alike. Without labelled documents, all stay.
     """
+    use_small_batches(spark)
     return keep_good_quality(docs, fit_quality(docs, read_table(spark, sf_dir, "labels"), metadata=QUALITY_METADATA))
 
 
@@ -32,6 +37,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A null text, or one without a letter, goes. A row without ``lang`` is judged like any other but not learned from,
     and repeated rows are judged alike.
     """
+    use_small_batches(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
 
@@ -40,6 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without a word or without an id stay, and rows that repeat an id stay or go together.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay. Rows that repeat an id, or have none, stay or go together.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
