@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import chunks, from_binary, to_binary
 from carestrata.llm.attention import AttentionModel, Shape
-from carestrata.llm.columns import chunkwise, texts_of
+from carestrata.llm.columns import chunkwise, small_batches, texts_of
 from carestrata.llm.subwords import Subwords
-from carestrata.llm.word_counts import LOOKED_UP, SMOOTHING, WordCounts
+from carestrata.llm.word_counts import LOOKED_UP, SMOOTHING, FrequentWords, WordCounts
 from carestrata.llm.words import LOWER_CASE, Lexicon
 from carestrata.workspace import materialize
 
@@ -73,28 +73,11 @@ def score_documents(
         max_head_words: the most word counts that are sent to the tasks. It changes no result.
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = WordCounts(texts.where("NOT held_out"), max_head_words)
-    head, end_id = counts.head, subwords.size
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            lexicon = Lexicon(chunk["text"], LOWER_CASE)
-            ids, bounds = subwords.encode(chunk["text"], end_id, lexicon)
-            columns = {name: chunk[name] for name in ("doc_id", "held_out", "draw")}
-            columns["ids"] = to_binary(ids.astype(_id_type(end_id)), bounds)
-            yield pa.record_batch(columns | head.look_up(lexicon))
-
-    encoded = texts.withColumn("draw", F.hash("doc_id")).mapInArrow(encode, _ENCODED)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "subword-ids")
-    training = encoded.where("NOT held_out")
-    model = train_model(training, end_id, shape, schedule)
-
-    def score(ids: pa.Array) -> dict[str, np.ndarray]:
-        ids, bounds = from_binary(ids, _id_type(end_id))
-        return {"score": model.log10_probabilities(ids, bounds), "n_subwords": np.diff(bounds)}
-
-    by_model = chunkwise(score, "score double, n_subwords long")("ids")
-    scored = encoded.select("row", "doc_id", "held_out", by_model.alias("model"))
+    with small_batches(docs.sparkSession):
+        counts = WordCounts(texts.where("NOT held_out"), max_head_words)
+        encoded = materialize(_encoded(texts, subwords, counts.head), "subword-ids")
+        training = encoded.where("NOT held_out")
+        scored = materialize(_scored(encoded, train_model(training, subwords.size, shape, schedule)), "model-scores")
     ends = training.count()
     total, distinct, n_tokens = counts.total + ends, counts.distinct + (ends > 0), F.col("n_words") + 1
     log_total = math.log10(total + SMOOTHING * (distinct + 1))
@@ -121,6 +104,30 @@ def train_model(encoded: DataFrame, end_id: int, shape: Shape, schedule: Schedul
     return model
 
 
+def _encoded(texts: DataFrame, subwords: Subwords, head: FrequentWords) -> DataFrame:
+    """``_ENCODED`` for each text, and a ``row`` number, since ids may be missing or repeated."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            lexicon = Lexicon(chunk["text"], LOWER_CASE)
+            ids, bounds = subwords.encode(chunk["text"], subwords.size, lexicon)
+            columns = {name: chunk[name] for name in ("doc_id", "held_out", "draw")}
+            columns["ids"] = to_binary(ids.astype(_id_type(subwords.size)), bounds)
+            yield pa.record_batch(columns | head.look_up(lexicon))
+
+    encoded = texts.withColumn("draw", F.hash("doc_id")).mapInArrow(encode, _ENCODED)
+    return encoded.withColumn("row", F.monotonically_increasing_id())
+
+
+def _scored(encoded: DataFrame, model: AttentionModel) -> DataFrame:
+    def score(ids: pa.Array) -> dict[str, np.ndarray]:
+        ids, bounds = from_binary(ids, _id_type(model.end_id))
+        return {"score": model.log10_probabilities(ids, bounds), "n_subwords": np.diff(bounds)}
+
+    by_model = chunkwise(score, "score double, n_subwords long")("ids")
+    return encoded.select("row", "doc_id", "held_out", by_model.alias("model"))
+
+
 def _id_type(end_id: int) -> np.dtype:
     return np.min_scalar_type(end_id)
 
