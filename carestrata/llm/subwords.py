@@ -10,11 +10,12 @@ import base64
 import os
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_REMEMBERED_IDS = 5 << 20
 
 _SLOT_BITS = 21
+_WORDS_PER_CALL = 20
 
 # Runs of letters, digits or other signs. Their length is bounded, since merging within a run takes quadratic time.
 _PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
@@ -53,7 +55,8 @@ class Subwords:
         """The ids that the ``tokenizers`` library gives without adding special tokens.
 
         Args:
-            by_word: promises that this tokenizer drops white space, so that words can be encoded one by one.
+            by_word: promises that this tokenizer drops white space and parts letters from punctuation, so that
+                words can be encoded one by one.
         """
 
         def load(definition: bytes) -> Encoder:
@@ -63,7 +66,7 @@ class Subwords:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             if by_word:
-                return WordMemory(AS_WRITTEN, lambda spelt: _encode_each(tokenizer, spelt.split(" ")[1:])).encode
+                return _word_encoder(tokenizer)
             return lambda texts, _: _encode_each(tokenizer, texts.fill_null("").to_pylist())
 
         definition = Path(path).read_bytes()
@@ -128,6 +131,33 @@ class WordMemory:
         return np.frombuffer(self._ids, np.uint32)[spans(ranges >> 32, sizes)], bounds_of(sizes)[lexicon.words.bounds]
 
 
+def _word_encoder(tokenizer: tokenizers.Tokenizer) -> Encoder:
+    """A call costs more than a short word, so words of letters share one where the vocabulary marks their ends."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[number for piece, number in tokenizer.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
+
+    def encode_together(words: list[str]) -> Encoded:
+        phrases = [" ".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL)]
+        ids, _ = _encode_each(tokenizer, phrases)
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else _encode_each(tokenizer, words)
+
+    def encode_words(spelt: str) -> Encoded:
+        words = spelt.split(" ")[1:]
+        is_plain = np.fromiter(map(str.isalpha, words), bool)
+        plain_ids, plain_bounds = encode_together(list(compress(words, is_plain)))
+        other_ids, other_bounds = _encode_each(tokenizer, list(compress(words, ~is_plain)))
+        bounds = np.append(plain_bounds, len(plain_ids) + other_bounds[1:])
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        sizes = np.diff(bounds)[places]
+        return np.append(plain_ids, other_ids)[spans(bounds[places], sizes)], bounds_of(sizes)
+
+    # A word that is parted from its comma or full stop has to be remembered only once.
+    memory = WordMemory(AS_WRITTEN, encode_words)
+    return lambda texts, _: memory.encode(pc.replace_substring_regex(texts, "([a-zA-Z])([.,])", r"\1 \2"))
+
+
 def _encode_each(tokenizer: tokenizers.Tokenizer, texts: list[str], batch: int = 50) -> Encoded:
     lists = [
         encoding.ids

@@ -18,7 +18,7 @@ from carestrata.llm.words import AS_WRITTEN
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import final_plan
 
-SCRAPS = [*"aZ9.' \t\n\v\f\r\0\x1c\x85\xa0 ́éÉΣİß字😀", "'s", "'re", "<|endoftext|>", "word", "x" * 200]
+SCRAPS = [*"aZ9.,' \t\n\v\f\r\0\x1c\x85\xa0 ́éÉΣİß字😀", "'s", "'re", "<|endoftext|>", "word", "x" * 200]
 
 
 def odd_texts(seed, count):
@@ -55,6 +55,14 @@ def test_every_id_lies_in_exactly_one_piece(spark, name, by_word):
     assert "Exchange hash" not in final_plan(pieces)
 
 
+def test_words_that_share_a_call_get_the_ids_that_they_have_in_their_text(spark):
+    subwords = Subwords.from_tokenizer_file(spark, vocabulary_file(jobs.PACKING_VOCABULARY), by_word=True)
+    # The first letter falls apart when it is normalised, so its word has several ends.
+    texts = ["\N{DEVANAGARI LETTER QA}a b", "It's, e.g., so... or,so.", *odd_texts(3, 1500)]
+    one_by_one = [subwords.encode(pa.array([text]), 2)[0].tolist() for text in texts]
+    assert one_by_one == encoded(jobs.PACKING_VOCABULARY, texts)
+
+
 def test_sequences_are_padded_and_keep_their_boundaries(spark):
     subwords = Subwords.from_tokenizer_file(spark, vocabulary_file(jobs.PACKING_VOCABULARY), by_word=True)
     docs = documents(spark, [(1, "a b c"), (2, "d"), (3, "e f")])
