@@ -33,6 +33,7 @@ MAX_MODEL_BYTES = 256 << 20
 
 _LETTER = r"\p{L}"
 _LENGTH_CLASSES = 40
+_DRAW_CLASSES_PER_E_FOLD = 16
 _CLUSTERING_STEPS = 10
 _CENTROIDS_AT_ONCE = 16
 
@@ -129,7 +130,7 @@ def fit_languages(
     idf = _inverse_document_frequencies(examples, space, dict(sizes))
 
     def cluster(group: pa.Table) -> pa.Table:
-        vectors = SparseRows.from_arrow(group.sort_by("draw"))
+        vectors = SparseRows.from_arrow(group.sort_by("draw")[:sample_per_language])
         centroids = [row.tobytes() for row in _spherical_means(vectors, centroids_per_language, len(idf))]
         return pa.table({"lang": group["lang"].take([0] * len(centroids)), "centroid": centroids})
 
@@ -201,11 +202,24 @@ def _inverse_document_frequencies(examples: DataFrame, space: GramSpace, sizes:
 
 
 def _sample(examples: DataFrame, per_language: int) -> DataFrame:
-    """The distinct texts with the lowest hashes. Only hashes are ranked, and only the chosen texts are shuffled."""
-    drawn = examples.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
+    """The distinct texts with the lowest hashes, and a few more. Only those texts are shuffled.
+
+    No language's hashes are ranked in one task. They are counted in some hundred classes, which get finer towards zero.
+    """
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    draw_class = F.floor(F.log1p("draw") * _DRAW_CLASSES_PER_E_FOLD)
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("class")) - F.col("count")
+    last_classes = (
+        drawn.select("lang", "draw")
+        .distinct()
+        .groupBy("lang", draw_class.alias("class"))
+        .count()
+        .withColumn("lower", lower)
+        .where(F.col("lower") < per_language)
+        .groupBy("lang")
+        .agg(F.max("class").alias("last_class"))
+    )
+    return drawn.join(F.broadcast(last_classes), "lang").where(draw_class <= F.col("last_class")).distinct()
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
