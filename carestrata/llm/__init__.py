@@ -11,6 +11,9 @@
 ``packing``         concatenates token ids and cuts them into sequences
 ``lm_scoring``      scores texts with a causal self-attention model
 ``decontamination`` finds edited copies of benchmark items through CGK embeddings
+``sentence_pieces`` encodes by a score-ordered agenda of symbol pairs, and decodes
+``merkle``          commits to all rows with one digest, and verifies them through midstates
+``spelling``        groups words that are one edit apart through chunks and grams
 =================== ====================================================================================
 
 ``jobs`` applies each of them to a folder of tables. Nothing else in the library depends on this package.

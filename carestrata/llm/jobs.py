@@ -11,23 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.llm.chat import conversation_digests, format_conversations
-from carestrata.llm.columns import in_fold
+from carestrata.llm.columns import in_fold, small_batches
 from carestrata.llm.decontamination import flag_contaminated
 from carestrata.llm.language import fit_languages, identify_languages
 from carestrata.llm.licenses import scan_licenses
 from carestrata.llm.lm_scoring import score_documents
+from carestrata.llm.merkle import build_manifest
 from carestrata.llm.near_duplicates import Similarity, near_duplicate_groups
 from carestrata.llm.packing import pack_documents
 from carestrata.llm.quality import fit_quality, score_quality
+from carestrata.llm.sentence_pieces import SentencePieces
+from carestrata.llm.spelling import running_words, spelling_variants
 from carestrata.llm.subwords import Subwords, vocabulary_file
 from carestrata.llm.vector_search import quantise, top_k_neighbours
 from carestrata.llm.warc import WebArchive
-from carestrata.workspace import new_workspace
+from carestrata.workspace import materialize, new_workspace
 
 QUALITY_METADATA = ("floor(log2(coalesce(n_chars, length(text), 0)))",)
 """The size class of a document. Language and source are left out, so that neither can be taken for quality."""
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SCORING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 NEAREST_NEIGHBOURS_SQL = """
@@ -133,3 +137,26 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item."""
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with a SentencePiece vocabulary, decode it again, and give the digests of both."""
+    pieces = SentencePieces(spark, vocabulary_file(PIECE_VOCABULARY))
+    digests = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+    with small_batches(spark):
+        return materialize(digests, "piece-digests")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of the documents, against which any copy of them can be verified."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def document_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual form of each word of the documents, among the words one edit away."""
+    return spelling_variants(running_words(read_table(spark, data_dir, "documents")))
