@@ -1,22 +1,31 @@
 """Ordered work within groups of any size: neighbours, positions and linear trends.
 
-A plain window sends each group to one task. Here all rows are first dealt into even ranges of their order, as for a
-global sort, and a group's rows within one range are a *run*. A run is thus never larger than a shuffle partition,
-whatever the days and serial numbers are. Windows work inside the runs, and only one summary per run meets the others.
+A plain window sends each group to one task, which is right for the many *light* groups. The few *heavy* ones are found
+from a sample. Their rows are dealt into even ranges of their order, as for a global sort, and a group's rows within one
+range are a *run*. A run is thus never larger than a shuffle partition, whatever the days and serial numbers are.
+Windows work inside the runs, and only one summary per run meets the others. Both ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.feeds import SEQ
-from carestrata.functions.exact import as_term, shortest_text, sum_of_terms, term
+from carestrata.functions.exact import as_term, shortest_text, sum_of_terms, term, written_dot
 from carestrata.workspace import materialize
 
+MAX_HEAVY_GROUPS = 10_000
+"""With more heavy groups than this, they are not listed, and all groups are treated as heavy."""
+
+_SAMPLED_OF_A_HEAVY_GROUP = 50
+
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -26,11 +35,28 @@ class Ordering:
         keys: the columns that make a group.
         by: the leading sort columns, typically a day.
         serial: a unique column that breaks the remaining ties.
+        heavy_rows: about the size from which a group is heavy. With 0, all are.
+        sample_by: a unique column to sample by, if not ``serial``. A sample by the id on which rows were deduplicated
+            is taken in the scan, before that shuffle.
     """
 
     keys: Sequence[str]
     by: Sequence[str] = ()
     serial: str = SEQ
+    heavy_rows: int = 10_000
+    sample_by: str | None = None
+
+    def by_weight(self, rows: DataFrame, light: _Step, heavy: _Step) -> DataFrame:
+        """The results of one step for the light groups and of another for the heavy ones."""
+        if not self.heavy_rows:
+            return heavy(rows)
+        group, stride = F.xxhash64(*self.keys), max(self.heavy_rows // _SAMPLED_OF_A_HEAVY_GROUP, 1)
+        sizes = rows.where(F.xxhash64(self.sample_by or self.serial) % stride == 0).groupBy(group).count()
+        found = sizes.where(F.col("count") * stride >= self.heavy_rows).take(MAX_HEAVY_GROUPS + 1)
+        if len(found) > MAX_HEAVY_GROUPS:
+            return heavy(rows)
+        is_heavy = group.isin([hashed for hashed, _ in found])
+        return light(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy))) if found else light(rows)
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add ``_run``, which rises through each group. A hash leads the sorts, as a number compares fastest."""
@@ -46,9 +72,21 @@ def with_sequence(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) ->
     """Place each row in its group's order.
 
     Adds ``position``, counted from 0, and the structs ``previous``, ``next`` and ``first``, which hold the
-    ``carry`` columns of those rows; ``previous`` and ``next`` are null at the ends of the group. The rows are stored
-    once on the way, so pass only the columns that are needed.
+    ``carry`` columns of those rows; ``previous`` and ``next`` are null at the ends of the group. The rows of heavy
+    groups are stored once on the way, so pass only the columns that are needed.
     """
+
+    def in_one_window(light: DataFrame) -> DataFrame:
+        row = F.struct(*carry)
+        in_group = Window.partitionBy(F.hash(*ordering.keys), *ordering.keys).orderBy(*ordering.by, ordering.serial)
+        others = {"previous": F.lag(row), "next": F.lead(row), "first": F.nth_value(row, 1)}
+        placed = {name: value.over(in_group) for name, value in others.items()}
+        return light.withColumns({"position": F.row_number().over(in_group).cast("long") - 1, **placed})
+
+    return ordering.by_weight(rows, in_one_window, lambda heavy: _sequence_across_runs(heavy, ordering, carry))
+
+
+def _sequence_across_runs(rows: DataFrame, ordering: Ordering, carry: Sequence[str]) -> DataFrame:
     row, within_run, rank = F.struct(*carry), ordering.within_run(), F.col("_rank")
     placed = {"_rank": F.row_number(), "previous": F.lag(row), "next": F.lead(row), "first": F.nth_value(row, 1)}
     local = ordering.cut(rows).withColumns({name: value.over(within_run) for name, value in placed.items()})
@@ -83,9 +121,37 @@ def linear_trend(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     """Fit each group's values against their positions 0 to n - 1 by least squares.
 
     Returns the keys, ``n``, ``first_value``, ``last_value`` and ``slope``, which is null for a single row or if a
-    value is infinite. The slope is ``6 * sum((2x - n + 1) * y) / (n^3 - n)``. That sum is taken on the values as they
+    value is infinite. The slope is ``6 * sum((2x - n + 1) * y) / (n^3 - n)``. Its sign is that for the values as they
     were written, so a series such as 5.3, 7.9, 5.3 has a slope of exactly 0, at any magnitude.
     """
+    steps = [partial(step, ordering=ordering, value=value) for step in (_trend_of_lists, _trend_across_runs)]
+    return ordering.by_weight(rows, *steps)
+
+
+def _trend_of_lists(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
+    """Take the sum in doubles, and again on the written values only if rounding may have touched its first 9 digits."""
+    readings = F.sort_array(F.collect_list(F.struct(*ordering.by, ordering.serial, value)))[value]
+    factors, n = "sequence(1L - size(_values), size(_values) - 1L, 2L)", F.size("_values")
+    products = f"zip_with({factors}, _values, (factor, y) -> factor * y)"
+    add = "(so_far, product) -> struct(so_far.total + product AS total, so_far.scale + abs(product) AS scale)"
+    if_certain = "sums -> IF(abs(sums.total) > sums.scale * size(_values) * 1e-7D + 1e-290D, sums.total, NULL)"
+    in_doubles = F.expr(f"aggregate({products}, struct(0D AS total, 0D AS scale), {add}, {if_certain})")
+    moment = F.coalesce(in_doubles, written_dot(F.expr(factors), F.col("_values")))
+    return (
+        rows.repartition(*ordering.keys)
+        .groupBy(*ordering.keys)
+        .agg(readings.alias("_values"))
+        .select(
+            *ordering.keys,
+            n.cast("long").alias("n"),
+            F.element_at("_values", 1).alias("first_value"),
+            F.element_at("_values", -1).alias("last_value"),
+            F.when(n > 1, moment / ((F.pow(n, 3) - n) / 6)).alias("slope"),
+        )
+    )
+
+
+def _trend_across_runs(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
     keys, rank, digits = list(ordering.keys), F.col("_rank"), F.col("_term.digits")
     parts = (
         ordering.cut(rows.select(*keys, *ordering.by, ordering.serial, value))
