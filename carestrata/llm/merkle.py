@@ -165,7 +165,7 @@ def _placed(nodes: DataFrame, layout: Layout) -> DataFrame:
     last_place = F.count("*") - 1
     digits = F.length(F.conv(last_place.cast("string"), 10, layout.fan_out))
     heights = nodes.groupBy("tree").agg(F.when(last_place > 0, digits).otherwise(0).alias("height"))
-    in_order = with_sequence(nodes, Ordering(["tree"], ["name", "digest"], "serial"), carry=["serial"])
+    in_order = with_sequence(nodes, Ordering(["tree"], ["name", "digest"], "serial", heavy_rows=0), carry=["serial"])
     return join_skewed(in_order.select("tree", "name", "digest", F.col("position").alias("place")), heights, ["tree"])
 
 
