@@ -13,9 +13,9 @@ from carestrata.functions.exact import written_sum
 from carestrata.functions.nulls import not_null
 from carestrata.functions.numbers import percent, round_statistic
 from carestrata.functions.text import folded
-from carestrata.operators.distributions import quantile, rank_values, sample_std, value_counts, weight_where
 from carestrata.operators.joins import join_lookup, join_skewed
 from carestrata.operators.reshape import union_all
+from carestrata.operators.selection import exact_quantiles
 from carestrata.operators.sequences import Ordering, linear_trend, with_sequence
 from carestrata.workspace import materialize
 
@@ -26,6 +26,7 @@ TREND_TESTS = (HBA1C, CREATININE)
 """Markers of diabetes and of kidney function. For both, a rising value is bad news."""
 
 VISIT_ORDER = Ordering(keys=("patient_id", "test_name"), by=("collection_date",))
+QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 ESTIMATED_QUANTILES = {"p01": 0.01, "p25": 0.25, "median": 0.5, "p75": 0.75, "p99": 0.99}
 
 _TREND_COUNTS = ["patients_worsening", "patients_improving"]
@@ -82,25 +83,30 @@ def most_recorded_tests(counts: DataFrame, top: int) -> DataFrame:
 
 def value_statistics(labs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per test: mean, spread and exact quartiles of its values, and how many lie outside its ranges."""
-    ranked = rank_values(value_counts(labs, ["test_name"], "test_value"), ["test_name"])
-    out_of_range = weight_where(is_outside("normal", "value"))
-    return (
-        with_ranges(ranked, ranges)
+    measured = labs.where(not_null("test_name", "test_value") & ~F.isnan("test_value"))
+    totals = (
+        with_ranges(measured, ranges)
         .groupBy("test_name")
         .agg(
-            F.sum("weight").alias("n_results"),
-            round_statistic(F.max("mean"), 4).alias("mean"),
-            round_statistic(quantile(0.5), 4).alias("median"),
-            round_statistic(sample_std(), 4).alias("std"),
-            round_statistic(quantile(0.25), 4).alias("p25"),
-            round_statistic(quantile(0.75), 4).alias("p75"),
+            F.count("*").alias("n_results"),
+            F.avg("test_value").alias("mean"),
+            F.stddev_samp("test_value").alias("std"),
             F.max("normal_low").alias("normal_low"),
             F.max("normal_high").alias("normal_high"),
-            out_of_range.alias("out_of_range_count"),
-            weight_where(is_outside("critical", "value")).alias("critical_flag_count"),
-            percent(out_of_range, F.sum("weight")).alias("pct_out_of_range"),
+            F.count_if(is_outside("normal")).alias("out_of_range_count"),
+            F.count_if(is_outside("critical")).alias("critical_flag_count"),
         )
     )
+    return totals.join(exact_quantiles(measured, ["test_name"], "test_value", QUARTILES), "test_name").select(
+        "test_name",
+        "n_results",
+        *[round_statistic(F.col(name), 4).alias(name) for name in ("mean", "median", "std", "p25", "p75")],
+        "normal_low",
+        "normal_high",
+        "out_of_range_count",
+        "critical_flag_count",
+        percent(F.col("out_of_range_count"), F.col("n_results")).alias("pct_out_of_range"),
+    )
 
 
 def patient_trends(labs: DataFrame, tests: Sequence[str] = TREND_TESTS) -> DataFrame:

@@ -1,5 +1,6 @@
 """The general operators against brute force, on random rows with one dominant key."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carestrata.operators import distributions, joins, periods
+from carestrata.operators import distributions, joins, periods, selection
 from carestrata.operators.components import component_roots
 from carestrata.operators.dedup import drop_repeats, keep_first
 from carestrata.operators.frequent import frequent_values
@@ -61,38 +62,49 @@ def partitions(spark, request):
         yield request.param
 
 
+@pytest.fixture(params=[0, 50, 10_000], ids=["all heavy", "one heavy", "all light"])
+def ordering(request):
+    return Ordering(["key"], ["day"], "serial", heavy_rows=request.param)
+
+
+def test_only_a_hot_key_is_found_heavy(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id % 100) AS key", "id << 24 AS serial")
+    steps = [lambda some, way=way: some.select(F.isnull("key"), F.lit(way).alias("way")) for way in ("light", "heavy")]
+    ways = Ordering(["key"], serial="serial").by_weight(rows, *steps).distinct()
+    assert_same_rows(ways, [(True, "heavy"), (False, "light")])
+
+
 def test_a_hot_key_is_spread_over_the_runs_however_sparse_its_serials_are(spark, partitions):
     rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "0 AS day", "id << 24 AS serial")
     runs = Ordering(["key"], ["day"], "serial").cut(rows).groupBy("_run").agg(F.count_if(F.col("key") == 0))
     assert max(hot_rows for _, hot_rows in runs.collect()) <= 1.5 * 6000 / partitions
 
 
-def test_sequence_does_not_depend_on_how_groups_are_cut(spark, readings, partitions):
+def test_sequence_does_not_depend_on_how_groups_are_cut(spark, readings, partitions, ordering):
     expected = []
     for members in grouped(readings).values():
         serials = [serial for _, serial, _ in sorted(members)]
         padded = [None, *serials, None]
         expected += [(serial, at, padded[at], padded[at + 2], serials[0]) for at, serial in enumerate(serials)]
-    placed = with_sequence(reading_table(spark, readings), Ordering(["key"], ["day"], "serial"), ["serial"])
+    placed = with_sequence(reading_table(spark, readings), ordering, ["serial"])
     assert_same_rows(placed.select("serial", "position", "previous.serial", "next.serial", "first.serial"), expected)
 
 
-def test_trend_matches_a_polynomial_fit(spark, readings, partitions):
+def test_trend_matches_a_polynomial_fit(spark, readings, partitions, ordering):
     expected = []
     for key, members in grouped(readings).items():
         values = [value for *_, value in sorted(members)]
         slope = float(np.polyfit(range(len(values)), values, 1)[0]) if len(values) > 1 else None
         expected.append((key, len(values), values[0], values[-1], slope))
-    ordering = Ordering(["key"], ["day"], "serial")
     assert_same_rows(linear_trend(reading_table(spark, readings), ordering, "value"), expected)
 
 
-def test_trend_is_exact_for_flat_series_and_survives_huge_values(spark):
+def test_trend_is_exact_for_flat_series_and_survives_huge_values(spark, ordering):
     series = {"flat": [5.3, 7.9, 5.3], "balanced": [0.4, 0.1, 0.2, 0.7, 0.1], "huge": [1e30, 3e30]}
     series |= {"barely": [1.0, 1.0000000000000002], "large": [100000000.1] * 7, "infinite": [1.0, float("inf")]}
     series |= {"tiny among huge": [1e300, 1e-300, 2e-300, 1e300], "mixed": [40000000.3, 0.05, 120000000.05, 0.3]}
     rows = [(key, day(at), at, value) for key, values in series.items() for at, value in enumerate(values)]
-    fits = linear_trend(reading_table(spark, rows), Ordering(["key"], ["day"], "serial"), "value")
+    fits = linear_trend(reading_table(spark, rows), ordering, "value")
     slopes = {row.key: row.slope for row in fits.collect()}
     assert slopes["flat"] == slopes["balanced"] == 0 < slopes["barely"]
     assert slopes["huge"] == pytest.approx(2e30)
@@ -181,6 +193,43 @@ def test_quantiles_and_spread_match_numpy(spark, chance):
     assert_same_rows(described, expected)
 
 
+@pytest.mark.parametrize("sorted_rows", [16, selection.SORTED_ROWS])
+def test_selected_quantiles_are_the_exact_order_statistics(spark, chance, sorted_rows):
+    samples = {
+        "wide": [chance.gauss(0, 1) * 10.0 ** chance.randrange(-300, 300) for _ in range(497)] + [0.0, -0.0, 5e-324],
+        "narrow": [1000 + chance.random() for _ in range(2000)],
+        "neighbours": [1 + chance.randrange(300) * 2.0**-52 for _ in range(900)] + [1.001],
+        "ties": [5.5] * 700 + [5.5001] * 301,
+        "single": [-3.5],
+    }
+    fractions = {f"q{number}": fraction for number, fraction in enumerate([0, 0.25, 0.5, 0.7, 0.999, 1])}
+
+    def quantile(values, fraction):
+        rank = (len(values) - 1) * fraction
+        lower, upper = (sorted(values)[side(rank)] for side in (math.floor, math.ceil))
+        return lower + (upper - lower) * (rank % 1)
+
+    rows = [(key, value) for key, values in samples.items() for value in values]
+    rows = table(spark, "key string, x double", [*rows, (None, 1.0), ("wide", None), ("wide", math.nan)])
+    found = selection.exact_quantiles(rows, ["key"], "x", fractions, sorted_rows).collect()
+    expected = {key: [quantile(values, fraction) for fraction in fractions.values()] for key, values in samples.items()}
+    assert {key: quantiles for key, *quantiles in found} == expected
+    assert selection.exact_quantiles(rows.limit(0), ["key"], "x", fractions).isEmpty()
+
+
+def test_of_values_that_lie_close_together_only_a_small_bracket_is_sorted(spark, monkeypatch):
+    narrow, widest = selection._narrowed, []
+
+    def watch(brackets, *arguments):
+        widest.append(brackets.agg(F.max("_rows")).first()[0])
+        return narrow(brackets, *arguments)
+
+    monkeypatch.setattr(selection, "_narrowed", watch)
+    rows = spark.range(400_001).selectExpr("'test' AS key", "1024 + id / 131072 AS x")
+    assert selection.exact_quantiles(rows, ["key"], "x", {"median": 0.5}).collect() == [("test", 1024 + 200_000 / 2**17)]
+    assert widest[0] == 400_001 and widest[-1] < 200
+
+
 def test_histogram_puts_values_on_an_edge_in_the_upper_bin(spark):
     samples = {"tenths": [n / 10 for n in range(1, 32)], "ends": [0.0, 9.0], "huge": [0.0, 5.1e20, 1e21]}
     samples["large"] = [float(Fraction("0.1") + Fraction("10000000.1") * n) for n in range(31)]
