@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carestrata.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -37,8 +42,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. Inside ``scratch_space`` it ends with that block."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the workspaces of a block in one new folder, and remove that folder however the block ends.
+
+    Intermediate results hold patient data, and as much of it as the input. None of them can be read after the block.
+    """
+    folder = new_workspace(spark, "run")
+    outer = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(outer)
+        Storage(spark).remove_own_folder(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -80,5 +100,5 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
     All jobs have ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -14,6 +14,7 @@ from carestrata.operators.joins import join_lookup
 from carestrata.plans.cleaning import clean_lab_results
 from carestrata.plans.cohorts import high_risk_patients
 from carestrata.plans.labs import lab_statistics, lab_statistics_stacked
+from carestrata.sources.storage import Storage
 from carestrata.sources.tables import TableFolder
 from tests.support import day, final_plan, settings
 
@@ -61,6 +62,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scratch_space_ends_with_its_block_and_takes_nothing_else_along(spark):
+    def store():
+        return workspace.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()[0]
+
+    files = [store()]
+    with pytest.raises(InterruptedError), workspace.scratch_space(spark):
+        files += [store(), *workspace.run_concurrently(spark, [store])]
+        raise InterruptedError
+    assert [Storage(spark).exists(file) for file in [*files, store()]] == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: "hdfs:///shared/"})
