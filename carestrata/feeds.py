@@ -287,9 +287,16 @@ INBOUND_SCHEMA = _record("file_path", "dataset", (RECEIVED_AT, T.TimestampNTZTyp
 """The backlog of delivered text files: one row per file, with its whole text."""
 
 
-class FeedSource(Protocol):
-    """Anything that can supply the raw feeds and the lookups."""
+class LookupSource(Protocol):
+    """Anything that can supply the lookups."""
+
+    def lookup(self, lookup: Lookup) -> DataFrame: ...
+
+
+class FeedSource(LookupSource, Protocol):
+    """Anything that can supply the raw feeds as well."""
 
     def feed(self, feed: Feed) -> DataFrame: ...
 
-    def lookup(self, lookup: Lookup) -> DataFrame: ...
+    def numbers_rows(self, feed: Feed) -> bool:
+        """Whether ``ingest_seq`` comes from the sender, and so runs on from one delivery to the next."""

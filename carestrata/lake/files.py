@@ -1,35 +1,35 @@
-"""Checksum, copy and describe files on the executors.
+"""List, checksum, copy and describe files on the executors.
 
-Files are streamed in chunks, so their size is not limited by memory, as it is with Spark's ``binaryFile``
-source. They are opened through Arrow's file systems, which cover local and mounted disks, HDFS, S3, GCS and
-Azure.
+A listing is a DataFrame, so the number of files is not limited by one machine. Files are streamed in chunks, so their
+size is not limited by memory, as it is with Spark's ``binaryFile`` source. They are opened through Arrow's file
+systems, which cover local and mounted disks, HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
 
-import codecs
-import csv
 import hashlib
-import io
-import json
 import posixpath
 import re
 import string
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC
 from functools import partial
-from typing import Any
-from urllib.parse import quote
+from itertools import islice
+from typing import Any, NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carestrata.sources.storage import Storage
 from carestrata.workspace import small_table
 
 CHUNK_BYTES = 8 << 20
@@ -37,100 +37,156 @@ CHUNK_BYTES = 8 << 20
 FILE_COLUMNS = (
     "file string, rows long, schema map<string,string>, size_bytes long, sha256 string, written_at string, error string"
 )
-TRAIT_COLUMNS = "file string, trait string, error string"
+
+# The extensions by which Arrow knows a compressed file.
+COMPRESSED = r"\.(bz2|gz|lz4|zst)$"
+
+_ENTRY_COLUMNS = "file string, is_folder boolean, size_bytes long, modified long"
+_ROWS_PER_BATCH = 1024
+
+# The names that Spark and Hadoop give to bookkeeping files and to files that are still being written.
+_BOOKKEEPING = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$"
 
 # Ships this module's functions with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def describe_parquet_files(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """``FILE_COLUMNS`` of each file, given as URI by name. One that cannot be read has an ``error``."""
-    return _map_files(spark, files, _describe_parquet)
+class FileSet(NamedTuple):
+    """Files under one folder. ``listing`` has a row for each, with its relative path in ``file``."""
 
+    root_uri: str
+    listing: DataFrame
 
-def copy_files(spark: SparkSession, files: Mapping[str, str], target_uri: str) -> DataFrame:
-    """Copy each file to its name under ``target_uri`` when the result, its ``FILE_COLUMNS``, is computed."""
-    return _map_files(spark, files, partial(_copy, target_uri))
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, within: Sequence[str] | None = None) -> FileSet:
+        """All files in a folder, or in its entries named ``within``, with ``size_bytes`` and the time ``modified``.
 
+        Each entry of the folder is listed by a task, whenever the listing is computed.
+        """
+        root_uri = Storage(spark).uri(root)
+        entries = small_table(spark, "file string", [(name,) for name in within or [""]])
+        if not within:
+            entries = _spread(map_rows(entries, partial(_list, root_uri, False), _ENTRY_COLUMNS))
+        found = map_rows(entries, partial(_list, root_uri, True), _ENTRY_COLUMNS)
+        return cls(root_uri, found.where("NOT is_folder").drop("is_folder"))
 
-def parquet_schemas(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """``TRAIT_COLUMNS`` of each file, where the trait spells out the names and types in its footer."""
+    def data_files(self, extension: str = "") -> FileSet:
+        """Without files such as ``_SUCCESS``."""
+        is_data = ~F.col("file").rlike(_BOOKKEEPING) & F.col("file").endswith(extension)
+        return self._replace(listing=self.listing.where(is_data))
 
-    def schema_of(file_system: fs.FileSystem, path: str) -> str:
-        return repr([(field.name, str(field.type)) for field in parquet.read_schema(path, filesystem=file_system)])
+    def numbered(self) -> DataFrame:
+        """The listing with ``file_no``, which counts from 0 through each entry of the folder, in the order of paths."""
+        in_order = Window.partitionBy(F.substring_index("file", "/", 1)).orderBy("file")
+        return self.listing.withColumn("file_no", F.row_number().over(in_order).cast("long") - 1)
 
-    return _traits(spark, uris, schema_of)
+    def relative_path(self, scanned_uri: Column) -> Column:
+        """The ``file`` that a scan names by its ``_metadata.file_path``."""
+        # Spark writes file:/ in one place and file:/// in another, and leaves the plus sign that stands for a space.
+        scheme = "^[^/]*/+"
+        path = F.regexp_replace(F.url_decode(F.replace(scanned_uri, F.lit("+"), F.lit("%2B"))), scheme, "")
+        return F.substr(path, F.lit(len(re.sub(scheme, "", unquote(self.root_uri)).rstrip("/")) + 2))
 
+    def map(self, handle: Callable[[fs.FileSystem, str, dict], dict], columns: str) -> DataFrame:
+        """Extend each row of the listing by what ``handle`` gives for its file, and keep the ``columns``."""
+        root_uri = self.root_uri
 
-def csv_headers(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """``TRAIT_COLUMNS`` of each file, where the trait is its first record as a JSON array."""
+        def handle_all(rows: Iterable[dict]) -> Iterator[dict]:
+            file_system, root = locate(root_uri)
+            return (row | handle(file_system, posixpath.join(root, row["file"]), row) for row in rows)
 
-    def header_of(file_system: fs.FileSystem, path: str) -> str:
-        with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-            return json.dumps(next(filter(None, csv.reader(lines)), []))
+        return map_rows(_spread(self.listing), handle_all, columns)
 
-    return _traits(spark, uris, header_of)
 
+def map_rows(rows: DataFrame, handle: Callable[[Iterable[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Pass each task's rows through a generator. It suits rows that each stand for much work, such as a file."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
 
-def first_characters(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """``TRAIT_COLUMNS`` of each text file, where the trait is its first byte that is not white space, if any."""
+    def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = handle(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    def first_of(file_system: fs.FileSystem, path: str) -> str:
-        with file_system.open_input_stream(path) as source:
-            while chunk := source.read(4096):
-                if content := chunk.removeprefix(codecs.BOM_UTF8).lstrip():
-                    return chr(content[0])
-        return ""
+    return rows.mapInArrow(handle_batches, schema)
 
-    return _traits(spark, uris, first_of)
 
+def describe_parquet_files(files: FileSet) -> DataFrame:
+    """``FILE_COLUMNS`` of each file. One that cannot be read has an ``error``."""
+    return files.map(partial(_describe_parquet, True), FILE_COLUMNS)
 
-def _traits(spark: SparkSession, uris: Sequence[str], find: Callable[[fs.FileSystem, str], str]) -> DataFrame:
-    def handle(_: str, uri: str) -> dict[str, str]:
-        try:
-            return {"trait": find(*locate(uri))}
-        except (OSError, pa.ArrowException, csv.Error) as error:
-            return {"error": str(error)}
 
-    return _map_files(spark, {uri: uri for uri in uris}, handle, TRAIT_COLUMNS)
+def parquet_footers(files: FileSet) -> DataFrame:
+    """Like ``describe_parquet_files``, but with only what the footers tell."""
+    return files.map(partial(_describe_parquet, False), FILE_COLUMNS)
 
 
-def _map_files(
-    spark: SparkSession, files: Mapping[str, str], handle: Callable[[str, str], dict], columns: str = FILE_COLUMNS
-) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
+def copy_files(files: FileSet, target_uri: str) -> DataFrame:
+    """Copy each file to its name under ``target_uri`` when the result, its ``FILE_COLUMNS``, is computed."""
+
+    def copy(file_system: fs.FileSystem, path: str, entry: dict) -> dict[str, Any]:
+        target_system, target_root = locate(target_uri)
+        with whole_file(target_system, posixpath.join(target_root, entry["file"])) as sink:
+            return _checksum(file_system, path, sink)
+
+    return files.map(copy, FILE_COLUMNS)
+
+
+@contextmanager
+def whole_file(file_system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and then rename, so that a lost or repeated task leaves no partial file in view."""
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(draft, compression=None) as sink:
+        yield sink
+    file_system.move(draft, path)
 
-    def handle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [{"file": row["name"], **handle(row["name"], row["uri"])} for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    listing = small_table(spark, "name string, uri string", files.items())
-    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    return listing.repartition(tasks, "name").mapInArrow(handle_batches, schema)
+def open_bytes(root_uri: str, file: str, offset: int = 0) -> pa.NativeFile:
+    """A file's content from an offset on. It is decompressed if its extension says so."""
+    file_system, root = locate(root_uri)
+    path = posixpath.join(root, file)
+    if re.search(COMPRESSED, file):
+        source = file_system.open_input_stream(path)
+        source.read(offset)
+    else:
+        source = file_system.open_input_file(path)
+        source.seek(min(offset, source.size()))
+    return source
 
 
-def _describe_parquet(name: str, uri: str) -> dict[str, Any]:
-    file_system, path = locate(uri)
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a URI as Hadoop writes it, for use inside tasks.
+
+    Hadoop leaves non-ASCII characters as they are, and has a scheme of its own for S3.
+    """
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
+
+
+def _spread(entries: DataFrame) -> DataFrame:
+    return entries.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
+
+
+def _list(root_uri: str, recursive: bool, entries: Iterable[dict]) -> Iterator[dict]:
+    """Replace each folder by what it holds. An entry that does not exist holds nothing."""
+    file_system, root = locate(root_uri)
+    prefix = root.rstrip("/") + "/"
+    for entry in entries:
+        found = [file_system.get_file_info(prefix + entry["file"])]
+        if not found[0].is_file:
+            found = file_system.get_file_info(fs.FileSelector(found[0].path, allow_not_found=True, recursive=recursive))
+        for info in found:
+            described = {"is_folder": not info.is_file, "size_bytes": info.size, "modified": info.mtime_ns}
+            yield {"file": info.path.removeprefix(prefix), **described}
+
+
+def _describe_parquet(with_checksum: bool, file_system: fs.FileSystem, path: str, _: dict) -> dict[str, Any]:
     try:
         footer = parquet.read_metadata(path, filesystem=file_system)
         schema = [(field.name, str(field.type)) for field in footer.schema.to_arrow_schema()]
-        return {**_checksum(file_system, path), "rows": footer.num_rows, "schema": schema}
+        return {"rows": footer.num_rows, "schema": schema} | (_checksum(file_system, path) if with_checksum else {})
     except (OSError, pa.ArrowException) as error:
-        return {"error": f"{name}: {error}"}
-
-
-def _copy(target_uri: str, name: str, uri: str) -> dict[str, Any]:
-    """Copy under a hidden name and then rename, so that a lost or repeated task leaves no partial file in view."""
-    target_system, target_root = locate(target_uri)
-    target = posixpath.join(target_root, name)
-    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-    target_system.create_dir(posixpath.dirname(target))
-    with target_system.open_output_stream(draft, compression=None) as sink:
-        description = _checksum(*locate(uri), sink)
-    target_system.move(draft, target)
-    return description
+        return {"error": str(error)}
 
 
 def _checksum(file_system: fs.FileSystem, path: str, sink: pa.NativeFile | None = None) -> dict[str, Any]:
@@ -143,11 +199,3 @@ def _checksum(file_system: fs.FileSystem, path: str, sink: pa.NativeFile | None
     info = file_system.get_file_info(path)
     written_at = info.mtime.astimezone(UTC).isoformat(timespec="seconds")
     return {"size_bytes": info.size, "sha256": digest.hexdigest(), "written_at": written_at}
-
-
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a URI as Hadoop writes it, for use inside tasks.
-
-    Hadoop leaves non-ASCII characters as they are, and has a scheme of its own for S3.
-    """
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))

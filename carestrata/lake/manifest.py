@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import logging
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.lake.files import FILE_COLUMNS, describe_parquet_files
+from carestrata.lake.files import FILE_COLUMNS, describe_parquet_files, locate, map_rows, whole_file
 from carestrata.lake.zone import Zone
-from carestrata.workspace import materialize, small_table
+from carestrata.workspace import small_table
 
 MANIFEST_NAME = "manifest.json"
 
 log = logging.getLogger(__name__)
 
+# Ships the writer with its task, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def utc_now() -> str:
     return datetime.now(UTC).isoformat(timespec="seconds")
@@ -26,49 +31,57 @@ def utc_now() -> str:
 
 def describe_zone(zone: Zone, within: Sequence[str] | None = None) -> DataFrame:
     """One row for each Parquet file in a zone, or in its entries named ``within``."""
-    return describe_parquet_files(zone.spark, zone.parquet_files(within))
+    return describe_parquet_files(zone.parquet_files(within))
 
 
 def record_manifest(zone: Zone, path: str | None = None, within: Sequence[str] | None = None) -> DataFrame:
     """Write a zone's manifest, into the zone unless ``path`` says otherwise, and return its entries.
 
-    An unreadable file gets no entry. It is logged, and named under ``unreadable`` in the manifest.
+    An unreadable file gets no entry. It is named under ``unreadable`` in the manifest, and a warning is logged.
     """
-    described = materialize(describe_zone(zone, within), "manifest")
-    write_manifest(zone, described, path or zone.path_of(MANIFEST_NAME))
-    return described.where(F.isnull("error")).drop("error")
+    path = path or zone.path_of(MANIFEST_NAME)
+    write_manifest(zone, describe_zone(zone, within), path)
+    return read_manifest(zone.spark, path).drop("error")
 
 
 def extend_manifest(zone: Zone) -> None:
     """Bring up to date the manifest of a zone whose files never change once written. Only new files are read."""
     spark, path, files = zone.spark, zone.path_of(MANIFEST_NAME), zone.parquet_files()
     listed = read_manifest(spark, path) if zone.storage.exists(path) else small_table(spark, FILE_COLUMNS)
-    kept = listed.join(small_table(spark, "file string", [(name,) for name in files]), "file", "semi")
-    known = {name for (name,) in kept.select("file").collect()}
-    added = describe_parquet_files(spark, {name: uri for name, uri in files.items() if name not in known})
-    write_manifest(zone, materialize(kept.unionByName(added), "manifest"), path)
+    added = describe_parquet_files(files._replace(listing=files.listing.join(listed, "file", "anti")))
+    write_manifest(zone, listed.join(files.listing, "file", "semi").unionByName(added), path)
 
 
 def write_manifest(zone: Zone, files: DataFrame, path: str) -> None:
-    """Write ``files`` as one JSON document, sorted by name.
+    """Write ``files`` as one JSON document, sorted by name. Readers see the old document or the new one.
 
-    The entries are streamed a partition at a time and take a line each, so Spark can read them back in parallel.
+    The tasks that describe the files also spell their entries, and a last one streams those into the document. They
+    take a line each, so Spark can read them back in parallel.
     """
-    entries = files.orderBy("file").select("file", "error", F.to_json(F.struct("*")))
-
-    def lines() -> Iterator[str]:
-        unreadable = []
-        separators = itertools.chain(["\n"], itertools.repeat(",\n"))
-        yield f'{{"zone": {json.dumps(zone.name)}, "generated_at": "{utc_now()}", "files": ['
-        for file, error, entry in entries.toLocalIterator():
-            if error:
-                log.warning("Unreadable file in zone %s: %s", zone.name, error)
-                unreadable.append(file)
+    text = F.when(F.isnull("error"), F.to_json(F.struct("*")))
+    entries = files.select("file", "error", text.alias("text")).repartition(1)
+    opening = f'{{"zone": {json.dumps(zone.name)}, "generated_at": "{utc_now()}", "unreadable": ['
+    write = partial(_write_document, zone.storage.uri(path), opening)
+    in_order = entries.sortWithinPartitions(F.isnull("error"), "file")
+    [(unreadable, example)] = map_rows(in_order, write, "unreadable long, example string").collect()
+    if unreadable:
+        log.warning("Zone %s has %d unreadable files, such as %s", zone.name, unreadable, example)
+
+
+def _write_document(uri: str, opening: str, entries: Iterable[dict]) -> Iterator[dict]:
+    """Write the entries, of which the unreadable ones come first, and report on those."""
+    unreadable, example, listed = 0, None, 0
+    with whole_file(*locate(uri)) as sink:
+        sink.write(opening.encode())
+        for entry in entries:
+            if entry["text"] is None:
+                sink.write(((", " if unreadable else "") + json.dumps(entry["file"])).encode())
+                unreadable, example = unreadable + 1, example or "{file}: {error}".format(**entry)
             else:
-                yield next(separators) + entry
-        yield f'\n], "unreadable": {json.dumps(unreadable)}}}\n'
-
-    zone.storage.write_text(path, lines())
+                sink.write(((",\n" if listed else '], "files": [\n') + entry["text"]).encode())
+                listed += 1
+        sink.write(b"\n]}\n" if listed else b'], "files": []}\n')
+    yield {"unreadable": unreadable, "example": example}
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carestrata.lake.files import FileSet
 from carestrata.sources.storage import Storage
 
 
@@ -56,9 +57,9 @@ class Zone:
             self._schemas[table] = T.StructType(fields)
         return self.spark.read.schema(self._schemas[table]).parquet(self.path_of(table))
 
-    def parquet_files(self, within: Sequence[str] | None = None) -> dict[str, str]:
-        """The URI of each data file of the zone, or of its entries named ``within``, by relative path."""
-        return self.storage.data_files(self.path, within, "*.parquet")
+    def parquet_files(self, within: Sequence[str] | None = None) -> FileSet:
+        """The data files of the zone, or of its entries named ``within``."""
+        return FileSet.under(self.spark, self.path, within).data_files(".parquet")
 
     def _partition_column(self, table: str) -> str | None:
         folders = self.storage.names_descending(self.path_of(table), "*=*")

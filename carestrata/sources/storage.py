@@ -1,12 +1,11 @@
-"""Listings and small metadata files, on any file system that the Spark session can reach."""
+"""Folders and small metadata files, on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import closing
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +14,6 @@ class Storage:
     """The few file operations that jobs need besides reading and writing DataFrames."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
@@ -36,34 +34,17 @@ class Storage:
         file_system, location = self._locate(path)
         file_system.mkdirs(location)
 
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that the caller has itself named and made in this run."""
+        file_system, location = self._locate(path)
+        file_system.delete(location, True)
+
     def names_descending(self, folder: str, pattern: str) -> Iterator[str]:
         """The names directly in a folder, if it exists, that match a glob pattern. They are fetched as needed."""
         file_system, glob = self._locate(f"{escape_glob(folder)}/{pattern}")
         in_order = file_system.globStatus(glob) or []
         return (status.getPath().getName() for status in reversed(in_order))
 
-    def data_files(self, root: str, within: Sequence[str] | None = None, pattern: str = "*") -> dict[str, str]:
-        """The URI of each file under ``root``, or under its entries named ``within``, by relative path.
-
-        Spark does the listing, in parallel if it is large, and leaves out bookkeeping files such as ``_SUCCESS``.
-        """
-        paths = [root] if within is None else [f"{root}/{name}" for name in within]
-        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        prefix = _plain_path(self.uri(root)).rstrip("/") + "/"
-        return {_plain_path(uri).removeprefix(prefix): uri for uri in sorted(reader.load(paths).inputFiles())}
-
-    def all_files(self, root: str) -> dict[str, str]:
-        """The URI of each file under ``root`` by relative path, also of those that Spark takes for bookkeeping."""
-        file_system, location = self._locate(root)
-        prefix, folders, uris = _plain_path(self.uri(root)).rstrip("/") + "/", [location], []
-        while folders:
-            for status in file_system.listStatus(folders.pop()):
-                if status.isDirectory():
-                    folders.append(status.getPath())
-                else:
-                    uris.append(status.getPath().toUri().toString())
-        return {_plain_path(uri).removeprefix(prefix): uri for uri in sorted(uris)}
-
     def read_bytes(self, path: str) -> bytes:
         file_system, location = self._locate(path)
         with closing(file_system.open(location)) as stream:
@@ -88,7 +69,3 @@ class Storage:
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly this path, for the many calls that take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from carestrata.feeds import INBOUND_FILES, INBOUND_SCHEMA, RECEIVED_AT, Feed, Lookup
 
+Period = tuple[date | None, date | None]
+
 
 def received_between(first: date | None, end: date | None) -> Column:
     """Whether a row arrived from ``first`` on and before ``end``, in a form that reaches the scan. None is open."""
@@ -23,7 +25,7 @@ class TableFolder:
     With ``received``, which are the arguments of ``received_between``, its feeds are the delivery of that period.
     """
 
-    def __init__(self, spark: SparkSession, path: str, received: tuple[date | None, date | None] | None = None):
+    def __init__(self, spark: SparkSession, path: str, received: Period | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.received = received
@@ -32,6 +34,9 @@ class TableFolder:
         rows = self._read(feed.name, feed.schema)
         return rows.where(received_between(*self.received)) if self.received else rows
 
+    def numbers_rows(self, feed: Feed) -> bool:
+        return True
+
     def lookup(self, lookup: Lookup) -> DataFrame:
         return self._read(lookup.name, lookup.schema)
 
