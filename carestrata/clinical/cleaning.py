@@ -21,7 +21,8 @@ from carestrata.functions.numbers import nan_as_null, parse_number
 from carestrata.functions.quoting import identifier
 from carestrata.functions.text import empty_as_null, folded, missing_as_null, trimmed
 from carestrata.operators.dedup import drop_repeats, keep_first
-from carestrata.workspace import materialize
+from carestrata.operators.tally import Tally
+from carestrata.workspace import small_table
 
 MIN_READ_DEPTH = 20
 """The usual minimum coverage at which a variant call is trusted."""
@@ -30,10 +31,19 @@ _PROVENANCE_COLUMNS = (SOURCE_FILE, "file_path")
 
 
 class CountedRows(NamedTuple):
-    """A cleaned table, and the counters of its cleaning."""
+    """A cleaned table that counts what cleaning did while it is being written."""
 
     rows: DataFrame
-    counters: DataFrame
+    dataset: str
+    of_all_rows: Tally
+    of_first_rows: Tally
+
+    def counters(self) -> DataFrame:
+        """The same as ``Cleaner.counters``. Ask for it after one action has consumed all of ``rows``."""
+        totals = self.of_all_rows.totals() | self.of_first_rows.totals()
+        totals["duplicates_removed"] = totals["rows_in"] - totals.pop("ids")
+        counters = [(self.dataset, metric, value) for metric, value in totals.items()]
+        return small_table(self.rows.sparkSession, "dataset string, metric string, value long", counters)
 
 
 class Cleaner:
@@ -96,33 +106,23 @@ class Cleaner:
     def counters(self, raw: DataFrame) -> DataFrame:
         """What ``clean`` did, as rows of ``dataset``, ``metric`` and ``value``.
 
-        Issues count on the first row of each id. Only the id and a few flags are shuffled. The counts come from
-        an aggregate, not from accumulators, so retried tasks cannot inflate them.
+        Issues count on the first row of each id. Only the id and a few flags are shuffled.
         """
-        return self._totals(self.typed(raw).groupBy(self.feed.key).agg(*self._counts_of_an_id()))
-
-    def clean_and_count(self, raw: DataFrame) -> CountedRows:
-        """``clean`` and ``counters`` from one scan and one shuffle. The feed is read whole before this returns."""
-        typed = self.typed(raw)
-        columns = {name: F.col(identifier(name)) for name in typed.columns if name != RECEIVED_AT} | self.repairs()
-        row = F.struct(*[value.alias(name) for name, value in columns.items()])
-        per_id = (
-            typed.groupBy(F.hash(self.feed.key).alias("sort_prefix"), F.col(self.feed.key).alias("id"))
-            .agg(F.min_by(row, SEQ).alias("row"), *self._counts_of_an_id())
-            .drop("sort_prefix", "id")
-        )
-        per_id = materialize(per_id, f"first-{self.feed.name}")
-        return CountedRows(per_id.where("rows_out = 1").select("row.*"), self._totals(per_id.drop("row")))
-
-    def _counts_of_an_id(self) -> list[Column]:
         counted = {"rows_out": self.reliability(), **self.issues()}
         of_first_row = [f"min_by(CAST({amount} AS INT), {SEQ}) AS {name}" for name, amount in counted.items()]
-        return [F.expr(sql) for sql in ("count(*) AS rows_in", "count(*) - 1 AS duplicates_removed", *of_first_row)]
-
-    def _totals(self, per_id: DataFrame) -> DataFrame:
+        of_an_id = ["count(*) AS rows_in", "count(*) - 1 AS duplicates_removed", *of_first_row]
+        per_id = self.typed(raw).groupBy(self.feed.key).agg(*map(F.expr, of_an_id))
         totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_id.columns if name != self.feed.key]
         return per_id.agg(F.lit(self.feed.name).alias("dataset"), *totals).unpivot("dataset", None, "metric", "value")
 
+    def clean_and_count(self, raw: DataFrame) -> CountedRows:
+        """``clean``, with counters that ride on the write of its rows: one scan, one shuffle and no stored copy."""
+        sent = Tally(self.typed(raw).drop(RECEIVED_AT), {"rows_in": "1"})
+        amounts = {"ids": "1", "rows_out": self.reliability(), **self.issues()}
+        firsts = Tally(keep_first(sent.rows, [self.feed.key], [SEQ]), amounts)
+        rows = firsts.rows.withColumns(self.repairs()).where(self.reliability())
+        return CountedRows(rows, self.feed.name, sent, firsts)
+
     def number_columns(self) -> tuple[str, ...]:
         """The columns that hold measurements."""
         return ()

@@ -13,45 +13,48 @@ from carestrata.plans.context import open_records, output_zone
 from carestrata.sources.tables import TableFolder
 
 
-def clean_alpha_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_alpha_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the CSV patient feed: trim, drop re-sends, type the dates, repair stays and standardise sex."""
-    return _clean_and_report(spark, data_dir, cleaning.ALPHA_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.ALPHA_CLEANER)
 
 
-def clean_beta_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_beta_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the nested patient feed to the common columns and clean it."""
-    return _clean_and_report(spark, data_dir, cleaning.BETA_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.BETA_CLEANER)
 
 
-def clean_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_lab_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the lab feed: drop re-sends, type the date, blank impossible values and standardise test names."""
-    return _clean_and_report(spark, data_dir, cleaning.LAB_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.LAB_CLEANER)
 
 
-def clean_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_diagnoses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the diagnosis feed: trim, drop re-sends, type the date and standardise the codes."""
-    return _clean_and_report(spark, data_dir, cleaning.DIAGNOSIS_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.DIAGNOSIS_CLEANER)
 
 
-def clean_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_medications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the medication feed: trim, drop re-sends, type the dates and repair inverted periods."""
-    return _clean_and_report(spark, data_dir, cleaning.MEDICATION_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.MEDICATION_CLEANER)
 
 
-def clean_clinical_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_clinical_notes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the note metadata feed: trim, drop re-sends and type the date."""
-    return _clean_and_report(spark, data_dir, cleaning.NOTE_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.NOTE_CLEANER)
 
 
-def clean_genomics_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_genomics_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the reliable variant calls: deep enough, with a possible frequency and a stated significance."""
-    return _clean_and_report(spark, data_dir, cleaning.VARIANT_CLEANER)
+    return _clean_and_report(spark, data_dir, output_dir, cleaning.VARIANT_CLEANER)
 
 
-def _clean_and_report(spark: SparkSession, data_dir: str, cleaner: cleaning.Cleaner) -> DataFrame:
+def _clean_and_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None, cleaner: cleaning.Cleaner
+) -> DataFrame:
     cleaned = cleaner.clean_and_count(TableFolder(spark, data_dir).feed(cleaner.feed))
-    log_counters(cleaned.counters)
-    return cleaned.rows
+    table = output_zone(spark, output_dir, "cleaned").write(cleaner.feed.name, cleaned.rows)
+    log_counters(cleaned.counters())
+    return table
 
 
 def rejected_variant_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ NAN = float("nan")
 def counters(cleaner, raw):
     """The counters by name, after checking that the single pass gives the same counters and rows."""
     alone, together = cleaner.counters(raw).collect(), cleaner.clean_and_count(raw)
-    assert_same_rows(together.counters, alone)
     assert_same_rows(together.rows, cleaner.clean(raw).collect())
+    assert_same_rows(together.counters(), alone)
     return {row.metric: row.value for row in alone}
 
 
