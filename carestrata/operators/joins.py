@@ -38,8 +38,9 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str =
 
 def matching_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
     """The rows whose keys occur in ``other``, or with ``how="anti"`` the rest. Here null equals null."""
-    key = F.struct(*keys).alias("_key")
-    return join_skewed(rows.select("*", key), other.select(key).distinct(), ["_key"], how).drop("_key")
+    name = unused_name("_key", rows.columns)
+    key = F.struct(*keys).alias(name)
+    return join_skewed(rows.select("*", key), other.select(key).distinct(), [name], how).drop(name)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

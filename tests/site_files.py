@@ -32,6 +32,7 @@ BETA_PATIENTS = [
 
 # Fields that no rule expects, under names that Spark or the library have their own use for.
 ODD_FIELDS = ["_rank", "_known", "_key_hash", "_metadata", "file", "record", "row", "id", "unit", "next", "a.b `c`"]
+ODD_FIELDS += ["load", "_file", "_key", "_held", "added", "_serial", "_withdrawn", "file_no", "key", "old"]
 
 MEDICATIONS = [
     {"medication_id": key, "patient_id": "A1", "medication_name": "Examplol", "dosage": 40, "status": "active"}
