@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from carestrata import feeds
 from carestrata.clinical import anomalies, chapters, charts, cohorts, genomics, labs, notes, patients, records
-from carestrata.feeds import FeedSource
+from carestrata.feeds import LookupSource
 from carestrata.lake.manifest import record_manifest
 from carestrata.lake.refined import PATIENTS
 from carestrata.lake.zone import Zone
@@ -41,13 +41,13 @@ SUMMARY_NAME = "summary.json"
 log = logging.getLogger(__name__)
 
 
-def build_consumption_zone(refined: Zone, lookups: FeedSource, counters: DataFrame, as_of: date, zone: Zone) -> None:
+def build_consumption_zone(refined: Zone, lookups: LookupSource, counters: DataFrame, as_of: date, zone: Zone) -> None:
     """Replace all analytic and chart tables, report the headline figures, and write the zone's manifest."""
     zone.write("quality_overview", charts.quality_overview(counters))
     publish_tables((*ANALYTIC_TABLES, *CHART_TABLES, RECURRENT_LOCI), refined, lookups, as_of, zone)
 
 
-def publish_tables(tables: Collection[str], refined: Zone, lookups: FeedSource, as_of: date, zone: Zone) -> None:
+def publish_tables(tables: Collection[str], refined: Zone, lookups: LookupSource, as_of: date, zone: Zone) -> None:
     """Like ``build_consumption_zone``, for the analytic tables and whichever others follow from the refined zone."""
 
     def expected_columns(table: records.FactTable) -> DataFrame:

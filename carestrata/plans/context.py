@@ -12,7 +12,7 @@ from carestrata.feeds import FEEDS, Feed
 from carestrata.lake.zone import Zone
 from carestrata.sources.deliveries import DeliveryFolder
 from carestrata.sources.export import export_tables
-from carestrata.sources.tables import TableFolder
+from carestrata.sources.tables import Period, TableFolder
 from carestrata.workspace import new_workspace
 
 AS_OF_SETTING = "spark.carestrata.asOf"
@@ -28,10 +28,12 @@ def open_records(spark: SparkSession, data_dir: str) -> CleanRecords:
     return CleanRecords(TableFolder(spark, data_dir), reporting_date(spark))
 
 
-def as_site_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DeliveryFolder:
+def as_site_files(
+    spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, received: Period | None = None
+) -> DeliveryFolder:
     """The stored feeds and lookups, exported unchanged to a scratch folder in the sites' file formats."""
     files = DeliveryFolder(spark, new_workspace(spark, "site-files"))
-    export_tables(TableFolder(spark, data_dir), files, feeds)
+    export_tables(TableFolder(spark, data_dir, received), files, feeds)
     return files
 
 

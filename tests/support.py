@@ -4,6 +4,7 @@ import math
 import os
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,12 @@ def write_tables(folder, rows, lookups=None):
     return str(folder)
 
 
+def stored(folder, *columns):
+    """The rows of all Parquet files under a folder, read without Spark."""
+    rows = [row for file in Path(folder).rglob("*.parquet") for row in parquet.ParquetFile(file).read().to_pylist()]
+    return [tuple(row.get(name) for name in columns or row) for row in rows]
+
+
 def evaluate(spark, expression, inputs, kind="string"):
     """The value of an expression over the column ``x`` for each input."""
     rows = table(spark, f"place int, x {kind}", list(enumerate(inputs)))

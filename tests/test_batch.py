@@ -8,13 +8,16 @@ import pytest
 from pyarrow import parquet
 
 from carestrata import cli
-from carestrata.lake import batch, inventory
+from carestrata.lake import inventory
 from carestrata.lake.batch import LakeBatch
 from carestrata.lake.consumption import ANALYTIC_TABLES, CHART_TABLES, RECURRENT_LOCI
 from carestrata.lake.refined import REFINED_TABLES
+from carestrata.lake.releases import Lake
 from carestrata.lake.zone import Zone
+from carestrata.sources.deliveries import DeliveryError
+from carestrata.workspace import shared_folder
 from tests.site_files import ODD_FIELDS, write_delivery
-from tests.support import AS_OF, assert_same_rows
+from tests.support import AS_OF, assert_same_rows, stored
 
 TABLES = {"refined": REFINED_TABLES, "consumption": (*ANALYTIC_TABLES, *CHART_TABLES, RECURRENT_LOCI)}
 
@@ -25,16 +28,16 @@ def delivery(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def lake(spark, delivery, tmp_path_factory):
+def lake_dir(spark, delivery, tmp_path_factory):
     folder = tmp_path_factory.mktemp("undisturbed") / "the lake"
     assert cli.main(["batch", str(delivery), str(folder), "--as-of", AS_OF.isoformat()]) == 0
     return folder
 
 
-def stored(folder, *columns):
-    """The rows of all Parquet files under a folder, read without Spark."""
-    rows = [row for file in folder.rglob("*.parquet") for row in parquet.ParquetFile(file).read().to_pylist()]
-    return [tuple(row[name] for name in columns or row) for row in rows]
+@pytest.fixture(scope="module")
+def lake(spark, lake_dir):
+    """The folder of the published release."""
+    return Path(Lake(spark, lake_dir).current().path)
 
 
 def test_results_follow_from_the_delivery(spark, lake):
@@ -58,17 +61,17 @@ def test_unexpected_fields_pass_through_whatever_their_names(lake):
     assert set(stored(lake / "refined/medications", "orphan_record", "orphan_record_2")) == {(False, "odd")}
 
 
-def test_the_raw_zone_has_every_byte(delivery, lake):
+def test_the_raw_zone_has_every_byte(delivery, lake_dir):
     sent = {str(file.relative_to(delivery)): file.read_bytes() for file in delivery.rglob("*.*")}
-    assert {name: (lake / "raw/files" / name).read_bytes() for name in sent} == sent
-    listed = json.loads((lake / "raw/manifest.json").read_text())["files"]
+    assert {name: (lake_dir / "raw/files" / name).read_bytes() for name in sent} == sent
+    listed = json.loads((lake_dir / "raw/manifest.json").read_text())["files"]
     assert {entry["file"]: entry["sha256"] for entry in listed} == {
         name: hashlib.sha256(content).hexdigest() for name, content in sent.items()
     }
 
 
 @pytest.mark.parametrize("zone", TABLES)
-def test_manifests_describe_the_files(lake, zone):
+def test_manifests_describe_the_files(lake_dir, lake, zone):
     manifest = json.loads((lake / zone / "manifest.json").read_text())
     files = sorted(str(file.relative_to(lake / zone)) for file in (lake / zone).rglob("*.parquet"))
     assert (manifest["zone"], [entry["file"] for entry in manifest["files"]]) == (zone, files)
@@ -78,15 +81,15 @@ def test_manifests_describe_the_files(lake, zone):
         assert entry["sha256"] == hashlib.sha256(file.read_bytes()).hexdigest()
         assert entry["rows"] == parquet.read_metadata(file).num_rows
         assert list(entry["schema"]) == parquet.read_schema(file).names
-    assert cli.main(["verify", str(lake / zone)]) == 0
+    assert cli.main(["verify", str(lake_dir / zone)]) == 0
 
 
-def test_the_quality_report_and_run_log_account_for_each_feed(lake):
+def test_the_quality_report_and_run_log_account_for_each_feed(lake_dir, lake):
     sources = json.loads((lake / "quality/data_quality_report.json").read_text())["sources"]
     assert len(sources) == 7
     issues = {"duplicates_removed": 1, "negative_test_values_nulled": 1, "nulls_handled": 1}
     assert {"dataset": "site_gamma_lab_results", "rows_in": 4, "rows_out": 3, "issues": issues} in sources
-    [run_log] = (lake / "quality/run_log").glob("*.jsonl")
+    [run_log] = (lake_dir / "logs/run_log").glob("*.jsonl")
     logged = [json.loads(line)["issues_found"] for line in run_log.read_text().splitlines()]
     assert logged == [source["issues"] for source in sources]
 
@@ -103,32 +106,61 @@ def test_stopped_runs_end_in_the_same_lake(spark, delivery, lake, tmp_path, monk
             return result
 
         monkeypatch.setattr(Zone, "write", write_then_stop)
-        LakeBatch(spark, delivery, tmp_path, AS_OF).run()
+        return LakeBatch(spark, delivery, tmp_path, AS_OF).run()
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_before = set(scratch.iterdir())
     for table in ("lab_results", "high_risk_patients"):
         with pytest.raises(InterruptedError):
             run(stop_after=table)
-    run()
+        assert Lake(spark, tmp_path).latest_number() == 0
+    release = run()
 
     assert written.count("lab_results") == 2, "the last run should resume after the finished first half"
+    assert set(scratch.iterdir()) == scratch_before
+    assert not Lake(spark, tmp_path).superseded()
     for zone, tables in TABLES.items():
         for table in tables:
-            assert_same_rows(stored(tmp_path / zone / table), stored(lake / zone / table))
-    coverage = inventory.manifest_coverage({Zone(spark, tmp_path / "refined"): REFINED_TABLES}).collect()
+            assert_same_rows(stored(Path(release.path, zone, table)), stored(lake / zone / table))
+    coverage = inventory.manifest_coverage({release.refined: REFINED_TABLES}).collect()
     assert all((row.manifest_rows, row.stray_files) == (row.row_count, 0) for row in coverage)
 
 
-def test_a_delivery_that_changed_during_a_stop_is_read_again(spark, tmp_path, monkeypatch):
-    refined = []
-    monkeypatch.setattr(batch, "write_refined_tables", lambda *arguments: refined.append(arguments))
-    monkeypatch.setattr(batch, "publish_quality_report", lambda *arguments: None)
-    monkeypatch.setattr(LakeBatch, "publish", lambda self: None)
-    folder = write_delivery(tmp_path / "input")
-    LakeBatch(spark, folder, tmp_path / "lake", AS_OF).refine()
-    with (folder / "site_alpha_patients.csv").open("a") as patients:
-        patients.write("A3,Di,,,,\n")
-    LakeBatch(spark, folder, tmp_path / "lake", AS_OF).run()
-    assert len(refined) == 2
+def test_a_failed_write_keeps_the_last_release_and_a_changed_delivery_is_read_again(
+    spark, lake_dir, lake, tmp_path, monkeypatch
+):
+    folder, write = write_delivery(tmp_path / "input"), Zone.write
+
+    def fail_at_the_last_table(zone, name, *arguments):
+        if name == ANALYTIC_TABLES[-1]:
+            raise OSError
+        return write(zone, name, *arguments)
+
+    def run_with(line):
+        with (folder / "site_alpha_patients.csv").open("a") as patients:
+            patients.write(line)
+        LakeBatch(spark, folder, lake_dir, AS_OF).run()
+
+    monkeypatch.setattr(Zone, "write", fail_at_the_last_table)
+    with pytest.raises(OSError):
+        run_with("A3,Di,,,,\n")
+    with pytest.raises(DeliveryError, match="site_alpha_patients.csv ends inside a quoted cell") as failure:
+        run_with('A4,"Ed,,,,\nA5,Flo,,,,\n')
+    assert failure.value.dataset == "site_alpha_patients"
+    assert Lake(spark, lake_dir).current().path == str(lake)
+    assert cli.main(["verify", str(lake_dir)]) == 0
+
+
+def test_of_two_runs_from_one_release_only_the_first_publishes(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        lake.current()
+    first, second = lake.draft(), lake.draft()
+    lake.publish(first)
+    with pytest.raises(FileExistsError):
+        lake.publish(second)
+    lake.publish(lake.draft())
+    assert (lake.release(1).name, lake.current().number) == (first.name, 2)
 
 
 def test_a_bad_delivery_fails_the_run_before_the_lake_is_touched(spark, tmp_path):
@@ -138,9 +170,11 @@ def test_a_bad_delivery_fails_the_run_before_the_lake_is_touched(spark, tmp_path
     assert not (tmp_path / "lake").exists()
 
 
-def test_a_record_that_cannot_be_read_leaves_the_last_good_lake(spark, lake, tmp_path):
+def test_a_record_that_cannot_be_read_leaves_the_last_good_lake(spark, lake_dir, lake, tmp_path):
     folder = write_delivery(tmp_path / "input")
     with (folder / "diagnoses_icd10.csv").open("a") as diagnoses:
         diagnoses.write("D4,A1,I10,2024-01-01,unquoted, comma,9\n")
-    assert cli.main(["batch", str(folder), str(lake)]) == 1
-    assert [cli.main(["verify", str(lake / zone)]) for zone in TABLES] == [0, 0]
+    releases = set(lake.parent.iterdir())
+    assert cli.main(["batch", str(folder), str(lake_dir)]) == 1
+    assert set(lake.parent.iterdir()) == releases
+    assert cli.main(["verify", str(lake_dir)]) == 0
