@@ -1,4 +1,4 @@
-"""The command line: build a lake, verify a zone, or run a single job."""
+"""The command line: build, verify and compare lakes, erase patients, or run a single job."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from carestrata import plans
+from carestrata.functions.text import trimmed
 from carestrata.lake.batch import LakeBatch
+from carestrata.lake.diff import diff_releases
+from carestrata.lake.erasure import erase_patients
 from carestrata.lake.manifest import verify_zone
-from carestrata.lake.merge import MergedZone
-from carestrata.lake.zone import Zone
+from carestrata.lake.merge import open_zone
+from carestrata.lake.releases import Lake
 from carestrata.plans.context import AS_OF_SETTING
 from carestrata.session import build_session
 
@@ -58,11 +62,21 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = add("batch", _batch)
     batch.add_argument("input_dir", help="folder of the sites' CSV, JSON and Parquet files")
-    batch.add_argument("lake_dir", help="folder of the lake; its tables are replaced")
+    batch.add_argument("lake_dir", help="folder of the lake; it gets a new release")
     batch.add_argument("--lookup-folder", help="subfolder that holds the lookups, if not `lookups` or `reference`")
-    batch.add_argument("--split-csv", action="store_true", help="read each CSV file in parallel; no cell spans lines")
 
-    add("verify", _verify).add_argument("zone_dir", help="a refined or consumption zone")
+    add("verify", _verify).add_argument("folder", help="a lake, or one of its zones")
+    add("releases", _releases).add_argument("lake_dir", help="folder of the lake")
+
+    erase = add("erase", _erase)
+    erase.add_argument("lake_dir", help="folder of the lake; it gets a new release")
+    erase.add_argument("request", help="text file, or folder of them, with one patient id on each line")
+
+    diff = add("diff", _diff)
+    diff.add_argument("old_dir", help="a lake, or the folder of one of its releases")
+    diff.add_argument("new_dir", help="another one")
+    diff.add_argument("output_dir", help="where the rows that differ are written")
+
     add("list", _list)
 
     job = add("job", _job)
@@ -71,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output-dir", help="where a job that stores tables puts them")
     job.add_argument("--save", help="write the result to this new Parquet table instead of showing its first rows")
 
-    for subparser in (batch, job):
+    for subparser in (batch, erase, job):
         subparser.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="day on which ages are taken; else today"
         )
@@ -79,16 +93,47 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _batch(arguments: argparse.Namespace) -> int:
-    """Build or rebuild the whole lake from the sites' files."""
-    options = {"lookup_folder": arguments.lookup_folder, "split_csv": arguments.split_csv}
-    LakeBatch(build_session(), arguments.input_dir, arguments.lake_dir, arguments.as_of, **options).run()
+    """Build a new release of the whole lake from the sites' files, and publish it."""
+    folders = arguments.input_dir, arguments.lake_dir
+    LakeBatch(build_session(), *folders, arguments.as_of, lookup_folder=arguments.lookup_folder).run()
+    return 0
+
+
+def _releases(arguments: argparse.Namespace) -> int:
+    """Show the folder of the current release, and those that are superseded."""
+    lake = Lake(build_session(), arguments.lake_dir)
+    print(f"{'current':16}{lake.current().path}")
+    for release in lake.superseded():
+        print(f"{'superseded':16}{release.path}")
+    return 0
+
+
+def _erase(arguments: argparse.Namespace) -> int:
+    """Take patients out of the refined and consumption zones, and keep them out of later releases."""
+    spark = build_session()
+    request = spark.read.text(arguments.request).toDF("patient_id").where(trimmed("patient_id") != "")
+    erase_patients(spark, arguments.lake_dir, request, arguments.as_of)
+    return 0
+
+
+def _diff(arguments: argparse.Namespace) -> int:
+    """Write the rows that differ between two releases, and show how many there are."""
+    counts = diff_releases(build_session(), arguments.old_dir, arguments.new_dir, arguments.output_dir)
+    for table, change, columns, rows in sorted(counts.collect()):
+        print(f"{table:24}{change:12}{rows:12}  {columns}")
     return 0
 
 
 def _verify(arguments: argparse.Namespace) -> int:
-    """Check a zone against its manifest, and fail unless every table is intact."""
-    zone = Zone(build_session(), arguments.zone_dir)
-    tables = sorted(verify_zone(MergedZone(zone.spark, zone.path) if MergedZone.holds(zone) else zone).collect())
+    """Check a lake's current release, or a zone, against its manifests, and fail unless every table is intact."""
+    spark, (parent, name) = build_session(), posixpath.split(arguments.folder.rstrip("/"))
+    if (lake := Lake(spark, arguments.folder)).latest_number():
+        verified = lake.current().verify()
+    elif (lake := Lake(spark, parent or ".")).latest_number():
+        verified = verify_zone(open_zone(spark, f"{lake.current().path}/{name}"))
+    else:
+        verified = verify_zone(open_zone(spark, arguments.folder))
+    tables = sorted(verified.collect())
     for table in tables:
         print(f"{table.status:16}{table.table_name}")
     return 0 if all(table.status == "ok" for table in tables) else 1
