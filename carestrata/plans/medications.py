@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.clinical import medications
+from carestrata.clinical import medications, pathways
 from carestrata.clinical.labs import HBA1C
 from carestrata.plans.context import open_records
 
@@ -34,3 +34,9 @@ def critical_labs_on_medication(spark: SparkSession, data_dir: str) -> DataFrame
     """Screen for safety signals: how often each test turns critical while patients are on each drug."""
     records = open_records(spark, data_dir)
     return medications.critical_labs_by_drug(records.medications, records.lab_results, records.lab_ranges)
+
+
+def diabetes_treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which order, and how soon, patients start drugs after their first type 2 diabetes diagnosis."""
+    records = open_records(spark, data_dir)
+    return pathways.pathway_tree(pathways.treatment_steps(records.type_2_diabetes_diagnoses, records.medications))

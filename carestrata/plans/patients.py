@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.clinical import patients
+from carestrata.clinical import master, patients
 from carestrata.clinical.cleaning import PATIENT_CLEANERS
 from carestrata.clinical.history import patient_versions
 from carestrata.clinical.identity import identity_clusters
 from carestrata.clinical.privacy import ContactTokens, Tokens, research_extract
+from carestrata.clinical.records import FACT_TABLES, FactTable
 from carestrata.operators.reshape import union_all
 from carestrata.plans.context import open_records, output_folder, output_zone
 from carestrata.sources.tables import TableFolder
-from carestrata.workspace import run_concurrently
+from carestrata.workspace import materialize, run_concurrently, scratch_space
 
 SECRET_VARIABLE = "CARESTRATA_TOKEN_SECRET"
 
@@ -47,6 +49,21 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(open_records(spark, data_dir).patients)
 
 
+def master_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one master record for each person, the index of their ids, and all facts with their person."""
+    records, zone = open_records(spark, data_dir), output_zone(spark, output_dir, "master")
+    with scratch_space(spark):
+        people = materialize(records.patients, "patients")
+        index = zone.write("person_index", master.person_index(identity_clusters(people)))
+
+        def write_facts(table: FactTable) -> tuple[str, DataFrame]:
+            linked = master.with_person(records.cleaned(table.cleaner), index)
+            return table.name, zone.write(table.name, linked, table.partition_by)
+
+        facts = dict(run_concurrently(spark, [partial(write_facts, table) for table in FACT_TABLES]))
+        return zone.write("persons", master.master_records(people, index, facts))
+
+
 def patient_contact_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
 ) -> DataFrame:
@@ -74,5 +91,6 @@ def deidentified_research_extract(
     The secret is taken as for ``patient_contact_tokens``.
     """
     tokens = Tokens(spark, secret or os.environ.get(SECRET_VARIABLE, ""))
-    extract = research_extract(open_records(spark, data_dir), tokens)
-    return output_zone(spark, output_dir, "research").write("extract", extract)
+    zone = output_zone(spark, output_dir, "research")
+    with scratch_space(spark):
+        return zone.write("extract", research_extract(open_records(spark, data_dir), tokens))
