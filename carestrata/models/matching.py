@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.clinical.identity import MAX_IDS_PER_IDENTIFIER, contact_values
+from carestrata.clinical.identity import contact_values
 from carestrata.clinical.patients import PATIENT_KEY
 from carestrata.functions.codes import UNKNOWN_SEX
 from carestrata.functions.nulls import not_null
@@ -87,26 +87,34 @@ def _profiles(patients: DataFrame) -> DataFrame:
     return counted
 
 
-def _blocking_keys() -> list[list[Column]]:
-    """Sets of traits that strangers hardly ever share, and of which a true match keeps one despite its errors."""
+def _blocking_keys() -> Column:
+    """Hashes of sets of traits that strangers hardly ever share, and of which a true match keeps one despite errors.
+
+    A contact is never a key by itself, since it may be a placeholder. Beside it one more trait is enough, however many
+    hold it: the birth date, the sound of both names, or either name but for one letter on each side.
+    """
     birth, first, last = F.col("birth_key"), F.col("first_name"), F.col("last_name")
-    keys = [[birth, F.soundex(first), F.soundex(last)]]
+    keys = [[trait, F.soundex(first), F.soundex(last)] for trait in (birth, *CONTACTS)]
     for name, other in [(first, last), (last, first)]:
         keys += [[birth, name, end(other, F.lit(2))] for end in (F.left, F.right)]
     keys += [[first, last, part] for part in (F.left(birth, F.lit(4)), F.right(birth, F.lit(4)))]
-    for kind in CONTACTS:
-        contact, is_personal = F.col(kind), F.col(f"{kind}_holders") <= MAX_IDS_PER_IDENTIFIER
-        keys += [[contact, birth], [contact, first, last], [F.when(is_personal, contact)]]
-    return keys
+    keys += [[kind, birth] for kind in CONTACTS]
+
+    def hashed(label: int | str, *traits: Column | str) -> Column:
+        return F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit(label), *traits))
+
+    def deletion_variants(kind: str, name: Column) -> Column:
+        variants = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
+        return F.transform(variants, lambda variant: hashed(kind, F.col(kind), empty_as_null(variant)))
+
+    fixed = F.array(*[hashed(number, *traits) for number, traits in enumerate(keys)])
+    by_name = [deletion_variants(kind, F.ifnull(name, F.lit(""))) for kind in CONTACTS for name in (first, last)]
+    return F.array_distinct(F.array_compact(F.concat(fixed, *by_name)))
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Each ``serial`` with every greater ``other`` that shares a blocking key with it."""
-    keys = [
-        F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit(number), *traits))
-        for number, traits in enumerate(_blocking_keys())
-    ]
-    members = profiles.select("serial", F.explode(F.array_compact(F.array(*keys))).alias("block"))
+    members = profiles.select("serial", F.explode(_blocking_keys()).alias("block"))
     return (
         join_skewed(members, members.withColumnRenamed("serial", "other"), ["block"])
         .where("serial < other")

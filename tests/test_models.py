@@ -165,6 +165,24 @@ def test_all_pairs_of_equal_registrations_are_scored_and_a_rare_contact_weighs_m
     assert weights["ann"][0] - weights["zed"][0] == pytest.approx(4)
 
 
+def test_a_contact_finds_the_same_matches_however_many_hold_it(spark):
+    chance, people, planted = random.Random(5), [], set()
+
+    def word():
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    for holders in (6, 20, 21, 400):
+        group = [{"first_name": word(), "last_name": word()} for _ in range(holders)]
+        group[1]["first_name"] = "x" + group[0]["first_name"][1:]
+        group[3] = {"last_name": group[2]["last_name"][:-1]}
+        group[4]["date_of_birth"], group[5]["date_of_birth"] = date(1970, 3, 4), date(1970, 4, 3)
+        shared = {"site_id": "ALPHA", "contact_email": f"{holders}@example.test"}
+        people += [person | shared | {"patient_id": f"{holders}-{number}"} for number, person in enumerate(group)]
+        planted |= {(f"{holders}-{number}", f"{holders}-{number + 1}") for number in (0, 2, 4)}
+    pairs = matching.match_scores(table(spark, PATIENT_SCHEMA, people)).collect()
+    assert {(pair.patient_id_a, pair.patient_id_b) for pair in pairs} == planted
+
+
 def test_a_token_counts_however_many_are_more_frequent(spark):
     common = F.transform(F.sequence(F.lit(1), F.lit(70_000)), lambda number: number.cast("string"))
     rows = [([], label, "train") for label in (True, False)] + [(["rare"], True, "train"), (["scarce"], False, "train")]
