@@ -3,23 +3,29 @@
 See Chakraborty, Goldenberg and Koucký, "Streaming Algorithms for Embedding and Computing Edit Distance in the Low
 Distance Regime" (STOC 2016). A *walk* writes down the symbol under its pointer at every step, and advances if a coin
 that depends on the step and the symbol says so. Two strings with few edits soon fall into step again after each, so a
-small edit distance becomes a small Hamming distance. A *table* keys on a few sampled steps of one walk. Symbols are
-64-bit word hashes, and zero stands for no word.
+small edit distance becomes a small Hamming distance. A *table* keys on a few sampled steps of one walk. Those lie near
+each other, because mismatches come in bursts. Symbols are 64-bit word hashes, and zero stands for no word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 
-from carestrata.llm.arrays import find, spans, tally
+from carestrata.llm.arrays import bounds_of, spans, tally
 from carestrata.llm.words import gram_hashes
 
 _SAMPLED_STEPS = 4
+_SAMPLE_SPACING = 3
 _TABLES_PER_WALK = 6
 _WALK_COUNTS = (1, 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024)
-_TRIALS = 1000
+_TRIALS = 400
+_AGREEING_GRAMS = 5
+
+# An insertion, a substitution and a deletion, by how far they move the following symbols to the left.
+_EDITS = (-1, 0, 1)
 _SYMBOLS_AT_ONCE = 1 << 20
 
 
@@ -31,7 +37,9 @@ class Walks:
         randoms = [np.random.default_rng([length, walk]) for walk in range(count)]
         shape = (_TABLES_PER_WALK, _SAMPLED_STEPS)
         self._coins = np.array([random.integers(1 << 32, size=steps, dtype=np.uint32) | 1 for random in randoms])
-        self._samples = np.array([random.integers(steps, size=shape) for random in randoms])
+        firsts = np.array([random.integers(steps, size=(_TABLES_PER_WALK, 1)) for random in randoms])
+        jitter = np.array([random.integers(_SAMPLE_SPACING, size=shape) for random in randoms])
+        self._samples = (firsts + _SAMPLE_SPACING * np.arange(_SAMPLED_STEPS) + jitter) % steps
         self._factors = np.array([random.integers(1 << 64, size=shape, dtype=np.uint64) | 1 for random in randoms])
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -56,84 +64,144 @@ class Walks:
 
 
 def walks_for_recall(length: int, passage_length: int, edits: int, recall: float) -> Walks:
-    """The fewest walks under which simulated copies with this many random edits collide often enough.
+    """The fewest walks under which copies with this many edits collide often enough, whatever the style of the edits.
 
-    The known bounds on CGK's distortion are too loose to size an index, so the chance is measured. Only the window at
-    a copy's true start is counted, while a search also tries its neighbours.
+    The known bounds on CGK's distortion are too loose to size an index, so the chance is measured on simulated copies,
+    allowing only half of the misses. A copy is tried in the two windows that start and that end with it, while a search
+    also tries those between.
     """
-    random = np.random.default_rng([length, edits])
-    room = passage_length + edits
-    originals = random.integers(1 << 64, size=(_TRIALS, room), dtype=np.uint64)
-    copies, columns = originals, np.arange(room)
-    for places in np.sort(random.integers(passage_length, size=(edits, _TRIALS, 1)), axis=0)[::-1]:
-        shifts = random.integers(-1, 2, size=(_TRIALS, 1))  # An insertion, a substitution or a deletion.
-        copies = np.take_along_axis(copies, (columns + shifts * (columns >= places)) % room, axis=1)
-        fresh = random.integers(1 << 64, size=(_TRIALS, 1), dtype=np.uint64)
-        copies = np.where((columns == places) & (shifts < 1), fresh, copies)
-
-    needed = np.full(_TRIALS, np.inf)
+    random, margin = np.random.default_rng([length, edits]), 2 * edits
+    styles = list(product([*zip(_EDITS), _EDITS], ("even", "random", "bunched")))
+    room = passage_length + 2 * margin
+    originals = random.integers(1 << 64, size=(len(styles), _TRIALS, room), dtype=np.uint64)
+    edited = [_edited(random, some, margin, edits, *style) for some, style in zip(originals, styles)]
+    copies, growth = map(np.concatenate, zip(*edited))
+
+    needed = np.full(len(copies), np.inf)
     for count in _WALK_COUNTS:
         walks, missed = Walks(length, count), np.flatnonzero(needed > count)
-        for (first, one), (_, other) in zip(*(walks.keys(side.ravel(), missed * room) for side in (originals, copies))):
-            collided = one == other
+        starts = missed * room + margin
+        sides = [(originals, starts), (copies, starts), (copies, starts + growth[missed])]
+        for (first, own), (_, opening), (_, closing) in zip(*(walks.keys(side.ravel(), at) for side, at in sides)):
+            collided = (own == opening) | (own == closing)
             trials = missed[first : first + collided.shape[1]]
             needed[trials] = np.where(collided.any(axis=0), collided.argmax(axis=0) // _TABLES_PER_WALK + 1, np.inf)
-        enough = np.quantile(needed, recall, method="higher")
+        enough = np.quantile(needed.reshape(len(styles), -1), (1 + recall) / 2, axis=1, method="higher").max()
         if enough <= count:
             return Walks(length, int(enough))
     raise ValueError(f"No practical number of walks finds {recall:.1%} of the copies with {edits} edits.")
 
 
+def _edited(
+    random: np.random.Generator, texts: np.ndarray, margin: int, edits: int, kinds: Sequence[int], spacing: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of symbols after edits between their margins, and by how much that part has grown."""
+    (count, room), columns = texts.shape, np.arange(texts.shape[1])
+    length, numbers = room - 2 * margin, np.arange(edits)[:, None]
+    places = {
+        "even": (numbers * length + random.integers(length, size=count)) // max(edits, 1),
+        "random": np.sort(random.random((length, count)).argsort(axis=0)[:edits], axis=0),
+        "bunched": numbers + random.integers(length - edits + 1, size=count),
+    }[spacing]
+    shifts = random.choice(kinds, size=places.shape)
+    for place, shift in zip(margin + places[::-1, :, None], shifts[:, :, None]):
+        texts = np.take_along_axis(texts, (columns + shift * (columns >= place)) % room, axis=1)
+        fresh = random.integers(1 << 64, size=(count, 1), dtype=np.uint64)
+        texts = np.where((columns == place) & (shift < 1), fresh, texts)
+    return texts, -shifts.sum(axis=0)
+
+
 class WindowIndex:
     """The tables for passages of about one length. Windows are as long as the shortest of them.
 
     Args:
         passages: the symbols of each passage, by its number.
-        budgets: the edits that a passage of each length may have.
+        edits: the most that a copy of the longest may have.
     """
 
-    def __init__(self, passages: dict[int, np.ndarray], budgets: Sequence[int], recall: float):
+    def __init__(self, passages: dict[int, np.ndarray], edits: int, recall: float):
         lengths = np.array([len(symbols) for symbols in passages.values()])
-        shortest, self._longest = int(lengths.min()), int(lengths.max())
-        self.walks = walks_for_recall(shortest, self._longest, budgets[self._longest], recall)
+        self.walks = walks_for_recall(int(lengths.min()), int(lengths.max()), edits, recall)
 
         symbols, starts = np.concatenate(list(passages.values())), np.cumsum(lengths) - lengths
-        keys = np.hstack([batch for _, batch in self.walks.keys(symbols, starts)]).ravel()
-        order = np.argsort(keys)
-        self._keys, self._key_filter = keys[order], _Filter(keys)
-        self._passages = np.array(list(passages), np.int32)[order % len(passages)]
-
-        # An edit spoils at most two of a passage's word pairs, so the words from a copy's start hold all the others.
-        self._pairs = _Filter(gram_hashes(symbols, 2)[spans(starts, lengths - 1)])
-        self._least_pairs = min(length - 1 - 2 * budgets[length] for length in set(lengths.tolist()))
-
-    def collisions(self, symbols: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
-        """Each window and passage that share a key, as ``passage * len(symbols) + start``.
-
-        Windows with too few of the passages' word ``pairs`` cannot start a copy, and are not embedded.
-        """
-        span, known = self._longest - 1, np.zeros(len(symbols), np.int32)
-        np.cumsum(self._pairs.may_hold(pairs) & (symbols[1:] != 0), out=known[1:])
-        starts = np.flatnonzero(known[span:] - known[: len(known) - span] >= self._least_pairs)
+        keys = np.hstack([batch for _, batch in self.walks.keys(symbols, starts)])
+        self._passages = _Postings(keys.ravel(), np.tile(np.array(list(passages), np.int32), len(keys)))
+
+    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Each passage and window at one of ``starts`` that share a key, as ``passage << 32 | start``."""
         for first, keys in self.walks.keys(symbols, starts):
-            hopeful = np.flatnonzero(self._key_filter.may_hold(keys.ravel()))
-            places, found = find(self._keys, keys.ravel()[hopeful])
-            places, windows = places[found], first + hopeful[found] % keys.shape[1]
-            sizes = np.searchsorted(self._keys, self._keys[places], "right") - places
-            passages = self._passages[spans(places, sizes)].astype(np.int64)
-            yield tally(passages * len(symbols) + np.repeat(starts[windows], sizes))[0]
+            places, passages = self._passages.look_up(keys.ravel())
+            yield tally(passages.astype(np.int64) << 32 | starts[first + places % keys.shape[1]])[0]
+
+
+class WindowFilter:
+    """Rules out the windows that cannot hold a copy, so that they need not be embedded. It loses none.
+
+    An edit spoils at most two word pairs of a passage, and shifts later ones by at most one place. Of its rarest pairs,
+    a few more than a copy can spoil are listed, and that many have to turn up at nearly one shift. Each passage is
+    counted by itself, so a larger benchmark lets no more windows through. Very short passages use single words.
+    """
+
+    def __init__(self, passages: Sequence[np.ndarray], budgets: np.ndarray):
+        lengths, self._budgets = np.array([len(passage) for passage in passages]), budgets
+        widths = np.where(lengths - 1 > 2 * budgets, 2, 1)
+        sizes, self._widths = lengths - widths + 1, np.unique(widths)
+        self._needed = np.minimum(sizes - widths * budgets, _AGREEING_GRAMS)
+
+        grams = np.concatenate([gram_hashes(passage, width) for passage, width in zip(passages, widths)])
+        _, codes, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        owners, bounds = np.repeat(np.arange(len(passages)), sizes), bounds_of(sizes)
+        rarest = np.lexsort((counts[codes], owners))[spans(bounds[:-1], widths * budgets + self._needed)]
+        self._listed = _Postings(grams[rarest], rarest.astype(np.int32))
+        self._shifts = (owners << 32) - spans(0, sizes)
+
+    def hopeful_windows(self, symbols: np.ndarray) -> np.ndarray:
+        """As ``passage << 32 | start``, in order. They include the windows that start or end with a copy."""
+        found = [self._listed.look_up(gram_hashes(symbols, width)) for width in self._widths]
+        places, grams = map(np.concatenate, zip(*found))
+        origins = places + self._shifts[grams]
+        order = np.argsort(origins)
+        origins = origins[order]
+        budgets, needed = self._budgets[origins >> 32], self._needed[origins >> 32]
+        lasts = np.searchsorted(origins, origins + budgets, "right") - 1
+        # A stutter in the text or the passage matches one gram over and over. Such a run of matches counts once.
+        runs = [np.cumsum(np.diff(side[order], prepend=-1) != 0) for side in (grams, places)]
+        agree = np.minimum(*[side[lasts] - side + 1 for side in runs]) >= needed
+        ends = (origins + budgets + 1)[agree]
+        starts = np.maximum((origins - budgets)[agree], np.append(0, ends)[:-1])
+        return spans(starts, ends - starts)
+
+
+class _Postings:
+    """Values by 64-bit hashes, any number of them for each."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        order = np.argsort(hashes)
+        self._hashes, self._values, self._filter = hashes[order], values[order], _Filter(hashes)
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every match, the place of the given hash and the stored value."""
+        hopeful = np.flatnonzero(self._filter.may_hold(hashes))
+        hopeful = hopeful[np.argsort(hashes[hopeful])]
+        firsts, ends = (np.searchsorted(self._hashes, hashes[hopeful], side) for side in ("left", "right"))
+        return np.repeat(hopeful, ends - firsts), self._values[spans(firsts, ends - firsts)]
 
 
 class _Filter:
-    """A table of marks that knows all of some hashes, and few others."""
+    """A table of bits that knows all of some hashes, and few others."""
 
     def __init__(self, hashes: np.ndarray):
         self._shift = 64 - (len(hashes).bit_length() + 4)
-        self._marks = np.zeros(1 << 64 - self._shift, bool)
-        self._marks[hashes >> self._shift] = True
+        self._bits = np.zeros(1 << 61 - self._shift, np.uint8)
+        np.bitwise_or.at(self._bits, *self._places(hashes))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self._marks[(hashes >> self._shift).view(np.int64)]
+        places, bits = self._places(hashes)
+        return self._bits[places] & bits != 0
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = (hashes >> self._shift).view(np.int64)
+        return slots >> 3, 1 << (slots.astype(np.uint8) & 7)
 
 
 def closest_stretch(passage: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

@@ -19,14 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import bounds_of, chunks, run_bounds, spans
-from carestrata.llm.cgk import WindowIndex, closest_stretch
+from carestrata.llm.arrays import bounds_of, chunks, find, run_bounds, spans
+from carestrata.llm.cgk import WindowFilter, WindowIndex, closest_stretch
 from carestrata.llm.columns import texts_of
-from carestrata.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
+from carestrata.llm.words import LETTERS_AND_DIGITS, Words
 from carestrata.operators.joins import join_lookup, join_skewed
 from carestrata.workspace import new_workspace
 
-_LEAK = ("doc_id", "item_id", "passage", "n_words", "edit_distance", "end_word")
+_LEAK = ("doc_id", "item_id", "n_words", "edit_distance", "end_word")
+_PASSAGE_WORDS = 64
+"""Walks drift apart for good over longer stretches, so a longer item is looked for by equal passages of it. A copy of
+the item holds one of them with no greater share of edits. What is verified is always the whole item."""
 _LENGTH_RATIO = 1.2
 """Passages whose lengths are within this ratio share their windows."""
 
@@ -40,31 +43,32 @@ class LeakRule:
 
     Attributes:
         edit_share: the word edits that a copy may have, as a share of the item's words.
-        recall: the share of the copies with that many edits that must be found. Verbatim copies always are.
-        passage_words: a longer item is cut into equal passages of at most this length, and a copy of any of them
-            counts. A copy of the whole item always holds one.
+        recall: the share of the copies with that many edits that must be found, be they insertions, deletions or
+            substitutions, spread or bunched. Verbatim copies always are.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    passage_words: int = 64
 
     def __post_init__(self):
-        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.passage_words >= 1):
-            raise ValueError("Give an edit share below 0.5, a recall between 0 and 1, and passages of a word or more.")
+        if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1):
+            raise ValueError("Give an edit share below 0.5 and a recall between 0 and 1.")
+
+    def edits(self, words: int) -> int:
+        return math.floor(Fraction(str(self.edit_share)) * words)
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), *, max_index_bytes: int = 2 << 20
 ) -> DataFrame:
-    """One row for each document and passage of an item of which it holds a copy, confirmed by exact edit distance.
+    """One row for each document and item of which it holds a whole copy, confirmed by exact edit distance.
 
-    ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, ``passage`` (from 0), its ``n_words``,
-    and the ``edit_distance`` and ``end_word`` of the closest copy; of equally close ones the first counts.
+    ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``, the item's ``n_words``, and
+    the ``edit_distance`` and ``end_word`` of the closest copy; of equally close ones the first counts.
 
     Texts and items that are null or have no word match nothing. Items with the same text are reported under their least
-    id. Texts of any length are searched whole, repeated documents are reported each time, and null ids are passed on.
-    Other columns are ignored, and if either table is empty there are no rows.
+    id. Texts and items of any length are compared whole, repeated documents are reported each time, and null ids are
+    passed on. Other columns are ignored, and if either table is empty there are no rows.
 
     Args:
         max_index_bytes: about how much of the benchmark's text goes into one index.
@@ -105,22 +109,26 @@ def word_symbols(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
 
 
 class BenchmarkIndex:
-    """The passages of some items, and a ``WindowIndex`` for each class of their lengths."""
+    """Some items, their passages, and a ``WindowIndex`` for each class of the passages' lengths."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         symbols, bounds = word_symbols(items["text"])
-        self._gap = rule.passage_words
-        self._budgets = [math.floor(Fraction(str(rule.edit_share)) * words) for words in range(rule.passage_words + 1)]
-        self._passages = [
-            (item_id, number, passage)
-            for item_id, (start, end) in zip(items["item_id"].to_pylist(), pairwise(bounds))
-            if (count := math.ceil((end - start) / rule.passage_words))
-            for number, passage in enumerate(np.array_split(symbols[start:end], count))
+        self._items = [
+            (item_id, symbols[start:end], rule.edits(end - start))
+            for item_id, (start, end) in zip(items["item_id"].to_pylist(), pairwise(bounds.tolist()))
+            if end > start
         ]
-        classes: dict[int, dict[int, np.ndarray]] = {}
-        for place, (*_, passage) in enumerate(self._passages):
-            classes.setdefault(int(math.log(len(passage), _LENGTH_RATIO)), {})[place] = passage
-        self.classes = [WindowIndex(passages, self._budgets, rule.recall) for passages in classes.values()]
+        cut_up = [np.array_split(item, math.ceil(len(item) / _PASSAGE_WORDS)) for _, item, _ in self._items]
+        passages = [passage for parts in cut_up for passage in parts]
+        self._owners = np.repeat(np.arange(len(cut_up)), [len(parts) for parts in cut_up])
+        self._offsets = np.array([offset for parts in cut_up for offset in bounds_of([*map(len, parts)])[:-1]])
+        self._classes = np.array([int(math.log(len(passage), _LENGTH_RATIO)) for passage in passages])
+
+        budgets, self._indexes = np.array([rule.edits(len(passage)) for passage in passages]), {}
+        self._filter = WindowFilter(passages, budgets) if passages else None
+        for size_class in np.unique(self._classes):
+            members = {number: passages[number] for number in np.flatnonzero(self._classes == size_class)}
+            self._indexes[size_class] = WindowIndex(members, int(budgets[list(members)].max()), rule.recall)
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -130,30 +138,40 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, ...]]:
         """The rows of ``find_leaks``, with a text's place for its id."""
+        if not self._items:
+            return
         # Texts are laid out with gaps, so that no window spans two and one may start before a text's first word.
         words, bounds = word_symbols(texts)
-        sizes = np.diff(bounds)
-        slots = bounds_of(sizes + 2 * self._gap)
+        gap, sizes = 2 * _PASSAGE_WORDS, np.diff(bounds)
+        slots = bounds_of(sizes + 2 * gap)
         symbols = np.zeros(slots[-1], np.uint64)
-        symbols[spans(slots[:-1] + self._gap, sizes)] = words
-        pairs = gram_hashes(symbols, 2)
+        symbols[spans(slots[:-1] + gap, sizes)] = words
 
-        found = [batch for index in self.classes for batch in index.collisions(symbols, pairs)]
-        passages, starts = np.divmod(np.sort(np.concatenate([slots[:0], *found])), len(symbols))
+        passages, starts = np.divmod(self._collisions(symbols), 1 << 32)
         rows = np.searchsorted(slots, starts, "right") - 1
-        for first, end in pairwise(run_bounds(passages * len(texts) + rows).tolist()):
-            row, (item_id, number, passage) = rows[first], self._passages[passages[first]]
-            text = words[bounds[row] : bounds[row + 1]]
-            distance, end_word = _verify(passage, text, starts[first:end] - slots[row] - self._gap)
-            if distance <= self._budgets[len(passage)]:
-                yield row, item_id, number, len(passage), distance, end_word
-
-
-def _verify(passage: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
-    """``closest_stretch`` over the surroundings of the colliding windows, merged where they overlap."""
+        pairs, item_starts = self._owners[passages] << 32 | rows, starts - slots[rows] - gap - self._offsets[passages]
+        order = np.lexsort((item_starts, pairs))
+        for first, end in pairwise(run_bounds(pairs[order]).tolist()):
+            number, row = divmod(int(pairs[order[first]]), 1 << 32)
+            item_id, item, budget = self._items[number]
+            distance, end_word = _verify(item, words[bounds[row] : bounds[row + 1]], item_starts[order[first:end]])
+            if distance <= budget:
+                yield row, item_id, len(item), distance, end_word
+
+    def _collisions(self, symbols: np.ndarray) -> np.ndarray:
+        hopeful = self._filter.hopeful_windows(symbols)
+        classes, found = self._classes[hopeful >> 32], [hopeful[:0]]
+        for size_class, index in self._indexes.items():
+            batches = index.collisions(symbols, np.unique(hopeful[classes == size_class] & 0xFFFFFFFF))
+            found += [batch[find(hopeful, batch)[1]] for batch in batches]
+        return np.concatenate(found)
+
+
+def _verify(item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
+    """``closest_stretch`` over the surroundings of the item-sized windows at ``starts``, merged where they overlap."""
     results = []
-    for nearby in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(passage)) + 1):
-        first, end = max(nearby[0] - len(passage), 0), max(nearby[-1] + 2 * len(passage), 0)
-        distance, end_word = closest_stretch(passage.tolist(), text[first:end].tolist())
+    for nearby in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(item)) + 1):
+        first, end = max(nearby[0] - len(item), 0), max(nearby[-1] + 2 * len(item), 0)
+        distance, end_word = closest_stretch(item.tolist(), text[first:end].tolist())
         results.append((distance, first + end_word))
     return min(results)

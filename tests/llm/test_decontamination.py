@@ -1,8 +1,10 @@
 """Decontamination against plain dynamic programming. The benchmark items are made up for the tests."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,12 +53,48 @@ def test_the_target_recall_is_reached_at_the_most_edits():
     assert sum((row, row % len(items)) in found for row in range(len(texts))) >= 0.99 * len(texts)
 
 
+def distinct_words(draw, count):
+    return [f"w{draw.getrandbits(40)}" for _ in range(count)]
+
+
+@pytest.mark.parametrize("length", [10, 30, 60, 65, 300])
+def test_the_target_recall_holds_for_each_kind_of_edit_spread_or_bunched(length):
+    draw, edits = random.Random(length), length // 5
+    items = [distinct_words(draw, length) for _ in range(500)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": [*map(" ".join, items)]}), LeakRule())
+
+    def copy_of(item, replacement, is_bunched):
+        first = draw.randrange(length - edits + 1 if is_bunched else 5)
+        places = range(first, first + edits) if is_bunched else range(first, length, 5)
+        words = [replacement.format(word) if place in places else word for place, word in enumerate(item)]
+        return " ".join(distinct_words(draw, 15) + words + distinct_words(draw, 15))
+
+    for style in product(["", "changed", "added {}"], [False, True]):
+        leaks = list(index.leaks(pa.array([copy_of(item, *style) for item in items])))
+        assert sum(row == item for row, item, *_ in leaks) >= 0.99 * len(items), style
+
+
+def test_items_on_both_sides_of_the_passage_length_are_judged_alike():
+    draw = random.Random(2)
+    items = [distinct_words(draw, length) for length in (64, 65, 129)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": [*map(" ".join, items)]}), LeakRule())
+    texts = [item[: len(item) * percent // 100] for item in items for percent in (42, 60, 79, 82, 100)]
+    expected = [
+        (row, number, len(item), *best)
+        for number, item in enumerate(items)
+        for row, text in enumerate(texts)
+        if (best := brute_force(item, text))[0] <= len(item) // 5
+    ]
+    assert len(expected) == 6
+    assert list(index.leaks(pa.array([*map(" ".join, texts)]))) == expected
+
+
 def test_leaks_have_their_exact_distance_with_any_number_of_index_parts(spark):
     draw = random.Random(1)
     items = list(enumerate(prose(seed, 20 + 8 * seed) for seed in range(5)))
     rows = [(n, f"{prose(100 + n, 30)} {edited(items[n % 5][1], (0, 1, 3, 18)[n % 4], draw)}") for n in range(40)]
     expected = [
-        (key, item_id, 0, len(item.split()), *best)
+        (key, item_id, len(item.split()), *best)
         for key, text in rows
         for item_id, item in items
         if (best := brute_force(item.split(), text.split()))[0] <= len(item.split()) // 5
@@ -77,12 +115,13 @@ def test_odd_rows_and_empty_tables(spark):
         (4, f"{prose(2, 300_000)} {question}"),
         (5, "which café on the"),
         (6, "Straße opens first and why"),
-        (7, " ".join(long_item.split()[500:640])),
+        (7, " ".join(long_item.split()[150:])),
+        (8, " ".join(long_item.split()[500:640])),
         (None, "質問、東京の天気は晴れですか。はい"),
     ]
     docs, items = documents(spark, rows), benchmark(spark, items)
-    expected = [(key, False, None, None) for key in (1, 2, 5, 6)]
-    leaks = [*[(3, True, 3, 0)] * 2, (4, True, 3, 0), (7, True, None, 0), (None, True, 8, 0)]
+    expected = [(key, False, None, None) for key in (1, 2, 5, 6, 8)]
+    leaks = [*[(3, True, 3, 0)] * 2, (4, True, 3, 0), (7, True, None, 150), (None, True, 8, 0)]
     assert_same_rows(flag_contaminated(docs, items), expected + leaks)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
@@ -93,7 +132,7 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_one_word_items_match_only_themselves():
     index = BenchmarkIndex(pa.table({"item_id": [1], "text": ["xyzzy"]}), LeakRule())
-    assert list(index.leaks(pa.array(["xyzz y", "say Xyzzy!", ""]))) == [(1, 1, 0, 1, 0, 2)]
+    assert list(index.leaks(pa.array(["xyzz y", "say Xyzzy!", ""]))) == [(1, 1, 1, 0, 2)]
 
 
 def test_sample_documents(spark, medium_tables):
