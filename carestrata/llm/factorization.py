@@ -8,11 +8,14 @@ features interacts through the inner product of theirs. All pairs are summed in
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from carestrata.llm.arrays import SparseRows, list_sums, owners_of, sums_by_key
 
 _BATCH_ROWS = 64
+_FEWEST_STEPS = 600
 _LEARNING_RATE = 0.1
 _PENALTY = 1e-4
 _DROPOUT = 0.3
@@ -33,8 +36,11 @@ class FactorizationMachine:
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         return _sigmoid(self.logits(rows))
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, steps: int) -> FactorizationMachine:
-        """Lower the penalised log loss by Adagrad on random batches. Features that no row has stay at zero."""
+    def fit(self, rows: SparseRows, labels: np.ndarray, epochs: int) -> FactorizationMachine:
+        """Lower the penalised log loss by Adagrad. Features that no row has stay at zero.
+
+        Each epoch goes through all rows in a new random order. Few rows get as many more epochs as it takes to settle.
+        """
         if not len(labels):
             return self
         random = np.random.default_rng(self.seed)
@@ -42,12 +48,13 @@ class FactorizationMachine:
         self.table[seen, 1:] = random.normal(0, 0.01, self.table[seen, 1:].shape)
         self.bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         squares, bias_squares = np.ones_like(self.table), 1.0
-        for _ in range(steps):
-            chosen = random.integers(len(labels), size=_BATCH_ROWS)
+        batches = math.ceil(len(labels) / _BATCH_ROWS)
+        orders = (random.permutation(len(labels)) for _ in range(max(epochs, math.ceil(_FEWEST_STEPS / batches))))
+        for chosen in (chosen for order in orders for chosen in np.array_split(order, batches)):
             batch = rows.take(chosen)
             shown = batch.values * (random.random(len(batch.values)) >= _DROPOUT) / (1 - _DROPOUT)
             features, gradients, bias_gradient = self.gradients(batch._replace(values=shown), labels[chosen])
-            gradients += _PENALTY * _BATCH_ROWS * self.table[features]
+            gradients += _PENALTY * len(chosen) * self.table[features]
             squares[features] += gradients * gradients
             self.table[features] -= _LEARNING_RATE * gradients / np.sqrt(squares[features])
             bias_squares += bias_gradient**2

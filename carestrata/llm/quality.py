@@ -25,6 +25,7 @@ from carestrata.llm.arrays import (
 from carestrata.llm.columns import chunkwise
 from carestrata.llm.factorization import FactorizationMachine
 from carestrata.llm.words import LOWER_CASE, Words, gram_hashes
+from carestrata.operators.dedup import keep_first
 
 WORD_BITS = 14
 METADATA_BUCKETS = 1 << 12
@@ -78,18 +79,20 @@ def fit_quality(
     metadata: Sequence[str] = (),
     rank: int = 7,
     max_examples: int = 10_000,
-    steps: int = 600,
+    epochs: int = 4,
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the documents with the same ``doc_id``.
 
     Null or other labels, null ids and labels without a document are left out; several labels of one id are averaged.
-    Without any example, the model scores every text 0.5.
+    Of documents that repeat an id, the one with the least text is learned from. Without any example, the model scores
+    every text 0.5.
 
     Args:
         metadata: SQL expressions over ``docs``. Each value, null included, becomes a hashed feature.
         rank: the length of the features' interaction vectors.
         max_examples: the most labelled documents to learn from, chosen by the hash of their ids. Only their
             features leave the executors, and ``WORD_BITS`` bounds those for a text of any length.
+        epochs: how often, at least, each of them is learned from.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
@@ -99,10 +102,9 @@ def fit_quality(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
+    texts = docs.select("doc_id", F.col("text").cast("string"), _metadata_buckets(metadata).alias("metadata"))
     examples = (
-        docs.select("doc_id", F.col("text").cast("string"), _metadata_buckets(metadata).alias("metadata"))
-        .join(F.broadcast(chosen), "doc_id")
-        .dropDuplicates(["doc_id"])
+        keep_first(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text", "metadata"])
         .withColumn("description", chunkwise(_packed_description, _DESCRIPTION)("text"))
         .select("doc_id", "label", "metadata", "description.*")
         .toArrow()
@@ -114,7 +116,7 @@ def fit_quality(
     spread, extremes = np.maximum(observed.std(axis=0), _LEAST_SPREAD), (observed.min(axis=0), observed.max(axis=0))
     model = QualityModel(machine, tuple(metadata), observed.mean(axis=0), spread, extremes)
     features = model.features(SparseRows.from_arrow(examples), statistics, examples["metadata"].combine_chunks())
-    machine.fit(features, examples["label"].to_numpy(), steps)
+    machine.fit(features, examples["label"].to_numpy(), epochs)
     return model
 
 

@@ -1,5 +1,8 @@
 """The factorisation machine against its definition, and the classifier by held-out accuracy."""
 
+import math
+import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +12,9 @@ import pytest
 from carestrata.llm import jobs
 from carestrata.llm.arrays import SparseRows
 from carestrata.llm.factorization import FactorizationMachine
-from carestrata.llm.quality import describe, fit_quality, keep_good_quality, score_quality
-from tests.llm.corpus import documents, prose, with_clashes
+from carestrata.llm.quality import WORD_BITS, describe, fit_quality, keep_good_quality, score_quality
+from carestrata.llm.words import LOWER_CASE, Words
+from tests.llm.corpus import documents, prose, with_clashes, words_of
 from tests.support import table
 
 ROWS = SparseRows(np.array([0, 4, 4, 6]), np.array([0, 2, 3, 4, 1, 2]), np.array([1.0, -0.5, 2.0, 0.3, 1.5, 1.0]))
@@ -47,6 +51,58 @@ def test_gradients_match_finite_differences(machine):
         machine.table[place] -= 1e-6
 
 
+def test_every_epoch_learns_from_every_row(monkeypatch):
+    count, gradients, learned = 50_000, FactorizationMachine.gradients, []
+
+    def remember(machine, rows, labels):
+        learned.extend(rows.columns)
+        return gradients(machine, rows, labels)
+
+    monkeypatch.setattr(FactorizationMachine, "gradients", remember)
+    rows = SparseRows(np.arange(count + 1), np.arange(count), np.ones(count, np.float32))
+    FactorizationMachine(count, 2).fit(rows, np.arange(count) % 2, epochs=2)
+    assert set(np.bincount(learned, minlength=count)) == {2}
+
+
+def plain_description(text):
+    """The word features by bucket, and the statistics, of one text with at least three words."""
+    words, data = words_of(text), text.encode()
+    counts, total = Counter(words), len(words)
+    kinds = (string.ascii_uppercase, string.digits, ".,;:", "!?", "\n", "#$%&*+<=>@\\^_`|~", "\"'()-/[]{}")
+    statistics = [math.sqrt(sum(chr(byte) in kind for byte in data) / len(data)) for kind in kinds] + [
+        math.log(total),
+        total**-0.5,
+        math.log1p(len("".join(words).encode()) / total),
+        sum(len(word.encode()) <= 3 for word in words) / total,
+        len(counts) / total,
+        math.hypot(*counts.values()) / total,
+        (total - 2 - len(set(zip(words, words[1:], words[2:])))) / total,
+        sum(a == b for a, b in zip(words, words[1:])) / total,
+    ]
+    buckets = Counter(int(Words(pa.array([word]), LOWER_CASE).hashes()[0]) >> 64 - WORD_BITS for word in words)
+    return {bucket: math.sqrt(count / total) for bucket, count in buckets.items()}, np.array(statistics)
+
+
+def test_scores_equal_a_plain_sum_over_all_pairs_of_features(spark):
+    # The junk is made up for the test.
+    texts = [prose(key, 5 + key, "east") if key % 2 else f"BUY buy, {key}!\n(now) $ " * (key + 1) for key in range(20)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality(docs, labels_of(spark, [(key, key % 2) for key in range(14)]))
+    for key, score, _ in score_quality(docs, model).collect():
+        features, statistics = plain_description(texts[key])
+        scaled = (statistics.clip(*model.extremes) - model.centre) / model.spread / math.sqrt(len(statistics))
+        features |= dict(enumerate(scaled, 1 << WORD_BITS))
+        terms = [model.machine.table[feature].astype(float) * value for feature, value in features.items()]
+        logit = model.machine.bias + sum(terms)[0] + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        assert math.log(score / (1 - score)) == pytest.approx(logit, abs=1e-3)
+
+
+def test_a_repeated_id_teaches_the_same_in_any_order(spark):
+    rows, labels = [(1, "b b"), (1, "a"), (2, "c")], labels_of(spark, [(1, 1), (2, 0)])
+    one, other = (fit_quality(documents(spark, some), labels) for some in (rows, rows[1:]))
+    assert np.array_equal(one.machine.table, other.machine.table)
+
+
 def test_a_description_does_not_depend_on_the_neighbours():
     texts = ["a b c a b c", None, prose(1, 50), "", "a"]
     words, statistics = describe(pa.array(texts))
