@@ -2,43 +2,68 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A wording of a licence. A passage matches only if it has all word bigrams of the ``marks``.
+
+    The marks are the phrases that tell a licence from its relatives, such as its name and its version.
+    """
+
     license: str
     text: str
+    marks: tuple[str, ...] = ()
+
+
+# The GNU licences: identifier, name, version, and the date in the title of the full text.
+_GNU = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+)
 
-
-# How one-sentence notices name each licence.
-_NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC0-1.0": "CC0 1.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
+# The conditions of the Creative Commons licences, short and in full, and the versions with the name of their scope.
+_COMMONS_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
 }
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# How one-sentence notices name the other licences. The marks stand between angle brackets, here and below.
+_OTHER_NAMES = (
+    ("Apache-2.0", "the <Apache License>, <Version 2.0>"),
+    ("Apache-2.0", "the <Apache License 2.0>"),
+    ("Apache-2.0", "the <Apache 2.0> License"),
+    ("BSD-2-Clause", "the <BSD 2-Clause> License"),
+    ("BSD-3-Clause", "the <BSD 3-Clause> License"),
+    ("CC0-1.0", "<CC0 1.0>"),
+    ("ISC", "the <ISC License>"),
+    ("MIT", "the <MIT License>"),
+    ("MPL-1.1", "the <Mozilla Public> License, <version 1.1>"),
+    ("MPL-2.0", "the <Mozilla Public> License, <version 2.0>"),
+)
 
-# The usual forms of such notices.
-_NOTICES = (
-    "Licensed under {name}",
-    "Released under {name}",
-    "Distributed under {name}",
-    "This work is licensed under {name}",
-    "This project is licensed under {name}",
-    "SPDX-License-Identifier: {license}",
+# The usual openings of such notices.
+_LEAD_INS = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "This work is licensed under",
+    "This project is licensed under",
 )
 
 # The published texts of the short licences, and the file headers that the long ones prescribe.
@@ -83,12 +108,12 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission."""
+3. Neither the name of the copyright holder nor the names of its contributors may be used to <endorse or promote>
+products derived from this software without specific prior written permission."""
 
 _APACHE_HEADER = """\
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
-License. You may obtain a copy of the License at
+Licensed under the <Apache License>, <Version 2.0> (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -97,35 +122,57 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""
 
 _GNU_HEADER = """\
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version.
+This program is free software: you can redistribute it and/or modify it under the terms of the <{name}> as published by
+the Free Software Foundation, either <version {version}> of the License, or (at your option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details."""
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
 _MOZILLA_HEADER = """\
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+This Source Code Form is subject to the terms of the <Mozilla Public> License, <v. 2.0>. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-_TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version=3),
-    "Apache-2.0": _APACHE_HEADER,
-    "BSD-2-Clause": _BSD_TEXT.format(third_clause=""),
-    "BSD-3-Clause": _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE),
-    "GPL-2.0": _GNU_HEADER.format(kind="General", version=2),
-    "GPL-3.0": _GNU_HEADER.format(kind="General", version=3),
-    "ISC": _ISC_TEXT,
-    "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version=3),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
-    "MIT": MIT_TEXT,
-    "MPL-2.0": _MOZILLA_HEADER,
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-}
-
-TEMPLATES = (
-    *(Template(key, notice.format(license=key, name=name)) for key, name in _NAMES.items() for notice in _NOTICES),
-    *(Template(key, text) for key, text in _TEXTS.items()),
-    # The first paragraph holds the grant, which is enough to know a licence inside a longer document.
-    *(Template(key, text.partition("\n\n")[0]) for key, text in _TEXTS.items() if "\n\n" in text),
+# Those texts by licence, and the titles by which the full texts of the long licences are known.
+_TEXTS = (
+    ("Apache-2.0", _APACHE_HEADER),
+    ("Apache-2.0", "<Apache License> <Version 2.0>, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),
+    ("BSD-3-Clause", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)),
+    ("CC0-1.0", "<CC0 1.0> Universal"),
+    ("ISC", _ISC_TEXT),
+    ("LicenseRef-All-Rights-Reserved", "<All rights reserved>."),
+    ("MIT", MIT_TEXT),
+    ("MPL-1.1", "<Mozilla Public> License <Version 1.1>"),
+    ("MPL-2.0", _MOZILLA_HEADER),
+    ("MPL-2.0", "<Mozilla Public> License <Version 2.0>"),
+    ("Unlicense", "This is free and <unencumbered software> released into the <public domain>."),
 )
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    yield from _OTHER_NAMES
+    for key, name, version, _ in _GNU:
+        yield key, f"the <{name}>, <version {version}>"
+    for (short, full), (version, scope) in product(_COMMONS_CONDITIONS.items(), _COMMONS_VERSIONS.items()):
+        spelled = full if version == "4.0" else full.replace("NoDerivatives", "NoDerivs")
+        yield f"CC-{short}-{version}", f"<CC {short} {version}>"
+        yield f"CC-{short}-{version}", f"a Creative <Commons {spelled} {version}> {scope} License"
+
+
+def _wordings() -> Iterator[tuple[str, str]]:
+    yield from _TEXTS
+    for key, name, version, published in _GNU:
+        yield key, f"<{name}> <Version {version}>, {published}"
+        if "Public" in name:
+            yield key, _GNU_HEADER.format(name=name, version=version)
+    for key, name in _names():
+        yield key, f"SPDX-License-<Identifier: {key}>"
+        yield from ((key, f"{lead_in} {name}") for lead_in in _LEAD_INS)
+
+
+def _template(key: str, wording: str) -> Template:
+    return Template(key, re.sub("[<>]", "", wording), tuple(re.findall("<(.*?)>", wording)))
+
+
+# The first paragraph holds the grant, which is enough to know a licence inside a longer document.
+TEMPLATES = tuple(sorted({_template(key, part) for key, text in _wordings() for part in (text, text.split("\n\n")[0])}))

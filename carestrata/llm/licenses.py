@@ -5,7 +5,11 @@ Sets of n and m bigrams that share s have the coefficient 2s / (n + m). Two exac
 * Since s <= min(n, m), a threshold t needs n between m * t / (2 - t) and m * (2 - t) / t. Only templates whose size
   range holds a passage's size are intersected with it.
 * By the same bound a match shares at least m * t / (2 - t) of the template's bigrams, so it can miss only so many.
-  One more than that are the template's *anchors*. A document without any anchor is never cut into passages.
+  One more than that are the template's *anchors*, unless it has marks, of which any one will do. A document is compared
+  only with the templates of which it has an anchor, and without any it is never cut into passages.
+
+Related licences differ in a word or a digit, which hardly moves the coefficient. So a match must also hold the
+template's *marks*, such as its name and version.
 """
 
 from __future__ import annotations
@@ -24,31 +28,45 @@ from carestrata.workspace import small_table
 
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _LINE_BREAK = r"\n"
-_SENTENCE_BREAK = r"\n|(?<=\.)\s"
-_TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, smallest: int, largest: int>>"
+_SENTENCE_END = r"(?<=\.)\s"
+_CUTS = (_PARAGRAPH_BREAK, _LINE_BREAK, f"{_LINE_BREAK}|{_SENTENCE_END}", f"{_PARAGRAPH_BREAK}|{_SENTENCE_END}")
+
+_WORD = r"([\p{L}\p{N}]++(?:(?<=[0-9])\.(?!0++(?!\.?[0-9]))[0-9]++)*+)(?:(?<=[0-9])\.0++)?"
+"""Letters and digits. A version such as 2.1 is one word, and 2.0 is the same word as 2."""
+
+_TEMPLATE_TYPE = (
+    "array<struct<license: string, bigrams: array<string>, marks: array<string>, anchors: array<string>,"
+    " smallest: int, largest: int>>"
+)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Compare each whole text, and each of its paragraphs, lines and sentences, with the templates.
 
-    Case, punctuation, comment marks and the spelling "licence" make no difference. A passage matches the template
-    with the highest coefficient, if that reaches ``threshold``; ties go to the first licence by name.
+    Case, punctuation, comment marks, line wrapping and the spelling "licence" make no difference. Of the templates
+    whose marks it has, a passage matches the one with the highest coefficient, if that reaches ``threshold``. If
+    templates of several licences tie, it names none of them.
 
     Returns one row per input row, so repeated rows and null ids stay: ``doc_id``; ``licenses``, the sorted names of
-    all matches; and ``license``, ``dice`` and ``passage`` of the match that shares the most bigrams. Without a match,
-    as for a null, empty or one-word text, the list is empty and the rest null. Other input columns are ignored, texts
-    of any length are read whole, and an empty table gives no rows.
+    all matches; ``license``, ``dice`` and ``passage`` of the match that shares the most bigrams; and ``ambiguous``, the
+    licences that were only seen in ties. Without a match, as for a null, empty or one-word text, the lists are empty
+    and the rest null. Other columns are ignored, texts of any length are read whole, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     prepared = _prepare(docs.sparkSession, templates, threshold)
-    anchors = sorted({bigram for template in prepared for bigram in _anchors(template)})
-    candidates = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TYPE)
+    anchors = sorted({bigram for template in prepared for bigram in template["anchors"]})
+    text, all_templates = F.col("text"), F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TYPE)
+
+    def matches_among(candidates: Column) -> Column:
+        matches = F.transform(_passages(text), lambda passage: _best_match(passage, candidates))
+        return F.filter(matches, lambda match: match["dice"] >= threshold)
 
-    text = F.col("text")
-    matches = F.transform(_passages(text), lambda passage: _best_match(passage, candidates))
-    worth_a_look = F.exists(word_bigrams(text), lambda bigram: bigram.isin(anchors))
-    found = F.when(worth_a_look, F.filter(matches, lambda match: match["dice"] >= threshold)).otherwise(F.array())
+    def matches_given(seen: Column) -> Column:
+        candidates = F.filter(all_templates, lambda template: F.arrays_overlap(template["anchors"], seen))
+        return F.when(F.size(seen) > 0, bind(candidates, matches_among)).otherwise(F.array())
+
+    found = bind(F.array_distinct(F.filter(word_bigrams(text), lambda bigram: bigram.isin(anchors))), matches_given)
     return texts_of(docs).select("doc_id", F.inline(F.transform(F.array(found), _summary)))
 
 
@@ -60,53 +78,63 @@ def word_bigrams(text: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
-    return bind(F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    return bind(F.regexp_extract_all(spelling, F.lit(_WORD)), pairs)
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template], threshold: float) -> list[dict]:
     """Each template's bigrams, made by the expression that documents go through, and the sizes that can match it."""
     ratio = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
-    wordings = small_table(spark, "license string, text string", templates)
-    return [
-        {"license": name, "bigrams": pairs, "smallest": math.ceil(len(pairs) * ratio), "largest": len(pairs) // ratio}
-        for name, pairs in wordings.select("license", F.array_distinct(word_bigrams(F.col("text")))).collect()
-        if pairs
-    ]
+    wordings = small_table(spark, "license string, text string, marks array<string>", templates)
+    bigrams = [F.array_distinct(word_bigrams(F.col("text"))), F.flatten(F.transform("marks", word_bigrams))]
 
+    def prepared(name: str, pairs: list[str], marks: list[str]) -> dict:
+        smallest, largest = math.ceil(len(pairs) * ratio), len(pairs) // ratio
+        # Any choice of anchors is exact; the longest bigrams are the least likely to occur in ordinary text.
+        anchors = [max(marks, key=len)] if marks else sorted(pairs, key=len)[smallest - 1 :]
+        return dict(license=name, bigrams=pairs, marks=marks, anchors=anchors, smallest=smallest, largest=largest)
 
-def _anchors(template: dict) -> list[str]:
-    """Any choice is exact; the longest bigrams are the least likely to occur in ordinary text."""
-    longest_first = sorted(template["bigrams"], key=len, reverse=True)
-    return longest_first[: len(longest_first) - template["smallest"] + 1]
+    return [prepared(*template) for template in wordings.select("license", *bigrams).collect() if template[1]]
 
 
 def _passages(text: Column) -> Column:
-    cuts = [F.split(text, pattern) for pattern in (_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK)]
-    return F.array_distinct(F.concat(F.array(text), *cuts))
+    return F.array_distinct(F.concat(F.array(text), *[F.split(text, pattern) for pattern in _CUTS]))
 
 
 def _best_match(passage: Column, templates: Column) -> Column:
-    """The closest of the templates whose size allows a match, or null if none does."""
+    """The ``dice`` and ``licenses`` of the closest templates whose size and marks allow a match; else nulls."""
 
     def closest(bigrams: Column) -> Column:
+        def fits(template: Column) -> Column:
+            has_marks = F.forall(template["marks"], lambda mark: F.array_contains(bigrams, mark))
+            return F.size(bigrams).between(template["smallest"], template["largest"]) & has_marks
+
         def compare(template: Column) -> Column:
             def match(shared: Column) -> Column:
                 dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-                fields = {"rank": -dice, "license": template["license"], "dice": dice, "shared": shared}
-                return F.struct(*(value.alias(name) for name, value in fields.items()), passage.alias("passage"))
+                return F.struct(dice.alias("dice"), shared.alias("shared"), template["license"].alias("license"))
 
             return bind(F.size(F.array_intersect(bigrams, template["bigrams"])), match)
 
-        fitting = F.filter(templates, lambda one: F.size(bigrams).between(one["smallest"], one["largest"]))
-        return F.array_min(F.transform(fitting, compare))
+        return bind(F.sort_array(F.transform(F.filter(templates, fits), compare), asc=False), with_ties)
+
+    def with_ties(best_first: Column) -> Column:
+        best = F.get(best_first, 0)
+        tied = F.array_distinct(F.filter(best_first, lambda match: match["dice"] == best["dice"])["license"])
+        fields = {"shared": best["shared"], "dice": best["dice"], "licenses": tied, "passage": passage}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return bind(F.array_distinct(word_bigrams(passage)), closest)
 
 
 def _summary(matches: Column) -> Column:
-    by_evidence = F.transform(matches, lambda match: F.struct((-match["shared"]).alias("rank"), match.alias("match")))
-    strongest = F.array_min(by_evidence)["match"]
+    def names(some: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(some["licenses"])))
+
+    clear = F.filter(matches, lambda match: F.size(match["licenses"]) == 1)
+    strongest = F.array_max(clear)
     return F.struct(
-        F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
-        *(strongest[name].alias(name) for name in ("license", "dice", "passage")),
+        names(clear).alias("licenses"),
+        strongest["licenses"][0].alias("license"),
+        *(strongest[name].alias(name) for name in ("dice", "passage")),
+        F.array_except(names(matches), names(clear)).alias("ambiguous"),
     )
