@@ -1,8 +1,9 @@
 """Train a self-attention language model on a corpus, and score every text with it and with a unigram baseline.
 
-Every training window is learned from, none is sampled away. Training runs in *phases*: each task improves its own copy
-of the model on its share of a phase's texts, and Spark then averages the rows that changed. Only the model, whose size
-is fixed by the vocabulary, passes between phases, and a lost task is simply repeated.
+Every training window is learned from, none is sampled away. The texts are dealt by their hash into *shards* of a set
+size, and training runs in *phases*. In each, some *trainers* improve their own copies of the model on new shards, and
+Spark then averages the rows that changed. The result therefore does not depend on how the corpus is laid out in files
+or tasks. Only the model, whose size is fixed by the vocabulary, passes between phases, and a lost task is repeated.
 """
 
 from __future__ import annotations
@@ -36,14 +37,18 @@ class Schedule:
     """How the model is trained.
 
     Attributes:
-        phases: how often in an epoch the tasks' models are averaged. Each phase is twice as long as the one before,
-            since copies drift apart fastest at the start.
+        shard_ids: about how many ids a trainer learns from before the copies are averaged.
+        growth: the first phase has one shard, and each later one brings the number so far to about this many times as
+            much, since copies drift apart fastest at the start.
+        max_trainers: a phase with more shards than this gives several to each trainer.
         smallest_batch, largest_batch, batch_growth: a batch has that share of the ids which its copy of the model has
             learned from, within these bounds. Early steps are thus many, and later ones precise and cheap.
     """
 
     epochs: int = 1
-    phases: int = 3
+    shard_ids: int = 1 << 22
+    growth: int = 4
+    max_trainers: int = 1 << 13
     learning_rate: float = 0.2
     smallest_batch: int = 1 << 9
     largest_batch: int = 1 << 16
@@ -94,13 +99,18 @@ def score_documents(
 
 
 def train_model(encoded: DataFrame, end_id: int, shape: Shape, schedule: Schedule) -> AttentionModel:
-    """Learn from rows of ``ids`` and a random integer ``draw``, which assigns them to a phase."""
-    model, seen = AttentionModel(_id_counts(encoded, end_id), shape), 0.0
-    lot = F.pmod("draw", (1 << schedule.phases) - 1) + 1
+    """Learn from rows of ``ids`` and a random integer ``draw``, which assigns them to a shard."""
+    counts = _id_counts(encoded, end_id)
+    model, seen, shards = AttentionModel(counts, shape), 0.0, math.ceil(counts.sum() / schedule.shard_ids)
+    shard = F.pmod("draw", shards)
     for _ in range(schedule.epochs):
-        for phase in range(schedule.phases):
-            share = encoded.where(lot.between(1 << phase, (2 << phase) - 1)).select("ids")
-            seen += _train_phase(share, model, schedule, seen)
+        first = 0
+        while first < shards:
+            end = min(schedule.growth * first + 1, shards)
+            trainers = min(end - first, schedule.max_trainers)
+            share = encoded.where(shard.between(first, end - 1)).repartitionById(trainers, shard)
+            seen += _train_phase(share.sortWithinPartitions("draw", "ids").select("ids"), model, schedule, seen)
+            first = end
     return model
 
 
@@ -115,7 +125,7 @@ def _encoded(texts: DataFrame, subwords: Subwords, head: FrequentWords) -> DataF
             columns["ids"] = to_binary(ids.astype(_id_type(subwords.size)), bounds)
             yield pa.record_batch(columns | head.look_up(lexicon))
 
-    encoded = texts.withColumn("draw", F.hash("doc_id")).mapInArrow(encode, _ENCODED)
+    encoded = texts.withColumn("draw", F.hash("doc_id", "text")).mapInArrow(encode, _ENCODED)
     return encoded.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -144,7 +154,7 @@ def _id_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
 
 
 def _train_phase(share: DataFrame, model: AttentionModel, schedule: Schedule, seen: float) -> float:
-    """Replace each row of the model by its mean over the tasks that changed it. Returns the ids that a task saw."""
+    """Replace each row of the model by its mean over the trainers that changed it. Returns the ids that one saw."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random, tokens = copy.copy(model), np.random.default_rng(int(seen)), 0

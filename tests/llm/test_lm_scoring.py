@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -97,8 +98,8 @@ def test_attention_learns_what_the_last_id_cannot_tell():
 def test_the_baseline_is_exact_on_odd_rows(spark, subwords, max_head_words):
     rows = [*enumerate([None, "", "unseen Kari", prose(0, 40_000), "É é\tKARI"]), *[(None, "kari mo")] * 2]
     rows += [(key, prose(key, 60, "south" if key % 7 else "east")) for key in range(10, 50)]
-    options = {"schedule": Schedule(phases=1), "max_head_words": max_head_words}
-    scored = score_documents(documents(spark, rows), subwords, F.col("doc_id") % 2 == 0, **options).collect()
+    docs = documents(spark, rows)
+    scored = score_documents(docs, subwords, F.col("doc_id") % 2 == 0, max_head_words=max_head_words).collect()
     assert_same_rows([row[:6] for row in scored], baseline(rows, lambda key: key is not None and key % 2 == 0))
     assert all(-math.inf < row.score < 0 and row.n_subwords >= row.n_tokens for row in scored)
     assert len({round(row.score, 4) for row in scored if row.doc_id in (0, 1)}) == 1
@@ -109,7 +110,7 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, subwords):
     (row,) = score_documents(docs, subwords, F.lit(True)).collect()
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0))
     assert row.score == pytest.approx(-row.n_subwords * math.log10(subwords.size + 1), rel=1e-4)
-    assert score_documents(docs.limit(0), subwords, F.lit(False), schedule=Schedule(phases=1)).isEmpty()
+    assert score_documents(docs.limit(0), subwords, F.lit(False)).isEmpty()
 
 
 def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark, subwords):
@@ -120,3 +121,16 @@ def test_held_out_text_in_the_learned_order_beats_the_same_words_shuffled(spark,
     shuffled, ordered = sorted(scored.where("held_out").collect())
     assert shuffled.base_score == pytest.approx(ordered.base_score)
     assert shuffled.score < ordered.base_score < 5 * ordered.score
+
+
+def test_scores_do_not_depend_on_the_partitions(spark, subwords):
+    docs, schedule = documents(spark, [(key, prose(key, 100)) for key in range(300)]), Schedule(shard_ids=8000)
+    runs = [score_documents(docs.repartition(count), subwords, F.lit(False), schedule=schedule) for count in (1, 16)]
+    few, many = ([row.score for row in sorted(run.collect())] for run in runs)
+    assert few == pytest.approx(many, rel=1e-6)
+
+
+def test_sample_documents(spark, small_tables):
+    rows = jobs.read_table(spark, small_tables, "documents").select("doc_id", "text").collect()
+    expected = baseline(rows, lambda key: zlib.crc32(str(key).encode()) % 5 == 1)
+    assert_same_rows([row[:6] for row in jobs.document_likelihoods(spark, small_tables).collect()], expected)
