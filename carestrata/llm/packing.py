@@ -77,9 +77,13 @@ def pack_documents(docs: DataFrame, subwords: Subwords, *, end_id: int, sequence
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 4096) -> DataFrame:
-    """One row for each sequence: ``sequence_id``, ``n_tokens``, padded ``ids``, and its ``boundaries``."""
+    """One row for each sequence: ``sequence_id``, ``n_tokens``, ``ids``, and its ``boundaries``.
+
+    The ids are padded to ``sequence_length``, unless their number is a power of two, which batches well as it is.
+    """
+    missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_length - F.col("n_tokens"))
     piece = F.struct("offset", F.struct("doc_id", "start", "offset", "length").alias("boundary"), "ids")
-    padding = F.repeat(F.lit(np.array(pad_id, ID).tobytes().hex()), (sequence_length - F.col("n_tokens")).cast("int"))
+    padding = F.repeat(F.lit(np.array(pad_id, ID).tobytes().hex()), missing.cast("int"))
     ids = F.aggregate(F.col("pieces")["ids"], F.lit(b""), lambda before, more: F.concat(before, more))
     return (
         pieces.groupBy("sequence_id")

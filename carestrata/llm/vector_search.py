@@ -26,8 +26,8 @@ _SLACK = 1e-6
 
 
 def quantise(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component as a long, and null for one that is null or not finite."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(_is_finite(x), F.floor(x * scale)))
+    """``floor(scale * x)`` for each component as a long, and null for one that is null, not finite or beyond a long."""
+    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)))
 
 
 def top_k_neighbours(

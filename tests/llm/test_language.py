@@ -1,5 +1,6 @@
 """Language identification by held-out accuracy, and its rejections."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,39 @@ def test_counts_equal_those_of_each_text_alone():
         assert sorted(counts.take(np.array([row])).values) == sorted(grams.values())
 
 
+def plain_counts(text):
+    data = b" " + b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())) + b" "
+    grams = [int.from_bytes(data[at : at + order]) for order in (2, 3) for at in range(len(data) - order + 1)]
+    return np.bincount([gram * 0x9E3779B1 % 2**32 >> 16 for gram in grams], minlength=1 << 16)
+
+
+def test_weights_centroids_cosines_and_cutoffs_equal_a_plain_computation(spark):
+    kinds = ["north"] * 12 + ["south"] * 4
+    rows = [(key, prose(key, 30 + 5 * key, kind), kind) for key, kind in enumerate(kinds)]
+    rows += [(20, prose(20, 20) + " " + prose(21, 25, "south"), None), (21, "Why, my gawky yacht! " * 14, None)]
+    model = fit_languages(documents(spark, rows), centroids_per_language=2)
+
+    counts, labels = np.array([plain_counts(text) for _, text, _ in rows]), np.array([row[2] for row in rows])
+    weights = (labels == "north") + 3 * (labels == "south")
+    vectors = counts * (1 + np.log((1 + weights.sum()) / (1 + weights @ (counts > 0))))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, owners = vectors @ model.centroids, np.array(model.languages)[model.centroid_languages]
+    for column, language in enumerate(owners):
+        mean = vectors[(labels == language) & (cosines.argmax(axis=1) == column)].sum(axis=0)
+        assert np.allclose(model.centroids[:, column], mean / np.linalg.norm(mean), atol=1e-6)
+
+    nearest, scores, sizes = owners[cosines.argmax(axis=1)], cosines.max(axis=1), np.log2(1 + counts.sum(axis=1)) // 1
+
+    def cutoff(language, size):
+        known = np.unique(sizes[labels == language])
+        means = [scores[(labels == language) & (sizes == one)].mean() for one in known]
+        return np.interp(size, [0, *known], [0, *means]) / 2
+
+    _, languages, found_scores, rejected = zip(*sorted(identify_languages(documents(spark, rows), model).collect()))
+    assert languages == tuple(nearest) and np.allclose(found_scores, scores, atol=1e-5)
+    assert list(rejected) == list(scores < [*map(cutoff, nearest, sizes)]) == [False] * 17 + [True]
+
+
 def test_each_script_of_a_language_gets_its_own_centroid(spark, model):
     docs = documents(spark, [(1, prose(-1, 200)), (2, prose(-2, 200, "east")), (3, prose(-3, 200, "south").upper())])
     found = sorted(identify_languages(docs, model).collect())

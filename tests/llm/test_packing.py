@@ -63,13 +63,16 @@ def test_words_that_share_a_call_get_the_ids_that_they_have_in_their_text(spark)
     assert one_by_one == encoded(jobs.PACKING_VOCABULARY, texts)
 
 
-def test_sequences_are_padded_and_keep_their_boundaries(spark):
+def test_sequences_are_padded_except_at_a_power_of_two_and_keep_their_boundaries(spark):
     subwords = Subwords.from_tokenizer_file(spark, vocabulary_file(jobs.PACKING_VOCABULARY), by_word=True)
     docs = documents(spark, [(1, "a b c"), (2, "d"), (3, "e f")])
     pieces = pack_documents(docs, subwords, end_id=2, sequence_length=4)
     sequences = sorted(assemble_sequences(pieces, pad_id=7, sequence_length=4).collect())
     stream = [one for ids in encoded(jobs.PACKING_VOCABULARY, ["a b c", "d", "e f"]) for one in ids]
-    assert np.frombuffer(b"".join(row.ids for row in sequences), ID).tolist() == [*stream, 7, 7, 7]
+    assert np.frombuffer(b"".join(row.ids for row in sequences), ID).tolist() == stream
+    pieces = pack_documents(docs, subwords, end_id=2, sequence_length=6)
+    longer = sorted(assemble_sequences(pieces, pad_id=7, sequence_length=6).collect())
+    assert np.frombuffer(b"".join(row.ids for row in longer), ID).tolist() == [*stream, 7, 7, 7]
     assert [row.boundaries for row in sequences] == [[(1, 0, 0, 4)], [(2, 0, 0, 2), (3, 0, 2, 2)], [(3, 2, 0, 1)]]
     assert pack_documents(documents(spark, []), subwords, end_id=2).isEmpty()
 

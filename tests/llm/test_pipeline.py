@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from carestrata.llm.columns import BATCH_BYTES_SETTING
 from carestrata.workspace import materialize
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, table
@@ -39,7 +40,9 @@ def test_each_stage_drops_its_own_cases_and_the_clean_documents_are_packed(spark
         return results[-1]
 
     monkeypatch.setattr(corpus_pipeline, "materialize", remember)
+    spark.conf.unset(BATCH_BYTES_SETTING)
     pieces = corpus_pipeline.run(spark, folder)
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
     for (name, _), before, after in zip(corpus_pipeline.STAGES[:-1], results, results[1:]):
         assert after.dtypes == before.dtypes
         assert ids_of(before) - ids_of(after) == {row[0] for row in PLANTED[name]}, name
@@ -55,3 +58,8 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     firsts = kept.where("start = 0") if name == "packing" else kept
     assert_same_rows(firsts.select("doc_id"), [(key,) for key in expected])
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark, folder):
+    docs = documents(spark, [row[:2] for row in CLEAN])
+    assert corpus_pipeline.filter_by_language(spark, docs, folder).count() == len(CLEAN)

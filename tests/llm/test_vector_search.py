@@ -66,3 +66,8 @@ def test_quantising_goes_down_and_marks_what_is_not_finite(spark):
 def test_sample_embeddings(spark, small_tables):
     expected = sql_over(small_tables, "embeddings", jobs.NEAREST_NEIGHBOURS_SQL)
     assert_same_rows(jobs.nearest_neighbours(spark, small_tables), expected)
+
+
+def test_a_component_beyond_a_long_is_not_quantised(spark):
+    [vector] = evaluate(spark, quantise(F.col("x"), 64), [[2.0**56, 2.0**57, -1e308]], "array<double>")
+    assert vector == [1 << 62, None, None]
