@@ -5,15 +5,15 @@ written to the shared checkpoint folder and read back, so a lost executor never
 the last only drop rows: whatever columns come in, clashing names included, go out unchanged. An empty input gives an
 empty result, and texts of any length are read whole.
 
-Buffers that one stage leaves in an executor add to those of the next, so the stages bound the size of Arrow batches for
-the rest of the session, unless it names a size itself.
+Buffers that one stage leaves in an executor add to those of the next, so the stages bound the size of Arrow batches,
+unless the session names a size itself. That has to last until a stage's result is written; ``run`` lifts it at its end.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.llm.columns import use_small_batches
+from carestrata.llm.columns import small_batches, use_small_batches
 from carestrata.llm.decontamination import drop_contaminated
 from carestrata.llm.jobs import QUALITY_METADATA, packed_pieces, read_table
 from carestrata.llm.language import fit_languages, keep_known_languages
@@ -35,10 +35,11 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop texts that are far from every language that the documents are labelled with.
 
     A null text, or one without a letter, goes. A row without ``lang`` is judged like any other but not learned from,
-    and repeated rows are judged alike.
+    and repeated rows are judged alike. If no text with a letter has a ``lang``, nothing is known, and all stay.
     """
     use_small_batches(spark)
-    return keep_known_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_known_languages(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,6 +80,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), f"corpus-{name}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            rows = materialize(stage(spark, rows, sf_dir), f"corpus-{name}")
     return rows
