@@ -10,7 +10,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,6 +40,7 @@ _RECORD = "page_id long, url string, record_type string, refers_to long, payload
 _STRETCH_BITS = 22
 """Records within one such stretch of a file are read by one task, in order."""
 _BATCH_BYTES = 4 << 20
+_REMEMBERED_RESPONSES = 8
 
 
 class WebArchive:
@@ -185,11 +186,12 @@ def _write_files(
 def _read_records(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     with MemberReader(uri) as reader:
+        response_at = lru_cache(_REMEMBERED_RESPONSES)(lambda *place: parse_record(reader.read(*place)))
         for *place, response in (capture for batch in batches for capture in zip(*batch.to_pydict().values())):
             fields, block = parse_record(reader.read(*place))
             refers_to = None
             if fields["WARC-Type"] == "revisit":
-                original, block = parse_record(reader.read(*response.values()))
+                original, block = response_at(*response.values())
                 if original["WARC-Payload-Digest"] != fields["WARC-Payload-Digest"]:
                     raise ValueError(f"The revisit {fields['WARC-Record-ID']} points to another payload.")
                 refers_to = _page_id(original)

@@ -100,7 +100,7 @@ def test_url_keys(spark):
 def test_lookups_through_the_index_equal_a_linear_scan_of_the_files(spark, folder):
     data = b"".join(gzip.decompress(path.read_bytes()) for path in (folder / "records").iterdir())
     heads = map(BytesHeaderParser().parsebytes, re.findall(rb"WARC-Type: re.*?\r\n\r\n", data, re.DOTALL))
-    captures = [(head["WARC-Target-URI"], head["Page-ID"], head["WARC-Type"]) for head in heads]
+    captures = [(str(head["WARC-Target-URI"]), head["Page-ID"], head["WARC-Type"]) for head in heads]
     known = {url for _, url, _ in PAGES[:160:3]}
     wanted = known | {f"{url}0" for url in known} | {"http://a.aaa/", "http://z.zzz/"}
     fetched = WebArchive(spark, str(folder)).fetch(table(spark, "url string", [(url,) for url in wanted]))
