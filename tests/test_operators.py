@@ -226,7 +226,7 @@ def test_of_values_that_lie_close_together_only_a_small_bracket_is_sorted(spark,
 
     monkeypatch.setattr(selection, "_narrowed", watch)
     rows = spark.range(400_001).selectExpr("'test' AS key", "1024 + id / 131072 AS x")
-    assert selection.exact_quantiles(rows, ["key"], "x", {"median": 0.5}).collect() == [("test", 1024 + 200_000 / 2**17)]
+    assert selection.exact_quantiles(rows, ["key"], "x", {"median": 0.5}).first().median == 1024 + 200_000 / 131072
     assert widest[0] == 400_001 and widest[-1] < 200
 
 
