@@ -101,6 +101,16 @@ def run_sql(data_dir, query):
         return [column[0] for column in result.description], result.fetchall()
 
 
+def delivered_before(data_dir, day, folder):
+    """A folder of the same tables, with only the feed rows that had arrived before a day."""
+    for source in (*feeds.FEEDS, *feeds.LOOKUPS):
+        arrived = [(feeds.RECEIVED_AT, "<", datetime.fromisoformat(day))] if source in feeds.FEEDS else None
+        rows = parquet.read_table(f"{data_dir}/{source.name}.parquet", filters=arrived)
+        parquet.write_table(rows, f"{folder}/{source.name}.parquet")
+    parquet.write_table(to_arrow_schema(feeds.INBOUND_SCHEMA).empty_table(), f"{folder}/{feeds.INBOUND_FILES}.parquet")
+    return str(folder)
+
+
 def sql_records(data_dir, name):
     """The rows of a named SQL statement, as dicts."""
     columns, rows = run_sql(data_dir, sql.statement(name))
