@@ -142,7 +142,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with a SentencePiece vocabulary, decode it again, and give the digests of both."""
     pieces = SentencePieces(spark, vocabulary_file(PIECE_VOCABULARY))
-    digests = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"))).select(
+    digests = pieces.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

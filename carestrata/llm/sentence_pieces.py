@@ -7,6 +7,7 @@ Arrow batch is also put through the ``sentencepiece`` library, and the first dif
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +22,9 @@ from carestrata.llm.arrays import CHUNK_BYTES, bounds_of, chunks, run_bounds
 from carestrata.llm.columns import texts_of
 from carestrata.llm.piece_model import Kind, PieceCodec, PieceModel
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 
 class TokenizerMismatch(ValueError):
     """The ``sentencepiece`` library gives another result for a document."""
@@ -47,22 +51,7 @@ class SentencePieces:
         spelling of a control piece, such as ``</s>``, is ordinary text. Repeated rows and null ids stay, other columns
         are ignored, and an empty table gives no rows.
         """
-        if add_end and self.end_id >= self.size:
-            raise ValueError("This vocabulary has no end id.")
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec, library = self._loaded()
-            for chunk in chunks(batches, "text"):
-                ids, bounds = codec.encode(chunk["text"])
-                if add_end:
-                    ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-                lists = pa.ListArray.from_arrays(bounds, ids)
-                if self.checked:
-                    expected = library.encode(chunk["text"].to_pylist(), add_eos=add_end, num_threads=1)
-                    _require_equal(lists, expected, chunk["doc_id"])
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
-
-        return texts_of(docs).mapInArrow(encode, "doc_id long, ids array<int>")
+        return texts_of(docs).mapInArrow(partial(self._encode_batches, add_end=add_end), _ENCODED)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """For each row: its ``doc_id`` and ``ids``, and the ``text`` that they spell.
@@ -71,23 +60,41 @@ class SentencePieces:
         space. A null or empty list spells the empty text, and an id that is null or outside the vocabulary counts as
         the unknown piece. Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
         """
+        lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("array<int>")).toDF("doc_id", "ids")
+        return lists.mapInArrow(self._decode_batches, _DECODED)
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codec, library = self._loaded()
-            for batch in batches:
-                sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-                for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] * 4 // CHUNK_BYTES).tolist()):
-                    chunk, bounds = batch[start:end], bounds_of(sizes[start:end])
-                    ids = chunk["ids"].flatten().fill_null(-1).to_numpy()
-                    ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id)
-                    texts = codec.decode(ids, bounds)
-                    if self.checked:
-                        expected = [library.decode(ids[first:last].tolist()) for first, last in pairwise(bounds)]
-                        _require_equal(texts, expected, chunk["doc_id"])
-                    yield chunk.append_column("text", texts)
+    def round_trip(self, docs: DataFrame, *, add_end: bool = True) -> DataFrame:
+        """``decode`` after ``encode``, in one Python worker for each task instead of two."""
+        texts = texts_of(docs)
+        return texts.mapInArrow(lambda batches: self._decode_batches(self._encode_batches(batches, add_end)), _DECODED)
 
-        lists = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("array<int>")).toDF("doc_id", "ids")
-        return lists.mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    def _encode_batches(self, batches: Iterator[pa.RecordBatch], add_end: bool) -> Iterator[pa.RecordBatch]:
+        if add_end and self.end_id >= self.size:
+            raise ValueError("This vocabulary has no end id.")
+        codec, library = self._loaded()
+        for chunk in chunks(batches, "text"):
+            ids, bounds = codec.encode(chunk["text"])
+            if add_end:
+                ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            lists = pa.ListArray.from_arrays(bounds, ids)
+            if self.checked:
+                expected = [library.encode_as_numpy(text, add_eos=add_end) for text in chunk["text"].to_pylist()]
+                _require_equal(lists, expected, chunk["doc_id"])
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": lists})
+
+    def _decode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, library = self._loaded()
+        for batch in batches:
+            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+            for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] * 4 // CHUNK_BYTES).tolist()):
+                chunk, bounds = batch[start:end], bounds_of(sizes[start:end])
+                ids = chunk["ids"].flatten().fill_null(-1).to_numpy()
+                ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id)
+                texts = codec.decode(ids, bounds)
+                if self.checked:
+                    expected = [library.decode(ids[first:last]) for first, last in pairwise(bounds)]
+                    _require_equal(texts, expected, chunk["doc_id"])
+                yield chunk.append_column("text", texts)
 
     def _loaded(self) -> tuple[PieceCodec, SentencePieceProcessor]:
         """Both tokenizers. They are kept with the broadcast value, so a Python worker builds them once."""
@@ -99,6 +106,7 @@ class SentencePieces:
 
 
 def _require_equal(results: pa.Array, expected: list, doc_ids: pa.Array) -> None:
-    if not results.equals(pa.array(expected, results.type)):
-        row = next(row for row, result in enumerate(results.to_pylist()) if result != expected[row])
+    wanted = pa.array(expected, results.type)
+    if not results.equals(wanted):
+        row = next(row for row, result in enumerate(results) if result != wanted[row])
         raise TokenizerMismatch(f"The sentencepiece library disagrees on document {doc_ids[row]}.")
