@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.workspace import materialize
+from carestrata.workspace import materialize, new_workspace
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -60,8 +59,12 @@ def with_score(examples: DataFrame, output: str, max_iterations: int = 20) -> Da
 
     # A penalty of 1 / total is a standard normal prior on each weight, which fades as the data grows.
     regression = LogisticRegression(maxIter=max_iterations, regParam=1 / total, standardization=False, tol=1e-4)
-    model = Pipeline(stages=[token_counter(), regression]).fit(train)
-    return model.transform(examples).select(*kept, vector_to_array(F.col("probability"))[1].alias(output))
+    # Until it is stored and loaded, a model holds on to the session, which Spark 4.1 cannot send to tasks once the
+    # session has observed any metrics.
+    counter, path = token_counter(), new_workspace(examples.sparkSession, "classifier")
+    regression.fit(counter.transform(train)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(counter.transform(examples))
+    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(output))
 
 
 def held_out_auc(scored: DataFrame, score: str) -> float | None:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyarrow import parquet
 
-from carestrata import cli
+from carestrata import cli, workspace
 from carestrata.lake import inventory
 from carestrata.lake.batch import LakeBatch
 from carestrata.lake.consumption import ANALYTIC_TABLES, CHART_TABLES, RECURRENT_LOCI
@@ -15,7 +15,6 @@ from carestrata.lake.refined import REFINED_TABLES
 from carestrata.lake.releases import Lake
 from carestrata.lake.zone import Zone
 from carestrata.sources.deliveries import DeliveryError
-from carestrata.workspace import shared_folder
 from tests.site_files import ODD_FIELDS, write_delivery
 from tests.support import AS_OF, assert_same_rows, stored
 
@@ -108,8 +107,7 @@ def test_stopped_runs_end_in_the_same_lake(spark, delivery, lake, tmp_path, monk
         monkeypatch.setattr(Zone, "write", write_then_stop)
         return LakeBatch(spark, delivery, tmp_path, AS_OF).run()
 
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    scratch_before = set(scratch.iterdir())
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/scratch")
     for table in ("lab_results", "high_risk_patients"):
         with pytest.raises(InterruptedError):
             run(stop_after=table)
@@ -117,7 +115,7 @@ def test_stopped_runs_end_in_the_same_lake(spark, delivery, lake, tmp_path, monk
     release = run()
 
     assert written.count("lab_results") == 2, "the last run should resume after the finished first half"
-    assert set(scratch.iterdir()) == scratch_before
+    assert not any((tmp_path / "scratch").iterdir())
     assert not Lake(spark, tmp_path).superseded()
     for zone, tables in TABLES.items():
         for table in tables:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carestrata import feeds
 from carestrata.clinical.cleaning import LAB_CLEANER
+from carestrata.models.classifier import with_score
 from carestrata.operators.tally import Tally
 from carestrata.sources.tables import TableFolder
 from tests.support import assert_same_rows, final_plan
@@ -68,3 +69,9 @@ def test_cleaning_and_counting_take_one_scan_and_one_shuffle(spark, small_tables
     assert [plan.count(step) for step in ("FileScan", "Exchange", "Aggregate")] == [1, 1, 0]
     assert cleaned.rows.inputFiles() == raw.inputFiles()
     assert_same_rows(cleaned.counters(), LAB_CLEANER.counters(raw).collect())
+
+
+def test_a_classifier_still_scores_in_a_session_that_has_counted(spark):
+    write(Tally(spark.range(1), {"rows": "1"}).rows)
+    examples = spark.range(4).selectExpr("array(string(id % 2)) AS tokens", "id % 2 = 1 AS label", "'train' AS split")
+    assert all((row.score > 0.5) == row.label for row in with_score(examples, "score").collect())
