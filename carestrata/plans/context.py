@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 from carestrata.clinical.records import CleanRecords
 from carestrata.feeds import FEEDS, Feed
+from carestrata.lake.batch import LakeBatch
+from carestrata.lake.releases import Release
 from carestrata.lake.zone import Zone
 from carestrata.sources.deliveries import DeliveryFolder
 from carestrata.sources.export import export_tables
 from carestrata.sources.tables import Period, TableFolder
-from carestrata.workspace import new_workspace
+from carestrata.workspace import new_workspace, scratch_space
 
 AS_OF_SETTING = "spark.carestrata.asOf"
 DEFAULT_AS_OF = date(2026, 4, 25)
@@ -37,6 +39,13 @@ def as_site_files(
     return files
 
 
+def build_lake(spark: SparkSession, data_dir: str, lake_dir: str, received: Period | None = None) -> Release:
+    """Run the batch on ``as_site_files``, which last only as long as it does."""
+    with scratch_space(spark):
+        input_dir = as_site_files(spark, data_dir, received=received).path
+        return LakeBatch(spark, input_dir, lake_dir, reporting_date(spark)).run()
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else new_workspace(spark, "lake")
 
