@@ -15,8 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from carestrata.llm.arrays import bounds_of, list_sums, spans, sums_by_key
 from carestrata.llm.tree_softmax import TreeSoftmax
 
-_SCORING_WINDOWS = 1 << 13
-_CACHED_WINDOWS = 1 << 7
+_SCORING_WINDOWS = 1 << 14
+_CACHED_WINDOWS = 1 << 9
 """Attention runs on so few windows at once that its arrays stay in the processor's cache."""
 _LARGEST_AFFINITY = 30
 

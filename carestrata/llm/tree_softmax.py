@@ -15,7 +15,7 @@ import numpy as np
 
 from carestrata.llm.arrays import bounds_of, grouping, run_bounds, spans
 
-_LARGEST_PACK = 64
+_LARGEST_PACK = 128
 _LARGEST_MARGIN = 20
 
 
