@@ -33,6 +33,13 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def templated_pages(count, stock, per_page=10):
+    """Made-up pages of one template and some of so many stock phrases."""
+    template, draw = " ".join(f"t{place}" for place in range(150)), random.Random(count)
+    phrases = [" ".join(f"p{phrase}w{place}" for place in range(5)) for phrase in range(stock)]
+    return [" ".join([template, *draw.sample(phrases, per_page)]) for _ in range(count)]
+
+
 def sketches_of(sets):
     return SetSketch().registers(np.concatenate(sets), bounds_of([len(one) for one in sets]))
 
@@ -85,6 +92,18 @@ def test_of_a_crowd_that_shares_a_passage_only_the_linked_need_a_tile(spark, sea
     assert seated[0].count() < 3 * len(rows)
 
 
+def test_templated_pages_are_compared_only_where_they_share_rare_shingles(spark, seated):
+    pages = templated_pages(600, stock=40)
+    rows = list(enumerate(pages + [edited(page, seed, 3 + seed % 5) for seed, page in enumerate(pages[:60])]))
+    rows += [(0, pages[0].upper())]
+    expected = brute_force(rows, 4)
+    assert 20 < sum(not kept for *_, kept in expected) < 60
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(width=4), block_shingles=1 << 17)
+    assert_same_rows(groups, expected)
+    assert seated[0].where("bucket < 0").count() > 0
+    assert seated[0].select("bucket", "doc_id").distinct().groupBy("bucket").count().where("count > 330").isEmpty()
+
+
 def test_a_large_group_of_near_copies_needs_no_tile(spark, seated):
     base = prose(0, 200)
     groups = near_duplicate_groups(documents(spark, [(key, edited(base, key, key % 2)) for key in range(1500)]))
