@@ -1,30 +1,35 @@
 """Find the documents that hold a benchmark item, even after some of its words were changed, added or removed.
 
-Texts are compared word by word, whatever their case, punctuation and Unicode form. The benchmark's index goes to the
-tasks, so no document is shuffled. A benchmark too large for one index is split, and the corpus is read once per part.
+Texts are compared word by word, whatever their case, punctuation and Unicode form. Tasks index the benchmark in
+parts of bounded size, and store the indexes in the shared folder. The corpus is then read and hashed once, however many
+parts there are: a task passes one index after the other over a batch of its texts. No document is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import bounds_of, chunks, find, run_bounds, spans
 from carestrata.llm.cgk import WindowFilter, WindowIndex, closest_stretch
-from carestrata.llm.columns import texts_of
+from carestrata.llm.columns import spread, texts_of
+from carestrata.llm.member_files import MemberReader, MemberWriter
 from carestrata.llm.words import LETTERS_AND_DIGITS, Words
 from carestrata.operators.joins import join_lookup, join_skewed
-from carestrata.workspace import new_workspace
+from carestrata.sources.storage import Storage
+from carestrata.workspace import materialize, new_workspace
 
 _LEAK = ("doc_id", "item_id", "n_words", "edit_distance", "end_word")
 _PASSAGE_WORDS = 64
@@ -32,6 +37,8 @@ _PASSAGE_WORDS = 64
 the item holds one of them with no greater share of edits. What is verified is always the whole item."""
 _LENGTH_RATIO = 1.2
 """Passages whose lengths are within this ratio share their windows."""
+_CHUNKS_AT_ONCE = 16
+"""A task holds the words of so many chunks of text, and loads each index once for all of them."""
 
 _OTHER_SIGNS = r"[^\x00-\x7f\pL\pN\pM]"
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -75,11 +82,17 @@ def find_leaks(
     """
     items = benchmark.groupBy(F.col("text").cast("string").alias("text")).agg(F.min("item_id").alias("item_id"))
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / max_index_bytes)
-    columns, folder = ", ".join(f"{name} long" for name in _LEAK), new_workspace(docs.sparkSession, "leaks")
-    for part in range(parts):
-        index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("text"), parts) == part).toArrow(), rule)
-        texts_of(docs).mapInArrow(index.search, columns).write.parquet(f"{folder}/{part}")
-    return docs.sparkSession.read.schema(columns).parquet(*(f"{folder}/{part}" for part in range(parts)))
+    folder = Storage(docs.sparkSession).uri(new_workspace(docs.sparkSession, "benchmark-indexes"))
+
+    def store_index(part: pa.Table) -> pa.Table:
+        writer = MemberWriter(folder, level=0)
+        offset, length = writer.append(cloudpickle.dumps(BenchmarkIndex(part, rule)))
+        return pa.table({"name": [writer.publish(".index")], "offset": [offset], "length": [length]})
+
+    dealt = spread(items.withColumn("part", F.pmod(F.xxhash64("text"), parts)), "part").groupBy("part")
+    indexes = dealt.applyInArrow(store_index, "name string, offset long, length long").collect()
+    columns = ", ".join(f"{name} long" for name in _LEAK)
+    return materialize(texts_of(docs).mapInArrow(partial(_search, folder, indexes), columns), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -130,18 +143,11 @@ class BenchmarkIndex:
             members = {number: passages[number] for number in np.flatnonzero(self._classes == size_class)}
             self._indexes[size_class] = WindowIndex(members, int(budgets[list(members)].max()), rule.recall)
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
-            ids = chunk["doc_id"].to_pylist()
-            if leaks := [(ids[row], *leak) for row, *leak in self.leaks(chunk["text"])]:
-                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*leaks)], list(_LEAK))
-
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, ...]]:
-        """The rows of ``find_leaks``, with a text's place for its id."""
+    def leaks(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The rows of ``find_leaks`` for the ``word_symbols`` of some texts, with a text's place for its id."""
         if not self._items:
             return
         # Texts are laid out with gaps, so that no window spans two and one may start before a text's first word.
-        words, bounds = word_symbols(texts)
         gap, sizes = 2 * _PASSAGE_WORDS, np.diff(bounds)
         slots = bounds_of(sizes + 2 * gap)
         symbols = np.zeros(slots[-1], np.uint64)
@@ -167,6 +173,19 @@ class BenchmarkIndex:
         return np.concatenate(found)
 
 
+def _search(
+    folder: str, indexes: Sequence[tuple[str, int, int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    hashed = ((chunk["doc_id"].to_pylist(), word_symbols(chunk["text"])) for chunk in chunks(batches, "text"))
+    with MemberReader(folder) as reader:
+        while held := list(islice(hashed, _CHUNKS_AT_ONCE)):
+            for place in indexes:
+                index = cloudpickle.loads(reader.read(*place))
+                leaks = [(ids[row], *leak) for ids, symbols in held for row, *leak in index.leaks(*symbols)]
+                if leaks:
+                    yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*leaks)], list(_LEAK))
+
+
 def _verify(item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
     """``closest_stretch`` over the surroundings of the item-sized windows at ``starts``, merged where they overlap."""
     results = []

@@ -10,11 +10,22 @@ from hypothesis import strategies as st
 
 from carestrata.llm import jobs
 from carestrata.llm.cgk import closest_stretch
-from carestrata.llm.decontamination import BenchmarkIndex, LeakRule, drop_contaminated, find_leaks, flag_contaminated
+from carestrata.llm.decontamination import (
+    BenchmarkIndex,
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    word_symbols,
+)
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_same_rows, table
 
 
+def leaks_in(texts, index):
+    return list(index.leaks(*word_symbols(pa.array(texts))))
+
+
 def benchmark(spark, rows):
     return with_clashes(table(spark, "item_id long, text string", rows))
 
@@ -49,7 +60,7 @@ def test_the_target_recall_is_reached_at_the_most_edits():
     copies = [edited(item, len(item.split()) // 5, draw) for item in items * 10]
     index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), LeakRule())
     texts = [f"{prose(1000 + n, n % 3 * 20)} {copy} {prose(5000 + n, n % 2 * 20)}" for n, copy in enumerate(copies)]
-    found = {(row, item) for row, item, *_ in index.leaks(pa.array(texts))}
+    found = {(row, item) for row, item, *_ in leaks_in(texts, index)}
     assert sum((row, row % len(items)) in found for row in range(len(texts))) >= 0.99 * len(texts)
 
 
@@ -70,7 +81,7 @@ def test_the_target_recall_holds_for_each_kind_of_edit_spread_or_bunched(length)
         return " ".join(distinct_words(draw, 15) + words + distinct_words(draw, 15))
 
     for style in product(["", "changed", "added {}"], [False, True]):
-        leaks = list(index.leaks(pa.array([copy_of(item, *style) for item in items])))
+        leaks = leaks_in([copy_of(item, *style) for item in items], index)
         assert sum(row == item for row, item, *_ in leaks) >= 0.99 * len(items), style
 
 
@@ -86,7 +97,7 @@ def test_items_on_both_sides_of_the_passage_length_are_judged_alike():
         if (best := brute_force(item, text))[0] <= len(item) // 5
     ]
     assert len(expected) == 6
-    assert list(index.leaks(pa.array([*map(" ".join, texts)]))) == expected
+    assert leaks_in([*map(" ".join, texts)], index) == expected
 
 
 def test_leaks_have_their_exact_distance_with_any_number_of_index_parts(spark):
@@ -104,6 +115,21 @@ def test_leaks_have_their_exact_distance_with_any_number_of_index_parts(spark):
         assert_same_rows(find_leaks(documents(spark, rows), benchmark(spark, items), max_index_bytes=size), expected)
 
 
+def test_the_corpus_is_read_once_however_many_parts_the_benchmark_has(spark):
+    items = [(key, prose(key, 12, "south")) for key in range(12)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(key, f"{prose(key, 50)} {text}") for key, text in items]).select("doc_id", "text")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), max_index_bytes=100)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(key, key) for key, _ in items])
+    assert rows_read.value == len(items)
+
+
 def test_odd_rows_and_empty_tables(spark):
     question, long_item = "Which café on the Straße opens first, and why?", prose(1, 1000, "south")
     items = [(7, question), (3, question), (4, question.upper()), (5, None), (6, "?!")]
@@ -132,7 +158,7 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_one_word_items_match_only_themselves():
     index = BenchmarkIndex(pa.table({"item_id": [1], "text": ["xyzzy"]}), LeakRule())
-    assert list(index.leaks(pa.array(["xyzz y", "say Xyzzy!", ""]))) == [(1, 1, 1, 0, 2)]
+    assert leaks_in(["xyzz y", "say Xyzzy!", ""], index) == [(1, 1, 1, 0, 2)]
 
 
 def test_sample_documents(spark, medium_tables):
