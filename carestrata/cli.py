@@ -1,4 +1,4 @@
-"""The command line: build, verify and compare lakes, erase patients, or run a single job."""
+"""The command line: build, load, verify and compare lakes, erase patients, or run a single job."""
 
 from __future__ import annotations
 
@@ -18,11 +18,14 @@ from carestrata.functions.text import trimmed
 from carestrata.lake.batch import LakeBatch
 from carestrata.lake.diff import diff_releases
 from carestrata.lake.erasure import erase_patients
+from carestrata.lake.loads import IncrementalLake
 from carestrata.lake.manifest import verify_zone
 from carestrata.lake.merge import open_zone
 from carestrata.lake.releases import Lake
 from carestrata.plans.context import AS_OF_SETTING
 from carestrata.session import build_session
+from carestrata.sources.deliveries import DeliveryFolder
+from carestrata.workspace import scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -60,10 +63,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    batch = add("batch", _batch)
-    batch.add_argument("input_dir", help="folder of the sites' CSV, JSON and Parquet files")
-    batch.add_argument("lake_dir", help="folder of the lake; it gets a new release")
-    batch.add_argument("--lookup-folder", help="subfolder that holds the lookups, if not `lookups` or `reference`")
+    batch, load = add("batch", _batch), add("load", _load)
+    for intake in (batch, load):
+        intake.add_argument("input_dir", help="folder of the sites' CSV, JSON and Parquet files")
+        intake.add_argument("lake_dir", help="folder of the lake; it gets a new release")
+        intake.add_argument("--lookup-folder", help="subfolder that holds the lookups, if not `lookups` or `reference`")
 
     add("verify", _verify).add_argument("folder", help="a lake, or one of its zones")
     add("releases", _releases).add_argument("lake_dir", help="folder of the lake")
@@ -85,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output-dir", help="where a job that stores tables puts them")
     job.add_argument("--save", help="write the result to this new Parquet table instead of showing its first rows")
 
-    for subparser in (batch, erase, job):
+    for subparser in (batch, load, erase, job):
         subparser.add_argument(
             "--as-of", type=date.fromisoformat, default=date.today(), help="day on which ages are taken; else today"
         )
@@ -99,6 +103,16 @@ def _batch(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    """Merge one delivery into a lake that is kept current by loads, and publish it if anything has changed."""
+    spark = build_session()
+    with scratch_space(spark):
+        delivery = DeliveryFolder(spark, arguments.input_dir, lookup_folder=arguments.lookup_folder)
+        delivery.check()
+        IncrementalLake(spark, arguments.lake_dir).load(delivery, arguments.as_of)
+    return 0
+
+
 def _releases(arguments: argparse.Namespace) -> int:
     """Show the folder of the current release, and those that are superseded."""
     lake = Lake(build_session(), arguments.lake_dir)

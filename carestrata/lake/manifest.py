@@ -44,12 +44,17 @@ def record_manifest(zone: Zone, path: str | None = None, within: Sequence[str] |
     return read_manifest(zone.spark, path).drop("error")
 
 
-def extend_manifest(zone: Zone) -> None:
-    """Bring up to date the manifest of a zone whose files never change once written. Only new files are read."""
-    spark, path, files = zone.spark, zone.path_of(MANIFEST_NAME), zone.parquet_files()
-    listed = read_manifest(spark, path) if zone.storage.exists(path) else small_table(spark, FILE_COLUMNS)
-    added = describe_parquet_files(files._replace(listing=files.listing.join(listed, "file", "anti")))
-    write_manifest(zone, listed.join(files.listing, "file", "semi").unionByName(added), path)
+def manifest_entries(zone: Zone) -> DataFrame:
+    """The entries of a zone's own manifest, or no rows if it has none."""
+    path = zone.path_of(MANIFEST_NAME)
+    return read_manifest(zone.spark, path) if zone.storage.exists(path) else small_table(zone.spark, FILE_COLUMNS)
+
+
+def extend_manifest(zone: Zone, known: DataFrame) -> None:
+    """Write a zone's manifest from entries that are ``known`` to be still true. Only its other files are read."""
+    files = zone.parquet_files()
+    added = describe_parquet_files(files._replace(listing=files.listing.join(known, "file", "anti")))
+    write_manifest(zone, known.join(files.listing, "file", "semi").unionByName(added), zone.path_of(MANIFEST_NAME))
 
 
 def write_manifest(zone: Zone, files: DataFrame, path: str) -> None:
