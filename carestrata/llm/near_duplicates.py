@@ -4,8 +4,9 @@
 2. Documents that agree on a band of registers share a *bucket*. Only those have their shingles stored.
 3. Each is checked against one *leader*, the best connected document of its buckets. That settles a group of near copies
    of any size in linear work.
-4. A template or a common passage can crowd a bucket with documents that are no copies. ``crowds`` splits such a bucket
-   by its rare shingles, and takes out the members that cannot have a partner.
+4. A common passage can crowd a bucket with documents that are no copies. Counting the shingles that each one shares
+   with no other group proves, in linear work, which of them cannot have a partner there. A bucket that stays crowded,
+   as by pages of one template and stock phrases, is split by its rare shingles in ``crowds``.
 5. What is left in a bucket is compared exhaustively, in *tiles* of bounded size that spread over the cluster. A tile is
    first screened on sketches, and only documents with a likely partner get their shingles sent to it. It returns just
    the links that join two groups, never all of its pairs.
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.llm.arrays import bounds_of, find, from_binary, list_sums, mix, tally, to_binary
 from carestrata.llm.columns import chunkwise, texts_of
-from carestrata.llm.crowds import bucket_loads, split_buckets
+from carestrata.llm.crowds import split_buckets
 from carestrata.llm.setsketch import REGISTER, JointEstimate, SetSketch
 from carestrata.llm.words import LOWER_CASE, Words, gram_hashes
 from carestrata.operators.components import component_roots
@@ -43,6 +44,8 @@ _BAND_SHIFT = 55
 """A bucket is the number of its band above this many bits of hash. The parts of a split bucket are negative."""
 _SEAT_WEIGHT = 2048
 """What a document weighs in a block besides its shingles, so that a block of short texts has few rows too."""
+_CROWDED_BLOCKS = 8
+"""With more open blocks than this, counting a bucket's shingles costs less than its tiles. It changes no result."""
 _TILE = ("bucket", "left_block", "right_block")
 _SEAT = "bucket long, left_block long, right_block long, block long, doc_id long, label long"
 
@@ -128,8 +131,11 @@ def near_duplicate_groups(
     profiles = materialize(_profiles(candidates, similarity, "shingles"), "shingle-sets")
     labels = materialize(_follow_leaders(leaders, profiles, similarity), "leader-labels")
 
-    hopeful = _without_crowds(members.drop("size"), labels, profiles, similarity, block_shingles)
-    seats = _seats(hopeful.join(labels, "doc_id"), block_shingles)
+    labelled = members.join(labels, "doc_id")
+    hopeful = _without_loners(labelled, profiles, similarity, block_shingles)
+    if hopeful is not labelled:
+        hopeful = _without_crowds(hopeful, labels, profiles, similarity, block_shingles)
+    seats = _seats(hopeful, block_shingles)
     likely = _map_tiles(seats, lambda rows: _Tile(rows, similarity).with_partners(), _SEAT)
     links = _map_tiles(
         join_skewed(likely, profiles, ["doc_id"]),
@@ -201,30 +207,56 @@ def _follow_leaders(leaders: DataFrame, profiles: DataFrame, similarity: Similar
     return pairs.select("doc_id", label.alias("label"), "n_shingles", "registers")
 
 
-def _without_crowds(
-    members: DataFrame, labels: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """Split the buckets whose members have more than half a block of mates. That bound changes no result."""
-
+def _each_shingle() -> Column:
     def unpack(shingles: pa.Array) -> dict[str, pa.Array]:
         values, bounds = from_binary(shingles, np.int64)
         return {"values": pa.ListArray.from_arrays(bounds.astype(np.int32), values)}
 
-    most_mates = block_shingles // (2 * _SEAT_WEIGHT)
-    labels = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
-    crowded = bucket_loads(members.join(labels, "doc_id")).where(F.col("mates") > most_mates).select("bucket")
+    return F.explode(chunkwise(unpack, "values array<long>")("shingles")["values"])
+
+
+def _without_loners(members: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Take out of crowded buckets the members that cannot be linked with another label there.
+
+    A shingle that only one label has in those buckets lies outside every such intersection. A link allows only so many
+    of these *private* shingles, and the partner brings at least as many as the member of the bucket with the fewest.
+    """
+    crowded = _block_plans(members, block_shingles).where(F.col("open") > _CROWDED_BLOCKS).select("bucket")
     crowded = materialize(crowded, "crowded-buckets")
     if crowded.isEmpty():
         return members
-    crowd = join_skewed(members, crowded, ["bucket"], "semi")
-    sets = profiles.drop("registers").join(labels.join(crowd, "doc_id", "semi"), "doc_id").distinct()
-    shingles = (
-        sets.withColumn("set_key", F.xxhash64("doc_id", "shingles"))
-        .withColumn("shingle", F.explode(chunkwise(unpack, "values array<long>")("shingles")["values"]))
-        .drop("shingles")
+    set_key = F.xxhash64("doc_id", "n_shingles", "registers").alias("set_key")
+    crowd = join_skewed(members, crowded, ["bucket"], "semi").select("*", set_key)
+    entries = (
+        profiles.select(set_key, "shingles")
+        .join(crowd.select("set_key", "label").distinct(), "set_key")
+        .select("set_key", "label", _each_shingle())
+        .toDF("set_key", "label", "shingle")
     )
-    parts = split_buckets(crowd, shingles, similarity.percent, most_mates)
-    return materialize(parts.unionByName(join_skewed(members, crowded, ["bucket"], "anti")), "hopeful-members")
+    common = entries.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common")).where("is_common")
+    shared = join_skewed(entries, common, ["shingle"], "semi").groupBy("set_key").agg(F.count("*").alias("shared"))
+    counted = crowd.join(materialize(shared, "shared-shingles"), "set_key")
+    counted = counted.withColumn("private", F.col("n_shingles") - F.col("shared"))
+    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    may_link = similarity.percent * (F.col("private") + F.col("fewest")) <= (100 - similarity.percent) * F.col("shared")
+    kept = join_skewed(counted, fewest, ["bucket"]).where(may_link).select(*members.columns)
+    return materialize(kept.unionByName(join_skewed(members, crowded, ["bucket"], "anti")), "hopeful-members")
+
+
+def _without_crowds(
+    members: DataFrame, labels: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """If a bucket is still crowded, split all with several open blocks. For fewer pairs, tiles cost less than that."""
+    large = _block_plans(members, block_shingles).where("open > 1").select("bucket", "open")
+    large = materialize(large, "large-buckets")
+    if large.where(F.col("open") > _CROWDED_BLOCKS).isEmpty():
+        return members
+    crowd, rest = (join_skewed(members.select("bucket", "doc_id"), large, ["bucket"], how) for how in ("semi", "anti"))
+    crowd_labels = labels.join(crowd, "doc_id", "semi").groupBy("doc_id").agg(F.min("label").alias("label"))
+    sets = profiles.drop("registers").join(crowd_labels, "doc_id").distinct()
+    shingles = sets.withColumn("set_key", F.xxhash64("doc_id", "shingles")).withColumn("shingle", _each_shingle())
+    parts = split_buckets(crowd, shingles.drop("shingles"), similarity.percent, block_shingles // _SEAT_WEIGHT)
+    return materialize(parts.unionByName(rest).distinct(), "split-members").join(labels, "doc_id")
 
 
 def _block_plans(members: DataFrame, block_shingles: int) -> DataFrame:

@@ -98,7 +98,7 @@ def test_templated_pages_are_compared_only_where_they_share_rare_shingles(spark,
     rows += [(0, pages[0].upper())]
     expected = brute_force(rows, 4)
     assert 20 < sum(not kept for *_, kept in expected) < 60
-    groups = near_duplicate_groups(documents(spark, rows), Similarity(width=4), block_shingles=1 << 17)
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(width=4), block_shingles=1 << 15)
     assert_same_rows(groups, expected)
     assert seated[0].where("bucket < 0").count() > 0
     assert seated[0].select("bucket", "doc_id").distinct().groupBy("bucket").count().where("count > 330").isEmpty()
