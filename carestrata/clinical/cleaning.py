@@ -20,7 +20,7 @@ from carestrata.functions.dates import end_unless_inverted, feed_date
 from carestrata.functions.numbers import nan_as_null, parse_number
 from carestrata.functions.quoting import identifier
 from carestrata.functions.text import empty_as_null, folded, missing_as_null, trimmed
-from carestrata.operators.dedup import drop_repeats, keep_first
+from carestrata.operators.dedup import drop_repeats, keep_first, keep_first_in_place
 from carestrata.operators.tally import Tally
 from carestrata.workspace import small_table
 
@@ -93,6 +93,11 @@ class Cleaner:
         """The cleaned table."""
         return self.accepted(raw).drop(RECEIVED_AT)
 
+    def clean_stored(self, raw: DataFrame) -> DataFrame:
+        """``clean`` for a job that needs all columns of a feed stored as a table. Only its repeats are shuffled."""
+        rows = self.standardise(raw).drop(RECEIVED_AT)
+        return keep_first_in_place(rows, [self.feed.key], [SEQ]).where(self.reliability())
+
     def clean_where(self, raw: DataFrame, condition: Column) -> DataFrame:
         """The rows of ``clean`` that meet ``condition``, with a smaller shuffle than filtering it if they are few."""
         return self.clean_selection(raw, lambda rows: rows.where(condition))

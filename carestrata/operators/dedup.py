@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carestrata.functions.quoting import unused_name
+from carestrata.operators.sieve import Sieve
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,6 +21,19 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return _first_in(rows, Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
 
 
+def keep_first_in_place(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], observed: DataFrame | None = None
+) -> DataFrame:
+    """``keep_first`` for wide rows of which few repeat. A row whose key is its own is neither sorted nor shuffled.
+
+    The keys are read once and the rows twice, so pass stored ones. ``observed`` are the same rows with an observation
+    on them, which sees each row once.
+    """
+    repeated = Sieve.of_repeated_keys(rows, keys)
+    alone = repeated.misses(rows if observed is None else observed, keys)
+    return alone.union(keep_first(repeated.hits(rows, keys), keys, order))
+
+
 def drop_repeats(selected: DataFrame, population: DataFrame, key: str, serial: str) -> DataFrame:
     """Of a selection of rows, keep those that have their key's lowest ``serial`` in the whole ``population``.
 

@@ -13,6 +13,7 @@ from carestrata.clinical.history import patient_versions
 from carestrata.clinical.identity import identity_clusters
 from carestrata.clinical.privacy import ContactTokens, Tokens, research_extract
 from carestrata.clinical.records import FACT_TABLES, FactTable
+from carestrata.operators.joins import sized_for_joins
 from carestrata.operators.reshape import union_all
 from carestrata.plans.context import open_records, output_folder, output_zone
 from carestrata.sources.tables import TableFolder
@@ -54,10 +55,10 @@ def master_patient_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     records, zone = open_records(spark, data_dir), output_zone(spark, output_dir, "master")
     with scratch_space(spark):
         people = materialize(records.patients, "patients")
-        index = zone.write("person_index", master.person_index(identity_clusters(people)))
+        index = sized_for_joins(zone.write("person_index", master.person_index(identity_clusters(people))))
 
         def write_facts(table: FactTable) -> tuple[str, DataFrame]:
-            linked = master.with_person(records.cleaned(table.cleaner), index)
+            linked = master.with_person(table.cleaner.clean_stored(records.source.feed(table.cleaner.feed)), index)
             return table.name, zone.write(table.name, linked, table.partition_by)
 
         facts = dict(run_concurrently(spark, [partial(write_facts, table) for table in FACT_TABLES]))
