@@ -94,21 +94,24 @@ def _blocking_keys() -> Column:
     hold it: the birth date, the sound of both names, or either name but for one letter on each side.
     """
     birth, first, last = F.col("birth_key"), F.col("first_name"), F.col("last_name")
-    keys = [[trait, F.soundex(first), F.soundex(last)] for trait in (birth, *CONTACTS)]
+    # A contact that nobody else holds cannot bring two registrations together, so it needs no keys.
+    shared = {kind: F.when(F.col(f"{kind}_holders") > 1, F.col(kind)) for kind in CONTACTS}
+    keys = [[trait, F.soundex(first), F.soundex(last)] for trait in (birth, *shared.values())]
     for name, other in [(first, last), (last, first)]:
         keys += [[birth, name, end(other, F.lit(2))] for end in (F.left, F.right)]
     keys += [[first, last, part] for part in (F.left(birth, F.lit(4)), F.right(birth, F.lit(4)))]
-    keys += [[kind, birth] for kind in CONTACTS]
+    keys += [[contact, birth] for contact in shared.values()]
 
     def hashed(label: int | str, *traits: Column | str) -> Column:
         return F.when(F.concat(*traits).isNotNull(), F.xxhash64(F.lit(label), *traits))
 
     def deletion_variants(kind: str, name: Column) -> Column:
+        name = F.ifnull(F.when(shared[kind].isNotNull(), name), F.lit(""))
         variants = F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
         return F.transform(variants, lambda variant: hashed(kind, F.col(kind), empty_as_null(variant)))
 
     fixed = F.array(*[hashed(number, *traits) for number, traits in enumerate(keys)])
-    by_name = [deletion_variants(kind, F.ifnull(name, F.lit(""))) for kind in CONTACTS for name in (first, last)]
+    by_name = [deletion_variants(kind, name) for kind in CONTACTS for name in (first, last)]
     return F.array_distinct(F.array_compact(F.concat(fixed, *by_name)))
 
 
